@@ -37,7 +37,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> D
     profiles = materialize(profiles)
     if profiles.isEmpty():
         return _assign(profiles, [np.zeros(HOURS)])
-    kmeans = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-6)
+    # The default block solver fails when there are fewer different profiles than clusters.
+    kmeans = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-6, solver="row")
     centres = kmeans.fit(profiles.select(array_to_vector(F.col("profile")).alias("features"))).clusterCenters()
 
     mean = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in range(HOURS)))

@@ -35,12 +35,12 @@ class BatchLog:
     """An append-only table with one subfolder ``batch=<number>`` for each write."""
 
     folder: Folder
-    schema: StructType | str
+    schema: str
     partition_by: Sequence[str] = ()
 
     def is_empty(self) -> bool:
         """Whether nothing has been committed."""
-        return not any(name.startswith(f"{_BATCH}=") for name in self.folder.names())
+        return not self._batches()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, unless it is there already."""
@@ -49,11 +49,19 @@ class BatchLog:
             self.folder.commit(name, rows, self.partition_by)
 
     def read(self) -> DataFrame:
-        """All rows, each with the number of its ``batch``."""
-        if self.is_empty():
+        """The rows committed so far, each with the number of its ``batch``.
+
+        The batches are named one by one: Spark takes two reads of the same folder for the same rows, even if a
+        batch was added between them.
+        """
+        batches = self._batches()
+        if not batches:
             return _no_rows(self.folder, self.schema).withColumn(_BATCH, F.lit(0).cast("bigint"))
-        fields = self.schema if isinstance(self.schema, str) else self.schema.toDDL()
-        return _read(self.folder, f"{fields}, {_BATCH} bigint")
+        reader = self.folder.spark.read.schema(f"{self.schema}, {_BATCH} bigint")
+        return reader.option("basePath", self.folder.path).parquet(*batches)
+
+    def _batches(self) -> list[str]:
+        return [(self.folder / name).path for name in self.folder.names() if name.startswith(f"{_BATCH}=")]
 
 
 class _Commit(NamedTuple):
