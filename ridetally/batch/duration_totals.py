@@ -1,6 +1,5 @@
 """A stored table of duration totals by date, kept up to date load by load."""
 
-from collections.abc import Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -9,22 +8,16 @@ from pyspark.sql import functions as F
 from ridetally.functions.clock import utc_date
 from ridetally.operators.decoding import decode_trips
 from ridetally.sources.folders import Folder
-from ridetally.sources.scratch import cached
+from ridetally.sources.scratch import materialize
 from ridetally.sources.stores import VersionedTable
 
 _SUMS = ("totalDuration", "count", "loads")
 
 
-def monthly_loads(log: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """The log cut by UTC month of arrival, oldest first, each part with its number yyyyMM.
-
-    A part is a plain range of ``msg_time``, so the scan skips the files of other months.
-    """
-    months = log.select(F.trunc(utc_date("msg_time"), "month")).distinct()
-    for (month,) in sorted(months.collect()):
-        begin = datetime(month.year, month.month, 1, tzinfo=UTC)
-        end = datetime(month.year + month.month // 12, month.month % 12 + 1, 1, tzinfo=UTC)
-        yield 100 * month.year + month.month, log.where((F.col("msg_time") >= begin) & (F.col("msg_time") < end))
+def _load_sums(trips: DataFrame, *keys: str) -> DataFrame:
+    return trips.groupBy(*keys, "date").agg(
+        F.sum("duration").alias("totalDuration"), F.count("duration").alias("count"), F.lit(1).alias("loads")
+    )
 
 
 class DurationTotals:
@@ -35,15 +28,27 @@ class DurationTotals:
 
     def merge(self, load_number: int, records: DataFrame) -> None:
         """Add a load of log records to the dates it has trips for. Numbers must rise; a repeated one is ignored."""
-        added = (
-            decode_trips(records)
-            .groupBy("date")
-            .agg(F.sum("duration").alias("totalDuration"), F.count("duration").alias("count"), F.lit(1).alias("loads"))
-        )
+        self._add(load_number, _load_sums(decode_trips(records)))
+
+    def merge_months(self, log: DataFrame) -> None:
+        """Merge each UTC month of arrival that is newer than the table as the load yyyyMM, oldest first.
+
+        A month is merged once, so the log should end with a whole one. The scan skips the months merged
+        before, and sums all new ones in a single pass.
+        """
+        if merged := self.table.versions():
+            year, month = divmod(merged[-1], 100)
+            log = log.where(F.col("msg_time") >= datetime(year + month // 12, month % 12 + 1, 1, tzinfo=UTC))
+        arrived = utc_date("msg_time")
+        trips = decode_trips(log).withColumn("load", 100 * F.year(arrived) + F.month(arrived))
+        sums = materialize(_load_sums(trips, "load"))
+        for (number,) in sorted(sums.select("load").distinct().collect()):
+            self._add(number, sums.where(F.col("load") == number))
+
+    def _add(self, load_number: int, added: DataFrame) -> None:
         stored = self.table.read().select("date", F.struct(*_SUMS).alias("stored"))
         sums = ((F.zeroifnull(name) + F.zeroifnull(f"stored.{name}")).alias(name) for name in _SUMS)
-        with cached(added.join(stored, "date", "left").select("date", *sums)) as touched:
-            self.table.upsert(touched, load_number)
+        self.table.upsert(added.join(stored, "date", "left").select("date", *sums), load_number)
 
     def read(self) -> DataFrame:
         """Every date's totals and their ``averageDuration``, which is 0 for a date without usable durations."""

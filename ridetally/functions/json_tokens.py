@@ -1,4 +1,6 @@
-"""Strict JSON reading that keeps each value's JSON type.
+"""Strict JSON reading, with or without each value's JSON type.
+
+Only the object that a text opens with is read. Later text is ignored, and a repeated field's last value wins.
 
 ``from_json`` with string fields accepts every value, but hands back ``7.9`` and ``"7.9"``, or ``{}``
 and ``"{}"``, as the same text. Validation has to tell them apart. Putting a blank after every
@@ -30,13 +32,26 @@ def _mark_strings(text: Column) -> Column:
     return F.replace(F.when(text.contains(r"\""), respelt).otherwise(text), F.lit('"'), F.lit('"' + _MARK))
 
 
-def parse_fields(text: Column, fields: Sequence[str]) -> Column:
-    """Parse the object that the text opens with; read the result with :func:`is_object` and :func:`token`.
+def parse_texts(text: Column, fields: Sequence[str]) -> Column:
+    """The fields as a struct of plain texts, whatever their types; check it with :func:`is_object`."""
+    schema = ", ".join(f"`{field}` string" for field in (*fields, _MALFORMED))
+    return F.from_json(text, schema, _STRICT)
+
+
+def is_in_doubt(text: Column, parsed: Column, field: str) -> Column:
+    """Whether a field of :func:`parse_texts` may have been an object or array, or a number spelt differently.
 
-    Later text and other fields are ignored, and a repeated field's last value wins.
+    The parser writes fractions, exponents and -0 in its own way. A field that looks like that is cleared by a
+    look at the text: its name is never followed by a bare number, and no name hides behind escaped letters.
     """
-    schema = ", ".join(f"`{_MARK}{field}` string" for field in fields)
-    return F.from_json(_mark_strings(text), f"{schema}, {_MALFORMED} string", _STRICT)
+    looks_respelt = parsed[field].rlike(r'\A(?:-?[0-9]++\.[-0-9E]++|0|"-?Infinity")\z')
+    escaped_letters = text.contains(r"\u00") & text.rlike(r"\\u00[4-7]")
+    return is_nested(parsed[field]) | (looks_respelt & (text.rlike(rf'{field}"\s*+:\s*+[-0-9]') | escaped_letters))
+
+
+def parse_tokens(text: Column, fields: Sequence[str]) -> Column:
+    """The fields as tokens; read the result with :func:`is_object` and :func:`token`."""
+    return parse_texts(_mark_strings(text), [_MARK + field for field in fields])
 
 
 def parse_members(text: Column) -> Column:
@@ -50,12 +65,12 @@ def quote_numbers(text: Column) -> Column:
 
 
 def is_object(parsed: Column) -> Column:
-    """Whether :func:`parse_fields` found a complete, strict object; never null."""
+    """Whether parsing found a complete, strict object; never null."""
     return parsed.isNotNull() & parsed[_MALFORMED].isNull()
 
 
 def token(parsed: Column, field: str) -> Column:
-    """One field of :func:`parse_fields`; null if it is null or absent."""
+    """One field of :func:`parse_tokens`; null if it is null or absent."""
     return parsed[_MARK + field]
 
 

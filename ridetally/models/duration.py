@@ -1,54 +1,85 @@
 """Predict a trip's duration from its stations and start time."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.functions.clock import date_of, hour_of
 from ridetally.functions.durations import finite
-from ridetally.operators.decoding import at_real_times
+from ridetally.operators.decoding import at_real_times, computed_once
 from ridetally.sources.folders import Folder
 from ridetally.sources.scratch import materialize
 from ridetally.sources.stores import VersionedTable
 
-_SCHEMA = "factor string, key array<string>, effect double"
-_CLIP_DEVIATIONS = 3
+_SCHEMA = "factor string, first string, second string, effect double"
+_KEY = ["first", "second"]
+_ROUTE = ["from_station", "to_station"]
 
-# How many trips with no effect each estimate starts from. Pairs of stations differ most, so they need the fewest.
-_PRIOR_TRIPS = {"occasion": 20.0, "origin": 8.0, "destination": 8.0, "pair": 0.7}
 
+@dataclass(frozen=True)
+class _Factor:
+    """Something that lengthens or shortens trips, with one effect for each value of two SQL expressions.
 
-def model_input(trips: DataFrame) -> DataFrame:
-    """The trips with two station names and a real start time. ``duration`` is null unless finite and above 0."""
-    named = at_real_times(trips.dropna(subset=["from_station_name", "to_station_name"]))
-    return named.withColumn("duration", F.when(F.col("duration") > 0, finite(F.col("duration"))))
+    Every estimate starts from ``prior_trips`` trips with no effect, which keeps those of rare values small.
+    """
 
+    name: str
+    first: str = "''"
+    second: str = "''"
+    prior_trips: float = 0.0
 
-def _occasion() -> Column:
-    """One of 96 kinds of trip: round trip or not, weekend or not, and the hour."""
-    started = F.col("started")
-    parts = (F.col("from_station") == F.col("to_station"), F.weekday(date_of(started)) >= 5, hour_of(started))
-    return F.array(*(part.cast("string") for part in parts))
+    def estimate(self, cells: DataFrame) -> DataFrame:
+        """The effects that account best for what is still ``unexplained`` in cells of ``trips``."""
+        effect = F.sum("unexplained") / (F.sum("trips") + self.prior_trips)
+        effects = cells.withColumns(self._key()).groupBy(*_KEY).agg(effect.alias("effect"))
+        return materialize(effects.select(F.lit(self.name).alias("factor"), "*"))
 
+    def look_up(self, rows: DataFrame, effects: DataFrame) -> DataFrame:
+        """Add each row's ``effect``; it is 0 for a value that training never saw."""
+        own = effects.where(F.col("factor") == self.name).drop("factor")
+        return rows.withColumns(self._key()).join(own, _KEY, "left").fillna({"effect": 0.0}).drop(*_KEY)
 
-def _route_keys() -> dict[str, Column]:
-    """The factors that depend on the stations alone. Both directions of a pair share their distance."""
-    return {
-        "origin": F.array("from_station"),
-        "destination": F.array("to_station"),
-        "pair": F.sort_array(F.array("from_station", "to_station")),
-    }
+    def _key(self) -> dict[str, Column]:
+        return {"first": F.expr(self.first).cast("string"), "second": F.expr(self.second).cast("string")}
 
 
-def _with_effect(rows: DataFrame, key: Column, effects: DataFrame) -> DataFrame:
-    """Add each row's ``effect`` of one factor; it is 0 for a key that training never saw."""
-    return rows.withColumn("key", key).join(effects.drop("factor"), "key", "left").fillna({"effect": 0.0}).drop("key")
+_OVERALL = _Factor("overall")
+_SHAPE = _Factor("shape", "from_station = to_station")
+_OCCASION = _Factor("occasion", "weekend", "hour", prior_trips=20)
+# Both directions of a pair share their distance. Pairs differ most, so they need the fewest trips to count.
+_STATION_FACTORS = (
+    _Factor("origin", "from_station", prior_trips=8),
+    _Factor("destination", "to_station", prior_trips=8),
+    _Factor("pair", "least(from_station, to_station)", "greatest(from_station, to_station)", prior_trips=0.7),
+)
+
+
+def model_input(trips: DataFrame) -> DataFrame:
+    """The trips with two station names and a real start time. ``duration`` is null unless finite and above 0."""
+    started = F.col("started")
+    return at_real_times(trips.dropna(subset=["from_station_name", "to_station_name"])).withColumns(
+        {
+            "duration": F.when(F.col("duration") > 0, finite(F.col("duration"))),
+            "weekend": F.weekday(date_of(started)) >= 5,
+            "hour": hour_of(started),
+        }
+    )
+
+
+def _fit_factors(cells: DataFrame, factors: tuple[_Factor, ...], effects: list[DataFrame]) -> DataFrame:
+    """Append each factor's effects in turn, and return the cells with what all of them leave unexplained."""
+    for factor in factors:
+        effects.append(factor.estimate(cells))
+        cells = factor.look_up(cells, effects[-1])
+        cells = cells.withColumn("unexplained", F.expr("unexplained - trips * effect")).drop("effect")
+    return cells
 
 
 @dataclass(frozen=True)
 class DurationModel:
-    """The log of the duration as a sum of effects: overall, occasion, origin, destination and station pair.
+    """The log of the duration as a sum of effects: round trip or not, hour and kind of day, and the stations.
 
     The model is a table with a row for each effect, so it grows with the network and is applied by joins.
     """
@@ -56,39 +87,24 @@ class DurationModel:
     effects: DataFrame
 
     @classmethod
-    def fit(cls, trips: DataFrame) -> "DurationModel":
-        """Learn from the rows of :func:`model_input` that have a duration.
+    def fit(cls, trips: DataFrame, shortest: float = 10.0, longest: float = 21_600.0) -> "DurationModel":
+        """Learn from the rows of :func:`model_input` that have a duration, in one pass over them.
 
-        Each factor takes the mean of what the factors before it left unexplained, shrunk towards 0 where
-        trips are few. Freak durations are clipped. The station factors work on one row for each route.
+        Durations are clipped to ``shortest`` and ``longest`` seconds, so that a bike left out for days does
+        not spoil its route. Each factor then takes the mean of what the factors before it left unexplained.
         """
-        trips = trips.where(F.col("duration").isNotNull()).withColumn("log_duration", F.log("duration"))
-        mean, deviation = trips.agg(F.avg("log_duration"), F.stddev_pop("log_duration")).first()
-        if mean is None:
-            return cls(trips.sparkSession.createDataFrame([], _SCHEMA))
-
-        def estimate(rows: DataFrame, factor: str, key: Column) -> DataFrame:
-            effect = F.sum("unexplained") / (F.sum("trips") + _PRIOR_TRIPS[factor])
-            return materialize(rows.groupBy(F.lit(factor).alias("factor"), key.alias("key")).agg(effect.alias("effect")))
-
-        def explain(rows: DataFrame, key: Column, effects: DataFrame) -> DataFrame:
-            rest = F.col("unexplained") - F.col("trips") * F.col("effect")
-            return _with_effect(rows, key, effects).withColumn("unexplained", rest).drop("effect")
-
-        limit = F.lit(_CLIP_DEVIATIONS * deviation)
-        clipped = F.greatest(-limit, F.least(limit, F.col("log_duration") - mean))
-        trips = trips.withColumns({"unexplained": clipped, "trips": F.lit(1)})
-        effects = estimate(trips, "occasion", _occasion())
-        routes = materialize(
-            explain(trips, _occasion(), F.broadcast(effects))
-            .groupBy("from_station", "to_station")
-            .agg(F.sum("unexplained").alias("unexplained"), F.count("*").alias("trips"))
+        clipped = F.greatest(F.lit(shortest), F.least(F.lit(longest), "seconds"))
+        cells = materialize(
+            computed_once(trips, seconds=F.col("duration"))
+            .where(F.col("seconds").isNotNull())
+            .groupBy(*_ROUTE, "weekend", "hour")
+            .agg(F.sum(F.log(clipped)).alias("unexplained"), F.count("*").alias("trips"))
         )
-        for factor, key in _route_keys().items():
-            estimated = estimate(routes, factor, key)
-            routes, effects = explain(routes, key, estimated), effects.union(estimated)
-        overall = trips.sparkSession.range(1).select(F.lit("overall"), F.array().cast("array<string>"), F.lit(mean))
-        return cls(effects.union(overall))
+        effects: list[DataFrame] = []
+        cells = _fit_factors(cells, (_OVERALL, _SHAPE, _OCCASION), effects)
+        routes = cells.groupBy(*_ROUTE).agg(*(F.sum(name).alias(name) for name in ("unexplained", "trips")))
+        _fit_factors(materialize(routes), _STATION_FACTORS, effects)
+        return cls(reduce(DataFrame.union, effects))
 
     @classmethod
     def load(cls, folder: Folder) -> "DurationModel":
@@ -102,17 +118,14 @@ class DurationModel:
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add the ``predicted`` seconds to rows of :func:`model_input`. A model that saw no trips gives no rows.
 
-        Station effects are summed for each distinct route, so the trips themselves meet only one large join.
+        Station effects are summed for each distinct route, so the trips themselves meet one large join and
+        one with the 48 occasions.
         """
-
-        def of(factor: str) -> DataFrame:
-            return self.effects.where(F.col("factor") == factor)
-
-        overall = of("overall").first()
-        if overall is None:
-            return trips.where(F.lit(False)).withColumn("predicted", F.lit(None).cast("double"))
-        routes = trips.select("from_station", "to_station").distinct().withColumn("sum", F.lit(overall.effect))
-        for factor, key in _route_keys().items():
-            routes = _with_effect(routes, key, of(factor)).withColumn("sum", F.expr("sum + effect")).drop("effect")
-        scored = _with_effect(trips, _occasion(), F.broadcast(of("occasion"))).join(routes, ["from_station", "to_station"])
-        return scored.select(*trips.columns, F.exp(F.expr("sum + effect")).alias("predicted"))
+        routes = trips.select(*_ROUTE).distinct().withColumn("route_effect", F.lit(0.0))
+        for factor in (_OVERALL, _SHAPE, *_STATION_FACTORS):
+            routes = factor.look_up(routes, self.effects)
+            routes = routes.withColumn("route_effect", F.expr("route_effect + effect")).drop("effect")
+        occasions = F.broadcast(self.effects.where(F.col("factor") == _OCCASION.name))
+        scored = _OCCASION.look_up(trips, occasions).join(materialize(routes), _ROUTE)
+        predicted = F.exp(F.expr("route_effect + effect")).alias("predicted")
+        return scored.where(F.lit(not self.effects.isEmpty())).select(*trips.columns, predicted)

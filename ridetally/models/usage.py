@@ -41,11 +41,11 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> D
     kmeans = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-6, solver="row")
     centres = kmeans.fit(profiles.select(array_to_vector(F.col("profile")).alias("features"))).clusterCenters()
 
-    mean = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in range(HOURS)))
+    mean = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in range(HOURS))).alias("mean")
+    farthest = F.max(F.struct("distance", "profile")).alias("worst")
     for _ in range(_MAX_ITERATIONS):
         assigned = _assign(profiles, centres)
-        found = assigned.groupBy("cluster").agg(mean.alias("mean"), F.max(F.struct("distance", "profile")).alias("worst"))
-        summaries = sorted(found.collect())
+        summaries = sorted(assigned.groupBy("cluster").agg(mean, farthest).collect())
         means = [np.array(summary.mean) for summary in summaries]
         worst = max(summary.worst for summary in summaries)
         if len(means) < clusters and worst.distance > 1e-12:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.network.routes import both_ways, relabel, self_labelled
-from ridetally.sources.scratch import materialize
+from ridetally.sources.scratch import materialize, materialize_and_measure
 
 
 def find_service_areas(
@@ -38,8 +38,8 @@ def _settle(links: DataFrame, total: int, resolution: float, min_gain: float, ma
     volumes = links.groupBy(F.col("origin").alias("node")).agg(F.sum("trips").alias("volume"))
     labels = volumes.withColumn("label", F.col("node"))
     for sweep in range(max_sweeps):
-        labels = materialize(_sweep(links, labels, resolution / total, sweep))
-        if 2 * (labels.agg(F.sum("on_offer")).first()[0] or 0) / total < min_gain:
+        labels, on_offer = materialize_and_measure(_sweep(links, labels, resolution / total, sweep), F.sum("on_offer"))
+        if 2 * (on_offer or 0) / total < min_gain:
             break
     return labels, sweep + 1
 
@@ -47,32 +47,35 @@ def _settle(links: DataFrame, total: int, resolution: float, min_gain: float, ma
 def _sweep(links: DataFrame, labels: DataFrame, chance: float, sweep: int) -> DataFrame:
     """Move all nodes at once, each to the neighbouring area that it fits best.
 
-    Two nodes that move at once could swap areas for ever. So a move to a larger area is always open, but one
-    to a smaller area only to a changing half of the nodes, and not in the first sweep.
+    Two nodes that move at once could swap areas for ever. So a move to a larger area always goes ahead, but
+    one to a smaller area only for a changing half of the nodes, and not in the first sweep.
     """
     areas = labels.groupBy("label").agg(F.sum("volume").alias("area_volume"))
-    outward = relabel(links.where("origin != destination"), labels, "destination")
-    options = (
-        outward.select(F.col("origin").alias("node"), F.col("destination").alias("label"), "trips")
+    at_home = F.col("label") == F.col("home")
+    others = F.col("area_volume") - F.when(at_home, F.col("volume")).otherwise(0)
+    option = F.struct(
+        (F.col("trips") - chance * F.col("volume") * others).alias("fit"),
+        at_home.alias("at_home"),
+        F.struct("area_volume", F.xxhash64("label").alias("lot")).alias("size"),
+        "label",
+    )
+    may_go_smaller = F.lit(sweep > 0) & (F.xxhash64(F.lit(sweep), "node") > 0)
+    moves = (F.col("best.size") > F.col("current.size")) | may_go_smaller
+    return (
+        relabel(links.where("origin != destination"), labels, "destination")
+        .select(F.col("origin").alias("node"), F.col("destination").alias("label"), "trips")
         .union(labels.select("node", "label", F.lit(0)))
         .groupBy("node", "label")
         .agg(F.sum("trips").alias("trips"))
         .join(areas, "label")
         .join(labels.select("node", "volume", F.col("label").alias("home")), "node")
-    )
-    at_home = F.col("label") == F.col("home")
-    others = F.col("area_volume") - F.when(at_home, F.col("volume")).otherwise(0)
-    fit = F.col("trips") - chance * F.col("volume") * others
-    size = F.struct("area_volume", F.xxhash64("label").alias("lot"))
-    home_sizes = areas.select(F.col("label").alias("home"), size.alias("home_size"))
-    may_go_smaller = F.lit(sweep > 0) & (F.xxhash64(F.lit(sweep), "node") > 0)
-    is_open = (size >= F.col("home_size")) | may_go_smaller
-    return (
-        options.join(home_sizes, "home")
         .groupBy("node", "volume")
-        .agg(
-            F.max_by("label", F.when(is_open, F.struct(fit, at_home, "label"))).alias("label"),
-            (F.max(fit) - F.max(F.when(at_home, fit))).alias("on_offer"),
+        .agg(F.max(option).alias("best"), F.max(F.when(at_home, option)).alias("current"))
+        .select(
+            "node",
+            "volume",
+            F.when(moves, F.col("best.label")).otherwise(F.col("current.label")).alias("label"),
+            (F.col("best.fit") - F.col("current.fit")).alias("on_offer"),
         )
     )
 

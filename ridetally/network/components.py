@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.network.routes import both_ways, relabel, self_labelled
-from ridetally.sources.scratch import materialize
+from ridetally.sources.scratch import materialize, materialize_and_measure
 
 
 def find_networks(routes: DataFrame) -> DataFrame:
@@ -16,16 +16,14 @@ def find_networks(routes: DataFrame) -> DataFrame:
     name of the lowest-hashing node among itself and its neighbours. The graph shrinks by a constant factor
     on average whatever its shape, so even one long chain needs only logarithmically many passes.
     """
-    origin, destination = F.col("origin"), F.col("destination")
-    members = self_labelled(routes)
-    links = routes.select(origin, destination).where(origin != destination)
+    members, links = self_labelled(routes), routes.select("origin", "destination")
     for seed in count():
-        if links.isEmpty():
-            break
-        nearby = both_ways(links).select(origin.alias("node"), F.explode(F.array(origin, destination)).alias("label"))
-        labels = materialize(nearby.groupBy("node").agg(F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label")))
-        links = materialize(relabel(links, labels, "origin", "destination").where(origin != destination).distinct())
+        labels = materialize(_lowest_nearby(links, seed))
         members = relabel(members, labels, "label")
+        contracted = relabel(links, labels, "origin", "destination").where("origin != destination").distinct()
+        links, remaining = materialize_and_measure(contracted, F.count("*"))
+        if not remaining:
+            break
 
     departures = routes.groupBy(origin.alias("station")).agg(F.sum("trips").alias("trips"))
     members = materialize(members.join(departures, "station", "left"))
@@ -33,3 +31,11 @@ def find_networks(routes: DataFrame) -> DataFrame:
         F.min("station").alias("network"), F.count("*").alias("network_stations"), F.sum("trips").alias("network_trips")
     )
     return members.join(networks, "label").select("station", "network", "network_stations", "network_trips")
+
+
+def _lowest_nearby(links: DataFrame, seed: int) -> DataFrame:
+    """Label each node with the name that hashes lowest among its own and its neighbours'."""
+    nearby = both_ways(links).select(
+        F.col("origin").alias("node"), F.explode(F.array("origin", "destination")).alias("label")
+    )
+    return nearby.groupBy("node").agg(F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label"))

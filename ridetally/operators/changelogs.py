@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from ridetally.functions.stations import station_key
 from ridetally.operators.ranking import TOP_STATIONS, by_departures, by_traffic, podium_entry, precedence, rank_stations
-from ridetally.operators.running import Slices, running_sums
+from ridetally.operators.running import Slices, running_totals
 from ridetally.operators.tallies import both_ends, departures, own_average, split_at_bar, tally_stations
-from ridetally.sources.scratch import materialize
 
 _RECORD = ("partition_id", "msg_offset")
 
@@ -23,24 +22,25 @@ def running_average(trips: DataFrame, slices: Slices) -> DataFrame:
     timed = trips.where(F.col("duration").isNotNull()).select(
         *slices.order, "date", F.col("duration").alias("duration_total"), F.lit(1).alias("durations")
     )
-    sums = running_sums(timed, ["date"], ["duration_total", "durations"], slices)
+    sums = running_totals(timed, ["date"], ["duration_total", "durations"], slices)
     return sums.select(*_RECORD, "date", own_average().alias("averageDuration"))
 
 
 def running_trips_count(trips: DataFrame, slices: Slices) -> DataFrame:
     """The date's ``tripsCount`` after each trip."""
     ones = trips.select(*slices.order, "date", F.lit(1).alias("tripsCount"))
-    return running_sums(ones, ["date"], ["tripsCount"], slices).select(*_RECORD, "date", "tripsCount")
+    return running_totals(ones, ["date"], ["tripsCount"], slices).select(*_RECORD, "date", "tripsCount")
 
 
 def running_station_count(trips: DataFrame, slices: Slices) -> DataFrame:
     """The ``count`` of the trip's key ``date|station`` after each trip."""
     ones = trips.select(*slices.order, station_key("date", "from_station").alias("msg_key"), F.lit(1).alias("count"))
-    return running_sums(ones, ["msg_key"], ["count"], slices).select(*_RECORD, "msg_key", "count")
+    return running_totals(ones, ["msg_key"], ["count"], slices).select(*_RECORD, "msg_key", "count")
 
 
-def running_popular_station(trips: DataFrame, slices: Slices) -> DataFrame:
+def running_popular_station(trips: DataFrame, slices: Slices, position: Column) -> DataFrame:
     """The date's leading ``station`` and its ``trips`` after each trip, and whether it is a ``new_leader``."""
+    trips = slices.assign(trips.select(*slices.order, "date", "from_station")).withColumn("position", position)
     replay = _running_podiums(departures(trips), by_departures, F.max, 1, slices)
     leader = F.col("podium")[0]
     return replay.select(
@@ -52,9 +52,11 @@ def running_popular_station(trips: DataFrame, slices: Slices) -> DataFrame:
     )
 
 
-def running_top_stations(trips: DataFrame, slices: Slices) -> DataFrame:
+def running_top_stations(trips: DataFrame, slices: Slices, position: Column) -> DataFrame:
     """The date's three busiest ``stations`` after each departure and each arrival."""
-    replay = _running_podiums(both_ends(trips), by_traffic, F.min, TOP_STATIONS, slices)
+    trips = slices.assign(trips.select(*slices.order, "date", "from_station", "to_station"))
+    ends = both_ends(trips.withColumn("position", position))
+    replay = _running_podiums(ends, by_traffic, F.min, TOP_STATIONS, slices)
     return replay.select(*_RECORD, "side", "date", F.col("podium.station").alias("stations"))
 
 
@@ -70,18 +72,19 @@ def _running_podiums(
     ``standings`` is the ranking rule for tallies, and ``deciding_moment`` the aggregate that picks the same
     precedence from a station's single trip ends.
     """
-    ends = split_at_bar(ends).select(*slices.order, "position", "side", "date", "station", slices.number.alias("slice"))
-    if slices.count > 1:
-        ends = materialize(ends)
-    steps = ends.withColumns({"trips": F.lit(1), "precedence": precedence(F.col("position"), F.col("side"))})
+    moment = precedence(F.col("position"), F.col("side")).alias("precedence")
+    order = (*slices.order, "side")
+    steps = split_at_bar(ends.select(*order, "date", "slice", "station", F.lit(1).alias("trips"), moment))
     if slices.count > 1:
-        by_slice = standings(tally_stations(ends, ["date", "slice"]))
-        steps = steps.unionByName(_opening_standings(by_slice, deciding_moment, size), allowMissingColumns=True)
+        by_slice = standings(split_at_bar(tally_stations(ends, ["date", "slice"])))
+        opening = _opening_standings(by_slice, deciding_moment, size)
+        steps = steps.unionByName(opening, allowMissingColumns=True).repartition("date", "slice")
+    else:
+        steps = steps.repartition("date")
 
-    # Opening standings have no place in the log, so they sort first. One shuffle serves both windows.
-    order = (*slices.order, "side")
+    # Opening standings have no place in the log, so they sort first. The one shuffle serves both windows.
     of_station = Window.partitionBy("date", "slice", "station").orderBy(*order)
-    counted = _accumulate(steps.repartition("date", "slice"), deciding_moment, of_station, until=0)
+    counted = _accumulate(steps, deciding_moment, of_station, until=0)
     ranked = _with_podium(counted, Window.partitionBy("date", "slice").orderBy(*order, "station"), size)
     return ranked.where(F.col("side").isNotNull())
 

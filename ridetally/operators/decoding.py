@@ -15,6 +15,7 @@ from ridetally.functions.stations import station_name
 TEXT_FIELDS = ("start_time", "end_time", "tripduration", "from_station_name", "to_station_name")
 TRIP_FIELDS = ("trip_id", *TEXT_FIELDS)
 
+_PLAIN_ID = r"\A[0-9]{1,18}\z"
 _INTEGER_ID = r"\A[\x00-\x20]*+[+-]?[0-9]++[\x00-\x20]*+\z"
 _ABSENT_ID = r"\A[\x00-\x20]*+(?:null[\x00-\x20]*+)?\z"
 
@@ -25,7 +26,8 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     The optimiser pushes a filter through a projection by copying the projected expression into it,
     once for each mention. It does not push one through the generator that makes the filtered column.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+    packed = rows.withColumn("_once", F.struct(*(column.alias(name) for name, column in columns.items())))
+    return packed.select("*", F.inline(F.array("_once"))).drop("_once")
 
 
 def _whole_part(number: Column) -> Column:
@@ -37,30 +39,37 @@ def _whole_part(number: Column) -> Column:
     )
 
 
+def _read_with_types(value: Column) -> Column:
+    """The trip fields and the ``flaw`` of any strict object: one parse tells the types, another the spellings."""
+
+    def judge(typed: Column, written: Column) -> Column:
+        raw_id = tokens.token(typed, "trip_id")
+        trip_id = F.when(raw_id.rlike(_INTEGER_ID), raw_id.try_cast("bigint"))
+        trip_id = trip_id.when(tokens.is_number(raw_id), _whole_part(written["trip_id"]))
+        nested = reduce(or_, (tokens.is_nested(tokens.token(typed, field)) for field in TEXT_FIELDS))
+        flaw = F.when(trip_id.isNull() & ~raw_id.rlike(_ABSENT_ID), "bad_trip_id").when(nested, "nested_field")
+        return _reading(trip_id, written, flaw)
+
+    typed = tokens.parse_tokens(value, TRIP_FIELDS)
+    written = tokens.parse_texts(tokens.quote_numbers(value), TRIP_FIELDS)
+    # As arguments of a function, the two parses run once however often it mentions them.
+    return F.zip_with(F.array(typed), F.array(written), judge)[0]
+
+
+def _reading(trip_id: Column, texts: Column, flaw: Column) -> Column:
+    return F.struct(trip_id.alias("trip_id"), *(texts[field].alias(field) for field in TEXT_FIELDS), flaw.alias("flaw"))
+
+
 @cache
-def _inspection_columns() -> tuple[Column, Column, dict[str, Column], Column]:
-    """The expressions of :func:`inspect_messages`, built once: that takes longer than a small job runs."""
-    value, parsed = F.col("msg_value"), F.col("parsed")
-    raw_id = tokens.token(parsed, "trip_id")
-    raw_texts = [tokens.token(parsed, field) for field in TEXT_FIELDS]
-
-    fractional_id = raw_id.contains(".") & tokens.is_number(raw_id)
-    spelling_matters = tokens.is_object(parsed) & reduce(or_, map(tokens.is_number, raw_texts), fractional_id)
-    spelt = F.when(spelling_matters, tokens.parse_fields(tokens.quote_numbers(value), TRIP_FIELDS)).otherwise(parsed)
-
-    written = {field: tokens.token(F.col("spelt"), field) for field in TRIP_FIELDS}
-    fields = {field: F.coalesce(tokens.as_string(token), token) for field, token in written.items()}
-    integer_id = F.when(raw_id.rlike(_INTEGER_ID), raw_id.try_cast("bigint"))
-    fields["trip_id"] = integer_id.when(fractional_id, _whole_part(fields["trip_id"]))
-
-    reason = (
-        F.when(value.isNull(), "no_value")
-        .when(~tokens.is_object(parsed), "not_object")
-        .when(F.col("trip_id").isNull() & ~raw_id.rlike(_ABSENT_ID), "bad_trip_id")
-        .when(reduce(or_, map(tokens.is_nested, raw_texts)), "nested_field")
-        .when(~has_date("start_time"), "no_date")
-    )
-    return tokens.parse_fields(value, TRIP_FIELDS), spelt, fields, reason
+def _reading_columns() -> tuple[Column, Column]:
+    """The ``plain`` parse and the reading made from it; kept, because building them can outlast a small job."""
+    value, plain = F.col("msg_value"), F.col("plain")
+    doubts = (tokens.is_in_doubt(value, plain, field) for field in TEXT_FIELDS)
+    in_doubt = reduce(or_, doubts, ~plain["trip_id"].rlike(_PLAIN_ID))
+    flaw = F.when(value.isNull(), "no_value").when(~tokens.is_object(plain), "not_object")
+    reading = F.when(tokens.is_object(plain) & in_doubt, _read_with_types(value))
+    reading = reading.otherwise(_reading(plain["trip_id"].try_cast("bigint"), plain, flaw))
+    return tokens.parse_texts(value, TRIP_FIELDS), reading
 
 
 def inspect_messages(log: DataFrame) -> DataFrame:
@@ -75,15 +84,14 @@ def inspect_messages(log: DataFrame) -> DataFrame:
     - ``nested_field``: another trip field is an object or an array.
     - ``no_date``: the start time has fewer than ten characters.
 
-    A message is parsed once. Only the few with a bare number whose spelling matters are parsed again.
+    A message with an integer id and strings in the other fields is parsed once. Only the rest take the longer way.
     """
-    parsed, spelt, fields, reason = _inspection_columns()
+    plain, reading = _reading_columns()
     return (
-        log.transform(computed_once, parsed=parsed)
-        .transform(computed_once, spelt=spelt)
-        .withColumns(fields)
-        .withColumn("reason", reason)
-        .drop("parsed", "spelt")
+        computed_once(log.withColumn("plain", plain), reading=reading)
+        .select(*log.columns, "reading.*")
+        .withColumn("reason", F.coalesce("flaw", F.when(~has_date("start_time"), "no_date")))
+        .drop("flaw")
     )
 
 

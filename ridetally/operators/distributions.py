@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridetally.functions.durations import finite
 from ridetally.operators.decoding import computed_once
-from ridetally.operators.running import ROWS_PER_SLICE, cut_into_slices, running_sums
+from ridetally.operators.running import ROWS_PER_SLICE, cut_into_slices, running_totals
 from ridetally.sources.scratch import materialize
 
 PERCENTILES = (50, 90, 99)
@@ -36,7 +36,7 @@ def exact_percentiles(trips: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) ->
         for percent in PERCENTILES
     }
     return (
-        running_sums(weighted, ["date"], ["at_most", "total"], slices)
+        running_totals(weighted, ["date"], ["at_most", "total"], slices)
         .join(sizes, "date")
         .groupBy("date", "durations")
         .agg(

@@ -40,7 +40,7 @@ def demand_by_hour(trips: DataFrame) -> DataFrame:
 
 
 def net_flow(lines: DataFrame) -> DataFrame:
-    """Each station's departures and arrivals by calendar date, and the ``bikes_needed`` at midnight never to run out."""
+    """Each station's daily departures and arrivals, and the ``bikes_needed`` at midnight never to run empty."""
 
     def event(station: str, second: str, arrives: bool) -> Column:
         return F.struct(F.col(station).alias("station"), F.col(second).alias("second"), F.lit(arrives).alias("arrives"))

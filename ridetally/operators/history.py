@@ -86,6 +86,27 @@ def winning_streaks(trips: DataFrame) -> DataFrame:
     )
 
 
+def find_unusual_dates(trips: DataFrame, factor: float = 2.0, weeks: int = 4) -> DataFrame:
+    """The dates with ``factor`` times more or fewer trips than the median of their weekday in the ``weeks`` around.
+
+    A date without trips counts as 0 if it lies in a gap of up to a week, which is how a lost day of
+    the export shows. The windows hold one row for each calendar day.
+    """
+    days = on_real_dates(trips).groupBy(F.unix_date("day").alias("day")).agg(F.count("*").alias("trips"))
+    day, gap = F.col("day"), F.lead("day").over(Window.orderBy("day")) - F.col("day") - 1
+    filled = (
+        days.withColumn("gap", F.when(gap <= WEEK_DAYS, gap).otherwise(0))
+        .select("trips", F.posexplode(F.sequence(day, day + F.col("gap"))).alias("into_gap", "day"))
+        .withColumn("trips", F.when(F.col("into_gap") == 0, F.col("trips")).otherwise(0))
+    )
+    around = Window.partitionBy(F.pmod(day, WEEK_DAYS)).orderBy(day).rangeBetween(-weeks * WEEK_DAYS, weeks * WEEK_DAYS)
+    return filled.select(
+        F.date_from_unix_date(day).cast("string").alias("date"),
+        "trips",
+        F.percentile("trips", 0.5).over(around).alias("usual_trips"),
+    ).where((F.col("trips") > factor * F.col("usual_trips")) | (factor * F.col("trips") < F.col("usual_trips")))
+
+
 def leaderboard(trips: DataFrame) -> DataFrame:
     """Every station's ``rank`` by traffic, and the dates on which it was active, most popular and in the top three.
 

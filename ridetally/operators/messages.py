@@ -85,7 +85,7 @@ def read_results(records: DataFrame) -> DataFrame:
         return F.when((F.col("topic") == topic.name) & tokens.is_object(parsed), tokens.token(parsed, name))
 
     decoded = computed_once(
-        computed_once(records, parsed=tokens.parse_fields(F.col("msg_value"), fields)),
+        computed_once(records, parsed=tokens.parse_tokens(F.col("msg_value"), fields)),
         averageDuration=tokens.as_double(field(AVG_DURATION, "averageDuration")),
         trips=tokens.as_integer(F.coalesce(field(TRIPS_COUNT, "tripsCount"), field(POPULAR_STATION, "trips"))),
         station=tokens.as_string(field(POPULAR_STATION, "station")),

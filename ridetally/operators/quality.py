@@ -111,6 +111,38 @@ def find_repeats(trips: DataFrame) -> DataFrame:
     )
 
 
+def restate_for_corrections(trips: DataFrame) -> DataFrame:
+    """Each date's count and average as published, and as they are if only the last message of a trip id counts.
+
+    A correction may move its trip to another date. Every trip without an id counts. An id's messages are
+    combined by date first, so the window that finds its last one holds one row for each of its dates.
+    """
+    by_id = trips.groupBy("trip_id", "date").agg(
+        F.count("*").alias("messages"),
+        *duration_sums(),
+        F.max("position").alias("last"),
+        F.max_by("duration", "position").alias("last_duration"),
+    )
+
+    def corrected(without_id: str, of_last_message: Column) -> Column:
+        return F.sum(F.when(F.col("trip_id").isNull(), F.col(without_id)).when(F.col("is_current"), of_last_message))
+
+    last_duration = F.col("last_duration")
+    return (
+        by_id.withColumn("is_current", F.col("last") == F.max("last").over(Window.partitionBy("trip_id")))
+        .groupBy("date")
+        .agg(
+            F.sum("messages").alias("tripsCount"),
+            F.zeroifnull(corrected("messages", F.lit(1))).alias("corrected_count"),
+            pooled_average().alias("averageDuration"),
+            F.try_divide(
+                corrected("duration_total", last_duration),
+                corrected("durations", last_duration.isNotNull().cast("int")),
+            ).alias("corrected_average"),
+        )
+    )
+
+
 def reconcile(exported: DataFrame, streamed: DataFrame) -> DataFrame:
     """For each date: the trips on either side, and the distinct trip ids on both sides or on one alone."""
     sides = exported.select("date", "trip_id", F.lit(True).alias("exported")).union(

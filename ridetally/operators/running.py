@@ -7,7 +7,7 @@ in one slice. Slices are a pure function of the row, so a retried task gives the
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +29,11 @@ class Slices:
     number: Column
     count: int
 
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``slice``. With several slices the rows will be read twice, so they are stored."""
+        rows = rows.withColumn("slice", self.number)
+        return materialize(rows) if self.count > 1 else rows
+
 
 def cut_into_slices(rows: DataFrame, order: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE) -> Slices:
     """Cut the order of ``rows`` evenly. Its columns hold numbers or instants and no nulls.
@@ -61,21 +66,22 @@ def cut_into_slices(rows: DataFrame, order: Sequence[str], rows_per_slice: int =
     return Slices(order, bounds_passed, len(chosen) + 1)
 
 
-def running_sums(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], slices: Slices) -> DataFrame:
-    """Replace each of ``columns`` by its sum over the key's rows up to and including this one.
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], slices: Slices, total: Callable[[str], Column] = F.sum
+) -> DataFrame:
+    """Replace each of ``columns`` by its ``total`` over the key's rows up to and including this place in the order.
 
-    No two rows of a key may share their place in the order.
+    The total must be one that can be taken over partial totals, such as a sum or a maximum.
     """
-    rows = rows.withColumn("slice", slices.number)
+    rows = slices.assign(rows)
     if slices.count > 1:
-        rows = materialize(rows)
         earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
         brought_forward = (
             rows.groupBy(*keys, "slice")
-            .agg(*(F.sum(name).alias(name) for name in columns))
-            .withColumns({name: F.sum(name).over(earlier) for name in columns})
+            .agg(*(total(name).alias(name) for name in columns))
+            .withColumns({name: total(name).over(earlier) for name in columns})
         )
         rows = rows.unionByName(brought_forward, allowMissingColumns=True)
-    so_far = Window.partitionBy(*keys, "slice").orderBy(*slices.order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = rows.withColumns({name: F.sum(name).over(so_far) for name in columns})
-    return summed.where(F.col(slices.order[0]).isNotNull()).drop("slice")
+    so_far = Window.partitionBy(*keys, "slice").orderBy(*slices.order)
+    totals = rows.withColumns({name: total(name).over(so_far) for name in columns})
+    return totals.where(F.col(slices.order[0]).isNotNull()).drop("slice")

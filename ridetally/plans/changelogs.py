@@ -7,6 +7,7 @@ from ridetally.operators import changelogs
 from ridetally.operators.running import ROWS_PER_SLICE, Slices, cut_into_slices
 from ridetally.plans.inputs import logged_trips
 from ridetally.sources.tables import read_table
+from ridetally.sources.topics import FolderSource
 
 
 def _log_slices(spark: SparkSession, data_dir: str, rows_per_slice: int) -> Slices:
@@ -31,11 +32,11 @@ def station_count_changelog(spark: SparkSession, data_dir: str, rows_per_slice:
 
 def popular_station_changelog(spark: SparkSession, data_dir: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Who leads the date in departures after each trip, and when the lead changes."""
-    trips = logged_trips(spark, data_dir, with_position=True)
-    return changelogs.running_popular_station(trips, _log_slices(spark, data_dir, rows_per_slice))
+    trips, position = logged_trips(spark, data_dir), FolderSource.of_table(spark, data_dir).position()
+    return changelogs.running_popular_station(trips, _log_slices(spark, data_dir, rows_per_slice), position)
 
 
 def top_three_stations_changelog(spark: SparkSession, data_dir: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """The date's three busiest stations after each departure and each arrival."""
-    trips = logged_trips(spark, data_dir, with_position=True)
-    return changelogs.running_top_stations(trips, _log_slices(spark, data_dir, rows_per_slice))
+    trips, position = logged_trips(spark, data_dir), FolderSource.of_table(spark, data_dir).position()
+    return changelogs.running_top_stations(trips, _log_slices(spark, data_dir, rows_per_slice), position)

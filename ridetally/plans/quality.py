@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ridetally.functions.durations import parse_duration
 from ridetally.operators import quality
 from ridetally.operators.decoding import find_rejects
+from ridetally.operators.repairs import repair_messages
 from ridetally.plans.inputs import exported_trips, logged_trips
 from ridetally.sources.scratch import work_folder
 from ridetally.sources.stores import save_table
@@ -19,6 +20,11 @@ def rejected_messages(spark: SparkSession, data_dir: str, work_dir: str | None =
     return save_table(rejects, work_folder(spark, work_dir) / "quarantine")
 
 
+def repaired_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected messages whose trip is intact inside bad JSON, rewritten so that they can be sent again."""
+    return repair_messages(find_rejects(FolderSource.of_table(spark, data_dir).read()))
+
+
 def accepted_per_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each result topic: messages accepted and dropped, updates caused and keys held."""
     return quality.account_for_topics(FolderSource.of_table(spark, data_dir).read())
@@ -34,6 +40,11 @@ def repeated_trips_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.find_repeats(logged_trips(spark, data_dir))
 
 
+def corrected_daily_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's published count and mean, beside what they are once resends and corrections are applied."""
+    return quality.restate_for_corrections(logged_trips(spark, data_dir, with_position=True))
+
+
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after their date trips arrive, which tells how long a date must stay open."""
     return quality.arrival_delays(logged_trips(spark, data_dir))

@@ -42,6 +42,11 @@ def popular_station_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.winning_streaks(exported_trips(spark, data_dir))
 
 
+def unusual_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates with over twice or under half the trips usual for their weekday: events, outages and lost days."""
+    return history.find_unusual_dates(exported_trips(spark, data_dir))
+
+
 def top_routes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most travelled routes of each month, with their share and mean duration."""
     return history.top_routes(exported_trips(spark, data_dir))

@@ -1,5 +1,6 @@
 WITH exported AS (
-    SELECT left(start_time, 10) AS date, trip_id, count(*) AS lines FROM trips WHERE length(start_time) >= 10 GROUP BY ALL
+    SELECT left(start_time, 10) AS date, trip_id, count(*) AS lines
+    FROM trips WHERE length(start_time) >= 10 GROUP BY ALL
 ), streamed AS (
     SELECT date, trip_id, count(*) AS messages FROM ($logged_trips) GROUP BY ALL
 )

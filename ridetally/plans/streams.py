@@ -23,7 +23,7 @@ from ridetally.streaming.landing import TripLanding
 
 
 class _Setup:
-    """One job's places: its source table, its output ``work_dir/<name>`` and its progress ``work_dir/progress/<name>``."""
+    """A job's source table, its output in ``work_dir/<name>`` and its progress in ``work_dir/progress/<name>``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None, name: str, log: str = "trip_messages"):
         work = work_folder(spark, work_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetally.batch.archive import TripArchive
-from ridetally.batch.duration_totals import DurationTotals, monthly_loads
+from ridetally.batch.duration_totals import DurationTotals
 from ridetally.sources.scratch import work_folder
 from ridetally.sources.tables import read_table
 from ridetally.sources.topics import FolderSource
@@ -12,8 +12,7 @@ from ridetally.sources.topics import FolderSource
 def duration_stats_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Duration totals by date, built up by merging the log in one month of arrival at a time."""
     totals = DurationTotals(work_folder(spark, work_dir) / "duration_totals")
-    for number, records in monthly_loads(FolderSource.of_table(spark, data_dir).read()):
-        totals.merge(number, records)
+    totals.merge_months(FolderSource.of_table(spark, data_dir).read())
     return totals.read()
 
 

@@ -1,7 +1,8 @@
 """Folders on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,13 +38,21 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._file_system().listStatus(self._hadoop_path())]
 
-    def temporary(self, label: str) -> "Folder":
+    def until_exit(self, label: str) -> "Folder":
         """Make a new, uniquely named subfolder that lasts until the Spark application ends."""
-        made = self / f"{label}-{uuid.uuid4().hex}"
-        made.create()
+        made = self._new_subfolder(label)
         self._file_system().deleteOnExit(made._hadoop_path())
         return made
 
+    @contextmanager
+    def temporary(self, label: str) -> Iterator["Folder"]:
+        """Make a new, uniquely named subfolder that lasts until the block ends."""
+        made = self._new_subfolder(label)
+        try:
+            yield made
+        finally:
+            self._file_system().delete(made._hadoop_path(), True)
+
     def commit(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write rows as Parquet to a new subfolder, which appears whole or not at all.
 
@@ -55,6 +64,11 @@ class Folder:
         if target.exists() or not self._file_system().rename(staged._hadoop_path(), target._hadoop_path()):
             raise FileExistsError(f"could not commit {target.path}: is another job writing there?")
 
+    def _new_subfolder(self, label: str) -> "Folder":
+        made = self / f"{label}-{uuid.uuid4().hex}"
+        made.create()
+        return made
+
     def _hadoop_path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
 

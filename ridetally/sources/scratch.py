@@ -3,40 +3,56 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ridetally.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A new folder inside the cluster's shared folder; it lasts until the Spark application ends."""
+def _shared_folder(spark: SparkSession) -> Folder:
+    """The folder that the cluster names. Only a session on one machine may fall back on a temporary one."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="ridetally-")
         spark.sparkContext.setCheckpointDir(shared)
-    return Folder(spark, shared).temporary(label)
+    return Folder(spark, shared)
 
 
-def work_folder(spark: SparkSession, path: str | None) -> Folder:
-    """The folder at ``path``, or a new scratch folder if there is no path."""
-    return Folder(spark, path) if path else scratch_folder(spark, "work")
+def work_folder(spark: SparkSession, path: str | None = None) -> Folder:
+    """The folder at ``path``, or else a new one in the shared folder that lasts until the Spark application ends."""
+    return Folder(spark, path) if path else _shared_folder(spark).until_exit("work")
+
+
+def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table and read them back.
+    """Compute rows once into a table in the shared folder, and read them back.
 
     This cuts the lineage, and it tells the optimiser the true size, so that a later join
     broadcasts the table only if it is under Spark's threshold.
     """
-    spark = rows.sparkSession
-    table = scratch_folder(spark, "table") / "rows"
-    rows.write.parquet(table.path)
-    return spark.read.schema(rows.schema).parquet(table.path)
+    return _write_and_read(rows, _shared_folder(rows.sparkSession).until_exit("table"))
+
+
+def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """:func:`materialize`, with one aggregate over the rows that is taken while they are written."""
+    observation = Observation()
+    return materialize(rows.observe(observation, aggregate.alias("value"))), observation.get["value"]
+
+
+@contextmanager
+def spooled(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the table is read by the session ``spark`` and lasts only for the block."""
+    with _shared_folder(spark).temporary("spool") as folder:
+        yield _write_and_read(rows, folder)
 
 
 @contextmanager

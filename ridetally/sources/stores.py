@@ -77,10 +77,10 @@ class _Commit(NamedTuple):
 class VersionedTable:
     """A table that can be replaced and, if it has ``keys``, upserted into. Keys are never null.
 
-    A version is either ``snapshot=<number>``, the whole table, or ``changes=<number>``, only the
-    upserted rows, so that a small upsert into a large table stays small. After ``max_change_sets``
-    of those the next upsert writes a snapshot. With 0, every version is a snapshot that any
-    Parquet reader can use as it is.
+    A folder ``snapshot=<version>`` holds the whole table, and ``changes=<version>`` only upserted rows, so
+    that a small upsert into a large table stays small. Once more than ``max_change_sets`` of those follow the
+    newest snapshot, they are folded into a new one. With 0, the newest snapshot is always the current
+    table, and any Parquet reader can use it as it is.
     """
 
     folder: Folder
@@ -90,7 +90,7 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """The committed version numbers, oldest first."""
-        return [commit.version for commit in self._commits()]
+        return sorted({commit.version for commit in self._commits()})
 
     def is_empty(self) -> bool:
         """Whether nothing has been committed."""
@@ -109,26 +109,20 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until the new ones are complete."""
-        version = self._claim(self._commits(), version)
-        if version is not None:
-            self.folder.commit(_Commit(version, _SNAPSHOT).name, rows)
+        self._write(rows, _SNAPSHOT, version)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert ``rows``, at most one for each key, in place of the stored rows with their keys."""
-        commits = self._commits()
-        version = self._claim(commits, version)
-        if version is None:
-            return
-        if not commits:
-            self.folder.commit(_Commit(version, _SNAPSHOT).name, rows)
-        elif len(self._live(commits)) <= self.max_change_sets:
-            self.folder.commit(_Commit(version, _CHANGES).name, rows)
-        else:
-            self.folder.commit(_Commit(version, _SNAPSHOT).name, self._overlay(self.read(), rows))
+    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Put ``rows``, one for each key, in place of the stored rows with their keys; return them as stored."""
+        written = self._write(rows, _SNAPSHOT if self.is_empty() else _CHANGES, version)
+        live = self._live(self._commits())
+        if len(live) - 1 > self.max_change_sets:
+            self.folder.commit(_Commit(live[-1].version, _SNAPSHOT).name, self.read())
+        return _read(self.folder / written.name, self.schema)
 
     def superseded(self) -> list[str]:
         """Paths that neither a reader nor a repeat of the last write needs; a retention job may remove them."""
-        earlier = self._commits()[:-1]
+        commits = self._commits()
+        earlier = [commit for commit in commits if commit.version < commits[-1].version]
         return [(self.folder / commit.name).path for commit in earlier[: len(earlier) - len(self._live(earlier))]]
 
     def _overlay(self, stored: DataFrame, newer: DataFrame) -> DataFrame:
@@ -143,16 +137,18 @@ class VersionedTable:
         """The newest snapshot and the change sets after it."""
         return commits[max((at for at, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0) :]
 
-    def _claim(self, commits: list[_Commit], version: int | None) -> int | None:
-        """The number to write under: the next free one by default, and None for a version already written."""
-        newest = commits[-1].version if commits else -1
-        if version is None:
-            return newest + 1
-        if any(commit.version == version for commit in commits):
-            return None
-        if version < newest:
-            raise ValueError(f"{self.folder.path} is at version {newest}; it is too late for version {version}")
-        return version
+    def _write(self, rows: DataFrame, kind: str, version: int | None) -> _Commit:
+        """Commit under ``version``, by default the next free one, unless that version is there already."""
+        commits = self._commits()
+        next_free = commits[-1].version + 1 if commits else 0
+        if version is None or version >= next_free:
+            commit = _Commit(next_free if version is None else version, kind)
+            self.folder.commit(commit.name, rows)
+            return commit
+        for commit in commits:
+            if commit.version == version:
+                return commit
+        raise ValueError(f"{self.folder.path} is at version {next_free - 1}; it is too late for version {version}")
 
 
 def save_table(rows: DataFrame, folder: Folder) -> DataFrame:

@@ -107,7 +107,9 @@ class FolderSink:
     folder: Folder
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
-        self._log().append(messages.withColumn("place", F.monotonically_increasing_id()), batch_id)
+        # Rebalancing gives a small topic one file in a batch, and splits a large one over several tasks.
+        placed = messages.withColumn("place", F.monotonically_increasing_id())
+        self._log().append(placed.hint("rebalance", "topic"), batch_id)
 
     def read(self) -> DataFrame:
         return self._log().read().select("topic", "key", "value", F.struct("batch", "place").alias("sequence"))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.operators.answers import counted_answers
@@ -22,8 +22,14 @@ from ridetally.operators.ranking import by_departures, by_traffic, podium_lists
 from ridetally.operators.tallies import ARRIVAL, DEPARTURE, own_average, split_at_bar, tally_stations
 from ridetally.sources.topics import Sink, Source
 from ridetally.streaming.job import AggregationJob, PublishingJob
-from ridetally.streaming.podiums import advanced_podiums
+from ridetally.streaming.podiums import advance_podiums
 
+# What a trip adds to the state: on which side, under which station, and for which topics.
+_BOOKINGS = (
+    (DEPARTURE, "CAST(NULL AS string)", {AVG_DURATION, TRIPS_COUNT}),
+    (DEPARTURE, "from_station", {STATION_COUNT, POPULAR_STATION, TOP_THREE}),
+    (ARRIVAL, "to_station", {TOP_THREE}),
+)
 _RANKING_RULES = {POPULAR_STATION: by_departures, TOP_THREE: by_traffic}
 
 
@@ -49,19 +55,17 @@ class TripAnalytics(PublishingJob, AggregationJob):
         self._rules = {topic: rule for topic, rule in _RANKING_RULES.items() if topic in self.topics}
 
     def _aggregate(self, records: DataFrame) -> DataFrame:
-        position = F.col("log_position")
-
-        def booking(side: int, station: Column, at: Column) -> Column:
-            return F.struct(F.lit(side).alias("side"), station.alias("station"), at.alias("position"))
-
-        bookings = (
-            (booking(DEPARTURE, F.lit(None).cast("string"), F.when(F.lit(False), position)), {AVG_DURATION, TRIPS_COUNT}),
-            (booking(DEPARTURE, F.col("from_station"), position), {STATION_COUNT, POPULAR_STATION, TOP_THREE}),
-            (booking(ARRIVAL, F.col("to_station"), position), {TOP_THREE}),
-        )
-        needed = F.array(*(entry for entry, topics in bookings if topics.intersection(self.topics)))
-        trips = decode_trips(records).withColumn("log_position", self.source.position() if self._rules else F.lit(0))
-        return tally_stations(trips.select("date", "duration", F.inline(needed)))
+        bookings = [
+            F.struct(F.lit(side).alias("side"), F.expr(station).alias("station"))
+            for side, station, needed_by in _BOOKINGS
+            if needed_by.intersection(self.topics)
+        ]
+        booked = decode_trips(records).select("*", F.inline(F.array(*bookings)))
+        is_total = F.col("station").isNull()
+        if self._rules:
+            booked = booked.withColumn("position", F.when(~is_total, self.source.position()))
+        needs_duration = is_total & F.lit(AVG_DURATION in self.topics)
+        return tally_stations(booked.withColumn("duration", F.when(needs_duration, F.col("duration"))))
 
     def _hand_on(self, changed: DataFrame, batch_id: int) -> None:
         stations = changed.where(F.col("station").isNotNull())
@@ -69,20 +73,18 @@ class TripAnalytics(PublishingJob, AggregationJob):
             {"tripsCount": F.col("departures"), "averageDuration": own_average()}
         )
         answers = counted_answers(totals, stations)
-        if not self._rules:
-            self._publish(answers, batch_id)
-            return
-
-        ranked = split_at_bar(stations)
-        standings = (rule(ranked).withColumn("topic", F.lit(topic.name)) for topic, rule in self._rules.items())
-        folder = self.progress / "podiums"
-        with advanced_podiums(folder, reduce(DataFrame.union, standings), ["topic", "date"], batch_id) as touched:
-            winner = F.col("podium")[0]
-            rankings = touched.select(
-                "topic", "date", winner["station"].alias("station"), winner["trips"].alias("trips"), *podium_lists()
-            )
-            answers |= {topic: rankings.where(F.col("topic") == topic.name) for topic in self._rules}
-            self._publish(answers, batch_id)
-
-    def _publish(self, answers: dict[Topic, DataFrame], batch_id: int) -> None:
+        if self._rules:
+            answers |= self._rank(split_at_bar(stations), batch_id)
         self.sink.publish(encode_answers({topic: answers[topic] for topic in self.topics}), batch_id)
+
+    def _rank(self, stations: DataFrame, batch_id: int) -> dict[Topic, DataFrame]:
+        """The new rankings of the dates that the changed stations belong to."""
+        standings = (rule(stations).withColumn("topic", F.lit(topic.name)) for topic, rule in self._rules.items())
+        touched = advance_podiums(
+            self.progress / "podiums", reduce(DataFrame.union, standings), ["topic", "date"], batch_id
+        )
+        winner = F.col("podium")[0]
+        rankings = touched.select(
+            "topic", "date", winner["station"].alias("station"), winner["trips"].alias("trips"), *podium_lists()
+        )
+        return {topic: rankings.where(F.col("topic") == topic.name) for topic in self._rules}

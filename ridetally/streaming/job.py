@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ridetally.sources.folders import Folder
-from ridetally.sources.scratch import cached
+from ridetally.sources.scratch import spooled
 from ridetally.sources.topics import Sink, Source
 
 # No date is ever too late, so state only grows and must not live on the heap.
@@ -91,12 +91,12 @@ class AggregationJob(StreamJob):
         return self._aggregate(self.source.stream()).writeStream.outputMode("update").foreachBatch(self._on_batch)
 
     def _on_batch(self, changed: DataFrame, batch_id: int) -> None:
-        # Spark 4.1 fails to cache a batch that still claims the sort order of its aggregation; this drops the claim.
-        changed = changed.coalesce(changed.rdd.getNumPartitions())
-        with cached(changed):
-            # State is saved as the rows are computed, so compute them even if every write is a skipped repeat.
-            if changed.count():
-                self._hand_on(changed, batch_id)
+        """Spool the changed rows, so that state is updated exactly once, whatever is or is not done with them.
+
+        The user's session reads them back, because a stateful query's own has adaptive execution turned off.
+        """
+        with spooled(changed, self.source.spark) as rows:
+            self._hand_on(rows, batch_id)
 
 
 class PublishingJob(StreamJob):

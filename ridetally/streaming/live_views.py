@@ -10,11 +10,10 @@ from ridetally.operators.messages import JsonTopic
 from ridetally.operators.ranking import by_traffic, podium_lists
 from ridetally.operators.tallies import both_ends, tally_stations
 from ridetally.sources.folders import Folder
-from ridetally.sources.scratch import cached
 from ridetally.sources.stores import VersionedTable
 from ridetally.sources.topics import Source
 from ridetally.streaming.job import AggregationJob, PublishingJob
-from ridetally.streaming.podiums import advanced_podiums
+from ridetally.streaming.podiums import advance_podiums
 
 SPAN_HOURS = 3
 SLIDING_TOP = JsonTopic(
@@ -60,9 +59,9 @@ class SlidingTopStations(PublishingJob, AggregationJob):
         return by_traffic(tally_stations(ends, ["span"])).select("span", "station", "trips", "precedence")
 
     def _hand_on(self, changed: DataFrame, batch_id: int) -> None:
-        with advanced_podiums(self.progress / "podiums", changed, ["span"], batch_id) as touched:
-            updates = touched.select(clock_text(F.col("span") * HOUR_SECONDS).alias("span_start"), *podium_lists())
-            self.sink.publish(SLIDING_TOP.encode(updates), batch_id)
+        touched = advance_podiums(self.progress / "podiums", changed, ["span"], batch_id)
+        updates = touched.select(clock_text(F.col("span") * HOUR_SECONDS).alias("span_start"), *podium_lists())
+        self.sink.publish(SLIDING_TOP.encode(updates), batch_id)
 
 
 class DistinctTrips(PublishingJob, AggregationJob):
@@ -87,7 +86,7 @@ class DistinctTrips(PublishingJob, AggregationJob):
         )
 
     def _hand_on(self, changed: DataFrame, batch_id: int) -> None:
-        known = VersionedTable(self.progress / "id_counts", "date string, ids bigint", ["date"])
+        known = VersionedTable(self.progress / "counts", f"{DISTINCT_TRIPS.fields}, ids bigint", ["date"])
         is_total = F.col("key").isNull()
         dates = (
             changed.groupBy("date")
@@ -95,11 +94,9 @@ class DistinctTrips(PublishingJob, AggregationJob):
                 *(F.max(F.when(is_total, F.col(name))).alias(name) for name in ("trips", "with_id")),
                 F.count_if(~is_total & F.col("is_new")).alias("new_ids"),
             )
-            .join(known.read(before=batch_id), "date", "left")
+            .join(known.read(before=batch_id).select("date", "ids"), "date", "left")
             .withColumn("ids", F.coalesce("ids", F.lit(0)) + F.col("new_ids"))
             .withColumn("repeats", F.col("with_id") - F.col("ids"))
-            .withColumn("tripsCount", F.col("trips") - F.col("repeats"))
+            .select("date", (F.col("trips") - F.col("repeats")).alias("tripsCount"), "repeats", "ids")
         )
-        with cached(dates):
-            known.upsert(dates.select("date", "ids"), batch_id)
-            self.sink.publish(DISTINCT_TRIPS.encode(dates), batch_id)
+        self.sink.publish(DISTINCT_TRIPS.encode(known.upsert(dates, batch_id)), batch_id)

@@ -26,6 +26,7 @@ CLOSED_DATES = JsonTopic("closed-dates-topic", "date string, tripsCount bigint,
 
 _SUMS = ("tripsCount", "duration_total", "durations")
 _SUM_FIELDS = "tripsCount bigint, duration_total double, durations bigint"
+_SET_ASIDE = ("partition_id", "msg_offset", "reason", "msg_value")
 
 
 def _trip_sums() -> list[Column]:
@@ -111,29 +112,32 @@ class ClosedDates(PublishingJob):
     def _on_batch(self, records: DataFrame, batch_id: int) -> None:
         stored = self.open_dates.read(before=batch_id)
         closes = midnight_of("day") + (1 + self.grace_days) * DAY_SECONDS
+        with cached(self._judge(records, closes, _greatest(stored, "clock"))) as groups:
+            # What is set aside still moves the clock. It is gathered under the null day, which never closes.
+            sums = groups.select(stored.columns).union(stored)
+            totals = sums.groupBy("day").agg(
+                *(F.sum(name).alias(name) for name in _SUMS), F.max("clock").alias("clock")
+            )
+            closed = F.coalesce(closes <= _greatest(sums, "clock"), F.lit(False))
+            finals = totals.where(closed).withColumns(
+                {"date": F.col("day").cast("string"), "averageDuration": own_average()}
+            )
+            self.set_aside.append(groups.where(F.col("day").isNull()).select(*_SET_ASIDE), batch_id)
+            self.sink.publish(CLOSED_DATES.encode(finals), batch_id)
+            self.open_dates.replace(totals.where(~closed), batch_id)
+
+    @staticmethod
+    def _judge(records: DataFrame, closes: Column, clock: Column) -> DataFrame:
+        """Sums by ``day`` of the trips that count, and a row of its own for every other record, from one pass."""
         counted = F.col("reason").isNull()
         verdict = F.when(F.col("day").isNull(), "no_real_date").when(F.col("clock") >= closes, "late")
-        judged = (
+        return (
             with_trip_columns(inspect_messages(records))
-            .withColumn("day", real_date("start_time"))
-            .withColumn("clock", F.greatest(F.unix_seconds("msg_time"), _greatest(stored, "clock")))
+            .withColumns({"day": real_date("start_time"), "clock": F.greatest(F.unix_seconds("msg_time"), clock)})
             .withColumn("reason", F.coalesce("reason", verdict))
-            .withColumns({"day": F.when(counted, F.col("day")), "msg_value": F.when(~counted, F.col("msg_value"))})
-            .select("partition_id", "msg_offset", "reason", "msg_value", "day", "duration", "clock")
-        )
-        # What is not counted still moves the clock. It is gathered under the null day, which never closes.
-        totals = (
-            judged.groupBy("day")
+            .groupBy(
+                F.when(counted, F.col("day")).alias("day"),
+                *(F.when(~counted, F.col(name)).alias(name) for name in _SET_ASIDE),
+            )
             .agg(*_trip_sums(), F.max("clock").alias("clock"))
-            .unionByName(stored)
-            .groupBy("day")
-            .agg(*(F.sum(name).alias(name) for name in _SUMS), F.max("clock").alias("clock"))
         )
-        with cached(judged), cached(totals):
-            closed = F.coalesce(closes <= _greatest(totals, "clock"), F.lit(False))
-            finals = totals.where(closed).withColumns(
-                {"date": F.col("day").cast("string"), "averageDuration": own_average()}
-            )
-            self.set_aside.append(judged.where(~counted).drop("day", "duration", "clock"), batch_id)
-            self.sink.publish(CLOSED_DATES.encode(finals), batch_id)
-            self.open_dates.replace(totals.where(~closed), batch_id)

@@ -5,25 +5,20 @@ only grow, a group's new podium lies among its old podium and the stations that
 only extra state is one short list for each group, and a batch costs what it changes.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.operators.ranking import TOP_STATIONS, merge_podiums, podiums
 from ridetally.sources.folders import Folder
-from ridetally.sources.scratch import cached
 from ridetally.sources.stores import VersionedTable
 
 
-@contextmanager
-def advanced_podiums(folder: Folder, changed: DataFrame, keys: Sequence[str], batch_id: int) -> Iterator[DataFrame]:
-    """Merge a batch's changed standings into the podiums stored in ``folder``, and yield those it touched."""
+def advance_podiums(folder: Folder, changed: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
+    """Merge a batch's changed standings into the podiums stored in ``folder``, and return those it touched."""
     challengers = podiums(changed, keys)
     table = VersionedTable(folder, challengers.schema, keys)
     older = table.read(before=batch_id).withColumnRenamed("podium", "older")
     podium = merge_podiums(F.col("podium"), F.col("older"), TOP_STATIONS).alias("podium")
-    with cached(challengers.join(older, list(keys), "left").select(*keys, podium)) as touched:
-        table.upsert(touched, batch_id)
-        yield touched
+    return table.upsert(challengers.join(older, list(keys), "left").select(*keys, podium), batch_id)

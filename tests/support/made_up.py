@@ -10,7 +10,12 @@ import pyarrow.parquet as pq
 
 from ridetally.sources.tables import SCHEMAS
 
-_ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary(), "timestamp": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 # Clocks in the test session's zone jump from 02:00 to 03:00 on 2025-03-09.
 FIRST_DAY = datetime(2025, 2, 27, tzinfo=UTC)
@@ -27,7 +32,8 @@ ODD_TIMES = (
     "2025-03-01 10:00:00\n", "1969-12-31 23:59:59", "2099-12-31 23:00:00", "0000-00-00 00:00:00", "🚲🚲🚲🚲🚲🚲",
 )
 ODD_DURATIONS = (
-    None, "", "n/a", "nan", "inf", "INFINITY", "00:12:30", " 12 ", "1e3", "12d", "0x1p3", ".5", "7.", "-5", "0", "612,0",
+    None, "", "n/a", "nan", "inf", "INFINITY", "00:12:30",
+    " 12 ", "1e3", "12d", "0x1p3", ".5", "7.", "-5", "0", "612,0",
 )
 ODD_IDS = (
     "null", '""', '"null"', '" 7 "', '"+7"', "7.9", "-0.5", "7e0", '"7.9"', '"abc"', "true", "{}", "[7]",

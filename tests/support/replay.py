@@ -33,9 +33,9 @@ def duration_of(text: str | None) -> float | None:
     text = (text or "").replace(",", "").strip(BLANKS)
     if re.fullmatch(r"[+-]?(NaN|Infinity)", text):
         return float(text)
-    if match := re.fullmatch(r"([+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?)[df]?", text, re.ASCII | re.IGNORECASE):
+    if match := re.fullmatch(r"([+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?)[df]?", text.lower(), re.ASCII):
         return float(match[1])
-    if match := re.fullmatch(r"([+-]?0x([\da-f]+\.?[\da-f]*|\.[\da-f]+)p[+-]?\d+)[df]?", text, re.ASCII | re.IGNORECASE):
+    if match := re.fullmatch(r"([+-]?0x([\da-f]+\.?[\da-f]*|\.[\da-f]+)p[+-]?\d+)[df]?", text.lower(), re.ASCII):
         try:
             return float.fromhex(match[1])
         except OverflowError:

@@ -18,6 +18,7 @@ from tests.support.made_up import FIRST_DAY, log_of, trip, write_tables
 from tests.support.replay import Replay
 
 CHANGELOGS = [name for name in all_queries() if name.endswith("_changelog")]
+SLICED = [*CHANGELOGS, "station_counts_readback", "duration_percentiles_by_date", "consumer_lag_by_date"]
 
 
 def final_values(spark, data_dir):
@@ -63,12 +64,12 @@ def test_offsets_and_partitions_of_any_size_keep_their_order(spark, awkward_tabl
 
 @pytest.mark.parametrize("rows_per_slice", [3, 60, 10**6])
 @pytest.mark.parametrize("name", CHANGELOGS)
-def test_changelog_equals_the_replay_however_the_log_is_sliced(spark, awkward_tables, awkward_dir, name, rows_per_slice):
+def test_changelog_equals_the_replay_however_it_is_sliced(spark, awkward_tables, awkward_dir, name, rows_per_slice):
     updates = all_queries()[name](spark, awkward_dir, rows_per_slice)
     assert_same_rows(updates, Replay(awkward_tables["trip_messages"]).updates[name])
 
 
-@pytest.mark.parametrize("name", [*CHANGELOGS, "station_counts_readback", "duration_percentiles_by_date"])
+@pytest.mark.parametrize("name", SLICED)
 def test_slicing_changes_no_result_on_the_sample(spark, sample_dir, name):
     assert_matches_sql(all_queries()[name](spark, sample_dir, rows_per_slice=40), sql_definitions()[name], sample_dir)
 

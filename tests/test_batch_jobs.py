@@ -9,9 +9,10 @@ from ridetally.batch.duration_totals import DurationTotals
 from ridetally.batch.export_loader import load_export
 from ridetally.operators.decoding import TRIP_FIELDS
 from ridetally.operators.messages import POPULAR_STATION, RESULT_TOPICS, TRIPS_COUNT
+from ridetally.plans.definitions import sql_definitions
 from ridetally.sources.tables import SCHEMAS, read_table
 from ridetally.sources.topics import FolderSource
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.made_up import export_of, log_of, trip, write_table
 
 
@@ -58,6 +59,15 @@ def test_duration_totals_pool_their_loads_and_ignore_a_repeated_one(spark, folde
     assert_same_rows(totals.read(), [("2025-03-01", 90.0, 3, 30.0, 2), ("2025-03-02", 0.0, 0, 0.0, 1)])
 
 
+def test_only_new_months_are_merged(spark, awkward_dir, folder):
+    totals, log = DurationTotals(folder), read_table(spark, awkward_dir, "trip_messages")
+    totals.merge_months(log.where("msg_time < timestamp '2025-03-01 00:00:00Z'"))
+    totals.merge_months(log)
+    totals.merge_months(log)
+    assert totals.table.versions() == [202502, 202503, 202504]
+    assert_matches_sql(totals.read(), sql_definitions()["duration_stats_merge"], awkward_dir)
+
+
 def test_the_archive_takes_corrections_once_and_never_goes_back(spark, folder):
     archive = TripArchive(folder)
     exported = [trip(None, trip_id=1), trip(trip_id=2), trip("Old", trip_id=3), trip(trip_id=3), trip(trip_id=None)]

@@ -20,7 +20,8 @@ def test_stream_then_count_and_show(spark, tmp_path, capsys):
 
 def test_a_query_writes_its_result(spark, tmp_path):
     data_dir = write_tables(tmp_path, trip_messages=log_of([trip(), "cut {"]))
-    main(["query", "rejected_messages", f"--data={data_dir}", f"--work-dir={tmp_path}/work", f"--output={tmp_path}/out"])
+    places = [f"--data={data_dir}", f"--work-dir={tmp_path}/work", f"--output={tmp_path}/out"]
+    main(["query", "rejected_messages", *places])
     assert spark.read.parquet(f"{tmp_path}/out").first().reason == "not_object"
     assert (tmp_path / "work" / "quarantine").is_dir()
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ridetally.functions.durations import parse_duration
 from ridetally.operators.decoding import TRIP_FIELDS, inspect_messages
 from ridetally.operators.quality import profile_fields
+from ridetally.plans.quality import repaired_messages
 from tests.support import made_up, replay
 from tests.support.compare import assert_same_rows
 
@@ -65,6 +66,7 @@ VALUES = {
     with_start('"gps":{"trip_id":"abc"}'): ("trip_id", None),
     with_start('"tripduration":1.50'): ("tripduration", "1.50"),
     with_start('"tripduration":1E+999'): ("tripduration", "1E+999"),
+    with_start(rf'"tripduratio\u{ord("n"):04x}" : 1.50'): ("tripduration", "1.50"),
     with_start('"from_station_name":false'): ("from_station_name", "false"),
     with_start('"from_station_name":"{not nested}"'): ("from_station_name", "{not nested}"),
     with_start(r'"from_station_name":" \"a\" \\","end_time":-0'): ("from_station_name", ' "a" \\'),
@@ -127,15 +129,32 @@ def test_long_text_is_decoded_whole(spark):
     assert (row.reason, row.tripduration) == (None, "1.5") and row.from_station_name == name
 
 
+def test_repairs_recover_intact_trips_and_guess_nothing(spark, tmp_path):
+    fields = made_up.trip(origin="Elm, }")
+    text = json.dumps(fields)
+    repairable = {
+        "unwrap_array": f" [{text}]",
+        "unwrap_string": json.dumps(text),
+        "drop_trailing_comma": text[:-1] + " , }",
+        "relax_syntax": text.replace('"', "'")[:-1] + ',"speed":NaN}',
+    }
+    bad_id = json.dumps({**fields, "trip_id": "abc"})
+    nested = "{'start_time':['2025-03-01']}"
+    others = [text, text[:-9], f"[{text},{text}]", bad_id, f"[{bad_id}]", nested, '"ping"', None]
+    data_dir = made_up.write_tables(tmp_path, trip_messages=made_up.log_of([*repairable.values(), *others]))
+    repaired = repaired_messages(spark, data_dir).orderBy("msg_offset").collect()
+    assert [(row.repair, replay.decode(row.msg_value)) for row in repaired] == [(name, fields) for name in repairable]
+
+
 def durations_of(spark, texts):
     return as_log(spark, texts).select("msg_value", parse_duration("msg_value"))
 
 
 def test_duration_spellings(spark):
-    usable = {"1,234.5": 1234.5, "612,0": 6120.0, "\t12 ": 12.0, "1.": 1.0, "-.5": -0.5, "1E3f": 1000.0, "0X1.8P3d": 12.0}
+    usable = {"1,234.5": 1234.5, "612,0": 6120.0, "\t12 ": 12.0, "1.": 1.0, "-.5": -0.5, "1E3f": 1e3, "0X1.8P3d": 12.0}
     special = {"NaN": float("nan"), "-NaN": float("nan"), "+Infinity": float("inf"), "-1e999": float("-inf")}
-    unusable = dict.fromkeys((None, "", ",", ".", "n/a", "nan", "inf", "INFINITY", "NaNd", "00:12:30", "0x10", "1 2", "١٢"))
-    expected = usable | special | unusable
+    unusable = (None, "", ",", ".", "n/a", "nan", "inf", "INFINITY", "NaNd", "00:12:30", "0x10", "1 2", "١٢")
+    expected = usable | special | dict.fromkeys(unusable)
     assert_same_rows(durations_of(spark, expected), expected.items())
 
 

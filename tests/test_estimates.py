@@ -22,10 +22,11 @@ def records(awkward_tables):
     def station() -> str:
         return "Hub" if dice.random() < 1 / 3 else f"S{int(dice.paretovariate(0.25))}"
 
-    trips = (
-        trip(station(), station(), f"2025-04-0{dice.randint(1, 3)}", str(dice.lognormvariate(6, 1)), dice.randrange(10**5))
-        for _ in range(40_000)
-    )
+    def ride() -> dict:
+        start, duration = f"2025-04-0{dice.randint(1, 3)}", str(dice.lognormvariate(6, 1))
+        return trip(station(), station(), start, duration, dice.randrange(10**5))
+
+    trips = [ride() for _ in range(40_000)]
     return awkward_tables["trip_messages"] + log_of(trips, first_offset=10**6)
 
 

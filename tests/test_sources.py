@@ -20,15 +20,17 @@ def rows(spark):
     return lambda **values: spark.createDataFrame(list(values.items()), SCHEMA)
 
 
-@pytest.mark.parametrize("max_change_sets", [0, 2])
-def test_upserts_keep_one_row_for_each_key_across_compactions(folder, rows, max_change_sets):
+@pytest.mark.parametrize(
+    ("max_change_sets", "needed"), [(0, {"snapshot=3", "changes=4", "snapshot=4"}), (2, {"snapshot=3", "changes=4"})]
+)
+def test_upserts_keep_one_row_for_each_key_across_compactions(folder, rows, max_change_sets, needed):
     table, expected = VersionedTable(folder, SCHEMA, ["key"], max_change_sets), {}
     for changes in ({"a": 1, "b": 1}, {"b": 2}, {"b": 3, "c": None}, {"a": None}, {"c": 5}):
         table.upsert(rows(**changes))
         expected |= changes
         assert_same_rows(table.read(), expected.items())
     assert_same_rows(table.read(before=2), [("a", 1), ("b", 2)])
-    assert [Path(path).name[-2:] for path in table.superseded()] == ["=0", "=1", "=2"]
+    assert set(folder.names()) - {Path(path).name for path in table.superseded()} == needed
 
 
 def test_a_repeated_version_is_ignored_and_a_missed_one_refused(folder, rows):
