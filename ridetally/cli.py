@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -23,17 +24,20 @@ _TOPICS = {topic.name: topic for topic in RESULT_TOPICS}
 def open_source(spark: SparkSession, location: str, batch_size: int | None = None, wide: bool = False) -> Source:
     """The log at ``kafka://servers[/topic]`` or at a path. A batch takes ``batch_size`` records or files at most."""
     if not location.startswith(_KAFKA):
-        return FolderSource(spark, location, files_per_batch=batch_size, wide_positions=wide)
+        return FolderSource(spark, location, files_per_batch=batch_size, wide_positions=wide).verified()
     servers, _, topic = location.removeprefix(_KAFKA).partition("/")
     options = {"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {}
     return KafkaSource(spark, servers, topic or INPUT_TOPIC, options, wide)
 
 
-def open_sink(spark: SparkSession, location: str) -> Sink:
+def open_sink(spark: SparkSession, location: str, must_exist: bool = False) -> Sink:
     """The result topics at ``kafka://servers`` or in a folder."""
     if location.startswith(_KAFKA):
         return KafkaSink(spark, location.removeprefix(_KAFKA).rstrip("/"), tuple(_TOPICS))
-    return FolderSink(Folder(spark, location))
+    folder = Folder(spark, location)
+    if must_exist and not folder.exists():
+        raise ValueError(f"nothing has been published to {location}")
+    return FolderSink(folder)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -54,13 +58,13 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the records of the input topic and of each result topic."""
     partitions = count_records(open_source(spark, args.source).read().withColumn("topic", F.lit("input")), ["topic"])
     partitions.orderBy("partition_id").show(args.rows, truncate=False)
-    published = open_sink(spark, args.results).read().groupBy("topic").agg(F.count("*").alias("records"))
-    published.orderBy("topic").show(args.rows, truncate=False)
+    published = open_sink(spark, args.results, must_exist=True).read()
+    published.groupBy("topic").agg(F.count("*").alias("records")).orderBy("topic").show(args.rows, truncate=False)
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the current messages of result topics, or all their updates."""
-    sink = open_sink(spark, args.results)
+    sink = open_sink(spark, args.results, must_exist=True)
     messages, order = (sink.read(), ["sequence"]) if args.all_updates else (current_values(sink), [])
     legible = describe_messages(messages.where(F.col("topic").isin(args.topics))).orderBy("topic", "msg_key", *order)
     legible.select("topic", "msg_key", "payload").show(args.rows, truncate=False)
@@ -116,5 +120,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
-    args = _parser().parse_args(arguments)
-    args.run(build_session("ridetally"), args)
+    parser = _parser()
+    args = parser.parse_args(arguments)
+    try:
+        args.run(build_session("ridetally"), args)
+    except (ValueError, AnalysisException) as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")

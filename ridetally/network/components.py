@@ -25,7 +25,7 @@ def find_networks(routes: DataFrame) -> DataFrame:
         if not remaining:
             break
 
-    departures = routes.groupBy(origin.alias("station")).agg(F.sum("trips").alias("trips"))
+    departures = routes.groupBy(F.col("origin").alias("station")).agg(F.sum("trips").alias("trips"))
     members = materialize(members.join(departures, "station", "left"))
     networks = members.groupBy("label").agg(
         F.min("station").alias("network"), F.count("*").alias("network_stations"), F.sum("trips").alias("network_trips")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetally.functions.durations import finite
@@ -30,14 +30,15 @@ def exact_percentiles(trips: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) ->
     counts = materialize(_with_finite_duration(trips).groupBy("date", "seconds").agg(F.count("*").alias("at_most")))
     weighted = counts.withColumn("total", F.col("seconds") * F.col("at_most"))
     slices = cut_into_slices(counts, ["seconds"], rows_per_slice)
-    sizes = counts.groupBy("date").agg(F.sum("at_most").alias("durations"))
+    sizes = counts.groupBy("date", slices.number.alias("slice")).agg(F.sum("at_most").alias("durations"))
+    sizes = sizes.withColumn("durations", F.sum("durations").over(Window.partitionBy("date")))
     reaching = {
         percent: F.when(100 * F.col("at_most") >= percent * F.col("durations"), F.col("seconds"))
         for percent in PERCENTILES
     }
     return (
         running_totals(weighted, ["date"], ["at_most", "total"], slices)
-        .join(sizes, "date")
+        .join(sizes, ["date", "slice"])
         .groupBy("date", "durations")
         .agg(
             *(F.min(seconds).alias(f"p{percent}") for percent, seconds in reaching.items()),

@@ -71,7 +71,8 @@ def running_totals(
 ) -> DataFrame:
     """Replace each of ``columns`` by its ``total`` over the key's rows up to and including this place in the order.
 
-    The total must be one that can be taken over partial totals, such as a sum or a maximum.
+    The total must be one that can be taken over partial totals, such as a sum or a maximum. The result is
+    partitioned by the keys and the added ``slice``.
     """
     rows = slices.assign(rows)
     if slices.count > 1:
@@ -84,4 +85,4 @@ def running_totals(
         rows = rows.unionByName(brought_forward, allowMissingColumns=True)
     so_far = Window.partitionBy(*keys, "slice").orderBy(*slices.order)
     totals = rows.withColumns({name: total(name).over(so_far) for name in columns})
-    return totals.where(F.col(slices.order[0]).isNotNull()).drop("slice")
+    return totals.where(F.col(slices.order[0]).isNotNull())

@@ -16,6 +16,8 @@ from ridetally.sources.folders import Folder
 from ridetally.sources.stores import BatchLog
 from ridetally.sources.tables import SCHEMAS, table_path
 
+_CONNECTOR = "kafka"
+
 
 class Source(Protocol):
     """A log that can be read whole or followed as a stream."""
@@ -89,6 +91,15 @@ class FolderSource:
         packed = not self.wide_positions and self._stored().where(~fits_packed_position()).isEmpty()
         return packed_position() if packed else log_position()
 
+    def verified(self) -> "FolderSource":
+        """This source, if its files have the declared columns. Spark would read missing ones as null, silently."""
+        stored = self._stored()
+        if not stored.isEmpty():
+            missing = set(stored.columns) - set(self.spark.read.parquet(self.path).columns)
+            if missing:
+                raise ValueError(f"{self.path} is not a log: it lacks {', '.join(sorted(missing))}")
+        return self
+
     def _stored(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
@@ -153,10 +164,10 @@ class KafkaSource:
         }
 
     def read(self) -> DataFrame:
-        return from_kafka_layout(self.spark.read.format("kafka").options(**self.connector_options()).load())
+        return from_kafka_layout(self.spark.read.format(_CONNECTOR).options(**self.connector_options()).load())
 
     def stream(self) -> DataFrame:
-        return from_kafka_layout(self.spark.readStream.format("kafka").options(**self.connector_options()).load())
+        return from_kafka_layout(self.spark.readStream.format(_CONNECTOR).options(**self.connector_options()).load())
 
     def position(self) -> Column:
         return log_position() if self.wide_positions else packed_position()
@@ -176,11 +187,12 @@ class KafkaSink:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
-        messages.write.format("kafka").options(**self.connector_options()).save()
+        messages.write.format(_CONNECTOR).options(**self.connector_options()).mode("append").save()
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(subscribe=",".join(self.topics), **self.connector_options())
-        return reader.load().select("topic", "key", "value", F.col("offset").alias("sequence"))
+        reader = self.spark.read.format(_CONNECTOR).options(**self.connector_options())
+        records = reader.option("subscribe", ",".join(self.topics)).load()
+        return records.select("topic", "key", "value", F.col("offset").alias("sequence"))
 
     def remembers_batches(self) -> bool:
         return False

@@ -54,6 +54,9 @@ class TripAnalytics(PublishingJob, AggregationJob):
         self.topics = tuple(topics)
         self._rules = {topic: rule for topic, rule in _RANKING_RULES.items() if topic in self.topics}
 
+    def _settings(self) -> dict[str, object]:
+        return {"topics": ",".join(sorted(topic.name for topic in self.topics))}
+
     def _aggregate(self, records: DataFrame) -> DataFrame:
         bookings = [
             F.struct(F.lit(side).alias("side"), F.expr(station).alias("station"))

@@ -51,6 +51,7 @@ class StreamJob(ABC):
         checkpoint = self.progress / "checkpoint"
         if not checkpoint.exists() and self._has_output():
             raise ValueError(f"the output holds batches of another run than the one in {self.progress.path}")
+        self._pin_settings()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with _state_defaults(self.source.spark):
             return self._writer().option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
@@ -64,6 +65,19 @@ class StreamJob(ABC):
             query.stop()
         return self
 
+    def _settings(self) -> dict[str, object]:
+        """What gives the saved state its meaning, and so may not change under one application id."""
+        return {}
+
+    def _pin_settings(self) -> None:
+        """Note the kind of job and its settings on the first start, and refuse to resume with others."""
+        wanted = ";".join([type(self).__name__, *(f"{name}={value}" for name, value in self._settings().items())])
+        pins = self.progress / "settings"
+        for pinned in pins.names():
+            if pinned != wanted:
+                raise ValueError(f"{self.progress.path} was started as {pinned}; {wanted} needs a new application id")
+        (pins / wanted).create()
+
     @abstractmethod
     def _writer(self) -> DataStreamWriter:
         """The query with its sink."""

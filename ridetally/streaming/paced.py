@@ -61,6 +61,9 @@ class ThrottledUpdates(PublishingJob):
         updates = DATE_UPDATES.decode(self.sink.read())
         return last_per_key(updates, ["date", "interval_end"], ["tripsCount"])
 
+    def _settings(self) -> dict[str, object]:
+        return {"interval_seconds": self.interval_seconds}
+
     def _writer(self) -> DataStreamWriter:
         trips = decode_trips(self.source.stream()).select("date", "msg_time", "duration")
         return trips.writeStream.foreachBatch(self._on_batch)
@@ -106,6 +109,9 @@ class ClosedDates(PublishingJob):
         self.set_aside = BatchLog(set_aside, "partition_id bigint, msg_offset bigint, reason string, msg_value string")
         self.open_dates = VersionedTable(self.progress / "open_dates", f"day date, {_SUM_FIELDS}, clock bigint")
 
+    def _settings(self) -> dict[str, object]:
+        return {"grace_days": self.grace_days}
+
     def _writer(self) -> DataStreamWriter:
         return self.source.stream().writeStream.foreachBatch(self._on_batch)
 

@@ -1,7 +1,9 @@
 """The command line, from starting the application to looking at its topics."""
 
+import pytest
+
 from ridetally.cli import main, open_sink, open_source
-from tests.support.made_up import log_of, trip, write_tables
+from tests.support.made_up import export_of, log_of, trip, write_tables
 
 
 def test_stream_then_count_and_show(spark, tmp_path, capsys):
@@ -26,6 +28,16 @@ def test_a_query_writes_its_result(spark, tmp_path):
     assert (tmp_path / "work" / "quarantine").is_dir()
 
 
+def test_a_wrong_table_or_a_mistyped_folder_is_an_error(spark, tmp_path, capsys):
+    write_tables(tmp_path, trips=export_of([trip()]))
+    wrong_table = ["backfill", f"--source={tmp_path}/trips.parquet", f"--output={tmp_path}/out", "--application-id=app"]
+    mistyped = ["show", f"--results={tmp_path}/typo"]
+    for arguments, complaint in ((wrong_table, "is not a log"), (mistyped, "nothing has been published")):
+        with pytest.raises(SystemExit, match="1"):
+            main(arguments)
+        assert complaint in capsys.readouterr().err
+
+
 def test_kafka_locations_become_connector_options(spark):
     options = open_source(spark, "kafka://a:9092,b:9092", batch_size=500).connector_options()
     assert options["kafka.bootstrap.servers"] == "a:9092,b:9092" and options["maxOffsetsPerTrigger"] == "500"

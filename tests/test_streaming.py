@@ -139,6 +139,13 @@ def test_a_new_application_id_is_refused_the_result_folder_of_another(site):
         site.application("second").start()
 
 
+def test_an_application_id_keeps_its_topics(site):
+    site.deliver(log_of([trip()]))
+    TripAnalytics(site.source, site.sink, site.progress, "app", [TRIPS_COUNT]).catch_up()
+    with pytest.raises(ValueError, match="needs a new application id"):
+        site.application("app").start()
+
+
 def test_starting_a_job_leaves_the_session_settings_alone(spark, site):
     site.deliver(log_of([trip()]))
     before = spark.conf.getAll
