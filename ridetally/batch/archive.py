@@ -35,19 +35,22 @@ class TripArchive:
         self.without_id.replace(lines.where(~has_id).select(origin, *TEXT_FIELDS))
 
     def merge(self, records: DataFrame) -> None:
-        """Let each trip id's last message among the log records replace its whole row, nulls included."""
+        """Let each trip id's last message among the log records replace its whole row, nulls included.
+
+        The archive is first narrowed to the ids of the load, so a small load does not shuffle all of it.
+        """
         has_id, stored = F.col("trip_id").isNotNull(), F.col("stored")
-        archived = self.table.read().select("trip_id", F.struct(*TEXT_FIELDS).alias("stored"), "position")
+        origin = F.concat_ws(" ", F.lit("partition"), "partition_id", F.lit("offset"), "msg_offset").alias("origin")
         action = F.when(stored.isNull(), "inserted").when(stored == F.struct(*TEXT_FIELDS), "unchanged")
         with cached(decode_trips(records).select(*TRIP_FIELDS, *LOG_ORDER)) as trips:
+            self.without_id.upsert(trips.where(~has_id).select(origin, *TEXT_FIELDS))
+            archived = self.table.read().join(trips.select("trip_id").distinct(), "trip_id", "left_semi")
             self.table.upsert(
                 last_per_key(trips.where(has_id), ["trip_id"])
-                .join(archived, "trip_id", "left")
+                .join(archived.select("trip_id", F.struct(*TEXT_FIELDS).alias("stored"), "position"), "trip_id", "left")
                 .where(F.col("position").isNull() | (log_position() > F.col("position")))
                 .select(*TRIP_FIELDS, action.otherwise("updated").alias("action"), log_position().alias("position"))
             )
-            origin = F.concat_ws(" ", F.lit("partition"), "partition_id", F.lit("offset"), "msg_offset").alias("origin")
-            self.without_id.upsert(trips.where(~has_id).select(origin, *TEXT_FIELDS))
 
     def read(self) -> DataFrame:
         """The current trips with their ``action``."""

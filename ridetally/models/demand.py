@@ -1,5 +1,10 @@
-"""Forecast each station's daily departures for the coming week."""
+"""Forecast each station's daily departures for the coming week.
 
+Days are numbered from the last known one, which is day 0. A station's counts are one small map from
+day to departures, so after the counting every station is fitted within its own row.
+"""
+
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,58 +21,66 @@ _PRIOR_TRIPS = 10.0
 _CLOSING_CHANCE = 0.002
 
 
-def forecast_departures(trips: DataFrame, last_known: date, half_life_days: float = 14.0) -> DataFrame:
-    """The ``forecast`` for the seven days after ``last_known``, beside the ``actual`` count and that of ``last_week``.
-
-    It covers the named stations with a departure in the four weeks up to ``last_known``; later trips have no
-    effect on it. Departures are taken as Poisson counts with one rate for weekdays and one for weekends, fitted
-    with more weight on recent days and from the day the station opened. A station that has been silent
-    for longer than its rate explains is discounted as probably closed.
-    """
-    offset = F.col("offset")
-    stations = (
+def _station_histories(trips: DataFrame, last_known: date) -> DataFrame:
+    """Each recently active station's departures ``by_day``, the day it ``opened`` and its ``silent_days`` since."""
+    day = F.col("day")
+    return (
         on_real_dates(trips.where(F.col("from_station_name").isNotNull()))
-        .withColumn("offset", F.greatest(F.datediff("day", F.lit(last_known)), F.lit(-HISTORY_DAYS)))
-        .where(offset <= HORIZON_DAYS)
-        .groupBy(F.col("from_station").alias("station"), offset)
+        .withColumn("day", F.greatest(F.datediff(day, F.lit(last_known)), F.lit(-HISTORY_DAYS)))
+        .where(day <= HORIZON_DAYS)
+        .groupBy(F.col("from_station").alias("station"), day)
         .count()
         .groupBy("station")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct(offset, "count"))).alias("by_day"),
-            F.min(offset).alias("opened"),
-            (-F.max(F.when(offset <= 0, offset))).alias("silent_days"),
+            F.map_from_entries(F.collect_list(F.struct(day, "count"))).alias("by_day"),
+            F.greatest(F.min(day), F.lit(1 - HISTORY_DAYS)).alias("opened"),
+            (-F.max(F.when(day <= 0, day))).alias("silent_days"),
         )
         .where(F.col("silent_days") < HISTORY_DAYS)
     )
 
-    def departures(day: Column) -> Column:
-        return F.coalesce(F.try_element_at("by_day", day), F.lit(0))
+
+def _departures(day: Column) -> Column:
+    return F.zeroifnull(F.try_element_at("by_day", day))
+
+
+def _ordinary_departures(day: Column) -> Column:
+    return F.least(_departures(day), "ceiling")
+
+
+def forecast_departures(trips: DataFrame, last_known: date, half_life_days: float = 14.0) -> DataFrame:
+    """The ``forecast`` for the seven days after ``last_known``, beside the ``actual`` count and that of ``last_week``.
+
+    It covers the named stations with a departure in the four weeks up to ``last_known``; later trips have no
+    effect on it. Departures are taken as Poisson counts with one rate for weekdays and one for weekends, fitted
+    with more weight on recent days and from the day the station opened. So that one event does not raise the
+    rate, no day counts for much more than twice the second busiest. A station that has been silent for
+    longer than its rate explains is discounted as probably closed.
+    """
+    ahead, rate, silent_days = F.col("ahead"), F.col("rate"), F.col("silent_days")
+
+    def weighted(days: Column, amount: Callable[[Column], Column | int] = lambda day: 1) -> Column:
+        return F.aggregate(days, F.lit(0.0), lambda total, day: total + F.pow(2.0, day / half_life_days) * amount(day))
 
     def is_weekend(day: Column) -> Column:
         return F.weekday(F.date_add(F.lit(last_known), day)) >= 5
 
-    def weighted_sum(days: Column, counted: bool) -> Column:
-        """Departures on the days, or else the days themselves, each weighted by its age."""
-        return F.aggregate(
-            days,
-            F.lit(0.0),
-            lambda total, day: total + F.pow(2.0, day / half_life_days) * (departures(day) if counted else 1),
-        )
-
-    open_days = F.sequence(F.greatest("opened", F.lit(1 - HISTORY_DAYS)), F.lit(0))
-    like_days = F.filter(open_days, lambda day: is_weekend(day) == is_weekend(offset))
-    rate, silent_days = F.col("rate"), F.col("silent_days")
-    like_rate = (weighted_sum(like_days, True) + _PRIOR_TRIPS) / (weighted_sum(like_days, False) + _PRIOR_TRIPS / rate)
+    open_days = F.sequence("opened", F.lit(0))
+    second_busiest = F.try_element_at(F.sort_array(F.transform(open_days, _departures)), F.lit(-2))
+    like_days = F.filter(open_days, lambda day: is_weekend(day) == is_weekend(ahead))
+    like_rate = (weighted(like_days, _ordinary_departures) + _PRIOR_TRIPS) / (weighted(like_days) + _PRIOR_TRIPS / rate)
     silent_by_chance = F.exp(-rate * silent_days)
     still_open = silent_by_chance / (silent_by_chance + _CLOSING_CHANCE * silent_days)
     return (
-        stations.withColumn("rate", weighted_sum(open_days, True) / weighted_sum(open_days, False))
-        .withColumn("offset", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))))
+        _station_histories(trips, last_known)
+        .withColumn("ceiling", 2 * second_busiest + _PRIOR_TRIPS)
+        .withColumn("rate", weighted(open_days, _ordinary_departures) / weighted(open_days))
+        .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))))
         .select(
             "station",
-            F.date_add(F.lit(last_known), offset).cast("string").alias("date"),
-            departures(offset).alias("actual"),
-            departures(offset - HORIZON_DAYS).alias("last_week"),
+            F.date_add(F.lit(last_known), ahead).cast("string").alias("date"),
+            _departures(ahead).alias("actual"),
+            _departures(ahead - HORIZON_DAYS).alias("last_week"),
             (like_rate * still_open).alias("forecast"),
         )
     )

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from ridetally.functions.durations import finite
 from ridetally.operators.decoding import computed_once
 from ridetally.operators.running import ROWS_PER_SLICE, cut_into_slices, running_totals
-from ridetally.sources.scratch import materialize
+from ridetally.sources.scratch import materialize, materialize_and_measure
 
 PERCENTILES = (50, 90, 99)
 DISTINCT_COUNTS = ("trip_ids", "routes", "stations")
 
 # 2**14 registers: at most 16 KB a sketch, and a standard error of 0.8 percent.
 _SKETCH_REGISTER_BITS = 14
+# At most one bucket in this many can be heavy, so about that share of the light routes is ever counted.
+_BUCKETS_PER_HEAVY = 64
 
 
 def _with_finite_duration(trips: DataFrame) -> DataFrame:
@@ -94,17 +96,18 @@ def combine_sketches(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 def heavy_routes(trips: DataFrame, one_in: int = 1_000) -> DataFrame:
     """The routes that carry at least one in ``one_in`` of all trips, with their counts and the ``total_trips``.
 
-    A Misra-Gries summary of ``2 * one_in`` counters names candidates and cannot miss such a route. A
-    second pass counts the candidates alone, so the reported counts are exact and no count is kept
-    for the other routes.
+    The first pass counts hash buckets of routes, as one row of a count-min sketch does. A heavy route makes its
+    bucket heavy, and at most ``one_in`` buckets can be, which bounds the broadcast. The second pass counts
+    only the routes in those few buckets, so the reported counts are exact.
     """
-    routes = materialize(trips.select(F.struct("from_station", "to_station").alias("route")))
-    total = routes.count()
-    candidates = routes.stat.freqItems(["route"], 1 / (2 * one_in)).select(F.explode("route_freqItems").alias("route"))
+    routes, total = materialize_and_measure(trips.select("from_station", "to_station"), F.count("*"))
+    bucketed = routes.withColumn("bucket", F.pmod(F.xxhash64(*routes.columns), F.lit(_BUCKETS_PER_HEAVY * one_in)))
+    is_heavy = F.col("count") * one_in >= total
     return (
-        routes.join(F.broadcast(candidates), "route", "left_semi")
-        .groupBy("route")
-        .agg(F.count("*").alias("estimated_trips"))
-        .where(F.col("estimated_trips") * one_in >= total)
-        .select("route.*", "estimated_trips", F.lit(total).cast("bigint").alias("total_trips"))
+        bucketed.join(F.broadcast(bucketed.groupBy("bucket").count().where(is_heavy)), "bucket", "left_semi")
+        .groupBy(*routes.columns)
+        .count()
+        .where(is_heavy)
+        .withColumnRenamed("count", "estimated_trips")
+        .withColumn("total_trips", F.lit(total).cast("bigint"))
     )

@@ -1,5 +1,7 @@
 """Run a streaming job until it has caught up with a stored log, and show what its readers then see."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +23,18 @@ from ridetally.streaming.application import TripAnalytics
 from ridetally.streaming.job import PublishingJob
 from ridetally.streaming.landing import TripLanding
 
+# A long backlog is worked off, published and saved in batches of this many files.
+_FILES_PER_BATCH = 5_000
+
 
 class _Setup:
     """A job's source table, its output in ``work_dir/<name>`` and its progress in ``work_dir/progress/<name>``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None, name: str, log: str = "trip_messages"):
         work = work_folder(spark, work_dir)
-        self.source = FolderSource.of_table(spark, data_dir, log)
+        # Stored files are in no order. One batch that takes them all is the cut that keeps time order.
+        self.source_in_time_order = FolderSource.of_table(spark, data_dir, log)
+        self.source = replace(self.source_in_time_order, files_per_batch=_FILES_PER_BATCH)
         self.output = work / name
         self.sink = FolderSink(self.output / "topics")
         self.progress = {"progress_dir": (work / "progress").path, "application_id": name}
@@ -99,7 +106,7 @@ def hourly_station_counts_stream(spark: SparkSession, data_dir: str, work_dir: s
 def throttled_date_updates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """A date's running count and mean, published at most once every 30 seconds of log time."""
     setup = _Setup(spark, data_dir, work_dir, "throttled-updates")
-    job = paced.ThrottledUpdates(setup.source, setup.sink, **setup.progress).catch_up()
+    job = paced.ThrottledUpdates(setup.source_in_time_order, setup.sink, **setup.progress).catch_up()
     job.flush()
     return job.published()
 
@@ -107,7 +114,7 @@ def throttled_date_updates(spark: SparkSession, data_dir: str, work_dir: str | N
 def closed_dates_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each date's final count and mean, published once after three days' grace."""
     setup = _Setup(spark, data_dir, work_dir, "closed-dates")
-    paced.ClosedDates(setup.source, setup.sink, setup.output / "set_aside", **setup.progress).catch_up()
+    paced.ClosedDates(setup.source_in_time_order, setup.sink, setup.output / "set_aside", **setup.progress).catch_up()
     return paced.CLOSED_DATES.decode(setup.sink.read())
 
 

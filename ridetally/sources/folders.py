@@ -51,9 +51,9 @@ class Folder:
         try:
             yield made
         finally:
-            self._file_system().delete(made._hadoop_path(), True)
+            made.remove()
 
-    def commit(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def commit(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> "OwnFolder":
         """Write rows as Parquet to a new subfolder, which appears whole or not at all.
 
         The files are staged under a name that Spark's readers skip, then renamed. A failed attempt
@@ -63,9 +63,10 @@ class Folder:
         rows.write.partitionBy(*partition_by).parquet(staged.path)
         if target.exists() or not self._file_system().rename(staged._hadoop_path(), target._hadoop_path()):
             raise FileExistsError(f"could not commit {target.path}: is another job writing there?")
+        return OwnFolder(self.spark, target.path)
 
-    def _new_subfolder(self, label: str) -> "Folder":
-        made = self / f"{label}-{uuid.uuid4().hex}"
+    def _new_subfolder(self, label: str) -> "OwnFolder":
+        made = OwnFolder(self.spark, (self / f"{label}-{uuid.uuid4().hex}").path)
         made.create()
         return made
 
@@ -74,3 +75,11 @@ class Folder:
 
     def _file_system(self):
         return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class OwnFolder(Folder):
+    """A folder that this run has made itself. It is the only kind that can be removed."""
+
+    def remove(self) -> None:
+        """Delete the folder with its content."""
+        self._file_system().delete(self._hadoop_path(), True)

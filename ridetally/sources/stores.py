@@ -1,11 +1,11 @@
-"""Stored results as plain Parquet folders that are only ever added to.
+"""Stored results as plain Parquet folders that are never changed in place.
 
 Every write is one atomic, numbered commit. A job that passes its micro-batch id as the number can
 repeat the write after a crash and change nothing. Each store takes one writer at a time.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridetally.operators.compaction import last_per_key
-from ridetally.sources.folders import Folder
+from ridetally.sources.folders import Folder, OwnFolder
 
 _BATCH = "batch"
 _SNAPSHOT = "snapshot"
@@ -81,12 +81,17 @@ class VersionedTable:
     that a small upsert into a large table stays small. Once more than ``max_change_sets`` of those follow the
     newest snapshot, they are folded into a new one. With 0, the newest snapshot is always the current
     table, and any Parquet reader can use it as it is.
+
+    Old versions stay for their readers. A table that only its writer reads can be ``self_cleaning``: it then
+    removes the versions that this object wrote once they are superseded.
     """
 
     folder: Folder
     schema: StructType | str
     keys: Sequence[str] = ()
     max_change_sets: int = 16
+    self_cleaning: bool = False
+    _written: dict[str, OwnFolder] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def versions(self) -> list[int]:
         """The committed version numbers, oldest first."""
@@ -116,7 +121,7 @@ class VersionedTable:
         written = self._write(rows, _SNAPSHOT if self.is_empty() else _CHANGES, version)
         live = self._live(self._commits())
         if len(live) - 1 > self.max_change_sets:
-            self.folder.commit(_Commit(live[-1].version, _SNAPSHOT).name, self.read())
+            self._commit(_Commit(live[-1].version, _SNAPSHOT), self.read())
         return _read(self.folder / written.name, self.schema)
 
     def superseded(self) -> list[str]:
@@ -143,13 +148,20 @@ class VersionedTable:
         next_free = commits[-1].version + 1 if commits else 0
         if version is None or version >= next_free:
             commit = _Commit(next_free if version is None else version, kind)
-            self.folder.commit(commit.name, rows)
+            self._commit(commit, rows)
             return commit
         for commit in commits:
             if commit.version == version:
                 return commit
         raise ValueError(f"{self.folder.path} is at version {next_free - 1}; it is too late for version {version}")
 
+    def _commit(self, commit: _Commit, rows: DataFrame) -> None:
+        written = self.folder.commit(commit.name, rows)
+        if self.self_cleaning:
+            self._written[written.path] = written
+            for path in self._written.keys() & self.superseded():
+                self._written.pop(path).remove()
+
 
 def save_table(rows: DataFrame, folder: Folder) -> DataFrame:
     """Replace the table in ``folder`` with ``rows`` and read it back."""

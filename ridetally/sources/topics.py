@@ -72,7 +72,8 @@ class FolderSource:
         return cls(spark, table_path(data_dir, name), SCHEMAS[name])
 
     def read(self) -> DataFrame:
-        return self._spread(self._stored())
+        stored = self._stored()
+        return self._spread(stored, stored)
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(self.schema)
@@ -84,7 +85,7 @@ class FolderSource:
         parent, slash, name = self.path.rpartition("/")
         is_file = Folder(self.spark, self.path).is_file()
         records = reader.parquet(f"{parent}{slash}{{{name}}}" if is_file else self.path)
-        return self._spread(records) if is_file else records
+        return self._spread(records, self._stored()) if is_file else records
 
     def position(self) -> Column:
         """Packed if every stored record fits, which the Parquet footers normally tell without a scan."""
@@ -103,10 +104,10 @@ class FolderSource:
     def _stored(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def _spread(self, records: DataFrame) -> DataFrame:
+    def _spread(self, records: DataFrame, stored: DataFrame) -> DataFrame:
         """Deal out a log too small to occupy half of the cores; decoding costs far more than that shuffle."""
         cores = self.spark.sparkContext.defaultParallelism
-        if 2 * self._stored().rdd.getNumPartitions() > cores:
+        if 2 * stored.rdd.getNumPartitions() > cores:
             return records
         return records.repartition(cores, "partition_id", "msg_offset")
 

@@ -21,8 +21,7 @@ from ridetally.operators.messages import (
 from ridetally.operators.ranking import by_departures, by_traffic, podium_lists
 from ridetally.operators.tallies import ARRIVAL, DEPARTURE, own_average, split_at_bar, tally_stations
 from ridetally.sources.topics import Sink, Source
-from ridetally.streaming.job import AggregationJob, PublishingJob
-from ridetally.streaming.podiums import advance_podiums
+from ridetally.streaming.podiums import RankingJob
 
 # What a trip adds to the state: on which side, under which station, and for which topics.
 _BOOKINGS = (
@@ -33,7 +32,7 @@ _BOOKINGS = (
 _RANKING_RULES = {POPULAR_STATION: by_departures, TOP_THREE: by_traffic}
 
 
-class TripAnalytics(PublishingJob, AggregationJob):
+class TripAnalytics(RankingJob):
     """Publish an update for every key that a micro-batch touches, in all result ``topics`` or some of them.
 
     Each message is decoded once, and all topics draw on one state keyed by date and station, so
@@ -83,9 +82,7 @@ class TripAnalytics(PublishingJob, AggregationJob):
     def _rank(self, stations: DataFrame, batch_id: int) -> dict[Topic, DataFrame]:
         """The new rankings of the dates that the changed stations belong to."""
         standings = (rule(stations).withColumn("topic", F.lit(topic.name)) for topic, rule in self._rules.items())
-        touched = advance_podiums(
-            self.progress / "podiums", reduce(DataFrame.union, standings), ["topic", "date"], batch_id
-        )
+        touched = self._advance_podiums(reduce(DataFrame.union, standings), ["topic", "date"], batch_id)
         winner = F.col("podium")[0]
         rankings = touched.select(
             "topic", "date", winner["station"].alias("station"), winner["trips"].alias("trips"), *podium_lists()

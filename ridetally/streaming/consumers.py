@@ -82,7 +82,7 @@ class TopThreeFromCounts(PublishingJob, AggregationJob):
         )
 
     def _hand_on(self, changed: DataFrame, batch_id: int) -> None:
-        counts = VersionedTable(self.progress / "last_counts", changed.schema, [*_SITE_DATE, "station"])
+        counts = self._state_table("last_counts", changed.schema, [*_SITE_DATE, "station"])
         counts.upsert(changed, batch_id)
         standings = counts.read().join(changed.select(*_SITE_DATE).distinct(), list(_SITE_DATE), "left_semi")
         updates = podiums(standings, _SITE_DATE).select(*_SITE_DATE, *podium_lists())

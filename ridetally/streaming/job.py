@@ -1,15 +1,17 @@
 """What all streaming jobs share: progress kept under an application id, triggers and the state store."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from ridetally.sources.folders import Folder
 from ridetally.sources.scratch import spooled
+from ridetally.sources.stores import VersionedTable
 from ridetally.sources.topics import Sink, Source
 
 # No date is ever too late, so state only grows and must not live on the heap.
@@ -45,6 +47,7 @@ class StreamJob(ABC):
     def __init__(self, source: Source, progress_dir: str, application_id: str):
         self.source = source
         self.progress = Folder(source.spark, progress_dir) / application_id
+        self._state_tables: dict[str, VersionedTable] = {}
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a micro-batch ``every`` so often, such as ``30 seconds``; by default, only until the log is read."""
@@ -65,6 +68,11 @@ class StreamJob(ABC):
             query.stop()
         return self
 
+    def _state_table(self, name: str, schema: StructType | str, keys: Sequence[str] = ()) -> VersionedTable:
+        """State that the job keeps beside Spark's, with a version for each batch. It does not pile up."""
+        table = VersionedTable(self.progress / name, schema, keys, self_cleaning=True)
+        return self._state_tables.setdefault(name, table)
+
     def _settings(self) -> dict[str, object]:
         """What gives the saved state its meaning, and so may not change under one application id."""
         return {}

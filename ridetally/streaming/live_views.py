@@ -13,7 +13,7 @@ from ridetally.sources.folders import Folder
 from ridetally.sources.stores import VersionedTable
 from ridetally.sources.topics import Source
 from ridetally.streaming.job import AggregationJob, PublishingJob
-from ridetally.streaming.podiums import advance_podiums
+from ridetally.streaming.podiums import RankingJob
 
 SPAN_HOURS = 3
 SLIDING_TOP = JsonTopic(
@@ -50,7 +50,7 @@ class HourlyStationCounts(AggregationJob):
         return not self.table.is_empty()
 
 
-class SlidingTopStations(PublishingJob, AggregationJob):
+class SlidingTopStations(RankingJob):
     """Publish the three busiest stations of each three-hour span; a span begins at every full hour."""
 
     def _aggregate(self, records: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ class SlidingTopStations(PublishingJob, AggregationJob):
         return by_traffic(tally_stations(ends, ["span"])).select("span", "station", "trips", "precedence")
 
     def _hand_on(self, changed: DataFrame, batch_id: int) -> None:
-        touched = advance_podiums(self.progress / "podiums", changed, ["span"], batch_id)
+        touched = self._advance_podiums(changed, ["span"], batch_id)
         updates = touched.select(clock_text(F.col("span") * HOUR_SECONDS).alias("span_start"), *podium_lists())
         self.sink.publish(SLIDING_TOP.encode(updates), batch_id)
 
@@ -86,7 +86,7 @@ class DistinctTrips(PublishingJob, AggregationJob):
         )
 
     def _hand_on(self, changed: DataFrame, batch_id: int) -> None:
-        known = VersionedTable(self.progress / "counts", f"{DISTINCT_TRIPS.fields}, ids bigint", ["date"])
+        known = self._state_table("counts", f"{DISTINCT_TRIPS.fields}, ids bigint", ["date"])
         is_total = F.col("key").isNull()
         dates = (
             changed.groupBy("date")

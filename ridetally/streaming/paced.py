@@ -1,7 +1,8 @@
 """Jobs that publish by the log's own clock, the greatest ``msg_time`` so far, and not after every batch.
 
-They expect the stream in ``msg_time`` order, as a broker delivers it. A record that turns up behind
-the clock is treated as having arrived at the clock's time, so nothing published is ever contradicted.
+They expect batches to follow each other in ``msg_time`` order; within a batch, order does not matter. That holds
+when each batch takes all that has arrived. A record that still turns up behind the clock is treated as
+having arrived at the clock's time, so nothing published is ever contradicted.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +16,7 @@ from ridetally.operators.messages import JsonTopic
 from ridetally.operators.tallies import duration_sums, own_average
 from ridetally.sources.folders import Folder
 from ridetally.sources.scratch import cached
-from ridetally.sources.stores import BatchLog, VersionedTable
+from ridetally.sources.stores import BatchLog
 from ridetally.sources.topics import Sink, Source
 from ridetally.streaming.job import PublishingJob
 
@@ -48,7 +49,7 @@ class ThrottledUpdates(PublishingJob):
         super().__init__(source, sink, progress_dir, application_id)
         self.interval_seconds = interval_seconds
         schema = f"date string, interval_end bigint, {_SUM_FIELDS}"
-        self._newest = VersionedTable(self.progress / "newest_updates", schema, ["date"])
+        self._newest = self._state_table("newest_updates", schema, ["date"])
 
     def flush(self) -> None:
         """Publish the interval held back. Call it when the input has ended and the query has stopped."""
@@ -107,7 +108,7 @@ class ClosedDates(PublishingJob):
         super().__init__(source, sink, progress_dir, application_id)
         self.grace_days = grace_days
         self.set_aside = BatchLog(set_aside, "partition_id bigint, msg_offset bigint, reason string, msg_value string")
-        self.open_dates = VersionedTable(self.progress / "open_dates", f"day date, {_SUM_FIELDS}, clock bigint")
+        self.open_dates = self._state_table("open_dates", f"day date, {_SUM_FIELDS}, clock bigint")
 
     def _settings(self) -> dict[str, object]:
         return {"grace_days": self.grace_days}

@@ -1,9 +1,4 @@
-"""Rankings on top of streaming counts.
-
-Structured Streaming cannot rank the updates of an aggregation. It does not have to: while counts
-only grow, a group's new podium lies among its old podium and the stations that just changed. So the
-only extra state is one short list for each group, and a batch costs what it changes.
-"""
+"""Rankings on top of streaming counts."""
 
 from collections.abc import Sequence
 
@@ -11,14 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.operators.ranking import TOP_STATIONS, merge_podiums, podiums
-from ridetally.sources.folders import Folder
-from ridetally.sources.stores import VersionedTable
+from ridetally.streaming.job import AggregationJob, PublishingJob
+
+
+class RankingJob(PublishingJob, AggregationJob):
+    """A job that counts by station and publishes each group's best stations.
 
+    Structured Streaming cannot rank the updates of an aggregation. It does not have to: while counts
+    only grow, a group's new podium lies among its old podium and the stations that just changed. So the
+    only extra state is one short list for each group, and unchanged counts are never read again.
+    """
 
-def advance_podiums(folder: Folder, changed: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
-    """Merge a batch's changed standings into the podiums stored in ``folder``, and return those it touched."""
-    challengers = podiums(changed, keys)
-    table = VersionedTable(folder, challengers.schema, keys)
-    older = table.read(before=batch_id).withColumnRenamed("podium", "older")
-    podium = merge_podiums(F.col("podium"), F.col("older"), TOP_STATIONS).alias("podium")
-    return table.upsert(challengers.join(older, list(keys), "left").select(*keys, podium), batch_id)
+    def _advance_podiums(self, changed: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
+        """Merge a batch's changed standings into the stored podiums, and return those it touched."""
+        challengers = podiums(changed, keys)
+        table = self._state_table("podiums", challengers.schema, keys)
+        older = table.read(before=batch_id).withColumnRenamed("podium", "older")
+        podium = merge_podiums(F.col("podium"), F.col("older"), TOP_STATIONS).alias("podium")
+        return table.upsert(challengers.join(older, list(keys), "left").select(*keys, podium), batch_id)

@@ -7,6 +7,7 @@ from ridetally.batch.archive import TripArchive
 from ridetally.batch.backfill import answers_of_log, backfill
 from ridetally.batch.duration_totals import DurationTotals
 from ridetally.batch.export_loader import load_export
+from ridetally.operators.compaction import compact_log
 from ridetally.operators.decoding import TRIP_FIELDS
 from ridetally.operators.messages import POPULAR_STATION, RESULT_TOPICS, TRIPS_COUNT
 from ridetally.plans.definitions import sql_definitions
@@ -38,6 +39,11 @@ def test_a_second_backfill_replaces_its_own_tables_only(spark, tmp_path):
     assert files_under(output / "old") == old_files
 
 
+def test_compacting_a_compacted_log_keeps_its_records(spark, awkward_dir):
+    once = compact_log(read_table(spark, awkward_dir, "result_messages"), ["site_id", "topic"])
+    assert_same_rows(compact_log(once, ["site_id", "topic"]), [(*row[:-1], 0) for row in once.collect()])
+
+
 def test_loaded_messages_decode_to_their_lines(spark, awkward_tables, awkward_dir, folder):
     loaded = load_export(read_table(spark, awkward_dir, "trips"), folder)
     expected = {line["line_id"]: [(field, line[field]) for field in TRIP_FIELDS] for line in awkward_tables["trips"]}

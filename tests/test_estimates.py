@@ -63,6 +63,12 @@ def test_sketches_are_bounded_and_combine_over_any_dates(spark, data_dir, trips)
     assert combined.trip_ids == pytest.approx(exact, rel=0.05)
 
 
+def test_the_empty_name_is_a_station_and_a_missing_id_is_no_id(spark, tmp_path):
+    data_dir = write_tables(tmp_path, trip_messages=log_of([trip("", "A", trip_id=None), trip("A", "", trip_id=None)]))
+    expected = [("2025-03-01", 2, 0, 2, 2), ("all", 2, 0, 2, 2)]
+    assert_same_rows(estimates.approx_distinct_by_date(spark, data_dir), expected)
+
+
 def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir, trips):
     durations = defaultdict(list)
     for decoded in trips:
@@ -78,7 +84,7 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir, trips):
             assert sum(duration <= estimate for duration in own) >= math.floor((quantile - 0.005) * len(own))
 
 
-def test_heavy_routes_are_all_found_among_more_routes_than_counters(spark, data_dir, trips):
+def test_heavy_routes_are_all_found_among_many_light_ones(spark, data_dir, trips):
     counts = Counter(decoded["ends"] for decoded in trips)
     heavy = [(*route, count, len(trips)) for route, count in counts.items() if 1_000 * count >= len(trips)]
     assert len(counts) > 10_000 and len(heavy) > 20

@@ -71,6 +71,8 @@ def test_the_forecast_follows_weekends_openings_and_closings_but_not_the_future(
     trips = [
         *daily("Steady", range(-40, 1), 10),
         *daily("Steady", [2], 500),
+        *daily("Fair", range(-40, 1), 10),
+        *daily("Fair", [-12], 1_000),
         *daily("Beach", weekends, 60),
         *daily("Opened", range(-2, 1), 10),
         *daily("Closed", range(-40, -10), 10),
@@ -80,11 +82,13 @@ def test_the_forecast_follows_weekends_openings_and_closings_but_not_the_future(
         trip("Undated", start="2025-05-00"),
     ]
     rows = models.station_demand_forecast(spark, write_tables(tmp_path, trips=export_of(trips))).collect()
-    assert Counter(row.station for row in rows) == dict.fromkeys(["Steady", "Beach", "Opened", "Closed", "Just in"], 7)
+    covered = ["Steady", "Fair", "Beach", "Opened", "Closed", "Just in"]
+    assert Counter(row.station for row in rows) == dict.fromkeys(covered, 7)
     sunday, monday = ({row.station: row for row in rows if row.date == day} for day in ("2025-05-25", "2025-05-26"))
     assert monday["Steady"][2:] == (500, 10, pytest.approx(10))
     assert monday["Opened"].forecast == pytest.approx(10) and monday["Closed"].forecast < 0.01
     assert sunday["Beach"].forecast > 50 and monday["Beach"].forecast < 2
+    assert monday["Fair"].forecast < 12
 
 
 def assert_sound_clusters(rows, clusters: int) -> None:

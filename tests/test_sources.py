@@ -33,6 +33,16 @@ def test_upserts_keep_one_row_for_each_key_across_compactions(folder, rows, max_
     assert set(folder.names()) - {Path(path).name for path in table.superseded()} == needed
 
 
+def test_a_self_cleaning_table_removes_only_superseded_versions_of_its_own(folder, rows):
+    VersionedTable(folder, SCHEMA).replace(rows(a=0))
+    table = VersionedTable(folder, SCHEMA, ["key"], max_change_sets=1, self_cleaning=True)
+    for version in range(1, 6):
+        table.upsert(rows(b=version), version)
+    assert sorted(folder.names()) == ["changes=5", "snapshot=0", "snapshot=4"]
+    assert_same_rows(table.read(), [("a", 0), ("b", 5)])
+    assert_same_rows(table.read(before=5), [("a", 0), ("b", 4)])
+
+
 def test_a_repeated_version_is_ignored_and_a_missed_one_refused(folder, rows):
     table = VersionedTable(folder, SCHEMA, ["key"])
     table.upsert(rows(a=1), version=5)

@@ -120,6 +120,14 @@ def test_each_run_reads_only_new_messages_and_is_right_for_the_input_so_far(site
     assert site.sink.read().count() == records
 
 
+def test_many_batches_in_one_run_end_on_the_replay_and_leave_little_state_behind(site, awkward_tables):
+    for part in cut(awkward_tables["trip_messages"], 20):
+        site.deliver(part)
+    application = site.application().catch_up()
+    assert_same_rows(site.published(), Replay(awkward_tables["trip_messages"]).final)
+    assert len(site.sink.folder.names()) == 20 and len((application.progress / "podiums").names()) < 5
+
+
 def test_a_running_application_publishes_only_the_keys_that_change(site):
     site.deliver(log_of([trip(start="2025-03-01"), trip(start="2025-03-02")]))
     query = site.application().start(every="100 milliseconds")
