@@ -12,6 +12,7 @@ from ridetally.sources.stores import VersionedTable
 
 _TEXTS = ", ".join(f"{field} string" for field in TEXT_FIELDS)
 _POSITION = "struct<msg_time: timestamp, partition_id: bigint, msg_offset: bigint>"
+_SMALL_LOAD_TRIPS = 1_000_000
 
 
 class TripArchive:
@@ -37,14 +38,16 @@ class TripArchive:
     def merge(self, records: DataFrame) -> None:
         """Let each trip id's last message among the log records replace its whole row, nulls included.
 
-        The archive is first narrowed to the ids of the load, so a small load does not shuffle all of it.
+        For a small load, the archive is narrowed to the ids of the load as it is read, and not shuffled whole.
         """
         has_id, stored = F.col("trip_id").isNotNull(), F.col("stored")
         origin = F.concat_ws(" ", F.lit("partition"), "partition_id", F.lit("offset"), "msg_offset").alias("origin")
         action = F.when(stored.isNull(), "inserted").when(stored == F.struct(*TEXT_FIELDS), "unchanged")
         with cached(decode_trips(records).select(*TRIP_FIELDS, *LOG_ORDER)) as trips:
             self.without_id.upsert(trips.where(~has_id).select(origin, *TEXT_FIELDS))
-            archived = self.table.read().join(trips.select("trip_id").distinct(), "trip_id", "left_semi")
+            archived = self.table.read()
+            if trips.count() <= _SMALL_LOAD_TRIPS:
+                archived = archived.join(F.broadcast(trips.select("trip_id")), "trip_id", "left_semi")
             self.table.upsert(
                 last_per_key(trips.where(has_id), ["trip_id"])
                 .join(archived.select("trip_id", F.struct(*TEXT_FIELDS).alias("stored"), "position"), "trip_id", "left")

@@ -44,9 +44,11 @@ def is_in_doubt(text: Column, parsed: Column, field: str) -> Column:
     The parser writes fractions, exponents and -0 in its own way. A field that looks like that is cleared by a
     look at the text: its name is never followed by a bare number, and no name hides behind escaped letters.
     """
-    looks_respelt = parsed[field].rlike(r'\A(?:-?[0-9]++\.[-0-9E]++|0|"-?Infinity")\z')
+    value = parsed[field]
+    # Nearly all times and names hold a blank, which spares them the pattern.
+    looks_respelt = ~value.contains(" ") & value.rlike(r'\A(?:-?[0-9]++\.[-0-9E]++|0|"-?Infinity")\z')
     escaped_letters = text.contains(r"\u00") & text.rlike(r"\\u00[4-7]")
-    return is_nested(parsed[field]) | (looks_respelt & (text.rlike(rf'{field}"\s*+:\s*+[-0-9]') | escaped_letters))
+    return is_nested(value) | (looks_respelt & (text.rlike(rf'{field}"\s*+:\s*+[-0-9]') | escaped_letters))
 
 
 def parse_tokens(text: Column, fields: Sequence[str]) -> Column:

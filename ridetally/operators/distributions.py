@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridetally.functions.durations import finite
 from ridetally.operators.decoding import computed_once
 from ridetally.operators.running import ROWS_PER_SLICE, cut_into_slices, running_totals
-from ridetally.sources.scratch import materialize, materialize_and_measure
+from ridetally.sources.scratch import materialize
 
 PERCENTILES = (50, 90, 99)
 DISTINCT_COUNTS = ("trip_ids", "routes", "stations")
@@ -100,7 +100,8 @@ def heavy_routes(trips: DataFrame, one_in: int = 1_000) -> DataFrame:
     bucket heavy, and at most ``one_in`` buckets can be, which bounds the broadcast. The second pass counts
     only the routes in those few buckets, so the reported counts are exact.
     """
-    routes, total = materialize_and_measure(trips.select("from_station", "to_station"), F.count("*"))
+    routes = materialize(trips.select("from_station", "to_station"))
+    total = routes.count()
     bucketed = routes.withColumn("bucket", F.pmod(F.xxhash64(*routes.columns), F.lit(_BUCKETS_PER_HEAVY * one_in)))
     is_heavy = F.col("count") * one_in >= total
     return (

@@ -1,5 +1,6 @@
 """What all streaming jobs share: progress kept under an application id, triggers and the state store."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -22,6 +23,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @contextmanager
@@ -56,8 +58,9 @@ class StreamJob(ABC):
             raise ValueError(f"the output holds batches of another run than the one in {self.progress.path}")
         self._pin_settings()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_defaults(self.source.spark):
-            return self._writer().option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
+        writer = self._writer().option("checkpointLocation", checkpoint.path).trigger(**trigger)
+        with _STARTING, _state_defaults(self.source.spark):
+            return writer.start()
 
     def catch_up(self) -> Self:
         """Process every unread record, then stop."""

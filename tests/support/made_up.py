@@ -86,6 +86,14 @@ def export_of(trips) -> list[dict]:
     return [{"line_id": 3 * number, **fields} for number, fields in enumerate(trips)]
 
 
+def cut(records: list[dict], parts: int, in_time_order: bool = False) -> list[list[dict]]:
+    """The records shuffled, or sorted by time, and cut into equal parts."""
+    records = random.Random(5).sample(records, len(records))
+    if in_time_order:
+        records.sort(key=lambda record: record["msg_time"])
+    return [records[len(records) * part // parts : len(records) * (part + 1) // parts] for part in range(parts)]
+
+
 def _awkward_trip(dice: random.Random) -> tuple[dict, datetime]:
     def mostly(usual, odd):
         return dice.choice(odd) if dice.random() < 0.12 else usual

@@ -5,13 +5,24 @@ import pytest
 from ridetally.plans.catalog import all_queries
 from ridetally.plans.definitions import sql_definitions
 from tests.support.compare import assert_matches_sql
+from tests.support.parallel import started_cases
 
 QUERIES = all_queries()
 STATEMENTS = sql_definitions()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, sample_dir, empty_dir):
+    folders = {"awkward": awkward_dir, "sample": sample_dir, "empty": empty_dir}
+
+    def compare(data: str, name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folders[data]), STATEMENTS[name], folders[data])
+
+    with started_cases(request, compare) as cases:
+        yield cases
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir", "empty_dir"])
-def test_query_matches_its_statement(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+@pytest.mark.parametrize("data", ["awkward", "sample", "empty"])
+def test_query_matches_its_statement(request, comparisons, data, name):
+    comparisons[request.node.name].result()

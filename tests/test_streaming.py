@@ -1,48 +1,24 @@
-"""Streaming jobs under any cut into batches, stops, restarts and crashes."""
+"""What the streaming jobs publish, store and refuse, batch by batch."""
 
-import random
 from dataclasses import dataclass
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ridetally.operators.messages import RESULT_VALUES, TRIPS_COUNT, describe_messages
 from ridetally.plans import answers
-from ridetally.plans.catalog import all_queries
-from ridetally.plans.definitions import sql_definitions
 from ridetally.sources.folders import Folder
 from ridetally.sources.topics import FolderSink, FolderSource, current_values
 from ridetally.streaming.application import TripAnalytics
 from ridetally.streaming.consumers import ResultReader
 from ridetally.streaming.landing import TripLanding
 from ridetally.streaming.paced import CLOSED_DATES, DATE_UPDATES, ClosedDates, ThrottledUpdates
-from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.made_up import FIRST_DAY, log_of, trip, write_table
+from tests.support.compare import assert_same_rows
+from tests.support.made_up import FIRST_DAY, cut, log_of, trip, write_table
 from tests.support.replay import Replay
 
-IN_ANY_ORDER = {
-    "trip_analytics_stream": "trip_messages",
-    "distinct_trips_stream": "trip_messages",
-    "sliding_top_stations_stream": "trip_messages",
-    "hourly_station_counts_stream": "trip_messages",
-    "trip_landing_stream": "trip_messages",
-    "result_topics_readback": "result_messages",
-    "popular_station_from_updates": "station_count_messages",
-    "top_three_stations_from_updates": "station_count_messages",
-}
-IN_TIME_ORDER = {"throttled_date_updates": "trip_messages", "closed_dates_stream": "trip_messages"}
-LOGS = IN_ANY_ORDER | IN_TIME_ORDER
-
-
-def cut(records: list[dict], parts: int, in_time_order: bool = False) -> list[list[dict]]:
-    records = random.Random(5).sample(records, len(records))
-    if in_time_order:
-        records.sort(key=lambda record: record["msg_time"])
-    return [records[len(records) * part // parts : len(records) * (part + 1) // parts] for part in range(parts)]
-
 
 @dataclass
 class Site:
@@ -72,39 +48,6 @@ def site(folder) -> Site:
     return Site(folder)
 
 
-@pytest.fixture
-def crash_after_every_write(monkeypatch):
-    """Each new commit succeeds and then kills the job, so every gap between two writes is met once."""
-    commit = Folder.commit
-
-    def commit_and_crash(*arguments):
-        commit(*arguments)
-        raise OSError("crash made up for the test")
-
-    monkeypatch.setattr(Folder, "commit", commit_and_crash)
-
-
-def run_through_crashes(run):
-    for _ in range(6):
-        try:
-            return run()
-        except (StreamingQueryException, OSError) as error:
-            if "crash made up for the test" not in str(error):
-                raise
-    raise AssertionError("the job makes no progress")
-
-
-@pytest.mark.parametrize("name", LOGS)
-def test_batches_restarts_and_crashes_change_no_result(
-    spark, awkward_tables, awkward_dir, tmp_path, crash_after_every_write, name
-):
-    log = LOGS[name]
-    for number, part in enumerate(cut(awkward_tables[log], 3, name in IN_TIME_ORDER)):
-        write_table(tmp_path / f"{log}.parquet" / f"{number}.parquet", log, part)
-        result = run_through_crashes(lambda: all_queries()[name](spark, str(tmp_path), str(tmp_path / "work")))
-    assert_matches_sql(result, sql_definitions()[name], awkward_dir)
-
-
 def test_each_run_reads_only_new_messages_and_is_right_for_the_input_so_far(site, awkward_tables):
     delivered = []
     for part in cut(awkward_tables["trip_messages"], 3, in_time_order=True):
