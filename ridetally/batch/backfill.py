@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 
 from ridetally.operators.answers import final_answers
 from ridetally.operators.decoding import decode_trips
-from ridetally.operators.messages import Topic
+from ridetally.operators.messages import Topic, encode_answers
 from ridetally.operators.tallies import both_ends, tally_stations
+from ridetally.operators.topic_audits import compare_messages
 from ridetally.sources.folders import Folder
 from ridetally.sources.scratch import materialize
 from ridetally.sources.stores import save_table
-from ridetally.sources.topics import Source
+from ridetally.sources.topics import Sink, Source, current_values
 
 
 def answers_of_log(source: Source) -> dict[Topic, DataFrame]:
@@ -36,3 +37,8 @@ def backfill(source: Source, output_dir: str, application_id: str) -> dict[Topic
 
     with ThreadPoolExecutor(len(answers)) as writers:
         return dict(zip(answers, writers.map(save, answers)))
+
+
+def check_topics(source: Source, sink: Sink) -> DataFrame:
+    """Hold the current values of the result topics against a recomputation from the whole log."""
+    return compare_messages(current_values(sink), encode_answers(answers_of_log(source)))

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from ridetally.batch.backfill import backfill
+from ridetally.batch.backfill import backfill, check_topics
 from ridetally.operators.messages import INPUT_TOPIC, RESULT_TOPICS, describe_messages
 from ridetally.operators.topic_audits import count_records
 from ridetally.plans.catalog import all_queries
@@ -62,6 +62,16 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     published.groupBy("topic").agg(F.count("*").alias("records")).orderBy("topic").show(args.rows, truncate=False)
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Recompute the answers from the input topic, and fail unless the result topics hold exactly those."""
+    sink = open_sink(spark, args.results, must_exist=True)
+    topics = check_topics(open_source(spark, args.source), sink).where(F.col("topic").isin(args.topics)).collect()
+    for row in sorted(topics):
+        print(*(f"{name}={value}" for name, value in row.asDict().items()))
+    if any(row.different or row.missing or row.unexpected for row in topics):
+        raise ValueError("the result topics are behind the input topic, or wrong")
+
+
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the current messages of result topics, or all their updates."""
     sink = open_sink(spark, args.results, must_exist=True)
@@ -105,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--wide-positions", action="store_true", help="allow offsets beyond 10^13, at a cost in speed")
     command(_backfill, "--source", "--application-id").add_argument("--output", required=True, help="a folder")
     command(_status, "--source", "--results", "--rows")
+    command(_check, "--source", "--results", "--topics")
     command(_show, "--results", "--topics", "--rows").add_argument("--all-updates", action="store_true")
 
     queries = command(_query).add_subparsers(required=True, dest="name", metavar="name")

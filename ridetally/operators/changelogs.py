@@ -5,6 +5,7 @@ all the updates in between, exactly and without replaying any date in a single t
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,6 +18,19 @@ from ridetally.operators.tallies import both_ends, departures, own_average, spli
 _RECORD = ("partition_id", "msg_offset")
 
 
+@dataclass(frozen=True)
+class _Rule:
+    """A ranking: its ``size``, and its tie rule both for tallies and for a station's single trip ends."""
+
+    size: int
+    standings: Callable[[DataFrame], DataFrame]
+    deciding_moment: Callable[[str], Column]
+
+
+_MOST_POPULAR = _Rule(size=1, standings=by_departures, deciding_moment=F.max)
+_BUSIEST = _Rule(size=TOP_STATIONS, standings=by_traffic, deciding_moment=F.min)
+
+
 def running_average(trips: DataFrame, slices: Slices) -> DataFrame:
     """The date's ``averageDuration`` after each trip that has a duration."""
     timed = trips.where(F.col("duration").isNotNull()).select(
@@ -41,7 +55,7 @@ def running_station_count(trips: DataFrame, slices: Slices) -> DataFrame:
 def running_popular_station(trips: DataFrame, slices: Slices, position: Column) -> DataFrame:
     """The date's leading ``station`` and its ``trips`` after each trip, and whether it is a ``new_leader``."""
     trips = slices.assign(trips.select(*slices.order, "date", "from_station")).withColumn("position", position)
-    replay = _running_podiums(departures(trips), by_departures, F.max, 1, slices)
+    replay = _running_podiums(departures(trips), _MOST_POPULAR, slices)
     leader = F.col("podium")[0]
     return replay.select(
         *_RECORD,
@@ -56,58 +70,48 @@ def running_top_stations(trips: DataFrame, slices: Slices, position: Column) ->
     """The date's three busiest ``stations`` after each departure and each arrival."""
     trips = slices.assign(trips.select(*slices.order, "date", "from_station", "to_station"))
     ends = both_ends(trips.withColumn("position", position))
-    replay = _running_podiums(ends, by_traffic, F.min, TOP_STATIONS, slices)
+    replay = _running_podiums(ends, _BUSIEST, slices)
     return replay.select(*_RECORD, "side", "date", F.col("podium.station").alias("stations"))
 
 
-def _running_podiums(
-    ends: DataFrame,
-    standings: Callable[[DataFrame], DataFrame],
-    deciding_moment: Callable[[str], Column],
-    size: int,
-    slices: Slices,
-) -> DataFrame:
-    """The date's ``podium`` after each trip end.
-
-    ``standings`` is the ranking rule for tallies, and ``deciding_moment`` the aggregate that picks the same
-    precedence from a station's single trip ends.
-    """
+def _running_podiums(ends: DataFrame, rule: _Rule, slices: Slices) -> DataFrame:
+    """The date's ``podium`` after each trip end."""
     moment = precedence(F.col("position"), F.col("side")).alias("precedence")
     order = (*slices.order, "side")
     steps = split_at_bar(ends.select(*order, "date", "slice", "station", F.lit(1).alias("trips"), moment))
     if slices.count > 1:
-        by_slice = standings(split_at_bar(tally_stations(ends, ["date", "slice"])))
-        opening = _opening_standings(by_slice, deciding_moment, size)
+        by_slice = rule.standings(split_at_bar(tally_stations(ends, ["date", "slice"])))
+        opening = _opening_standings(by_slice, rule)
         steps = steps.unionByName(opening, allowMissingColumns=True).repartition("date", "slice")
     else:
         steps = steps.repartition("date")
 
     # Opening standings have no place in the log, so they sort first. The one shuffle serves both windows.
     of_station = Window.partitionBy("date", "slice", "station").orderBy(*order)
-    counted = _accumulate(steps, deciding_moment, of_station, until=0)
-    ranked = _with_podium(counted, Window.partitionBy("date", "slice").orderBy(*order, "station"), size)
+    counted = _accumulate(steps, rule, of_station, until=0)
+    ranked = _with_podium(counted, Window.partitionBy("date", "slice").orderBy(*order, "station"), rule.size)
     return ranked.where(F.col("side").isNotNull())
 
 
-def _accumulate(steps: DataFrame, deciding_moment: Callable[[str], Column], along: WindowSpec, until: int) -> DataFrame:
+def _accumulate(steps: DataFrame, rule: _Rule, along: WindowSpec, until: int) -> DataFrame:
     """A station's standing after this step (``until`` 0) or before it (``until`` -1)."""
     so_far = along.rowsBetween(Window.unboundedPreceding, until)
     return steps.withColumns(
-        {"trips": F.sum("trips").over(so_far), "precedence": deciding_moment("precedence").over(so_far)}
+        {"trips": F.sum("trips").over(so_far), "precedence": rule.deciding_moment("precedence").over(so_far)}
     )
 
 
-def _opening_standings(by_slice: DataFrame, deciding_moment: Callable[[str], Column], size: int) -> DataFrame:
+def _opening_standings(by_slice: DataFrame, rule: _Rule) -> DataFrame:
     """What a slice of a date must know of earlier slices: how its own stations and the leaders stand."""
     columns = ("date", "slice", "station", "trips", "precedence")
     by_slice = by_slice.select(*columns)
     of_station = Window.partitionBy("date", "station").orderBy("slice")
-    own = _accumulate(by_slice, deciding_moment, of_station, until=-1).where(F.col("trips").isNotNull())
+    own = _accumulate(by_slice, rule, of_station, until=-1).where(F.col("trips").isNotNull())
 
-    contenders = rank_stations(_accumulate(by_slice, deciding_moment, of_station, until=0), ["date", "slice"], size)
+    contenders = rank_stations(_accumulate(by_slice, rule, of_station, until=0), ["date", "slice"], rule.size)
     of_date = Window.partitionBy("date").orderBy("slice", "rank")
     leaders = (
-        _with_podium(contenders, of_date, size)
+        _with_podium(contenders, of_date, rule.size)
         .withColumn("next_slice", F.lead("slice").over(of_date))
         .where("next_slice > slice")
         .select("date", F.col("next_slice").alias("slice"), F.inline("podium"))

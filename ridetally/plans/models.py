@@ -18,7 +18,7 @@ def trip_duration_model(
 ) -> DataFrame:
     """Train on the trips before ``first_scored``, save the model, and score the later trips with the saved one."""
     trips = model_input(exported_trips(spark, data_dir))
-    is_scored = F.col("date") >= first_scored.isoformat()
+    is_scored = F.col("start_time") >= first_scored.isoformat()
     folder = work_folder(spark, work_dir) / "duration_model"
     DurationModel.fit(trips.where(~is_scored)).save(folder)
     return DurationModel.load(folder).predict(trips.where(is_scored)).select("line_id", "duration", "predicted")

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridetally.batch.backfill import check_topics
 from ridetally.functions.wire import bytes_to_count
 from ridetally.operators.messages import (
     AVG_DURATION,
@@ -85,6 +86,13 @@ def top_three_stations_stream(spark: SparkSession, data_dir: str, work_dir: str
     return TOP_THREE.decode(setup.last_published(TripAnalytics, topics=[TOP_THREE]))
 
 
+def stream_equals_batch(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """For each result topic, how many of the application's values equal those of a batch run, and how many do not."""
+    setup = _Setup(spark, data_dir, work_dir, "trip-analytics")
+    TripAnalytics(setup.source, setup.sink, **setup.progress).catch_up()
+    return check_topics(setup.source, setup.sink)
+
+
 def distinct_trips_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Daily trip counts that resent messages cannot inflate."""
     setup = _Setup(spark, data_dir, work_dir, "distinct-trips")

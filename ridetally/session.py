@@ -8,9 +8,9 @@ def build_session(name: str, master: str | None = None, settings: dict[str, str]
     builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map=settings or {}).getOrCreate()
-    context = spark.sparkContext
-    # On one machine, the default of 200 would give every stream 200 state stores to save in each batch.
-    if context.master.startswith("local") and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", str(context.defaultParallelism))
-    return spark
+    return builder.config(map=settings or {}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from ridetally.session import is_local
 from ridetally.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -16,7 +17,7 @@ def _shared_folder(spark: SparkSession) -> Folder:
     """The folder that the cluster names. Only a session on one machine may fall back on a temporary one."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="ridetally-")
         spark.sparkContext.setCheckpointDir(shared)

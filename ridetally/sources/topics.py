@@ -17,6 +17,7 @@ from ridetally.sources.stores import BatchLog
 from ridetally.sources.tables import SCHEMAS, table_path
 
 _CONNECTOR = "kafka"
+_SPREAD_TASKS = 16
 
 
 class Source(Protocol):
@@ -105,11 +106,9 @@ class FolderSource:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def _spread(self, records: DataFrame, stored: DataFrame) -> DataFrame:
-        """Deal out a log too small to occupy half of the cores; decoding costs far more than that shuffle."""
-        cores = self.spark.sparkContext.defaultParallelism
-        if 2 * stored.rdd.getNumPartitions() > cores:
-            return records
-        return records.repartition(cores, "partition_id", "msg_offset")
+        """Deal out a log of a few megabytes that would leave cores idle; decoding costs more than the shuffle."""
+        splits, cores = stored.rdd.getNumPartitions(), min(self.spark.sparkContext.defaultParallelism, _SPREAD_TASKS)
+        return records.repartition(cores, "partition_id", "msg_offset") if 2 * splits <= cores else records
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from ridetally.session import is_local
 from ridetally.sources.folders import Folder
 from ridetally.sources.scratch import spooled
 from ridetally.sources.stores import VersionedTable
@@ -29,9 +30,13 @@ _STARTING = threading.Lock()
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the user left open, for as long as a query needs to start and copy them."""
-    missing = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Every shuffle partition is a state store to save in each batch; 200 are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    missing = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in missing:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -55,7 +55,8 @@ class ThrottledUpdates(PublishingJob):
         """Publish the interval held back. Call it when the input has ended and the query has stopped."""
         if versions := self._newest.versions():
             newest = self._newest.read()
-            self._publish(newest.where(F.col("interval_end") == _greatest(newest, "interval_end")), versions[-1], True)
+            held_back = newest.where(F.col("interval_end") == _greatest(newest, "interval_end"))
+            self._publish(held_back, versions[-1], flushing=True)
 
     def published(self) -> DataFrame:
         """Every update sent. If an interval was flushed and then grew, this has its later update."""
@@ -76,19 +77,21 @@ class ThrottledUpdates(PublishingJob):
         own_end = (floor_div(F.unix_seconds("msg_time"), self.interval_seconds) + 1) * self.interval_seconds
         arrived = trips.groupBy("date", F.greatest(own_end, held_back).alias("interval_end")).agg(*_trip_sums())
 
-        # A date has one row for each interval of the batch, however many trips it has.
+        # A date's stored totals come first, then one row for each interval, however many trips it has.
         in_order = Window.partitionBy("date").orderBy("interval_end")
+        continued_by_next_row = interval_end.eqNullSafe(F.col("next_end"))
+        published_before = F.coalesce(interval_end < held_back, F.lit(False))
         updates = (
             arrived.unionByName(stored)
             .withColumns({name: F.sum(name).over(in_order) for name in _SUMS})
             .withColumn("next_end", F.lead(interval_end).over(in_order))
-            .where(~interval_end.eqNullSafe(F.col("next_end")) & (interval_end >= F.coalesce(held_back, interval_end)))
+            .where(~continued_by_next_row & ~published_before)
         )
         with cached(updates):
             self._newest.upsert(updates.where(F.col("next_end").isNull()).drop("next_end"), batch_id)
-            self._publish(updates.where(interval_end < _greatest(updates, "interval_end")), batch_id, False)
+            self._publish(updates.where(interval_end < _greatest(updates, "interval_end")), batch_id)
 
-    def _publish(self, updates: DataFrame, batch_id: int, flushing: bool) -> None:
+    def _publish(self, updates: DataFrame, batch_id: int, flushing: bool = False) -> None:
         """Batches go out under even numbers, which leaves the odd number after each for a flush."""
         messages = DATE_UPDATES.encode(updates.withColumn("averageDuration", own_average()))
         self.sink.publish(messages, 2 * batch_id + flushing)

@@ -20,6 +20,19 @@ def test_stream_then_count_and_show(spark, tmp_path, capsys):
     assert "station-count-topic:2rows" in printed
 
 
+def test_check_tells_topics_that_match_their_log_from_those_that_do_not(spark, tmp_path, capsys):
+    write_tables(tmp_path, trip_messages=log_of([trip("A"), trip("C")]))
+    write_tables(tmp_path / "other", trip_messages=log_of([trip("A"), trip("D", duration="61")]))
+    source, results = f"--source={tmp_path}/trip_messages.parquet", f"--results={tmp_path}/results"
+    main(["stream", source, results, f"--progress={tmp_path}/progress", "--application-id=app"])
+    main(["check", source, results])
+    with pytest.raises(SystemExit, match="1"):
+        main(["check", f"--source={tmp_path}/other/trip_messages.parquet", results])
+    printed = capsys.readouterr().out
+    assert "topic=avg-duration-topic-test3 equal=0 different=1 missing=0 unexpected=0" in printed
+    assert "topic=station-count-topic equal=1 different=0 missing=1 unexpected=1" in printed
+
+
 def test_a_query_writes_its_result(spark, tmp_path):
     data_dir = write_tables(tmp_path, trip_messages=log_of([trip(), "cut {"]))
     places = [f"--data={data_dir}", f"--work-dir={tmp_path}/work", f"--output={tmp_path}/out"]
