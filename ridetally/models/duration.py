@@ -10,10 +10,11 @@ from ridetally.functions.clock import date_of, hour_of
 from ridetally.functions.durations import finite
 from ridetally.operators.decoding import at_real_times, computed_once
 from ridetally.sources.folders import Folder
-from ridetally.sources.scratch import materialize
+from ridetally.sources.scratch import materialize, materialize_and_measure
 from ridetally.sources.stores import VersionedTable
 
 _SCHEMA = "factor string, first string, second string, effect double"
+_OVERALL = "overall"
 _KEY = ["first", "second"]
 _ROUTE = ["from_station", "to_station"]
 
@@ -26,7 +27,7 @@ class _Factor:
     """
 
     name: str
-    first: str = "''"
+    first: str
     second: str = "''"
     prior_trips: float = 0.0
 
@@ -45,7 +46,6 @@ class _Factor:
         return {"first": F.expr(self.first).cast("string"), "second": F.expr(self.second).cast("string")}
 
 
-_OVERALL = _Factor("overall")
 _SHAPE = _Factor("shape", "from_station = to_station")
 _OCCASION = _Factor("occasion", "weekend", "hour", prior_trips=20)
 # Both directions of a pair share their distance. Pairs differ most, so they need the fewest trips to count.
@@ -68,13 +68,14 @@ def model_input(trips: DataFrame) -> DataFrame:
     )
 
 
-def _fit_factors(cells: DataFrame, factors: tuple[_Factor, ...], effects: list[DataFrame]) -> DataFrame:
-    """Append each factor's effects in turn, and return the cells with what all of them leave unexplained."""
+def _fit_factors(cells: DataFrame, factors: tuple[_Factor, ...]) -> tuple[list[DataFrame], DataFrame]:
+    """The effects of each factor in turn, and the cells with what all of them leave unexplained."""
+    effects = []
     for factor in factors:
         effects.append(factor.estimate(cells))
         cells = factor.look_up(cells, effects[-1])
         cells = cells.withColumn("unexplained", F.expr("unexplained - trips * effect")).drop("effect")
-    return cells
+    return effects, cells
 
 
 @dataclass(frozen=True)
@@ -94,17 +95,23 @@ class DurationModel:
         not spoil its route. Each factor then takes the mean of what the factors before it left unexplained.
         """
         clipped = F.greatest(F.lit(shortest), F.least(F.lit(longest), "seconds"))
-        cells = materialize(
+        cells, mean = materialize_and_measure(
             computed_once(trips, seconds=F.col("duration"))
             .where(F.col("seconds").isNotNull())
             .groupBy(*_ROUTE, "weekend", "hour")
-            .agg(F.sum(F.log(clipped)).alias("unexplained"), F.count("*").alias("trips"))
+            .agg(F.sum(F.log(clipped)).alias("log_total"), F.count("*").alias("trips")),
+            F.sum("log_total") / F.sum("trips"),
         )
-        effects: list[DataFrame] = []
-        cells = _fit_factors(cells, (_OVERALL, _SHAPE, _OCCASION), effects)
+        spark = trips.sparkSession
+        if mean is None:
+            return cls(spark.createDataFrame([], _SCHEMA))
+
+        overall = spark.sql("VALUES (?, '', '', ?) AS t(factor, first, second, effect)", [_OVERALL, mean])
+        cells = cells.withColumn("unexplained", F.col("log_total") - F.col("trips") * mean)
+        general_effects, cells = _fit_factors(cells, (_SHAPE, _OCCASION))
         routes = cells.groupBy(*_ROUTE).agg(*(F.sum(name).alias(name) for name in ("unexplained", "trips")))
-        _fit_factors(materialize(routes), _STATION_FACTORS, effects)
-        return cls(reduce(DataFrame.union, effects))
+        station_effects, _ = _fit_factors(materialize(routes), _STATION_FACTORS)
+        return cls(reduce(DataFrame.union, [*general_effects, *station_effects], overall))
 
     @classmethod
     def load(cls, folder: Folder) -> "DurationModel":
@@ -121,11 +128,13 @@ class DurationModel:
         Station effects are summed for each distinct route, so the trips themselves meet one large join and
         one with the 48 occasions.
         """
-        routes = trips.select(*_ROUTE).distinct().withColumn("route_effect", F.lit(0.0))
-        for factor in (_OVERALL, _SHAPE, *_STATION_FACTORS):
+        overall = self.effects.where(F.col("factor") == _OVERALL).first()
+        if overall is None:
+            return trips.where(F.lit(False)).withColumn("predicted", F.lit(None).cast("double"))
+        routes = trips.select(*_ROUTE).distinct().withColumn("route_effect", F.lit(overall.effect))
+        for factor in (_SHAPE, *_STATION_FACTORS):
             routes = factor.look_up(routes, self.effects)
             routes = routes.withColumn("route_effect", F.expr("route_effect + effect")).drop("effect")
         occasions = F.broadcast(self.effects.where(F.col("factor") == _OCCASION.name))
         scored = _OCCASION.look_up(trips, occasions).join(materialize(routes), _ROUTE)
-        predicted = F.exp(F.expr("route_effect + effect")).alias("predicted")
-        return scored.where(F.lit(not self.effects.isEmpty())).select(*trips.columns, predicted)
+        return scored.select(*trips.columns, F.exp(F.expr("route_effect + effect")).alias("predicted"))

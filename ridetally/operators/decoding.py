@@ -95,16 +95,19 @@ def inspect_messages(log: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _trip_columns() -> dict[str, Column]:
+    return {
+        "date": date_key("start_time"),
+        "duration": parse_duration("tripduration"),
+        "from_station": station_name("from_station_name"),
+        "to_station": station_name("to_station_name"),
+    }
+
+
 def with_trip_columns(fields: DataFrame) -> DataFrame:
     """Add what the answers are made of: ``date``, ``duration``, ``from_station`` and ``to_station``."""
-    return fields.withColumns(
-        {
-            "date": date_key("start_time"),
-            "duration": parse_duration("tripduration"),
-            "from_station": station_name("from_station_name"),
-            "to_station": station_name("to_station_name"),
-        }
-    )
+    return fields.withColumns(_trip_columns())
 
 
 def decode_trips(log: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The topics of the application, and the exact formats of their messages."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,25 +72,30 @@ def encode_answers(answers: dict[Topic, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (topic.encode(rows) for topic, rows in answers.items()))
 
 
+@cache
+def _result_values() -> dict[str, Column]:
+    """``RESULT_VALUES`` from the column ``parsed``, each null unless it belongs to the topic and is rightly typed."""
+    parsed = F.col("parsed")
+
+    def field(topic: JsonTopic, name: str) -> Column:
+        return F.when((F.col("topic") == topic.name) & tokens.is_object(parsed), tokens.token(parsed, name))
+
+    return {
+        "averageDuration": tokens.as_double(field(AVG_DURATION, "averageDuration")),
+        "trips": tokens.as_integer(F.coalesce(field(TRIPS_COUNT, "tripsCount"), field(POPULAR_STATION, "trips"))),
+        "station": tokens.as_string(field(POPULAR_STATION, "station")),
+        "stations": tokens.as_strings(field(TOP_THREE, "stations")),
+    }
+
+
 def read_results(records: DataFrame) -> DataFrame:
     """Decode records of the four JSON result topics, each by the rules of its own ``topic``.
 
     Adds the columns of ``RESULT_VALUES``, null where they do not apply, and ``readable``: the record has
     a key and is a strict JSON object that holds its topic's fields, not null and rightly typed.
     """
-    fields = ("averageDuration", "tripsCount", "station", "trips", "stations")
-    parsed = F.col("parsed")
-
-    def field(topic: JsonTopic, name: str) -> Column:
-        return F.when((F.col("topic") == topic.name) & tokens.is_object(parsed), tokens.token(parsed, name))
-
-    decoded = computed_once(
-        computed_once(records, parsed=tokens.parse_tokens(F.col("msg_value"), fields)),
-        averageDuration=tokens.as_double(field(AVG_DURATION, "averageDuration")),
-        trips=tokens.as_integer(F.coalesce(field(TRIPS_COUNT, "tripsCount"), field(POPULAR_STATION, "trips"))),
-        station=tokens.as_string(field(POPULAR_STATION, "station")),
-        stations=tokens.as_strings(field(TOP_THREE, "stations")),
-    )
+    parsed = tokens.parse_tokens(F.col("msg_value"), [*RESULT_VALUES, "tripsCount"])
+    decoded = computed_once(records.withColumn("parsed", parsed), **_result_values())
     found = sum(F.col(name).isNotNull().cast("int") for name in RESULT_VALUES)
     needed = F.when(F.col("topic") == POPULAR_STATION.name, 2).otherwise(1)
     return decoded.withColumn("readable", F.col("msg_key").isNotNull() & (found == needed)).drop("parsed")
