@@ -42,7 +42,7 @@ def _whole_part(number: Column) -> Column:
 def _read_with_types(value: Column) -> Column:
     """The trip fields and the ``flaw`` of any strict object: one parse tells the types, another the spellings."""
 
-    def judge(typed: Column, written: Column) -> Column:
+    def validate(typed: Column, written: Column) -> Column:
         raw_id = tokens.token(typed, "trip_id")
         trip_id = F.when(raw_id.rlike(_INTEGER_ID), raw_id.try_cast("bigint"))
         trip_id = trip_id.when(tokens.is_number(raw_id), _whole_part(written["trip_id"]))
@@ -53,7 +53,7 @@ def _read_with_types(value: Column) -> Column:
     typed = tokens.parse_tokens(value, TRIP_FIELDS)
     written = tokens.parse_texts(tokens.quote_numbers(value), TRIP_FIELDS)
     # As arguments of a function, the two parses run once however often it mentions them.
-    return F.zip_with(F.array(typed), F.array(written), judge)[0]
+    return F.zip_with(F.array(typed), F.array(written), validate)[0]
 
 
 def _reading(trip_id: Column, texts: Column, flaw: Column) -> Column:

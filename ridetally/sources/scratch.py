@@ -19,8 +19,8 @@ def _shared_folder(spark: SparkSession) -> Folder:
     if not shared:
         if not is_local(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="ridetally-")
-        spark.sparkContext.setCheckpointDir(shared)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ridetally-"))
+        shared = spark.sparkContext.getCheckpointDir()
     return Folder(spark, shared)
 
 

@@ -122,7 +122,7 @@ class ClosedDates(PublishingJob):
     def _on_batch(self, records: DataFrame, batch_id: int) -> None:
         stored = self.open_dates.read(before=batch_id)
         closes = midnight_of("day") + (1 + self.grace_days) * DAY_SECONDS
-        with cached(self._judge(records, closes, _greatest(stored, "clock"))) as groups:
+        with cached(self._sum_or_set_aside(records, closes, _greatest(stored, "clock"))) as groups:
             # What is set aside still moves the clock. It is gathered under the null day, which never closes.
             sums = groups.select(stored.columns).union(stored)
             totals = sums.groupBy("day").agg(
@@ -137,7 +137,7 @@ class ClosedDates(PublishingJob):
             self.open_dates.replace(totals.where(~closed), batch_id)
 
     @staticmethod
-    def _judge(records: DataFrame, closes: Column, clock: Column) -> DataFrame:
+    def _sum_or_set_aside(records: DataFrame, closes: Column, clock: Column) -> DataFrame:
         """Sums by ``day`` of the trips that count, and a row of its own for every other record, from one pass."""
         counted = F.col("reason").isNull()
         verdict = F.when(F.col("day").isNull(), "no_real_date").when(F.col("clock") >= closes, "late")

@@ -7,8 +7,15 @@ import json
 from datetime import UTC, datetime
 from pathlib import Path
 
-from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
-
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
+
+from ridetally.batch.backfill import check_topics
 from ridetally.cli import open_sink, open_source
 from ridetally.streaming.application import TripAnalytics
 from tests.support.made_up import trip
@@ -17,17 +24,29 @@ from tests.support.made_up import trip
 def stand_in_connector(values: list[bytes | None], sent: Path) -> type[DataSource]:
     """It serves ``values`` as the input topic, and notes what it is sent in files under ``sent``."""
     appended = datetime(2025, 3, 1, tzinfo=UTC)
+    inputs = [(None, value, "topic1", 0, offset, appended) for offset, value in enumerate(values)]
 
-    class Reader(SimpleDataSourceStreamReader):
+    class StreamReader(SimpleDataSourceStreamReader):
         def initialOffset(self):
             return {"offset": 0}
 
         def read(self, start):
-            end = {"offset": len(values)}
+            end = {"offset": len(inputs)}
             return self.readBetweenOffsets(start, end), end
 
         def readBetweenOffsets(self, start, end):
-            return iter([(None, values[at], "topic1", 0, at, appended) for at in range(start["offset"], end["offset"])])
+            return iter(inputs[start["offset"] : end["offset"]])
+
+    class Reader(DataSourceReader):
+        def __init__(self, topics: list[str]):
+            self.topics = topics
+
+        def read(self, partition):
+            records = list(inputs)
+            for file in sent.iterdir():
+                topic, key = file.name.split()
+                records.append((key.encode(), file.read_bytes(), topic, 0, 0, appended))
+            return (record for record in records if record[2] in self.topics)
 
     class Writer(DataSourceWriter):
         def write(self, messages):
@@ -46,7 +65,10 @@ def stand_in_connector(values: list[bytes | None], sent: Path) -> type[DataSourc
         def simpleStreamReader(self, schema):
             if (self.options["subscribe"], self.options["startingOffsets"]) != ("topic1", "earliest"):
                 raise ValueError(self.options)
-            return Reader()
+            return StreamReader()
+
+        def reader(self, schema):
+            return Reader(self.options["subscribe"].split(","))
 
         def writer(self, schema, overwrite):
             if self.options["kafka.bootstrap.servers"] != "broker:9092":
@@ -71,3 +93,4 @@ def test_five_topics_get_their_keys_and_values_as_bytes(spark, tmp_path, monkeyp
         "popular-station-topic 2025-03-01": b'{"date":"2025-03-01","station":"A","trips":1}',
         "top3-stations-topic 2025-03-01": b'{"date":"2025-03-01","stations":["A","B"]}',
     }
+    assert [row[1:] for row in check_topics(source, sink).collect()] == [(1, 0, 0, 0)] * 5

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ridetally.operators.messages import RESULT_VALUES, TRIPS_COUNT, describe_messages
@@ -97,6 +98,21 @@ def test_an_application_id_keeps_its_topics(site):
         site.application("app").start()
 
 
+def test_an_offset_that_outgrows_the_state_stops_the_job_and_a_new_id_takes_over(site):
+    records = log_of([trip("X"), trip("Y")])
+    site.deliver(records[:1])
+    site.application().catch_up()
+    records[1]["msg_offset"] = 2**62
+    site.deliver(records[1:])
+    with pytest.raises(StreamingQueryException, match="SCHEMA_NOT_COMPATIBLE"):
+        site.application().catch_up()
+    assert_same_rows(site.published(), Replay(records[:1]).final)
+
+    site.sink = FolderSink(site.folder / "new_results")
+    site.application("new").catch_up()
+    assert_same_rows(site.published(), Replay(records).final)
+
+
 def test_starting_a_job_leaves_the_session_settings_alone(spark, site):
     site.deliver(log_of([trip()]))
     before = spark.conf.getAll
