@@ -18,6 +18,7 @@ from ridetally.sources.topics import FolderSink, FolderSource, KafkaSink, KafkaS
 from ridetally.streaming.application import TripAnalytics
 
 _KAFKA = "kafka://"
+_REPORT_SECONDS = 5
 _TOPICS = {topic.name: topic for topic in RESULT_TOPICS}
 
 
@@ -45,7 +46,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     source = open_source(spark, args.source, args.batch_size, args.wide_positions)
     topics = [_TOPICS[name] for name in args.topics]
     application = TripAnalytics(source, open_sink(spark, args.results), args.progress, args.application_id, topics)
-    application.start(args.every).awaitTermination()
+    query, reported, ended = application.start(args.every), -1, False
+    while not ended:
+        ended = query.awaitTermination(_REPORT_SECONDS)
+        for batch in query.recentProgress:
+            if batch.batchId > reported and batch.numInputRows:
+                print(f"batch {batch.batchId}: {batch.numInputRows} messages in {batch.batchDuration} ms", flush=True)
+                reported = batch.batchId
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:

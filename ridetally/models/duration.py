@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ridetally.functions.clock import date_of, hour_of
 from ridetally.functions.durations import finite
-from ridetally.operators.decoding import at_real_times, computed_once
+from ridetally.operators.decoding import at_real_times
+from ridetally.operators.evaluation import computed_once
 from ridetally.sources.folders import Folder
 from ridetally.sources.scratch import materialize, materialize_and_measure
 from ridetally.sources.stores import VersionedTable

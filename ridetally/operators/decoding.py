@@ -10,6 +10,7 @@ from ridetally.functions import json_tokens as tokens
 from ridetally.functions.clock import clock_seconds, date_key, has_date, real_date
 from ridetally.functions.durations import parse_duration
 from ridetally.functions.stations import station_name
+from ridetally.operators.evaluation import computed_once
 
 # The fields of a trip message, in the order in which producers write them.
 TEXT_FIELDS = ("start_time", "end_time", "tripduration", "from_station_name", "to_station_name")
@@ -20,16 +21,6 @@ _INTEGER_ID = r"\A[\x00-\x20]*+[+-]?[0-9]++[\x00-\x20]*+\z"
 _ABSENT_ID = r"\A[\x00-\x20]*+(?:null[\x00-\x20]*+)?\z"
 
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns in such a way that each is evaluated once for a row.
-
-    The optimiser pushes a filter through a projection by copying the projected expression into it,
-    once for each mention. It does not push one through the generator that makes the filtered column.
-    """
-    packed = rows.withColumn("_once", F.struct(*(column.alias(name) for name, column in columns.items())))
-    return packed.select("*", F.inline(F.array("_once"))).drop("_once")
-
-
 def _whole_part(number: Column) -> Column:
     """A JSON number as written, with its fraction cut off; null beyond 64 bits."""
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetally.functions.durations import finite
-from ridetally.operators.decoding import computed_once
+from ridetally.operators.evaluation import computed_once
 from ridetally.operators.running import ROWS_PER_SLICE, cut_into_slices, running_totals
 from ridetally.sources.scratch import materialize
 

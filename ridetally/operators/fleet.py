@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ridetally.functions.clock import DAY_SECONDS, clock_seconds, date_of, hour_of, midnight_of, time_text
 from ridetally.functions.durations import finite
-from ridetally.operators.decoding import at_real_times, computed_once
+from ridetally.operators.decoding import at_real_times
+from ridetally.operators.evaluation import computed_once
 from ridetally.operators.tallies import departures, pooled_average, tally_stations
 
 

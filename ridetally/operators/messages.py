@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ridetally.functions import json_tokens as tokens
 from ridetally.functions.stations import KEY_SEPARATOR, key_date, key_station, station_key
 from ridetally.functions.wire import bytes_to_count, count_to_bytes, json_object
-from ridetally.operators.decoding import TRIP_FIELDS, computed_once
+from ridetally.operators.decoding import TRIP_FIELDS
+from ridetally.operators.evaluation import computed_once
 
 
 def _messages(rows: DataFrame, topic: str, key: Column, value: Column) -> DataFrame:

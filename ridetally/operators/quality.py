@@ -7,14 +7,8 @@ from ridetally.functions import json_tokens as tokens
 from ridetally.functions.clock import SECOND_MICROS, clock_seconds, floor_div, utc_date
 from ridetally.functions.durations import finite, parse_duration
 from ridetally.functions.stations import key_date, plain_name
-from ridetally.operators.decoding import (
-    TEXT_FIELDS,
-    TRIP_FIELDS,
-    computed_once,
-    inspect_messages,
-    on_real_dates,
-    with_trip_columns,
-)
+from ridetally.operators.decoding import TEXT_FIELDS, TRIP_FIELDS, inspect_messages, on_real_dates, with_trip_columns
+from ridetally.operators.evaluation import computed_once
 from ridetally.operators.messages import AVG_DURATION, POPULAR_STATION, STATION_COUNT, TOP_THREE, TRIPS_COUNT
 from ridetally.operators.tallies import duration_sums, pooled_average
 

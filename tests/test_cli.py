@@ -15,6 +15,7 @@ def test_stream_then_count_and_show(spark, tmp_path, capsys):
     main(["backfill", source, f"--output={tmp_path}/tables", "--application-id=app"])
 
     printed = capsys.readouterr().out.replace(" ", "")
+    assert "batch0:3messages" in printed
     assert "|input|0|3|0|3|3|" in printed and "|station-count-topic|2|" in printed
     assert '{"date":"2025-03-01","stations":["B","A","C"]}' in printed
     assert "station-count-topic:2rows" in printed

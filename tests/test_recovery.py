@@ -1,4 +1,7 @@
-"""Every streaming job ends on the same result although it is fed in parts, restarted and crashed."""
+"""Every streaming job ends on the same result although it is fed in parts, restarted and crashed.
+
+The landing job leaves its commits to Spark's file sink, so it meets the restarts but no crash.
+"""
 
 import pytest
 from pyspark.errors import StreamingQueryException
