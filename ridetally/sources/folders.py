@@ -28,6 +28,10 @@ class Folder:
         """Whether the path names a single file."""
         return self._file_system().isFile(self._hadoop_path())
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._file_system().makeQualified(self._hadoop_path()).toString()
+
     def create(self) -> None:
         """Make the folder and its parents, if they are missing."""
         self._file_system().mkdirs(self._hadoop_path())
@@ -38,7 +42,7 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._file_system().listStatus(self._hadoop_path())]
 
-    def until_exit(self, label: str) -> "Folder":
+    def until_exit(self, label: str) -> "OwnFolder":
         """Make a new, uniquely named subfolder that lasts until the Spark application ends."""
         made = self._new_subfolder(label)
         self._file_system().deleteOnExit(made._hadoop_path())

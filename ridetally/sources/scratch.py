@@ -3,25 +3,28 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
+from functools import cache
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ridetally.session import is_local
-from ridetally.sources.folders import Folder
+from ridetally.sources.folders import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+@cache
+def _folder_of_this_process() -> str:
+    return tempfile.mkdtemp(prefix="ridetally-")
+
+
 def _shared_folder(spark: SparkSession) -> Folder:
-    """The folder that the cluster names. Only a session on one machine may fall back on a temporary one."""
+    """The folder that the cluster names. Only a session in one process may fall back on a temporary one."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ridetally-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return Folder(spark, shared)
+    if not shared and not is_local(spark):
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return Folder(spark, shared or _folder_of_this_process())
 
 
 def work_folder(spark: SparkSession, path: str | None = None) -> Folder:
@@ -49,6 +52,38 @@ def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFra
     return materialize(rows.observe(observation, aggregate.alias("value"))), observation.get["value"]
 
 
+class Workspace:
+    """The intermediate tables of a job with many steps. They last until released, or until the ``with`` block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, for a table that the job's result does not read."""
+        folder = _shared_folder(rows.sparkSession).until_exit("step")
+        table = _write_and_read(rows, folder)
+        self._folders[table] = folder
+        return table
+
+    def store_and_measure(self, rows: DataFrame, *aggregates: Column) -> tuple:
+        """The stored table, followed by the value of each aggregate as taken while the rows are written."""
+        observation = Observation()
+        names = [f"value_{place}" for place in range(len(aggregates))]
+        table = self.store(rows.observe(observation, *(value.alias(name) for value, name in zip(aggregates, names))))
+        return table, *(observation.get[name] for name in names)
+
+    def release(self, *tables: DataFrame) -> None:
+        """Delete tables of this workspace that no later step reads."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
 @contextmanager
 def spooled(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the table is read by the session ``spark`` and lasts only for the block."""
