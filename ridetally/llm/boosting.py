@@ -6,6 +6,7 @@ import numpy as np
 
 _BINS = 32
 _RIDGE = 1.0
+_LEAST_GAIN = 2.0
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -28,27 +29,26 @@ class BoostedTrees:
         return self.bias + self.leaves[np.arange(len(self.leaves)), leaf].sum(axis=1)
 
 
-def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 3, rate: float = 0.3) -> BoostedTrees:
-    """Minimise logistic loss by Newton steps, choosing each split from histograms of gradient and curvature."""
-    width = rows.shape[1]
+def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 2, rate: float = 0.2) -> BoostedTrees:
+    """Minimise logistic loss by Newton steps, choosing each split from histograms of gradient and curvature.
+
+    Every feature is taken as evidence for label 1: a split gains only where its upper side scores higher. With that,
+    and with each split chosen among a random half of the features, a small sample is not fitted by its accidents.
+    """
+    width, dice = rows.shape[1], np.random.default_rng(0)
     cuts = np.stack([_candidate_cuts(column) for column in rows.T])
-    bins = np.stack([np.searchsorted(own, column) for own, column in zip(cuts, rows.T)], axis=1)
-    slots = bins + _BINS * np.arange(width)
+    bins = np.stack([np.searchsorted(own, column) for own, column in zip(cuts, rows.T)])
     bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     margins, splits, leaves = np.full(len(labels), bias), [], []
     for _ in range(trees):
         chances, leaf = sigmoid(margins), np.zeros(len(labels), np.int64)
-        moments = np.stack([labels - chances, chances * (1 - chances)])
-        repeated = np.repeat(moments, width, axis=1)
+        moments = labels - chances, chances * (1 - chances)
         for level in range(depth):
-            cells = (slots + (leaf * width * _BINS)[:, None]).ravel()
-            histograms = np.stack([np.bincount(cells, moment, width * _BINS << level) for moment in repeated])
-            below = histograms.reshape(2, -1, width, _BINS).cumsum(axis=3)
-            above = below[..., -1:] - below
-            gain = sum(gradient**2 / (curvature + _RIDGE) for gradient, curvature in (below, above)).sum(axis=0)
-            feature, last_bin = np.unravel_index(gain.argmax(), gain.shape)
-            leaf |= (bins[:, feature] > last_bin) << level
-            splits.append((feature, last_bin))
+            offered = dice.permutation(width)[: (width + 1) // 2]
+            gains = np.stack([_gains(leaf * _BINS + bins[feature], moments, 1 << level) for feature in offered])
+            best, last_bin = np.unravel_index(gains.argmax(), gains.shape) if gains.max() > _LEAST_GAIN else (0, -1)
+            splits.append((offered[best], last_bin % _BINS))
+            leaf |= (bins[offered[best]] > last_bin % _BINS) << level
         gradient, curvature = (np.bincount(leaf, moment, 1 << depth) for moment in moments)
         leaves.append(rate * gradient / (curvature + _RIDGE))
         margins += leaves[-1][leaf]
@@ -56,6 +56,17 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int
     return BoostedTrees(bias, features, cuts[features, last_bins], np.stack(leaves))
 
 
+def _gains(cells: np.ndarray, moments: tuple[np.ndarray, np.ndarray], nodes: int) -> np.ndarray:
+    """What splitting all nodes after each bin of one feature would take off the loss."""
+    below = np.stack([np.bincount(cells, moment, nodes * _BINS) for moment in moments]).reshape(2, nodes, -1).cumsum(2)
+    whole = below[..., -1:]
+    (low, low_fit), (high, high_fit), (_, fit) = (
+        (gradient / (curvature + _RIDGE), gradient**2 / (curvature + _RIDGE))
+        for gradient, curvature in (below, whole - below, whole)
+    )
+    return (np.sign(high - low) * np.maximum(low_fit + high_fit - fit, 0)).sum(axis=0)
+
+
 def _candidate_cuts(column: np.ndarray) -> np.ndarray:
     """Midpoints between distinct values, evenly spaced in rank. Infinity fills up, and stands for no split."""
     values = np.unique(column)

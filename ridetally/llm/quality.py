@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridetally.llm.arrays import as_lists, counts_within, map_portions
+from ridetally.llm.arrays import as_lists, counts_within, map_portions, run_bounds
 from ridetally.llm.boosting import sigmoid
 from ridetally.llm.corpus import text_or_empty
 from ridetally.llm.stages import Stages
@@ -33,7 +33,7 @@ FEATURES = (
     "log_words",
 )
 # The levels of a feature are cut at these numbers of standard deviations from the trusted documents' mean.
-_CUTS = np.array([-6.0, -3.0, 3.0, 6.0])
+_CUTS = np.array([-12.0, -4.0, 4.0, 12.0])
 _LEVELS = len(_CUTS) + 1
 _LEAST_DEVIATION = 0.005
 _STEPS, _RATE, _RIDGE = 600, 0.1, 2e-4
@@ -123,15 +123,15 @@ def minimise_non_negative_risk(
     """The weights and bias of a logistic model, by Adam. ``good`` and ``everything`` are distributions over the rows.
 
     The risk is ``prior * loss(good as good) + max(0, loss(everything as bad) - prior * loss(good as bad))``.
-    While the difference is negative, a step goes up it instead.
+    While the difference is negative, a step goes up it instead. The loss is the chance given to the wrong class;
+    being bounded, it cannot be driven below zero by a few cells that sampling has left short of unlabelled text.
     """
     parameters, speed, scale = np.zeros((3, design.shape[1] + 1))
     bad = everything - prior * good
     for step in range(1, _STEPS + 1):
         margins = design @ parameters[1:].astype(design.dtype) + parameters[0]
         chances = sigmoid(margins)
-        is_negative = bad @ np.logaddexp(0, margins) < 0
-        slopes = -bad * chances if is_negative else prior * good * (chances - 1) + bad * chances
+        slopes = chances * (1 - chances) * (-bad if bad @ chances < 0 else bad - prior * good)
         gradient = np.concatenate([[slopes.sum()], slopes.astype(design.dtype) @ design + _RIDGE * parameters[1:]])
         speed, scale = 0.9 * speed + 0.1 * gradient, 0.99 * scale + 0.01 * gradient**2
         direction = speed / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-9)
@@ -150,9 +150,12 @@ def text_features(texts: pa.Array) -> np.ndarray:
     rates = [counts_within(flags, words.byte_bounds) / (visible + 50) for flags in signs]
     short_words = counts_within((lengths <= 3) & letter[words.starts], words.bounds)
 
+    # A pair of neighbours is new if its two words differ and the text has not had it before.
     text = np.repeat(np.arange(len(texts), dtype=np.uint64), counts)
-    pairs = np.sort((text[1:] << 40 | SpanHashes(words).of_all(2) >> 24)[text[1:] == text[:-1]])
-    repeats = np.bincount((pairs[1:][pairs[1:] == pairs[:-1]] >> 40).view(np.int64), minlength=len(texts))
+    unlike = (text[1:] == text[:-1]) & (words.hashes[1:] != words.hashes[:-1])
+    pairs = np.sort((text[1:] << 40 | SpanHashes(words).of_all(2) >> 24)[unlike])
+    new = np.bincount((pairs[run_bounds(pairs)[:-1]] >> 40).view(np.int64), minlength=len(texts))
+    repeats = np.maximum(counts - 1, 0) - new
     shapes = (short_words + 3) / (counts + 10), np.log((visible + 50) / (counts + 10)), repeats / (counts + 10)
     return np.column_stack([*rates, *shapes, np.log1p(counts)])
 

@@ -31,11 +31,11 @@ ABUSE = (
 SECOND_PERSON = "you your yours yourself u ur du dich dir dein deine euch tu toi ton vous votre tú usted".split()
 
 FEATURES = (
+    "weighted_density",
+    "weighted_hits",
+    "strongest_hit",
     "abuse_density",
-    "learnt_density",
     "strong_density",
-    "lexicon_density",
-    "lexicon_hits",
     "addressed_density",
     "second_person_density",
     "capital_rate",
@@ -45,37 +45,52 @@ FEATURES = (
     "stretched_letter_rate",
 )
 _DIGITS_AS_LETTERS = bytes.maketrans(b"013457", b"oieast")
-_STEM_BYTES = (3, 4, 5)
-_FOLDS = 5
+_STEM_BYTES = (4, 5, 6, 7)
+_FOLDS, _CALIBRATION_PARTS = 10, 5
 _NEARBY_WORDS = 4
-_FEWEST_TEXTS, _STRONG_TEXTS, _PRECISION = 2, 4, 0.9
+_MOST_USES_A_TEXT = 3
+_LEAST_LIFT, _LEAST_EVIDENCE, _STRONG = 8, 6, 0.5
+_DOUBTFUL_USES, _DOUBTFUL_WORDS = 8, 20
 _TIE_BREAK = 1e-3
 
 
 class Lexicon:
     """The fixed words, and the terms that labelled texts show to be toxic, as hashes."""
 
-    def __init__(self, abuse: Sequence[str], terms: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> None:
-        """``toxic`` and ``clean`` are the numbers of texts of each kind that hold each of the ``terms``."""
+    def __init__(self, abuse: Sequence[str], terms: np.ndarray, uses: np.ndarray, toxic_share: float) -> None:
+        """``uses`` has the uses of each term in toxic and in clean texts; ``toxic_share`` is what chance would give.
+
+        A term's evidence is the log-likelihood ratio of its own toxic share against that.
+        """
         self._abuse, self._second_person = (
             HashLookup(_words(pa.array([" ".join(listed)])).hashes) for listed in (abuse, SECOND_PERSON)
         )
-        telling = (toxic >= _FEWEST_TEXTS) & (toxic >= _PRECISION * (toxic + clean))
+        over_chance = uses / np.outer([toxic_share, 1 - toxic_share], np.maximum(uses.sum(axis=0), 1))
+        evidence = (uses * np.log(np.maximum(over_chance, 1e-12))).sum(axis=0)
+        telling = (evidence >= _LEAST_EVIDENCE) & (over_chance[0] >= _LEAST_LIFT * over_chance[1])
+        telling &= uses[0] > _MOST_USES_A_TEXT
         self._learnt = HashLookup(terms[telling])
-        self._is_strong = toxic[telling] >= max(_STRONG_TEXTS, toxic[telling].max(initial=0) / 20)
+        # The lower end of what the term's toxic share may be, so that it takes many uses to come near 1.
+        self._weights = uses[0, telling] / (uses[:, telling].sum(axis=0) + _DOUBTFUL_USES)
 
     def features(self, texts: pa.Array) -> np.ndarray:
         """A row of :data:`FEATURES` for each text."""
         words = _words(texts)
         abuse, second_person = self._abuse.contains(words.hashes), self._second_person.contains(words.hashes)
-        learnt, strong = np.zeros_like(abuse), np.zeros_like(abuse)
+        weights = abuse.astype(np.float64)
         for terms in _terms(words):
             found, entry = self._learnt.matches(terms)
-            learnt[found] = True
-            strong[found[self._is_strong[entry]]] = True
-        hits = abuse | strong
-        flags = abuse, learnt, strong, hits, _near(words, hits, second_person), second_person
-        *densities, addressed, pronouns = (counts_within(own, words.bounds) / (words.counts() + 1) for own in flags)
+            weights[found] = np.maximum(weights[found], self._weights[entry])
+        # A word that merely repeats the one before it adds nothing, to the hits or to the length.
+        fresh = np.ones(len(weights), bool)
+        fresh[1:] = words.hashes[1:] != words.hashes[:-1]
+        fresh[words.bounds[:-1][words.counts() > 0]] = True
+        hits, length = fresh & (weights > 0), counts_within(fresh, words.bounds) + _DOUBTFUL_WORDS
+        flags = abuse & fresh, hits & (weights >= _STRONG), _near(words, hits, second_person), second_person
+        densities = [counts_within(own, words.bounds) / length for own in flags]
+        text, strongest = words.text_of(np.flatnonzero(hits)), np.zeros(len(texts))
+        np.maximum.at(strongest, text, weights[hits])
+        total = np.bincount(text, weights[hits] ** 2, len(texts))
 
         data, bounds = terminated_bytes(texts)
         letter = is_letter(data)
@@ -87,7 +102,7 @@ class Lexicon:
             letter[:-2] & (data[:-2] == data[1:-1]) & (data[:-2] == data[2:]),
         )
         rates = (counts_within(own, bounds) / np.diff(bounds) for own in signs)
-        return np.column_stack([*densities, counts_within(hits, words.bounds), addressed, pronouns, *rates])
+        return np.column_stack([total / length, total, strongest, *densities, *rates])
 
 
 @dataclass(frozen=True)
@@ -142,21 +157,21 @@ def fit_toxicity(
         sample = sample.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
         # Copies of one text are one example; otherwise all its words would look like evidence.
         sample = sample.select("text", "toxic", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold")).distinct()
-        sample = work.store(sample.sortWithinPartitions("fold", "toxic"))
-        terms, toxic, clean = _term_counts(sample, max_terms)
-        without_fold = [
-            Lexicon(abuse, terms, toxic.sum(axis=0) - toxic[fold], clean.sum(axis=0) - clean[fold])
-            for fold in range(_FOLDS)
-        ]
+        sample, size, toxic = work.store_and_measure(
+            sample.sortWithinPartitions("fold", "toxic"), F.count("*"), F.count_if("toxic")
+        )
+        terms, uses = _term_uses(sample, max_terms)
+        share = (toxic + 1) / (size + 2)
+        without_fold = [Lexicon(abuse, terms, uses.sum(axis=0) - own, share) for own in uses]
         described = sample.mapInArrow(partial(_describe, without_fold), "values array<double>")
         table = np.array(sorted(values for (values,) in described.collect())).reshape(-1, len(FEATURES) + 2)
 
     rows, targets, folds = table[:, :-2], table[:, -2], table[:, -1]
     margins = np.zeros(len(rows))
-    for fold in range(_FOLDS):
-        held = folds == fold
+    for part in range(_CALIBRATION_PARTS):
+        held = folds % _CALIBRATION_PARTS == part
         margins[held] = fit_trees(rows[~held], targets[~held]).margins(rows[held])
-    lexicon = Lexicon(abuse, terms, toxic.sum(axis=0), clean.sum(axis=0))
+    lexicon = Lexicon(abuse, terms, uses.sum(axis=0), share)
     return ToxicityModel(lexicon, fit_trees(rows, targets), fit_isotonic(margins, targets))
 
 
@@ -188,29 +203,38 @@ def _alike_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, i
             yield batch["text"][start:stop], int(folds[start]), bool(toxic[start])
 
 
-def _term_counts(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The most promising terms, and by fold and term the numbers of toxic and of clean texts that hold them."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, fold, toxic in _alike_runs(batches):
-            words = _words(texts)
-            text = np.repeat(np.arange(len(texts)), words.counts())
-            for terms in _terms(words):
-                order = np.argsort(terms, kind="stable")
-                once_a_text = terms[order[run_bounds(terms[order], text[order])[:-1]]]
-                runs = run_bounds(once_a_text)
-                cell = np.full(len(runs) - 1, fold if toxic else _FOLDS + fold)
-                yield pa.record_batch([once_a_text[runs[:-1]].view(np.int64), cell, np.diff(runs)], ["term", "cell", "n"])
-
-    cells = [F.sum(F.when(F.col("cell") == cell, F.col("n")).otherwise(0)) for cell in range(2 * _FOLDS)]
-    toxic, clean = sum(cells[:_FOLDS]), sum(cells[_FOLDS:])
-    counts = sample.mapInArrow(count, "term long, cell long, n long").groupBy("term")
-    counts = counts.agg(F.array(*cells).alias("cells"), toxic.alias("toxic"), clean.alias("clean"))
-    # Wider than the lexicon's own test, which a term may pass once a fold is left out.
-    promising = counts.where(f"toxic >= {_FEWEST_TEXTS} AND toxic >= clean").orderBy(F.expr("clean - toxic"), "term")
-    found = promising.limit(max_terms).select("term", "cells").collect()
-    by_cell = np.array([row.cells for row in found], np.int64).reshape(-1, 2 * _FOLDS).T
-    return np.array([row.term for row in found], np.int64).view(np.uint64), by_cell[:_FOLDS], by_cell[_FOLDS:]
+def _count_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The uses of each term in a run of texts, under a ``cell`` for their fold and label. No text counts for many."""
+    for texts, fold, toxic in _alike_runs(batches):
+        words = _words(texts)
+        text, lengths = np.repeat(np.arange(len(texts)), words.counts()), words.ends - words.starts
+        for terms, shortest in zip(_terms(words), (0, *_STEM_BYTES)):
+            order = np.flatnonzero(lengths >= shortest)
+            order = order[np.argsort(terms[order], kind="stable")]
+            in_text = run_bounds(terms[order], text[order])
+            terms = terms[order[in_text[:-1]]]
+            firsts = run_bounds(terms)[:-1]
+            columns = {
+                "term": terms[firsts].view(np.int64),
+                "cell": np.full(len(firsts), 2 * fold + (not toxic)),
+                "uses": np.add.reduceat(np.minimum(np.diff(in_text), _MOST_USES_A_TEXT), firsts),
+            }
+            yield pa.record_batch(columns)
+
+
+def _term_uses(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that toxic texts favour most, and their uses by fold, label (toxic first) and term."""
+    counts = sample.mapInArrow(_count_uses, "term long, cell long, uses long").groupBy("term")
+    counts = counts.agg(
+        F.expr("sum(if(cell % 2 = 0, uses, 0))").alias("toxic"),
+        F.sum("uses").alias("all"),
+        F.expr("collect_list(array(cell, uses))").alias("cells"),  # One entry for each run of the bounded sample.
+    )
+    promising = counts.where(F.col("toxic") > _MOST_USES_A_TEXT).orderBy(F.expr("(all + 10) / toxic"), "term")
+    totals = f"transform(sequence(0, {2 * _FOLDS - 1}), c -> aggregate(cells, 0L, (n, x) -> n + if(x[0] = c, x[1], 0)))"
+    found = promising.selectExpr("term", f"{totals} AS uses").limit(max_terms).collect()
+    uses = np.array([row.uses for row in found], np.int64).reshape(-1, _FOLDS, 2).transpose(1, 2, 0)
+    return np.array([row.term for row in found], np.int64).view(np.uint64), uses
 
 
 def _describe(without_fold: list[Lexicon], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
