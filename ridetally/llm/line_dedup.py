@@ -21,6 +21,7 @@ from ridetally.llm.components import connected_components
 from ridetally.llm.corpus import bind, one_row_per_id
 from ridetally.llm.edit_distance import within_edits
 from ridetally.llm.hot_keys import store_summary
+from ridetally.llm.sieve import join_few
 from ridetally.llm.stages import Stages
 from ridetally.llm.tiles import (
     BLOCK_ROWS,
@@ -159,7 +160,7 @@ def _with_texts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
         F.split("text", "\n"),
         lambda lines: F.transform("wanted", lambda n: F.struct(n.alias("line_no"), lines[n].alias("text"))),
     )
-    lines = docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", F.inline(picked))
+    lines = join_few(docs.select("doc_id", "text"), wanted, "doc_id").select("doc_id", F.inline(picked))
     return candidates.join(lines, ["doc_id", "line_no"])
 
 
