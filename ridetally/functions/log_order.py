@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LOG_ORDER = ("msg_time", "partition_id", "msg_offset")
+POSITION_TYPE = "struct<msg_time: timestamp, partition_id: bigint, msg_offset: bigint>"
 
 _PACKED_PARTITIONS = 10**5
 _PACKED_OFFSETS = 10**13
@@ -21,12 +22,12 @@ def fits_packed_position() -> Column:
 
 
 def packed_position() -> Column:
-    """A record's place in log order as one decimal number; fails on a record that does not fit.
+    """A record's place in log order as one decimal number, for a batch job that has checked that its records fit.
 
     Spark sorts an aggregation's whole input to take ``min`` or ``max`` of a struct, but keeps a
     decimal in a hash table. For counts that remember their first and last trip, that halves the job.
     """
-    refusal = F.raise_error("partition or offset too large for packed positions: use wide_positions=True")
+    refusal = F.raise_error("the log gained a record that does not fit a packed position; run the job again")
     place = F.col("partition_id") * _PACKED_OFFSETS + F.col("msg_offset")
     instant = F.unix_micros("msg_time").cast("decimal(19, 0)")
     return instant * (_PACKED_PARTITIONS * _PACKED_OFFSETS) + F.when(fits_packed_position(), place).otherwise(refusal)

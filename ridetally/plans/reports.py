@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridetally.operators import fleet, history
+from ridetally.operators import bikes, fleet, history
 from ridetally.operators.answers import final_answers, side_by_side
 from ridetally.operators.distributions import exact_percentiles
 from ridetally.operators.running import ROWS_PER_SLICE
@@ -70,3 +70,8 @@ def station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most trips under way at once on each date, which sizes the fleet."""
     return fleet.daily_peaks(read_table(spark, data_dir, "trips"))
+
+
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebalancing by date and pair of stations: bikes whose next ride began elsewhere than their last had ended."""
+    return bikes.count_relocations(read_table(spark, data_dir, "bike_rides"))

@@ -19,7 +19,7 @@ from ridetally.operators.messages import (
 )
 from ridetally.sources.scratch import work_folder
 from ridetally.sources.topics import FolderSink, FolderSource, current_values
-from ridetally.streaming import consumers, live_views, paced
+from ridetally.streaming import consumers, live_views, paced, stock
 from ridetally.streaming.application import TripAnalytics
 from ridetally.streaming.job import PublishingJob
 from ridetally.streaming.landing import TripLanding
@@ -33,9 +33,7 @@ class _Setup:
 
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None, name: str, log: str = "trip_messages"):
         work = work_folder(spark, work_dir)
-        # Stored files are in no order. One batch that takes them all is the cut that keeps time order.
-        self.source_in_time_order = FolderSource.of_table(spark, data_dir, log)
-        self.source = replace(self.source_in_time_order, files_per_batch=_FILES_PER_BATCH)
+        self.source = replace(FolderSource.of_table(spark, data_dir, log), files_per_batch=_FILES_PER_BATCH)
         self.output = work / name
         self.sink = FolderSink(self.output / "topics")
         self.progress = {"progress_dir": (work / "progress").path, "application_id": name}
@@ -111,18 +109,24 @@ def hourly_station_counts_stream(spark: SparkSession, data_dir: str, work_dir: s
     return live_views.HourlyStationCounts(setup.source, setup.output, **setup.progress).catch_up().table.read()
 
 
-def throttled_date_updates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """A date's running count and mean, published at most once every 30 seconds of log time."""
+def throttled_date_updates(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, log_has_ended: bool = True
+) -> DataFrame:
+    """A date's running count and mean, published at most once every 30 seconds of log time.
+
+    The last interval is published only if the log has ended.
+    """
     setup = _Setup(spark, data_dir, work_dir, "throttled-updates")
-    job = paced.ThrottledUpdates(setup.source_in_time_order, setup.sink, **setup.progress).catch_up()
-    job.flush()
+    job = paced.ThrottledUpdates(setup.source, setup.sink, **setup.progress).catch_up()
+    if log_has_ended:
+        job.flush()
     return job.published()
 
 
 def closed_dates_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each date's final count and mean, published once after three days' grace."""
     setup = _Setup(spark, data_dir, work_dir, "closed-dates")
-    paced.ClosedDates(setup.source_in_time_order, setup.sink, setup.output / "set_aside", **setup.progress).catch_up()
+    paced.ClosedDates(setup.source, setup.sink, setup.output / "set_aside", **setup.progress).catch_up()
     return paced.CLOSED_DATES.decode(setup.sink.read())
 
 
@@ -155,3 +159,9 @@ def top_three_stations_from_updates(spark: SparkSession, data_dir: str, work_dir
     """Each site's top three stations of a date, by the last count that it published for each."""
     setup = _Setup(spark, data_dir, work_dir, "top-three-from-counts", "station_count_messages")
     return consumers.SITE_TOP_THREE.decode(setup.last_published(consumers.TopThreeFromCounts))
+
+
+def station_stock_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The last published number of bikes standing at each station, so that empty ones show."""
+    setup = _Setup(spark, data_dir, work_dir, "station-stock", "bike_rides")
+    return stock.STATION_STOCK.decode(setup.last_published(stock.StationStock))

@@ -1,7 +1,7 @@
 """Folders on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -57,14 +57,19 @@ class Folder:
         finally:
             made.remove()
 
-    def commit(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> "OwnFolder":
+    def commit(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), check: Callable[[str], None] | None = None
+    ) -> "OwnFolder":
         """Write rows as Parquet to a new subfolder, which appears whole or not at all.
 
         The files are staged under a name that Spark's readers skip, then renamed. A failed attempt
-        is therefore never read, and nothing has to be deleted before the next one.
+        is therefore never read, and nothing has to be deleted before the next one. ``check`` is given the
+        staged path, and stops the commit by raising.
         """
         staged, target = self / f"_staging-{uuid.uuid4().hex}", self / name
         rows.write.partitionBy(*partition_by).parquet(staged.path)
+        if check:
+            check(staged.path)
         if target.exists() or not self._file_system().rename(staged._hadoop_path(), target._hadoop_path()):
             raise FileExistsError(f"could not commit {target.path}: is another job writing there?")
         return OwnFolder(self.spark, target.path)

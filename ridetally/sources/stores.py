@@ -6,10 +6,9 @@ repeat the write after a crash and change nothing. Each store takes one writer a
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,10 +18,9 @@ from ridetally.sources.folders import Folder, OwnFolder
 _BATCH = "batch"
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
-
-
-def _read(folder: Folder, schema: StructType | str) -> DataFrame:
-    return folder.spark.read.schema(schema).parquet(folder.path)
+_FOLDED = "folded"
+_PART = "part"
+_WHOLE = ""
 
 
 def _no_rows(folder: Folder, schema: StructType | str) -> DataFrame:
@@ -77,10 +75,10 @@ class _Commit(NamedTuple):
 class VersionedTable:
     """A table that can be replaced and, if it has ``keys``, upserted into. Keys are never null.
 
-    A folder ``snapshot=<version>`` holds the whole table, and ``changes=<version>`` only upserted rows, so
-    that a small upsert into a large table stays small. Once more than ``max_change_sets`` of those follow the
-    newest snapshot, they are folded into a new one. With 0, the newest snapshot is always the current
-    table, and any Parquet reader can use it as it is.
+    A keyed table is stored in up to ``parts`` parts by a hash of ``cluster_by``, a SQL expression over the keys, and
+    an upsert costs what it touches. A folder ``snapshot=<version>`` holds the whole table and ``changes=<version>``
+    only upserted rows. Once a part has more than ``max_change_sets`` of those, it alone is written anew, under
+    ``folded=<version>``.
 
     Old versions stay for their readers. A table that only its writer reads can be ``self_cleaning``: it then
     removes the versions that this object wrote once they are superseded.
@@ -91,7 +89,10 @@ class VersionedTable:
     keys: Sequence[str] = ()
     max_change_sets: int = 16
     self_cleaning: bool = False
-    _written: dict[str, OwnFolder] = field(default_factory=dict, init=False, repr=False, compare=False)
+    cluster_by: str | None = None
+    parts: int = 1024
+    _written: set[_Commit] = field(default_factory=set, init=False, repr=False, compare=False)
+    _listed: dict[_Commit, list[str]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def versions(self) -> list[int]:
         """The committed version numbers, oldest first."""
@@ -101,16 +102,16 @@ class VersionedTable:
         """Whether nothing has been committed."""
         return not self._commits()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before the given version."""
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before the given version.
+
+        With ``near``, only the parts in which the keys of those rows would lie are opened.
+        """
         live = self._live([commit for commit in self._commits() if before is None or commit.version < before])
-        if not live:
-            return _no_rows(self.folder, self.schema)
-        base, *change_sets = (_read(self.folder / commit.name, self.schema) for commit in live)
-        if len(change_sets) > 1:
-            numbered = (rows.withColumn(_CHANGES, F.lit(number)) for number, rows in enumerate(change_sets))
-            change_sets = [last_per_key(reduce(DataFrame.union, numbered), self.keys, [_CHANGES]).drop(_CHANGES)]
-        return reduce(self._overlay, change_sets, base)
+        if near is not None and len(live) > 1 and _WHOLE not in live:
+            touched = {f"{_PART}={number}" for (number,) in near.select(self._part()).distinct().collect()}
+            live = {part: commits for part, commits in live.items() if part in touched}
+        return self._merged(live)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until the new ones are complete."""
@@ -119,28 +120,64 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Put ``rows``, one for each key, in place of the stored rows with their keys; return them as stored."""
         written = self._write(rows, _SNAPSHOT if self.is_empty() else _CHANGES, version)
-        live = self._live(self._commits())
-        if len(live) - 1 > self.max_change_sets:
-            self._commit(_Commit(live[-1].version, _SNAPSHOT), self.read())
-        return _read(self.folder / written.name, self.schema)
+        commits = self._commits()
+        live = self._live(commits)
+        due = {part: own for part, own in live.items() if sum(c.kind == _CHANGES for c in own) > self.max_change_sets}
+        if due and commits[-1].kind == _CHANGES:
+            due = live if _WHOLE in live else due
+            self._commit(_Commit(commits[-1].version, _SNAPSHOT if due == live else _FOLDED), self._merged(due))
+        return self._scan([self._path(written, part) for part in self._parts_of(written)])
 
     def superseded(self) -> list[str]:
         """Paths that neither a reader nor a repeat of the last write needs; a retention job may remove them."""
+        return [self._path(commit, part) for commit, part in self._dead()]
+
+    def _dead(self) -> list[tuple[_Commit, str]]:
         commits = self._commits()
         earlier = [commit for commit in commits if commit.version < commits[-1].version]
-        return [(self.folder / commit.name).path for commit in earlier[: len(earlier) - len(self._live(earlier))]]
+        live, dead = self._live(earlier), []
+        for commit in earlier:
+            parts = [part for part in self._parts_of(commit) if commit not in live.get(part, ())]
+            dead += [(commit, part) for part in ([_WHOLE] if parts == self._parts_of(commit) else parts)]
+        return dead
 
-    def _overlay(self, stored: DataFrame, newer: DataFrame) -> DataFrame:
-        return stored.join(newer, list(self.keys), "left_anti").select(stored.columns).unionByName(newer)
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(F.expr(self.cluster_by)), F.lit(self.parts)) if self.cluster_by else F.lit(0)
 
     def _commits(self) -> list[_Commit]:
-        parts = (name.partition("=") for name in self.folder.names())
-        return sorted(_Commit(int(number), kind) for kind, _, number in parts if kind in (_SNAPSHOT, _CHANGES))
-
-    @staticmethod
-    def _live(commits: list[_Commit]) -> list[_Commit]:
-        """The newest snapshot and the change sets after it."""
-        return commits[max((at for at, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0) :]
+        names = (name.partition("=") for name in self.folder.names())
+        return sorted(_Commit(int(number), kind) for kind, _, number in names if kind in (_SNAPSHOT, _CHANGES, _FOLDED))
+
+    def _parts_of(self, commit: _Commit) -> list[str]:
+        """Rows that were written without keys lie in the commit's own folder, and may belong to any part."""
+        if commit not in self._listed:
+            names = [name for name in (self.folder / commit.name).names() if not name.startswith(("_", "."))]
+            self._listed[commit] = sorted({name if name.startswith(f"{_PART}=") else _WHOLE for name in names})
+        return self._listed[commit]
+
+    def _path(self, commit: _Commit, part: str) -> str:
+        return f"{(self.folder / commit.name).path}/{part}".rstrip("/")
+
+    def _live(self, commits: list[_Commit]) -> dict[str, list[_Commit]]:
+        """For each part, its newest whole copy and the change sets after that."""
+        live: dict[str, list[_Commit]] = {}
+        for commit in commits[max((at for at, c in enumerate(commits) if c.kind == _SNAPSHOT), default=0) :]:
+            for part in self._parts_of(commit):
+                live[part] = [*live.get(part, []), commit] if commit.kind == _CHANGES else [commit]
+        return live
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        reader = self.folder.spark.read.schema(self.schema)
+        return reader.parquet(*paths) if paths else _no_rows(self.folder, self.schema)
+
+    def _merged(self, live: dict[str, list[_Commit]]) -> DataFrame:
+        pieces = [(commit.kind, self._path(commit, part)) for part, commits in live.items() for commit in commits]
+        base = self._scan([path for kind, path in pieces if kind != _CHANGES])
+        if not (changed := [path for kind, path in pieces if kind == _CHANGES]):
+            return base
+        version = F.regexp_extract("_metadata.file_path", rf".*/{_CHANGES}=(-?\d+)/", 1).cast("bigint")
+        newest = last_per_key(self._scan(changed).withColumn(_CHANGES, version), self.keys, [_CHANGES]).drop(_CHANGES)
+        return base.join(newest, list(self.keys), "left_anti").select(base.columns).unionByName(newest)
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> _Commit:
         """Commit under ``version``, by default the next free one, unless that version is there already."""
@@ -156,11 +193,17 @@ class VersionedTable:
         raise ValueError(f"{self.folder.path} is at version {next_free - 1}; it is too late for version {version}")
 
     def _commit(self, commit: _Commit, rows: DataFrame) -> None:
-        written = self.folder.commit(commit.name, rows)
+        if self.keys:
+            rows = rows.withColumn(_PART, self._part())
+        if self.cluster_by:
+            rows = rows.hint("rebalance", _PART)
+        self.folder.commit(commit.name, rows, [_PART] if self.keys else [])
         if self.self_cleaning:
-            self._written[written.path] = written
-            for path in self._written.keys() & self.superseded():
-                self._written.pop(path).remove()
+            self._written.add(commit)
+            for old, part in self._dead():
+                if old in self._written:
+                    OwnFolder(self.folder.spark, self._path(old, part)).remove()
+                    self._listed.pop(old, None)
 
 
 def save_table(rows: DataFrame, folder: Folder) -> DataFrame:

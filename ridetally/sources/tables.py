@@ -1,4 +1,4 @@
-"""The five input tables and their declared schemas. A data folder holds each as ``<name>.parquet``."""
+"""The six input tables and their declared schemas. A data folder holds each as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,10 @@ SCHEMAS = {
     "station_count_messages": (
         "site_id bigint, partition_id bigint, msg_offset bigint, msg_time timestamp, msg_key string, msg_value binary"
     ),
+    "bike_rides": (
+        "record_id bigint, msg_time timestamp, bike_no bigint, start_time string, end_time string, "
+        "from_station_name string, to_station_name string"
+    ),
 }
 
 

@@ -7,8 +7,9 @@ messages (``topic, key, value``, the last two as bytes). Jobs work with either k
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ridetally.functions.log_order import fits_packed_position, log_position, packed_position
 from ridetally.operators.compaction import last_per_key
@@ -17,7 +18,8 @@ from ridetally.sources.stores import BatchLog
 from ridetally.sources.tables import SCHEMAS, table_path
 
 _CONNECTOR = "kafka"
-_SPREAD_TASKS = 16
+# A file stream skips files a week older than the newest; a log must lose none of them.
+_EVERY_FILE = {"maxFileAge": "36500d"}
 
 
 class Source(Protocol):
@@ -28,11 +30,14 @@ class Source(Protocol):
     def read(self) -> DataFrame:
         """Every record stored now."""
 
+    def read_since(self, second: int) -> DataFrame:
+        """The stored records that were appended from this second since 1970 on."""
+
     def stream(self) -> DataFrame:
         """The records as a stream that begins with the earliest."""
 
     def position(self) -> Column:
-        """An expression that sorts this log's records in log order."""
+        """An expression that sorts the records stored now in log order. Streams use ``log_position``."""
 
 
 class Sink(Protocol):
@@ -44,6 +49,12 @@ class Sink(Protocol):
     def read(self) -> DataFrame:
         """Every message sent, with a ``sequence`` that orders the messages of one key."""
 
+    def stream(self) -> DataFrame:
+        """Like :meth:`read`, as a stream that begins with the earliest message."""
+
+    def end_offsets(self) -> DataFrame:
+        """The ``records`` and ``end_offset`` of each ``topic`` and ``partition_id``."""
+
     def remembers_batches(self) -> bool:
         """Whether the sink holds batches and would take a new job's first batches for repeats of them."""
 
@@ -55,17 +66,17 @@ def current_values(sink: Sink) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderSource:
-    """A log stored as a Parquet file, or as a folder to which Parquet files are added.
+    """A log stored as a Parquet file, or as a folder to which Parquet files or folders of them are added.
 
-    ``files_per_batch`` bounds a micro-batch; by default one batch takes all new files. Set
-    ``wide_positions`` for a stream whose offsets or partition numbers may later outgrow packed positions.
+    ``files_per_batch`` bounds a micro-batch; by default one batch takes all new files. ``options`` are passed on
+    to Spark's reader.
     """
 
     spark: SparkSession
     path: str
     schema: str = SCHEMAS["trip_messages"]
     files_per_batch: int | None = None
-    wide_positions: bool = False
+    options: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def of_table(cls, spark: SparkSession, data_dir: str, name: str = "trip_messages") -> "FolderSource":
@@ -73,42 +84,34 @@ class FolderSource:
         return cls(spark, table_path(data_dir, name), SCHEMAS[name])
 
     def read(self) -> DataFrame:
-        stored = self._stored()
-        return self._spread(stored, stored)
+        return self.spark.read.schema(self.schema).options(**self._reader_options()).parquet(self.path)
+
+    def read_since(self, second: int) -> DataFrame:
+        return self.read().where(F.col("msg_time") >= F.timestamp_seconds(F.lit(second)))
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema)
+        reader = self.spark.readStream.schema(self.schema).options(**self._reader_options())
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # The file source skips files a week older than the newest; a log must lose none of them.
-        reader = reader.option("maxFileAge", "36500d")
-        # It also refuses the path of a single file, but takes a pattern that matches only that file.
+        # The file source refuses the path of a single file, but takes a pattern that matches only that file.
         parent, slash, name = self.path.rpartition("/")
-        is_file = Folder(self.spark, self.path).is_file()
-        records = reader.parquet(f"{parent}{slash}{{{name}}}" if is_file else self.path)
-        return self._spread(records, self._stored()) if is_file else records
+        return reader.parquet(f"{parent}{slash}{{{name}}}" if Folder(self.spark, self.path).is_file() else self.path)
 
     def position(self) -> Column:
         """Packed if every stored record fits, which the Parquet footers normally tell without a scan."""
-        packed = not self.wide_positions and self._stored().where(~fits_packed_position()).isEmpty()
-        return packed_position() if packed else log_position()
+        return packed_position() if self.read().where(~fits_packed_position()).isEmpty() else log_position()
 
     def verified(self) -> "FolderSource":
         """This source, if its files have the declared columns. Spark would read missing ones as null, silently."""
-        stored = self._stored()
+        stored = self.read()
         if not stored.isEmpty():
-            missing = set(stored.columns) - set(self.spark.read.parquet(self.path).columns)
+            missing = set(stored.columns) - set(self.spark.read.parquet(self.path, recursiveFileLookup=True).columns)
             if missing:
                 raise ValueError(f"{self.path} is not a log: it lacks {', '.join(sorted(missing))}")
         return self
 
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-    def _spread(self, records: DataFrame, stored: DataFrame) -> DataFrame:
-        """Deal out a log of a few megabytes that would leave cores idle; decoding costs more than the shuffle."""
-        splits, cores = stored.rdd.getNumPartitions(), min(self.spark.sparkContext.defaultParallelism, _SPREAD_TASKS)
-        return records.repartition(cores, "partition_id", "msg_offset") if 2 * splits <= cores else records
+    def _reader_options(self) -> dict[str, str]:
+        return {"recursiveFileLookup": "true", **_EVERY_FILE, **self.options}
 
 
 @dataclass(frozen=True)
@@ -123,7 +126,18 @@ class FolderSink:
         self._log().append(placed.hint("rebalance", "topic"), batch_id)
 
     def read(self) -> DataFrame:
-        return self._log().read().select("topic", "key", "value", F.struct("batch", "place").alias("sequence"))
+        return self._sequenced(self._log().read())
+
+    def stream(self) -> DataFrame:
+        reader = self.folder.spark.readStream.schema("key binary, value binary, place bigint").options(**_EVERY_FILE)
+        messages = reader.parquet(self.folder.path, recursiveFileLookup=True)
+        batch, topic = (F.regexp_extract("_metadata.file_path", r".*/batch=(\d+)/topic=([^/]+)/", n) for n in (1, 2))
+        return self._sequenced(messages.withColumns({"batch": batch.cast("bigint"), "topic": topic}))
+
+    def end_offsets(self) -> DataFrame:
+        """A folder topic is one partition whose offsets count its messages."""
+        sizes = self.read().groupBy("topic").count()
+        return sizes.selectExpr("topic", "0L AS partition_id", "count AS records", "count AS end_offset")
 
     def remembers_batches(self) -> bool:
         return not self._log().is_empty()
@@ -131,10 +145,15 @@ class FolderSink:
     def _log(self) -> BatchLog:
         return BatchLog(self.folder, "topic string, key binary, value binary, place bigint", ["topic"])
 
+    @staticmethod
+    def _sequenced(messages: DataFrame) -> DataFrame:
+        return messages.select("topic", "key", "value", F.struct("batch", "place").alias("sequence"))
 
-def from_kafka_layout(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka connector as log records with text keys and values."""
+
+def from_kafka_layout(records: DataFrame, *more: Column) -> DataFrame:
+    """Rows of Spark's Kafka connector as log records with text keys and values, after any ``more`` columns."""
     return records.select(
+        *more,
         F.col("partition").cast("bigint").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("msg_time"),
@@ -145,13 +164,16 @@ def from_kafka_layout(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaSource:
-    """A Kafka topic. It needs Spark's Kafka connector, to which ``options`` are passed on."""
+    """A Kafka topic. It needs Spark's Kafka connector, to which ``options`` are passed on.
+
+    To read a site's result topics, list them with commas and give its ``site_id``; records then name site and topic.
+    """
 
     spark: SparkSession
     servers: str
     topic: str
     options: dict[str, str] = field(default_factory=dict)
-    wide_positions: bool = False
+    site_id: int | None = None
 
     def connector_options(self) -> dict[str, str]:
         """Start at the earliest record, and split large partitions over all cores."""
@@ -164,13 +186,21 @@ class KafkaSource:
         }
 
     def read(self) -> DataFrame:
-        return from_kafka_layout(self.spark.read.format(_CONNECTOR).options(**self.connector_options()).load())
+        return self._load(self.spark.read)
+
+    def read_since(self, second: int) -> DataFrame:
+        start = {"startingTimestamp": str(1000 * second), "startingOffsetsByTimestampStrategy": "latest"}
+        return self._load(self.spark.read.options(**start)).where(F.unix_seconds("msg_time") >= second)
 
     def stream(self) -> DataFrame:
-        return from_kafka_layout(self.spark.readStream.format(_CONNECTOR).options(**self.connector_options()).load())
+        return self._load(self.spark.readStream)
 
     def position(self) -> Column:
-        return log_position() if self.wide_positions else packed_position()
+        return log_position()
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        scope = [] if self.site_id is None else [F.lit(self.site_id).cast("bigint").alias("site_id"), F.col("topic")]
+        return from_kafka_layout(reader.format(_CONNECTOR).options(**self.connector_options()).load(), *scope)
 
 
 @dataclass(frozen=True)
@@ -190,9 +220,18 @@ class KafkaSink:
         messages.write.format(_CONNECTOR).options(**self.connector_options()).mode("append").save()
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.format(_CONNECTOR).options(**self.connector_options())
-        records = reader.option("subscribe", ",".join(self.topics)).load()
-        return records.select("topic", "key", "value", F.col("offset").alias("sequence"))
+        return self._load(self.spark.read).selectExpr("topic", "key", "value", "offset AS sequence")
+
+    def stream(self) -> DataFrame:
+        return self._load(self.spark.readStream).selectExpr("topic", "key", "value", "offset AS sequence")
+
+    def end_offsets(self) -> DataFrame:
+        partitions = self._load(self.spark.read).groupBy("topic", F.expr("bigint(partition) AS partition_id"))
+        return partitions.agg(F.count("*").alias("records"), (F.max("offset") + 1).alias("end_offset"))
 
     def remembers_batches(self) -> bool:
         return False
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        options = {"subscribe": ",".join(self.topics), "startingOffsets": "earliest", **self.connector_options()}
+        return reader.format(_CONNECTOR).options(**options).load()

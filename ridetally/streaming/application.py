@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridetally.functions.log_order import POSITION_TYPE, log_position
 from ridetally.operators.answers import counted_answers
-from ridetally.operators.decoding import decode_trips
+from ridetally.operators.decoding import inspect_messages, with_trip_columns
 from ridetally.operators.messages import (
     AVG_DURATION,
     POPULAR_STATION,
@@ -25,13 +26,22 @@ from ridetally.streaming.podiums import RankingJob
 
 # What a trip adds to the state: on which side, under which station, and for which topics.
 _BOOKINGS = (
-    (DEPARTURE, "CAST(NULL AS string)", {AVG_DURATION, TRIPS_COUNT}),
+    (DEPARTURE, None, {AVG_DURATION, TRIPS_COUNT}),
     (DEPARTURE, "from_station", {STATION_COUNT, POPULAR_STATION, TOP_THREE}),
     (ARRIVAL, "to_station", {TOP_THREE}),
 )
 _RANKING_RULES = {POPULAR_STATION: by_departures, TOP_THREE: by_traffic}
 
 
+def booking(
+    side: Column, date: Column | None, station: Column | None, position: Column | None, duration: Column | None
+) -> Column:
+    """One contribution to the state under ``date`` and ``station``."""
+    values = {"side": side, "date": date, "station": station, "position": position, "duration": duration}
+    types = ("int", "string", "string", POSITION_TYPE, "double")
+    return F.struct(*(F.lit(value).cast(kind).alias(name) for (name, value), kind in zip(values.items(), types)))
+
+
 class TripAnalytics(RankingJob):
     """Publish an update for every key that a micro-batch touches, in all result ``topics`` or some of them.
 
@@ -57,17 +67,26 @@ class TripAnalytics(RankingJob):
         return {"topics": ",".join(sorted(topic.name for topic in self.topics))}
 
     def _aggregate(self, records: DataFrame) -> DataFrame:
-        bookings = [
-            F.struct(F.lit(side).alias("side"), F.expr(station).alias("station"))
+        booked = with_trip_columns(inspect_messages(records)).select(F.inline(F.array(*self._bookings())))
+        booked = booked.where(F.col("side").isNotNull())
+        return tally_stations(booked if self._needs_order() else booked.drop("position"))
+
+    def _needs_order(self) -> bool:
+        """Whether the state keeps log positions. Without them Spark counts in hash tables and need not sort."""
+        return bool(self._rules)
+
+    def _bookings(self) -> list[Column]:
+        """What each message adds to the state. A booking without a side, as all of a reject's are, is void."""
+        duration = F.col("duration") if AVG_DURATION in self.topics else None
+        return [
+            booking(
+                F.when(F.col("reason").isNull(), side),
+                F.col("date"),
+                *((F.col(station), log_position(), None) if station else (None, None, duration)),
+            )
             for side, station, needed_by in _BOOKINGS
             if needed_by.intersection(self.topics)
         ]
-        booked = decode_trips(records).select("*", F.inline(F.array(*bookings)))
-        is_total = F.col("station").isNull()
-        if self._rules:
-            booked = booked.withColumn("position", F.when(~is_total, self.source.position()))
-        needs_duration = is_total & F.lit(AVG_DURATION in self.topics)
-        return tally_stations(booked.withColumn("duration", F.when(needs_duration, F.col("duration"))))
 
     def _hand_on(self, changed: DataFrame, batch_id: int) -> None:
         stations = changed.where(F.col("station").isNotNull())

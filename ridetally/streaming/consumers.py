@@ -37,7 +37,7 @@ class ResultReader(StreamJob):
             "site_id bigint, topic string, date string, averageDuration double, trips bigint, station string, "
             "stations array<string>, msg_time timestamp, partition_id bigint, msg_offset bigint"
         )
-        self.table = VersionedTable(folder / "current", schema, ["site_id", "topic", "date"], max_change_sets=0)
+        self.table = VersionedTable(folder / "current", schema, ["site_id", "topic", "date"], cluster_by="date")
         self.unreadable = BatchLog(folder / "unreadable", SCHEMAS["result_messages"])
 
     def _writer(self) -> DataStreamWriter:
@@ -48,7 +48,8 @@ class ResultReader(StreamJob):
             self.unreadable.append(decoded.where(~F.col("readable")).select(records.columns), batch_id)
             readable = decoded.where("readable").withColumnRenamed("msg_key", "date")
             updates = readable.select(*self.table.keys, *RESULT_VALUES, *LOG_ORDER)
-            self.table.upsert(later_than_stored(updates, self.table.read(before=batch_id), self.table.keys), batch_id)
+            stored = self.table.read(before=batch_id, near=updates)
+            self.table.upsert(later_than_stored(updates, stored, self.table.keys), batch_id)
 
     def _has_output(self) -> bool:
         return not (self.table.is_empty() and self.unreadable.is_empty())
@@ -70,20 +71,20 @@ class TopThreeFromCounts(PublishingJob, AggregationJob):
     """Publish each site's top three stations of a date by their last published counts.
 
     A replay can lower a count and let any station back onto the podium. So all last counts are kept in
-    a table, and the dates that a batch touches are ranked anew.
+    a table by date, and the dates that a batch touches are read and ranked anew.
     """
 
     def _aggregate(self, records: DataFrame) -> DataFrame:
         return (
             read_station_counts(records)
-            .withColumn("position", self.source.position())
+            .withColumn("position", log_position())
             .groupBy(*_SITE_DATE, "station")
             .agg(F.max_by("trips", "position").alias("trips"), F.min("position").alias("precedence"))
         )
 
     def _hand_on(self, changed: DataFrame, batch_id: int) -> None:
-        counts = self._state_table("last_counts", changed.schema, [*_SITE_DATE, "station"])
+        counts = self._state_table("last_counts", changed.schema, [*_SITE_DATE, "station"], cluster_by="date")
         counts.upsert(changed, batch_id)
-        standings = counts.read().join(changed.select(*_SITE_DATE).distinct(), list(_SITE_DATE), "left_semi")
+        standings = counts.read(near=changed).join(changed.select(*_SITE_DATE).distinct(), list(_SITE_DATE), "left_semi")
         updates = podiums(standings, _SITE_DATE).select(*_SITE_DATE, *podium_lists())
         self.sink.publish(SITE_TOP_THREE.encode(updates), batch_id)

@@ -44,6 +44,12 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def superseded_state(progress: Folder) -> list[str]:
+    """The folders of all application ids under ``progress`` that no job needs any more."""
+    tables = (progress / job / name for job in progress.names() for name in (progress / job).names())
+    return sorted(path for table in tables for path in VersionedTable(table, StructType()).superseded())
+
+
 class StreamJob(ABC):
     """A streaming query over one source.
 
@@ -76,9 +82,15 @@ class StreamJob(ABC):
             query.stop()
         return self
 
-    def _state_table(self, name: str, schema: StructType | str, keys: Sequence[str] = ()) -> VersionedTable:
-        """State that the job keeps beside Spark's, with a version for each batch. It does not pile up."""
-        table = VersionedTable(self.progress / name, schema, keys, self_cleaning=True)
+    def _state_table(
+        self, name: str, schema: StructType | str, keys: Sequence[str] = (), cluster_by: str | None = None
+    ) -> VersionedTable:
+        """State that the job keeps beside Spark's, with a version for each batch.
+
+        A process removes the versions that it wrote and superseded itself. The last few of every earlier process
+        stay, and :func:`superseded_state` lists them.
+        """
+        table = VersionedTable(self.progress / name, schema, keys, self_cleaning=True, cluster_by=cluster_by)
         return self._state_tables.setdefault(name, table)
 
     def _settings(self) -> dict[str, object]:

@@ -1,10 +1,13 @@
 """Further live views of the trip stream: by hour, over sliding spans, and without repeats."""
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.functions.clock import HOUR_SECONDS, clock_text, floor_div
 from ridetally.functions.durations import finite
+from ridetally.functions.log_order import log_position
 from ridetally.operators.decoding import at_real_times, decode_trips
 from ridetally.operators.messages import JsonTopic
 from ridetally.operators.ranking import by_traffic, podium_lists
@@ -27,13 +30,23 @@ def _trips_by_hour(records: DataFrame) -> DataFrame:
     return at_real_times(decode_trips(records)).withColumn("hour", floor_div(F.col("started"), HOUR_SECONDS))
 
 
+def _batch_number() -> Column:
+    """The id of the micro-batch that a row is in. Spark tells it to tasks, but has no expression for it."""
+
+    @F.pandas_udf("bigint")
+    def batch_number(rows: pd.Series) -> pd.Series:
+        return pd.Series(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), rows.index)
+
+    return batch_number(F.lit(True))
+
+
 class HourlyStationCounts(AggregationJob):
     """Keep departures and the mean finite duration by station and hour in ``table``, upserting what changes."""
 
     def __init__(self, source: Source, folder: Folder, progress_dir: str, application_id: str):
         super().__init__(source, progress_dir, application_id)
         schema = "hour_start string, station string, trips bigint, averageDuration double"
-        self.table = VersionedTable(folder, schema, ["hour_start", "station"])
+        self.table = VersionedTable(folder, schema, ["hour_start", "station"], cluster_by="left(hour_start, 10)")
 
     def _aggregate(self, records: DataFrame) -> DataFrame:
         return (
@@ -55,7 +68,7 @@ class SlidingTopStations(RankingJob):
 
     def _aggregate(self, records: DataFrame) -> DataFrame:
         spans = F.explode(F.array(*(F.col("hour") - back for back in range(SPAN_HOURS)))).alias("span")
-        ends = both_ends(_trips_by_hour(records).withColumn("position", self.source.position())).select("*", spans)
+        ends = both_ends(_trips_by_hour(records).withColumn("position", log_position())).select("*", spans)
         return by_traffic(tally_stations(ends, ["span"])).select("span", "station", "trips", "precedence")
 
     def _hand_on(self, changed: DataFrame, batch_id: int) -> None:
@@ -76,12 +89,13 @@ class DistinctTrips(PublishingJob, AggregationJob):
         keys = F.array_distinct(F.array(F.lit(None).cast("bigint"), "trip_id"))
         return (
             decode_trips(records)
-            .select("date", "trip_id", F.explode(keys).alias("key"), F.current_timestamp().alias("batch_time"))
+            .select("date", "trip_id", _batch_number().alias("batch"))
+            .withColumn("key", F.explode(keys))
             .groupBy("date", "key")
             .agg(
                 F.count("*").alias("trips"),
                 F.count("trip_id").alias("with_id"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+                (F.min("batch") == F.max("batch")).alias("is_new"),
             )
         )
 

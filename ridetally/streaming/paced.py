@@ -1,21 +1,21 @@
-"""Jobs that publish by the log's own clock, the greatest ``msg_time`` so far, and not after every batch.
+"""Jobs that publish by the log's own clock, and not after every batch.
 
-They expect batches to follow each other in ``msg_time`` order; within a batch, order does not matter. That holds
-when each batch takes all that has arrived. A record that still turns up behind the clock is treated as
-having arrived at the clock's time, so nothing published is ever contradicted.
+Time is cut into ticks. The clock stands at the earliest tick of which the source still holds an unread record, or
+else at the newest tick read, and all before it is complete. So batches may take the stored records in any order, a
+partition or a file at a time. Only a record that is appended behind the clock is treated as having arrived at the
+clock's time, so that nothing published is ever contradicted.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ridetally.functions.clock import DAY_SECONDS, floor_div, midnight_of, real_date
-from ridetally.operators.compaction import last_per_key
-from ridetally.operators.decoding import decode_trips, inspect_messages, with_trip_columns
+from ridetally.functions.clock import DAY_SECONDS, floor_div, real_date
+from ridetally.operators.decoding import inspect_messages, with_trip_columns
 from ridetally.operators.messages import JsonTopic
 from ridetally.operators.tallies import duration_sums, own_average
 from ridetally.sources.folders import Folder
-from ridetally.sources.scratch import cached
+from ridetally.sources.scratch import spooled
 from ridetally.sources.stores import BatchLog
 from ridetally.sources.topics import Sink, Source
 from ridetally.streaming.job import PublishingJob
@@ -28,76 +28,127 @@ CLOSED_DATES = JsonTopic("closed-dates-topic", "date string, tripsCount bigint,
 _SUMS = ("tripsCount", "duration_total", "durations")
 _SUM_FIELDS = "tripsCount bigint, duration_total double, durations bigint"
 _SET_ASIDE = ("partition_id", "msg_offset", "reason", "msg_value")
+_TICKS = "tick bigint, records bigint"
 
 
 def _trip_sums() -> list[Column]:
     return [F.count("*").alias("tripsCount"), *duration_sums()]
 
 
-def _greatest(rows: DataFrame, name: str) -> Column:
-    """The maximum of a column as a literal; null if there are no rows."""
-    return F.lit(rows.agg(F.max(name)).first()[0]).cast("bigint")
+def _pooled_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _SUMS]
 
 
-class ThrottledUpdates(PublishingJob):
+def _first_tick(ticks: DataFrame) -> int | None:
+    return ticks.agg(F.min("tick")).first()[0]
+
+
+def _literal(tick: int | None) -> Column:
+    return F.lit(tick).cast("bigint")
+
+
+class PacedJob(PublishingJob):
+    """A job with a clock. It counts the records read in each open tick, and holds that against a census of the log."""
+
+    def __init__(self, source: Source, sink: Sink, progress_dir: str, application_id: str, tick_seconds: int):
+        super().__init__(source, sink, progress_dir, application_id)
+        self.tick_seconds = tick_seconds
+        self._open_ticks = self._state_table("open_ticks", _TICKS)
+        self._census = self._state_table("census", _TICKS)
+
+    def _tick(self) -> Column:
+        return floor_div(F.unix_seconds("msg_time"), self.tick_seconds).alias("tick")
+
+    def _clock(self, before: int) -> int | None:
+        """The first open tick as it was before a version; None until a record has been read."""
+        return _first_tick(self._open_ticks.read(before=before))
+
+    def _advance_clock(self, groups: DataFrame, version: int) -> tuple[Column, Column]:
+        """Note a batch's records, as groups of ``tripsCount`` in a ``tick``; return the clock before and after.
+
+        The new clock is saved first, so a repeated batch sees the same one although the log may have grown.
+        """
+        clock = self._clock(version)
+        if version not in self._open_ticks.versions():
+            read = self._open_ticks.read().union(groups.select("tick", "tripsCount"))
+            is_open = F.coalesce(F.col("tick") >= _literal(clock), F.lit(True))
+            read = read.where(is_open).groupBy("tick").agg(F.sum("records").alias("records"))
+            newest = read.agg(F.max("tick")).first()[0]
+            now = F.least(_literal(newest), _literal(self._first_unread(read, clock, is_open, version)))
+            at_clock = self.source.spark.range(1).select(now, F.lit(0))
+            self._open_ticks.replace(read.union(at_clock).where(F.col("tick") >= now), version)
+        return _literal(clock), _literal(self._clock(version + 1))
+
+    def _first_unread(self, read: DataFrame, clock: int | None, is_open: Column, version: int) -> int | None:
+        """A census is taken anew only once it has been worked off, so a backlog is counted once, by its times alone."""
+
+        def first_short() -> int | None:
+            both = self._census.read().where(is_open).union(read.select("tick", -F.col("records")))
+            return _first_tick(both.groupBy("tick").agg(F.sum("records").alias("unread")).where("unread > 0"))
+
+        if self._census.is_empty() or (unread := first_short()) is None:
+            stored = self.source.read() if clock is None else self.source.read_since(clock * self.tick_seconds)
+            self._census.replace(stored.groupBy(self._tick()).agg(F.count("*").alias("records")), version)
+            unread = first_short()
+        return unread
+
+
+class ThrottledUpdates(PacedJob):
     """Publish a date's running count and average once for each interval in which a trip of that date arrived.
 
     The newest interval may still grow, so it is held back until a later one begins or :meth:`flush` is called.
+    Batches take even version numbers, which leaves the odd number after each for a flush.
     """
 
     def __init__(self, source: Source, sink: Sink, progress_dir: str, application_id: str, interval_seconds: int = 30):
-        super().__init__(source, sink, progress_dir, application_id)
-        self.interval_seconds = interval_seconds
-        schema = f"date string, interval_end bigint, {_SUM_FIELDS}"
-        self._newest = self._state_table("newest_updates", schema, ["date"])
+        super().__init__(source, sink, progress_dir, application_id, interval_seconds)
+        # Sums of the open intervals, and under the null tick each date's totals as last published.
+        self._sums = self._state_table("sums", f"date string, tick bigint, {_SUM_FIELDS}")
 
     def flush(self) -> None:
-        """Publish the interval held back. Call it when the input has ended and the query has stopped."""
-        if versions := self._newest.versions():
-            newest = self._newest.read()
-            held_back = newest.where(F.col("interval_end") == _greatest(newest, "interval_end"))
-            self._publish(held_back, versions[-1], flushing=True)
+        """Publish and close the interval held back. Call it when the input has ended and the query has caught up.
+
+        Should records of that interval still come, they are counted in the next one.
+        """
+        if versions := self._open_ticks.versions():
+            version = versions[-1] | 1
+            after_last = self._open_ticks.read().agg((F.max("tick") + 1).alias("tick"), _literal(0).alias("records"))
+            self._open_ticks.replace(after_last, version)
+            self._publish_complete(self._sums.read(before=version), _literal(self._clock(version + 1)), version)
 
     def published(self) -> DataFrame:
-        """Every update sent. If an interval was flushed and then grew, this has its later update."""
-        updates = DATE_UPDATES.decode(self.sink.read())
-        return last_per_key(updates, ["date", "interval_end"], ["tripsCount"])
+        """Every update sent."""
+        return DATE_UPDATES.decode(self.sink.read())
 
     def _settings(self) -> dict[str, object]:
-        return {"interval_seconds": self.interval_seconds}
+        return {"interval_seconds": self.tick_seconds}
 
     def _writer(self) -> DataStreamWriter:
-        trips = decode_trips(self.source.stream()).select("date", "msg_time", "duration")
-        return trips.writeStream.foreachBatch(self._on_batch)
-
-    def _on_batch(self, trips: DataFrame, batch_id: int) -> None:
-        interval_end = F.col("interval_end")
-        stored = self._newest.read(before=batch_id)
-        held_back = _greatest(stored, "interval_end")
-        own_end = (floor_div(F.unix_seconds("msg_time"), self.interval_seconds) + 1) * self.interval_seconds
-        arrived = trips.groupBy("date", F.greatest(own_end, held_back).alias("interval_end")).agg(*_trip_sums())
-
-        # A date's stored totals come first, then one row for each interval, however many trips it has.
-        in_order = Window.partitionBy("date").orderBy("interval_end")
-        continued_by_next_row = interval_end.eqNullSafe(F.col("next_end"))
-        published_before = F.coalesce(interval_end < held_back, F.lit(False))
+        return self.source.stream().writeStream.foreachBatch(self._on_batch)
+
+    def _on_batch(self, records: DataFrame, batch_id: int) -> None:
+        date, version = F.when(F.col("reason").isNull(), F.col("date")).alias("date"), 2 * batch_id
+        summed = with_trip_columns(inspect_messages(records)).groupBy(date, self._tick()).agg(*_trip_sums())
+        with spooled(summed, self.source.spark) as groups:
+            before, now = self._advance_clock(groups, version)
+            arrived = groups.where(F.col("date").isNotNull()).withColumn("tick", F.greatest("tick", before))
+            self._publish_complete(arrived.unionByName(self._sums.read(before=version)), now, version)
+
+    def _publish_complete(self, sums: DataFrame, clock: Column, version: int) -> None:
+        """A date's window holds its totals and one row for each interval, however many trips it has."""
+        tick, in_order = F.col("tick"), Window.partitionBy("date").orderBy("tick")
         updates = (
-            arrived.unionByName(stored)
+            sums.groupBy("date", "tick")
+            .agg(*_pooled_sums())
             .withColumns({name: F.sum(name).over(in_order) for name in _SUMS})
-            .withColumn("next_end", F.lead(interval_end).over(in_order))
-            .where(~continued_by_next_row & ~published_before)
+            .where(tick < clock)
+            .withColumns({"interval_end": (tick + 1) * self.tick_seconds, "averageDuration": own_average()})
         )
-        with cached(updates):
-            self._newest.upsert(updates.where(F.col("next_end").isNull()).drop("next_end"), batch_id)
-            self._publish(updates.where(interval_end < _greatest(updates, "interval_end")), batch_id)
+        self.sink.publish(DATE_UPDATES.encode(updates), version)
+        self._sums.replace(sums.groupBy("date", F.when(tick >= clock, tick).alias("tick")).agg(*_pooled_sums()), version)
 
-    def _publish(self, updates: DataFrame, batch_id: int, flushing: bool = False) -> None:
-        """Batches go out under even numbers, which leaves the odd number after each for a flush."""
-        messages = DATE_UPDATES.encode(updates.withColumn("averageDuration", own_average()))
-        self.sink.publish(messages, 2 * batch_id + flushing)
 
-
-class ClosedDates(PublishingJob):
+class ClosedDates(PacedJob):
     """Publish each date's count and average once, as final, when the clock is ``grace_days`` past its end.
 
     Only ``open_dates`` are kept. Whatever is not counted goes to ``set_aside`` with its reason: ``late``,
@@ -108,10 +159,10 @@ class ClosedDates(PublishingJob):
     def __init__(
         self, source: Source, sink: Sink, set_aside: Folder, progress_dir: str, application_id: str, grace_days: int = 3
     ):
-        super().__init__(source, sink, progress_dir, application_id)
+        super().__init__(source, sink, progress_dir, application_id, DAY_SECONDS)
         self.grace_days = grace_days
         self.set_aside = BatchLog(set_aside, "partition_id bigint, msg_offset bigint, reason string, msg_value string")
-        self.open_dates = self._state_table("open_dates", f"day date, {_SUM_FIELDS}, clock bigint")
+        self.open_dates = self._state_table("open_dates", f"day date, {_SUM_FIELDS}")
 
     def _settings(self) -> dict[str, object]:
         return {"grace_days": self.grace_days}
@@ -120,34 +171,31 @@ class ClosedDates(PublishingJob):
         return self.source.stream().writeStream.foreachBatch(self._on_batch)
 
     def _on_batch(self, records: DataFrame, batch_id: int) -> None:
-        stored = self.open_dates.read(before=batch_id)
-        closes = midnight_of("day") + (1 + self.grace_days) * DAY_SECONDS
-        with cached(self._sum_or_set_aside(records, closes, _greatest(stored, "clock"))) as groups:
-            # What is set aside still moves the clock. It is gathered under the null day, which never closes.
-            sums = groups.select(stored.columns).union(stored)
-            totals = sums.groupBy("day").agg(
-                *(F.sum(name).alias(name) for name in _SUMS), F.max("clock").alias("clock")
-            )
-            closed = F.coalesce(closes <= _greatest(sums, "clock"), F.lit(False))
-            finals = totals.where(closed).withColumns(
+        stored, closes = self.open_dates.read(before=batch_id), F.unix_date("day") + 1 + self.grace_days
+        is_late = F.greatest(self._tick(), _literal(self._clock(batch_id))) >= closes
+        with spooled(self._sum_or_set_aside(records, is_late), self.source.spark) as groups:
+            _, now = self._advance_clock(groups, batch_id)
+            counted = groups.where(F.col("day").isNotNull()).select(stored.columns)
+            totals = counted.union(stored).groupBy("day").agg(*_pooled_sums())
+            finals = totals.where(closes <= now).withColumns(
                 {"date": F.col("day").cast("string"), "averageDuration": own_average()}
             )
             self.set_aside.append(groups.where(F.col("day").isNull()).select(*_SET_ASIDE), batch_id)
             self.sink.publish(CLOSED_DATES.encode(finals), batch_id)
-            self.open_dates.replace(totals.where(~closed), batch_id)
+            self.open_dates.replace(totals.where(closes > now), batch_id)
 
-    @staticmethod
-    def _sum_or_set_aside(records: DataFrame, closes: Column, clock: Column) -> DataFrame:
-        """Sums by ``day`` of the trips that count, and a row of its own for every other record, from one pass."""
+    def _sum_or_set_aside(self, records: DataFrame, is_late: Column) -> DataFrame:
+        """Sums by ``day`` and tick of the trips that count, and a row of its own for every other record."""
         counted = F.col("reason").isNull()
-        verdict = F.when(F.col("day").isNull(), "no_real_date").when(F.col("clock") >= closes, "late")
+        verdict = F.when(F.col("day").isNull(), "no_real_date").when(is_late, "late")
         return (
             with_trip_columns(inspect_messages(records))
-            .withColumns({"day": real_date("start_time"), "clock": F.greatest(F.unix_seconds("msg_time"), clock)})
+            .withColumn("day", real_date("start_time"))
             .withColumn("reason", F.coalesce("reason", verdict))
             .groupBy(
+                self._tick(),
                 F.when(counted, F.col("day")).alias("day"),
                 *(F.when(~counted, F.col(name)).alias(name) for name in _SET_ASIDE),
             )
-            .agg(*_trip_sums(), F.max("clock").alias("clock"))
+            .agg(*_trip_sums())
         )

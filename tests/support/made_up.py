@@ -147,7 +147,7 @@ def _awkward_result(topic: str, dice: random.Random) -> str | None:
 
 
 def awkward_tables(seed: int, size: int = 700) -> dict[str, list[dict]]:
-    """All five tables. Offsets have gaps and do not follow time, instants tie, and the rows are shuffled."""
+    """All six tables. Offsets have gaps and do not follow time, instants tie, and the rows are shuffled."""
     dice = random.Random(seed)
     trips = [_awkward_trip(dice) for _ in range(size)]
 
@@ -183,10 +183,15 @@ def awkward_tables(seed: int, size: int = 700) -> dict[str, list[dict]]:
         for _ in range(25)
     ]
     lines = export_of(dice.choice(trips)[0] for _ in range(size))
+    rides = [
+        {**dice.choice(trips)[0], "record_id": number, "msg_time": FIRST_DAY, "bike_no": dice.choice((None, *range(12)))}
+        for number in dice.sample(range(2 * size), size)
+    ]
     return {
         "trip_messages": messages,
         "trips": dice.sample(lines, size),
         "offset_commits": commits + commits[:5],
         "result_messages": results + results[:60],
         "station_count_messages": counts + counts[:60],
+        "bike_rides": rides,
     }

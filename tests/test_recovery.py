@@ -23,6 +23,7 @@ IN_ANY_ORDER = {
     "result_topics_readback": "result_messages",
     "popular_station_from_updates": "station_count_messages",
     "top_three_stations_from_updates": "station_count_messages",
+    "station_stock_stream": "bike_rides",
 }
 IN_TIME_ORDER = {"throttled_date_updates": "trip_messages", "closed_dates_stream": "trip_messages"}
 LOGS = IN_ANY_ORDER | IN_TIME_ORDER
@@ -42,10 +43,10 @@ def crash_after_every_write():
         yield
 
 
-def run_through_crashes(query, *arguments):
-    for _ in range(6):
+def run_through_crashes(query, *arguments, **options):
+    for _ in range(9):
         try:
-            return query(*arguments)
+            return query(*arguments, **options)
         except (StreamingQueryException, OSError) as error:
             if CRASH not in str(error):
                 raise
@@ -60,7 +61,8 @@ def recoveries(request, spark, awkward_tables, awkward_dir, tmp_path_factory, cr
         log, data_dir = LOGS[name], root / name
         for number, part in enumerate(cut(awkward_tables[log], 3, name in IN_TIME_ORDER)):
             write_table(data_dir / f"{log}.parquet" / f"{number}.parquet", log, part)
-            result = run_through_crashes(all_queries()[name], spark, str(data_dir), str(data_dir / "work"))
+            options = {"log_has_ended": number == 2} if name == "throttled_date_updates" else {}
+            result = run_through_crashes(all_queries()[name], spark, str(data_dir), str(data_dir / "work"), **options)
         assert_matches_sql(result, sql_definitions()[name], awkward_dir)
 
     with started_cases(request, recover) as cases:

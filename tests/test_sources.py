@@ -1,12 +1,13 @@
 """Stores, topics and scratch space."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from ridetally.functions.wire import bytes_to_count, count_to_bytes
-from ridetally.sources.scratch import SHARED_FOLDER_SETTING, materialize
+from ridetally.sources.scratch import Workspace, materialize, work_folder
 from ridetally.sources.stores import BatchLog, VersionedTable
 from ridetally.sources.topics import FolderSink, current_values, from_kafka_layout
 from tests.support.compare import assert_same_rows
@@ -43,6 +44,30 @@ def test_a_self_cleaning_table_removes_only_superseded_versions_of_its_own(folde
     assert_same_rows(table.read(before=5), [("a", 0), ("b", 4)])
 
 
+def test_forty_small_upserts_neither_read_nor_rewrite_the_parts_they_do_not_touch(spark, folder):
+    def batch(keys: int, value: int):
+        return spark.range(keys, numPartitions=1).selectExpr("string(id) AS key", f"{value}L AS value")
+
+    table = VersionedTable(folder, SCHEMA, ["key"], self_cleaning=True, cluster_by="key")
+    table.upsert(batch(20, 0))
+    untouched = set(table.read().inputFiles()) - set(table.read(near=batch(1, 0)).inputFiles())
+    for value in range(1, 41):
+        table.upsert(batch(1, value))
+    touched = set(table.read(near=batch(1, 0)).inputFiles())
+    assert len(untouched) == len(list(Path(folder.path).glob("snapshot=0/part=*"))) > 15
+    assert set(table.read().inputFiles()) - touched == untouched and len(touched) <= 17
+    assert len(list(Path(folder.path).rglob("*.parquet"))) == len(untouched | touched)
+    assert_same_rows(table.read(), [(str(key), 0 if key else 40) for key in range(20)])
+
+
+def test_an_empty_upsert_writes_no_rows(folder, rows):
+    table = VersionedTable(folder, SCHEMA, ["key"], max_change_sets=0)
+    table.upsert(rows(a=1))
+    files = set(Path(folder.path).rglob("*.parquet"))
+    assert table.upsert(rows()).isEmpty() and set(Path(folder.path).rglob("*.parquet")) == files
+    assert_same_rows(table.read(), [("a", 1)])
+
+
 def test_a_repeated_version_is_ignored_and_a_missed_one_refused(folder, rows):
     table = VersionedTable(folder, SCHEMA, ["key"])
     table.upsert(rows(a=1), version=5)
@@ -101,8 +126,13 @@ def test_kafka_rows_become_log_records(spark):
     assert_same_rows(records.withColumn("msg_time", F.unix_seconds("msg_time")), expected)
 
 
-def test_intermediate_tables_lie_in_the_shared_folder(spark, rows):
-    table = materialize(rows(a=1))
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert table.inputFiles() and all(shared.removeprefix("file:") in path for path in table.inputFiles())
-    assert_same_rows(table, [("a", 1)])
+def test_intermediate_tables_lie_in_the_shared_folder_until_they_are_released(spark, rows):
+    before = spark.sparkContext.getCheckpointDir()
+    lasting = materialize(rows(a=1))
+    with Workspace() as work:
+        passing, total = work.store_and_measure(rows(b=2), F.sum("value"))
+        folders = [Path(urlparse(table.inputFiles()[0]).path).parent for table in (lasting, passing)]
+    assert {folder.parent for folder in folders} == {Path(urlparse(work_folder(spark).path).path).parent}
+    assert [folder.exists() for folder in folders] == [True, False] and total == 2
+    assert spark.sparkContext.getCheckpointDir() == before
+    assert_same_rows(lasting, [("a", 1)])

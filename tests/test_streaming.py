@@ -5,18 +5,22 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ridetally.operators.messages import RESULT_VALUES, TRIPS_COUNT, describe_messages
 from ridetally.plans import answers
+from ridetally.plans.definitions import sql_definitions
 from ridetally.sources.folders import Folder
+from ridetally.sources.tables import SCHEMAS
 from ridetally.sources.topics import FolderSink, FolderSource, current_values
 from ridetally.streaming.application import TripAnalytics
 from ridetally.streaming.consumers import ResultReader
+from ridetally.streaming.expiry import ExpiryAwareAnalytics
+from ridetally.streaming.following import TopicFollower
 from ridetally.streaming.landing import TripLanding
 from ridetally.streaming.paced import CLOSED_DATES, DATE_UPDATES, ClosedDates, ThrottledUpdates
-from tests.support.compare import assert_same_rows
+from ridetally.streaming.stock import STATION_STOCK, StationStock
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.made_up import FIRST_DAY, cut, log_of, trip, write_table
 from tests.support.replay import Replay
 
@@ -26,15 +30,16 @@ class Site:
     """An input topic that a test adds files to, with the places for a job's output and progress."""
 
     folder: Folder
+    log: str = "trip_messages"
 
     def __post_init__(self):
-        self.source = FolderSource(self.folder.spark, (self.folder / "input").path, files_per_batch=1)
+        self.source = FolderSource(self.folder.spark, (self.folder / "input").path, SCHEMAS[self.log], files_per_batch=1)
         self.sink = FolderSink(self.folder / "results")
         self.progress = (self.folder / "progress").path
 
     def deliver(self, records: list[dict]) -> None:
         topic = Path(self.source.path)
-        write_table(topic / "_unfinished", "trip_messages", records)
+        write_table(topic / "_unfinished", self.log, records)
         (topic / "_unfinished").rename(topic / f"{len(list(topic.iterdir()))}.parquet")
 
     def application(self, application_id: str = "app") -> TripAnalytics:
@@ -98,21 +103,35 @@ def test_an_application_id_keeps_its_topics(site):
         site.application("app").start()
 
 
-def test_an_offset_that_outgrows_the_state_stops_the_job_and_a_new_id_takes_over(site):
-    records = log_of([trip("X"), trip("Y")])
+def test_any_offset_and_partition_go_on_under_the_same_application_id(site):
+    records = log_of([trip("X"), trip("Y"), trip("Z")])
     site.deliver(records[:1])
     site.application().catch_up()
-    records[1]["msg_offset"] = 2**62
+    records[1] |= {"msg_offset": 2**62, "partition_id": -(2**40), "msg_time": FIRST_DAY}
+    records[2] |= {"msg_offset": -1, "msg_time": FIRST_DAY}
     site.deliver(records[1:])
-    with pytest.raises(StreamingQueryException, match="SCHEMA_NOT_COMPATIBLE"):
-        site.application().catch_up()
-    assert_same_rows(site.published(), Replay(records[:1]).final)
-
-    site.sink = FolderSink(site.folder / "new_results")
-    site.application("new").catch_up()
+    site.application().catch_up()
     assert_same_rows(site.published(), Replay(records).final)
 
 
+def test_after_offsets_expire_totals_survive_and_the_gap_is_reported(site):
+    def application(rule: str) -> ExpiryAwareAnalytics:
+        return ExpiryAwareAnalytics(site.source, site.sink, site.progress, "app", rule=rule)
+
+    records = log_of([trip("X"), trip("Y"), "not a trip", trip("Lost"), trip("Lost"), trip("Y"), trip("X")])
+    unbroken = [{**record, "partition_id": 1} for record in log_of([trip("Z"), trip("W")])]
+    read, remaining = [*records[:3], unbroken[0]], [*records[5:], unbroken[1]]
+    site.deliver(read)
+    assert application("fail").catch_up().resets().isEmpty()
+    site.deliver(remaining)
+    (Path(site.source.path) / "1.parquet").unlink()
+
+    with pytest.raises(ValueError, match="offset 3 of partition 0 has expired"):
+        application("fail").start()
+    assert_same_rows(application("earliest").catch_up().resets(), [(0, 3, 5)])
+    assert_same_rows(site.published(), Replay(read + remaining).final)
+
+
 def test_starting_a_job_leaves_the_session_settings_alone(spark, site):
     site.deliver(log_of([trip()]))
     before = spark.conf.getAll
@@ -136,6 +155,63 @@ def test_an_interval_that_spans_batches_is_published_once(site):
     job.flush()
     assert_same_rows(DATE_UPDATES.decode(site.sink.read()), [first, second])
 
+    site.deliver(arriving((timedelta(seconds=59), trip(duration="30")), first_offset=4))
+    job.catch_up().flush()
+    assert_same_rows(DATE_UPDATES.decode(site.sink.read()), [first, second, ("2025-03-01", origin + 90, 5, 20.0)])
+
+
+@pytest.mark.parametrize("name", ["throttled_date_updates", "closed_dates_stream"])
+def test_a_log_stored_by_partition_and_read_with_a_restart_gives_the_rows_of_one_batch(
+    site, awkward_tables, awkward_dir, monkeypatch, name
+):
+    def job():
+        if name == "closed_dates_stream":
+            return ClosedDates(site.source, site.sink, site.folder / "aside", site.progress, "job")
+        return ThrottledUpdates(site.source, site.sink, site.progress, "job")
+
+    def publish_once(sink, messages, batch_id, publish=FolderSink.publish):
+        if batch_id:
+            raise OSError("crash made up for the test")
+        publish(sink, messages, batch_id)
+
+    for partition in (0, 1, 4):
+        site.deliver([record for record in awkward_tables["trip_messages"] if record["partition_id"] == partition])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made up for the test"):
+        patch.setattr(FolderSink, "publish", publish_once)
+        job().catch_up()
+    resumed, topic = job().catch_up(), CLOSED_DATES
+    if name == "throttled_date_updates":
+        resumed.flush()
+        topic = DATE_UPDATES
+    assert_matches_sql(topic.decode(site.sink.read()), sql_definitions()[name], awkward_dir)
+
+
+def test_a_station_that_a_bike_leaves_is_published_as_empty_and_a_late_report_moves_none(folder):
+    site = Site(folder, "bike_rides")
+    reports = [trip("A", "B", "2025-09-01 08:00:00"), trip("B", "C", "2025-09-01 10:00:00"), trip(" ", "A")]
+    for record_id, report in enumerate(reports):
+        site.deliver([{**report, "record_id": record_id, "bike_no": 7}])
+        StationStock(site.source, site.sink, site.progress, "stock").catch_up()
+    assert_same_rows(STATION_STOCK.decode(site.sink.read()), [("A", 0), ("B", 1), ("B", 0), ("C", 1)])
+
+
+def test_a_follower_shows_each_record_once_while_it_keeps_running(folder):
+    site = Site(folder, "result_messages")
+    records = [{**record, "site_id": 1, "topic": "t"} for record in log_of(["a", None, "straggler", "a", "{"], 10)]
+    follower = TopicFollower(site.source, ["t"], folder / "transcript", site.progress, "follower")
+    site.deliver([records[3], records[0], records[1], records[0], {**records[0], "topic": "T"}])
+    query = follower.start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        site.deliver(records[1:])
+        while follower.end_offsets().first().lines < 5:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = [(10, 1, "a"), (11, 2, "null"), (13, 3, "a"), (12, 4, "straggler"), (14, 5, "{")]
+    assert_same_rows(follower.shown().select("msg_offset", "line_no", "line"), expected)
+    assert_same_rows(follower.end_offsets(), [(1, "t", 0, 5, 15)])
+
 
 def test_a_date_closes_once_and_is_then_forgotten(site):
     job = ClosedDates(site.source, site.sink, site.folder / "aside", site.progress, "closing")
