@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridetally.functions.log_order import LOG_ORDER, log_position
+from ridetally.functions.log_order import LOG_ORDER, POSITION_TYPE, log_position
 from ridetally.operators.compaction import last_per_key
 from ridetally.operators.decoding import TEXT_FIELDS, TRIP_FIELDS, decode_trips
 from ridetally.sources.folders import Folder
@@ -11,50 +11,53 @@ from ridetally.sources.scratch import cached
 from ridetally.sources.stores import VersionedTable
 
 _TEXTS = ", ".join(f"{field} string" for field in TEXT_FIELDS)
-_POSITION = "struct<msg_time: timestamp, partition_id: bigint, msg_offset: bigint>"
-_SMALL_LOAD_TRIPS = 1_000_000
+# Ids are handed out in order, so the trips of one load lie in few blocks of 65,536 and in as few parts of the table.
+_ID_BLOCK = "shiftright(trip_id, 16)"
 
 
 class TripArchive:
     """The archive ``table``, and the trips ``without_id``, which cannot be matched and are set aside.
 
-    A row records the ``action`` of the last merge that reached it (``kept`` if none has) and the log
-    position of the message behind it. Only a later message replaces it, so a merge can be repeated.
+    A row's ``action`` tells how it stands to the export, however many loads have reached it: ``kept`` without a
+    message, ``inserted`` without a line, else ``unchanged`` or ``updated``. An updated row keeps what was
+    ``exported``. Only a message later in the log than the row's ``position`` replaces it, so a merge can be repeated.
     """
 
     def __init__(self, folder: Folder):
-        schema = f"trip_id bigint, {_TEXTS}, action string, position {_POSITION}"
-        self.table = VersionedTable(folder / "trips", schema, ["trip_id"])
+        schema = f"trip_id bigint, {_TEXTS}, action string, position {POSITION_TYPE}, exported struct<{_TEXTS}>"
+        self.table = VersionedTable(folder / "trips", schema, ["trip_id"], cluster_by=_ID_BLOCK, parts=16_384)
         self.without_id = VersionedTable(folder / "without_id", f"origin string, {_TEXTS}", ["origin"])
 
     def start_from_export(self, lines: DataFrame) -> None:
         """Replace the archive by each trip id's last line of the export, unvalidated."""
         has_id = F.col("trip_id").isNotNull()
         last_lines = last_per_key(lines.where(has_id), ["trip_id"], ["line_id"]).select(*TRIP_FIELDS)
-        self.table.replace(last_lines.withColumns({"action": F.lit("kept"), "position": F.lit(None).cast(_POSITION)}))
+        untouched = {"position": F.lit(None).cast(POSITION_TYPE), "exported": F.lit(None).cast(f"struct<{_TEXTS}>")}
+        self.table.replace(last_lines.withColumns({"action": F.lit("kept"), **untouched}))
         origin = F.concat(F.lit("line "), F.col("line_id").cast("string")).alias("origin")
         self.without_id.replace(lines.where(~has_id).select(origin, *TEXT_FIELDS))
 
     def merge(self, records: DataFrame) -> None:
         """Let each trip id's last message among the log records replace its whole row, nulls included.
 
-        For a small load, the archive is narrowed to the ids of the load as it is read, and not shuffled whole.
+        Only the parts of the archive that hold ids of the load are read.
         """
-        has_id, stored = F.col("trip_id").isNotNull(), F.col("stored")
+        has_id, exported = F.col("trip_id").isNotNull(), F.col("exported")
         origin = F.concat_ws(" ", F.lit("partition"), "partition_id", F.lit("offset"), "msg_offset").alias("origin")
-        action = F.when(stored.isNull(), "inserted").when(stored == F.struct(*TEXT_FIELDS), "unchanged")
+        as_exported = F.when(F.col("action").isin("kept", "unchanged"), F.struct(*TEXT_FIELDS)).otherwise(exported)
+        differs = exported != F.struct(*TEXT_FIELDS)
+        action = F.when(exported.isNull(), "inserted").when(differs, "updated").otherwise("unchanged")
         with cached(decode_trips(records).select(*TRIP_FIELDS, *LOG_ORDER)) as trips:
             self.without_id.upsert(trips.where(~has_id).select(origin, *TEXT_FIELDS))
-            archived = self.table.read()
-            if trips.count() <= _SMALL_LOAD_TRIPS:
-                archived = archived.join(F.broadcast(trips.select("trip_id")), "trip_id", "left_semi")
+            archived = self.table.read(near=trips.where(has_id))
             self.table.upsert(
                 last_per_key(trips.where(has_id), ["trip_id"])
-                .join(archived.select("trip_id", F.struct(*TEXT_FIELDS).alias("stored"), "position"), "trip_id", "left")
+                .join(archived.select("trip_id", "position", as_exported.alias("exported")), "trip_id", "left")
                 .where(F.col("position").isNull() | (log_position() > F.col("position")))
-                .select(*TRIP_FIELDS, action.otherwise("updated").alias("action"), log_position().alias("position"))
+                .withColumns({"action": action, "position": log_position(), "exported": F.when(differs, exported)})
+                .drop(*LOG_ORDER)
             )
 
     def read(self) -> DataFrame:
         """The current trips with their ``action``."""
-        return self.table.read().drop("position")
+        return self.table.read().drop("position", "exported")

@@ -1,56 +1,92 @@
 """A stored table of duration totals by date, kept up to date load by load."""
 
-from datetime import UTC, datetime
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.functions.clock import utc_date
-from ridetally.operators.decoding import decode_trips
+from ridetally.operators.decoding import decode_trips, inspect_messages, with_trip_columns
 from ridetally.sources.folders import Folder
 from ridetally.sources.scratch import materialize
 from ridetally.sources.stores import VersionedTable
 
-_SUMS = ("totalDuration", "count", "loads")
+_SUMS = "date string, totalDuration double, count bigint"
+_REACH = "partition_id bigint, last_offset bigint, last_time timestamp, records bigint"
+_VERSIONS_PER_RUN = 10**8
+
 
+def _duration_sums() -> list[Column]:
+    return [F.sum("duration").alias("totalDuration"), F.count("duration").alias("count")]
 
-def _load_sums(trips: DataFrame, *keys: str) -> DataFrame:
-    return trips.groupBy(*keys, "date").agg(
-        F.sum("duration").alias("totalDuration"), F.count("duration").alias("count"), F.lit(1).alias("loads")
-    )
+
+def _reach(offset: str, time: str, records: Column) -> list[Column]:
+    return [F.max(offset).alias("last_offset"), F.max(time).alias("last_time"), records.alias("records")]
 
 
 class DurationTotals:
-    """Sums and counts of durations by date. They, unlike means, can take in a load without the earlier ones."""
+    """Sums and counts of durations by date. They, unlike means, can take in a load without the earlier ones.
+
+    Feed one table either numbered loads, with :meth:`merge`, or a growing log, with :meth:`merge_months`.
+    """
 
     def __init__(self, folder: Folder):
-        self.table = VersionedTable(folder, "date string, totalDuration double, count bigint, loads bigint", ["date"])
+        self.table = VersionedTable(folder, f"{_SUMS}, loads array<bigint>", ["date"])
+        self._journal = VersionedTable(folder / "journal", f"load int, {_SUMS}, {_REACH}")
 
     def merge(self, load_number: int, records: DataFrame) -> None:
         """Add a load of log records to the dates it has trips for. Numbers must rise; a repeated one is ignored."""
-        self._add(load_number, _load_sums(decode_trips(records)))
+        self._add(decode_trips(records).groupBy("date").agg(*_duration_sums()), load_number, load_number)
 
     def merge_months(self, log: DataFrame) -> None:
-        """Merge each UTC month of arrival that is newer than the table as the load yyyyMM, oldest first.
+        """Merge the records not merged yet as loads yyyyMM by UTC month of arrival, oldest first.
 
-        A month is merged once, so the log should end with a whole one. The scan skips the months merged
-        before, and sums all new ones in a single pass.
+        The log may end anywhere: the rest of a month joins that month's load in a later run. A record is new if it
+        lies beyond the highest offset or the latest time merged from its partition. If records turn up behind both,
+        they cannot be told from merged ones, and the run fails and does not lose them.
+
+        New sums and the reach of each partition are first saved in one commit, so a crashed run is finished by the next.
         """
-        if merged := self.table.versions():
-            year, month = divmod(merged[-1], 100)
-            log = log.where(F.col("msg_time") >= datetime(year + month // 12, month % 12 + 1, 1, tzinfo=UTC))
-        arrived = utc_date("msg_time")
-        trips = decode_trips(log).withColumn("load", 100 * F.year(arrived) + F.month(arrived))
-        sums = materialize(_load_sums(trips, "load"))
-        for (number,) in sorted(sums.select("load").distinct().collect()):
-            self._add(number, sums.where(F.col("load") == number))
-
-    def _add(self, load_number: int, added: DataFrame) -> None:
-        stored = self.table.read().select("date", F.struct(*_SUMS).alias("stored"))
-        sums = ((F.zeroifnull(name) + F.zeroifnull(f"stored.{name}")).alias(name) for name in _SUMS)
-        self.table.upsert(added.join(stored, "date", "left").select("date", *sums), load_number)
+        self._apply_journal()
+        merged = self._journal.read().groupBy("partition_id")
+        merged = materialize(merged.agg(*_reach("last_offset", "last_time", F.sum("records"))))
+        arrived, date = utc_date("msg_time"), F.when(F.col("reason").isNull(), F.col("date")).alias("date")
+        sums = (
+            with_trip_columns(inspect_messages(log if self._journal.is_empty() else self._beyond(log, merged)))
+            .groupBy((100 * F.year(arrived) + F.month(arrived)).alias("load"), date, "partition_id")
+            .agg(*_duration_sums(), *_reach("msg_offset", "msg_time", F.count("*")))
+        )
+        self._journal.replace(sums.unionByName(merged, allowMissingColumns=True))
+        self._apply_journal()
 
     def read(self) -> DataFrame:
         """Every date's totals and their ``averageDuration``, which is 0 for a date without usable durations."""
         average = F.zeroifnull(F.try_divide("totalDuration", "count")).alias("averageDuration")
-        return self.table.read().select("date", "totalDuration", "count", average, "loads")
+        loads = F.size("loads").cast("bigint").alias("loads")
+        return self.table.read().select("date", "totalDuration", "count", average, loads)
+
+    @staticmethod
+    def _beyond(log: DataFrame, merged: DataFrame) -> DataFrame:
+        """The new records. A pass over positions alone finds where they begin, so older messages are not read."""
+        is_old = F.expr("coalesce(msg_offset <= last_offset AND msg_time <= last_time, false)")
+        placed = log.join(merged, "partition_id", "left")
+        partitions = placed.groupBy("partition_id", "records").agg(
+            F.count_if(is_old).alias("old"), F.min(F.when(~is_old, F.unix_micros("msg_time"))).alias("first_new")
+        )
+        strays, first_new = partitions.agg(F.max(F.col("old") - F.col("records")), F.min("first_new")).first()
+        if strays and strays > 0:
+            raise ValueError("the log has gained records behind those already merged; build the totals anew")
+        since = F.timestamp_micros(F.lit(first_new).cast("bigint"))
+        return placed.where((F.col("msg_time") >= since) & ~is_old).select(log.columns)
+
+    def _apply_journal(self) -> None:
+        for run in self._journal.versions()[-1:]:
+            sums = self._journal.read().where(F.col("date").isNotNull())
+            for (load,) in sorted(sums.select("load").distinct().collect()):
+                own = sums.where(F.col("load") == load).groupBy("date")
+                own = own.agg(*(F.sum(name).alias(name) for name in ("totalDuration", "count")))
+                self._add(own, load, run * _VERSIONS_PER_RUN + load)
+
+    def _add(self, added: DataFrame, load: int, version: int) -> None:
+        stored = self.table.read().select("date", F.struct("*").alias("stored"))
+        sums = ((F.zeroifnull(name) + F.zeroifnull(f"stored.{name}")).alias(name) for name in ("totalDuration", "count"))
+        loads = F.array_union(F.coalesce("stored.loads", F.array()), F.array(F.lit(load).cast("bigint")))
+        self.table.upsert(added.join(stored, "date", "left").select("date", *sums, loads.alias("loads")), version)

@@ -5,31 +5,35 @@ from pyspark.sql import functions as F
 
 from ridetally.operators.messages import trip_message
 from ridetally.sources.folders import Folder
-from ridetally.sources.tables import SCHEMAS
+from ridetally.sources.topics import FolderSource
 
 
-def load_export(lines: DataFrame, topic: Folder) -> DataFrame:
-    """Append one JSON message for each line, unvalidated, and return the new records as stored.
+def load_export(lines: DataFrame, topic: Folder, load_id: str) -> DataFrame:
+    """Add one JSON message for each line, unvalidated, and return the load's records as stored.
+
+    The load is staged, counted and only then made visible, all at once. Under one ``load_id`` that happens once, so
+    a load that crashed or is run again leaves each line in the topic once.
 
     A load takes a partition of its own, one append time, and its line numbers as offsets. Log order is
     then the order of the export, although all tasks write at once.
     """
 
-    def stored() -> DataFrame:
-        return topic.spark.read.schema(SCHEMAS["trip_messages"]).parquet(topic.path)
-
-    topic.create()
-    partition = stored().agg(F.coalesce(F.max("partition_id") + 1, F.lit(0))).first()[0]
-    lines.select(
-        F.lit(partition).cast("bigint").alias("partition_id"),
-        F.col("line_id").alias("msg_offset"),
-        F.current_timestamp().alias("msg_time"),
-        F.lit(None).cast("string").alias("msg_key"),
-        trip_message().alias("msg_value"),
-    ).write.mode("append").parquet(topic.path)
-
-    loaded = stored().where(F.col("partition_id") == partition)
-    lines_read, records_written = lines.count(), loaded.count()
-    if lines_read != records_written:
-        raise RuntimeError(f"read {lines_read} lines, but {topic.path} gained {records_written} records")
-    return loaded
+    def check_count(staged: str) -> None:
+        lines_read, records_written = lines.count(), FolderSource(topic.spark, staged).read().count()
+        if lines_read != records_written:
+            raise RuntimeError(f"read {lines_read} lines but wrote {records_written} records; none was published")
+
+    name = f"load-{load_id}"
+    if not (topic / name).exists():
+        topic.create()
+        stored = FolderSource(topic.spark, topic.path).read()
+        partition = stored.agg(F.coalesce(F.max("partition_id") + 1, F.lit(0))).first()[0]
+        records = lines.select(
+            F.lit(partition).cast("bigint").alias("partition_id"),
+            F.col("line_id").alias("msg_offset"),
+            F.current_timestamp().alias("msg_time"),
+            F.lit(None).cast("string").alias("msg_key"),
+            trip_message().alias("msg_value"),
+        )
+        topic.commit(name, records, check=check_count)
+    return FolderSource(topic.spark, (topic / name).path).read()

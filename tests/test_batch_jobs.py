@@ -3,6 +3,8 @@
 import json
 from pathlib import Path
 
+import pytest
+
 from ridetally.batch.archive import TripArchive
 from ridetally.batch.backfill import answers_of_log, backfill
 from ridetally.batch.duration_totals import DurationTotals
@@ -14,7 +16,7 @@ from ridetally.plans.definitions import sql_definitions
 from ridetally.sources.tables import SCHEMAS, read_table
 from ridetally.sources.topics import FolderSource
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.made_up import export_of, log_of, trip, write_table
+from tests.support.made_up import FIRST_DAY, export_of, log_of, trip, write_table
 
 
 def files_under(path: Path) -> dict[Path, bytes]:
@@ -45,17 +47,26 @@ def test_compacting_a_compacted_log_keeps_its_records(spark, awkward_dir):
 
 
 def test_loaded_messages_decode_to_their_lines(spark, awkward_tables, awkward_dir, folder):
-    loaded = load_export(read_table(spark, awkward_dir, "trips"), folder)
+    loaded = load_export(read_table(spark, awkward_dir, "trips"), folder, "first")
     expected = {line["line_id"]: [(field, line[field]) for field in TRIP_FIELDS] for line in awkward_tables["trips"]}
     assert {row.msg_offset: list(json.loads(row.msg_value).items()) for row in loaded.collect()} == expected
 
 
 def test_the_application_reads_loads_in_line_order(spark, folder):
     lines = spark.createDataFrame(export_of(trip(origin) for origin in "XYYX"), SCHEMAS["trips"])
-    assert [load_export(lines, folder).first().partition_id for _ in range(2)] == [0, 1]
+    assert [load_export(lines, folder, load_id).first().partition_id for load_id in "abab"] == [0, 1, 0, 1]
     assert_same_rows(answers_of_log(FolderSource(spark, folder.path))[POPULAR_STATION], [("2025-03-01", "Y", 4)])
 
 
+def test_a_load_that_fails_its_count_publishes_nothing_and_can_be_retried(spark, folder, monkeypatch):
+    lines, topic = spark.createDataFrame(export_of([trip(), trip()]), SCHEMAS["trips"]), FolderSource(spark, folder.path)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="none was published"):
+        patch.setattr(lines, "count", lambda: 3)
+        load_export(lines, folder, "a")
+    assert topic.read().isEmpty()
+    assert load_export(lines, folder, "a").count() == topic.read().count() == 2
+
+
 def test_duration_totals_pool_their_loads_and_ignore_a_repeated_one(spark, folder):
     totals = DurationTotals(folder)
     first = messages(spark, [trip(duration="10"), trip(duration="20"), trip(start="2025-03-02", duration="n/a")])
@@ -70,10 +81,36 @@ def test_only_new_months_are_merged(spark, awkward_dir, folder):
     totals.merge_months(log.where("msg_time < timestamp '2025-03-01 00:00:00Z'"))
     totals.merge_months(log)
     totals.merge_months(log)
-    assert totals.table.versions() == [202502, 202503, 202504]
+    assert [version % 10**8 for version in totals.table.versions()] == [202502, 202503, 202504]
     assert_matches_sql(totals.read(), sql_definitions()["duration_stats_merge"], awkward_dir)
 
 
+def test_a_month_merged_in_two_runs_with_a_crash_is_one_whole_load(spark, awkward_dir, folder, monkeypatch):
+    def crash(*arguments):
+        raise OSError("crash made up for the test")
+
+    log = read_table(spark, awkward_dir, "trip_messages")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(DurationTotals, "_add", crash)
+        DurationTotals(folder).merge_months(log.where("msg_time < timestamp '2025-03-04 14:00:00Z'"))
+    DurationTotals(folder).merge_months(log)
+    assert_matches_sql(DurationTotals(folder).read(), sql_definitions()["duration_stats_merge"], awkward_dir)
+
+    behind = spark.createDataFrame([(0, 1, FIRST_DAY, None, json.dumps(trip()))], SCHEMAS["trip_messages"])
+    with pytest.raises(ValueError, match="behind those already merged"):
+        DurationTotals(folder).merge_months(log.union(behind))
+
+
+def test_three_loads_leave_the_actions_of_one(spark, folder):
+    archive = TripArchive(folder)
+    archive.start_from_export(spark.createDataFrame(export_of(trip(trip_id=n) for n in (1, 2, 3)), SCHEMAS["trips"]))
+    changed = [trip("New", trip_id=n) for n in (1, 2, 2**40)]
+    for number, load in enumerate([changed, changed, [trip(trip_id=1)]]):
+        archive.merge(messages(spark, load, 10 * number))
+    expected = [(1, "unchanged"), (2, "updated"), (3, "kept"), (2**40, "inserted")]
+    assert_same_rows(archive.read().select("trip_id", "action"), expected)
+
+
 def test_the_archive_takes_corrections_once_and_never_goes_back(spark, folder):
     archive = TripArchive(folder)
     exported = [trip(None, trip_id=1), trip(trip_id=2), trip("Old", trip_id=3), trip(trip_id=3), trip(trip_id=None)]
