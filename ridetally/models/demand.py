@@ -1,86 +1,124 @@
 """Forecast each station's daily departures for the coming week.
 
-Days are numbered from the last known one, which is day 0. A station's counts are one small map from
-day to departures, so after the counting every station is fitted within its own row.
+Days are numbered from the last known one, which is day 0. After the counting, every window holds one station's
+days or its seven weekdays, however many trips it has.
 """
 
-from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetally.operators.decoding import on_real_dates
 
-HISTORY_DAYS = 28
-HORIZON_DAYS = 7
+ACTIVE_DAYS = 28
+WEEK_DAYS = 7
 
-# A station's own weekday or weekend rate outweighs its overall rate once it rests on this many trips.
-_PRIOR_TRIPS = 10.0
+# The trips on which a rate must rest to outweigh the broader one that it starts from: that of weekdays or of
+# weekends against all days, that of one weekday against its kind, and that of the last week against the longer run.
+_KIND_PRIOR, _WEEKDAY_PRIOR, _LAST_WEEK_PRIOR = 10.0, 40.0, 400.0
+_RHYTHM_HALF_LIFE_DAYS = 56.0
+# A day is an event if it has more than twice the trips of any other within two weeks, and this many besides.
+_EVENT_MARGIN = 10
 # The chance that a station closes for good on any one day.
 _CLOSING_CHANCE = 0.002
 
 
-def _station_histories(trips: DataFrame, last_known: date) -> DataFrame:
-    """Each recently active station's departures ``by_day``, the day it ``opened`` and its ``silent_days`` since."""
-    day = F.col("day")
+def forecast_departures(trips: DataFrame, last_known: date, half_life_days: float = 14.0) -> DataFrame:
+    """The ``forecast`` for the seven days after ``last_known``, beside the ``actual`` count and that of ``last_week``.
+
+    It covers the named stations with a departure in the four weeks up to ``last_known``, and learns from their whole
+    history up to that day. Departures are taken as Poisson counts: a level, in which a day's weight halves every
+    ``half_life_days``, times seven weekday factors, which are shrunk towards each other while they rest on few trips.
+    An event day has little weight in either. A station that has been silent for longer than its level explains is
+    discounted as probably closed.
+    """
+    station, ahead = Window.partitionBy("station"), F.col("ahead")
+    kind = Window.partitionBy("station", F.weekday(F.date_add(F.lit(last_known), ahead)) >= 5)
+
+    def total(value: Column | str) -> Column:
+        return F.sum(value).over(station)
+
+    def shrunk(departures: Column, days: Column, prior_rate: Column, prior_trips: float) -> Column:
+        return (departures + prior_trips) / (days + prior_trips / prior_rate)
+
+    overall = total("rhythm_trips") / total("rhythm_days")
+    of_kind = shrunk(F.sum("rhythm_trips").over(kind), F.sum("rhythm_days").over(kind), overall, _KIND_PRIOR)
+    factor = shrunk(F.col("rhythm_trips"), F.col("rhythm_days"), of_kind, _WEEKDAY_PRIOR) / overall
+    level = shrunk(
+        total(F.col("last_week") * F.col("last_week_weight")),
+        total(F.col("factor") * F.col("last_week_weight")),
+        total("level_trips") / total(F.col("factor") * F.col("level_days")),
+        _LAST_WEEK_PRIOR,
+    )
+    silent_by_chance = F.exp(-level * total(F.col("factor") * _weekdays_since(F.col("last_active") + 1)))
+    still_open = silent_by_chance / (silent_by_chance - _CLOSING_CHANCE * F.col("last_active"))
+    return (
+        _weekday_sums(_station_days(trips, last_known), half_life_days)
+        .withColumn("factor", factor)
+        .select(
+            "station",
+            F.date_add(F.lit(last_known), ahead).cast("string").alias("date"),
+            "actual",
+            "last_week",
+            (level * F.col("factor") * still_open).alias("forecast"),
+        )
+    )
+
+
+def _station_days(trips: DataFrame, last_known: date) -> DataFrame:
+    """The ``count`` of each day of the recently active stations, and the ``weight`` that the day has in the fit."""
+    day, count, station = F.col("day"), F.col("count"), Window.partitionBy("station")
+    known, known_day = F.when(day <= 0, count), F.when(day <= 0, day)
+    sides = (station.orderBy(day).rangeBetween(*span) for span in ((-2 * WEEK_DAYS, -1), (1, 2 * WEEK_DAYS)))
+    ordinary = 2 * F.greatest(*(F.max(known).over(side) for side in sides)) + _EVENT_MARGIN
     return (
         on_real_dates(trips.where(F.col("from_station_name").isNotNull()))
-        .withColumn("day", F.greatest(F.datediff(day, F.lit(last_known)), F.lit(-HISTORY_DAYS)))
-        .where(day <= HORIZON_DAYS)
+        .withColumn("day", F.datediff(day, F.lit(last_known)))
+        .where(day <= WEEK_DAYS)
         .groupBy(F.col("from_station").alias("station"), day)
         .count()
-        .groupBy("station")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct(day, "count"))).alias("by_day"),
-            F.greatest(F.min(day), F.lit(1 - HISTORY_DAYS)).alias("opened"),
-            (-F.max(F.when(day <= 0, day))).alias("silent_days"),
+        .withColumns(
+            {
+                "weight": F.when(day <= 0, F.least(F.lit(1.0), (ordinary / count) ** 2)),
+                "opened": F.min(known_day).over(station),
+                "last_active": F.max(known_day).over(station),
+            }
         )
-        .where(F.col("silent_days") < HISTORY_DAYS)
+        .where(F.col("last_active") > -ACTIVE_DAYS)
     )
 
 
-def _departures(day: Column) -> Column:
-    return F.zeroifnull(F.try_element_at("by_day", day))
-
-
-def _ordinary_departures(day: Column) -> Column:
-    return F.least(_departures(day), "ceiling")
+def _weekdays_since(first_day: Column) -> Column:
+    """How many days from ``first_day`` to day 0 fall on the weekday of the day ``ahead``."""
+    return F.floor((F.col("ahead") - first_day) / WEEK_DAYS)
 
 
-def forecast_departures(trips: DataFrame, last_known: date, half_life_days: float = 14.0) -> DataFrame:
-    """The ``forecast`` for the seven days after ``last_known``, beside the ``actual`` count and that of ``last_week``.
+def _weekday_sums(days: DataFrame, half_life_days: float) -> DataFrame:
+    """For each station and day ``ahead``, the weighted trips and days of that weekday since the station opened.
 
-    It covers the named stations with a departure in the four weeks up to ``last_known``; later trips have no
-    effect on it. Departures are taken as Poisson counts with one rate for weekdays and one for weekends, fitted
-    with more weight on recent days and from the day the station opened. So that one event does not raise the
-    rate, no day counts for much more than twice the second busiest. A station that has been silent for
-    longer than its rate explains is discounted as probably closed.
+    Days without trips have no row, so the weights of all days are summed as a geometric series, less what events lack.
     """
-    ahead, rate, silent_days = F.col("ahead"), F.col("rate"), F.col("silent_days")
-
-    def weighted(days: Column, amount: Callable[[Column], Column | int] = lambda day: 1) -> Column:
-        return F.aggregate(days, F.lit(0.0), lambda total, day: total + F.pow(2.0, day / half_life_days) * amount(day))
-
-    def is_weekend(day: Column) -> Column:
-        return F.weekday(F.date_add(F.lit(last_known), day)) >= 5
-
-    open_days = F.sequence("opened", F.lit(0))
-    second_busiest = F.try_element_at(F.sort_array(F.transform(open_days, _departures)), F.lit(-2))
-    like_days = F.filter(open_days, lambda day: is_weekend(day) == is_weekend(ahead))
-    like_rate = (weighted(like_days, _ordinary_departures) + _PRIOR_TRIPS) / (weighted(like_days) + _PRIOR_TRIPS / rate)
-    silent_by_chance = F.exp(-rate * silent_days)
-    still_open = silent_by_chance / (silent_by_chance + _CLOSING_CHANCE * silent_days)
+    day, ahead, count, weight = F.col("day"), F.col("ahead"), F.col("count"), F.col("weight")
+
+    def on_weekday(value: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.pmod(day - ahead, F.lit(WEEK_DAYS)) == 0, value)))
+
+    sums = []
+    for name, half_life in (("level", half_life_days), ("rhythm", _RHYTHM_HALF_LIFE_DAYS)):
+        age, weekly = F.pow(2.0, day / half_life), 2.0 ** (-WEEK_DAYS / half_life)
+        series = F.pow(weekly, 1 - ahead / WEEK_DAYS) * (1 - F.pow(weekly, _weekdays_since(F.col("opened"))))
+        sums.append(on_weekday(age * weight * count).alias(f"{name}_trips"))
+        sums.append((series / (1 - weekly) - on_weekday(age * (1 - weight))).alias(f"{name}_days"))
+    week_before = ahead - WEEK_DAYS
+    was_open = (week_before >= F.col("opened")).cast("double")
     return (
-        _station_histories(trips, last_known)
-        .withColumn("ceiling", 2 * second_busiest + _PRIOR_TRIPS)
-        .withColumn("rate", weighted(open_days, _ordinary_departures) / weighted(open_days))
-        .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))))
-        .select(
-            "station",
-            F.date_add(F.lit(last_known), ahead).cast("string").alias("date"),
-            _departures(ahead).alias("actual"),
-            _departures(ahead - HORIZON_DAYS).alias("last_week"),
-            (like_rate * still_open).alias("forecast"),
+        days.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(WEEK_DAYS))))
+        .groupBy("station", "ahead", "opened", "last_active")
+        .agg(
+            *sums,
+            on_weekday(F.when(day == ahead, count)).alias("actual"),
+            on_weekday(F.when(day == week_before, count)).alias("last_week"),
+            F.coalesce(F.max(F.when(day == week_before, weight)), was_open).alias("last_week_weight"),
         )
     )

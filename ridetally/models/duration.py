@@ -1,7 +1,7 @@
 """Predict a trip's duration from its stations and start time."""
 
+import math
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,32 +11,51 @@ from ridetally.functions.durations import finite
 from ridetally.operators.decoding import at_real_times
 from ridetally.operators.evaluation import computed_once
 from ridetally.sources.folders import Folder
-from ridetally.sources.scratch import materialize, materialize_and_measure
+from ridetally.sources.scratch import Workspace, materialize
 from ridetally.sources.stores import VersionedTable
 
 _SCHEMA = "factor string, first string, second string, effect double"
 _OVERALL = "overall"
 _KEY = ["first", "second"]
 _ROUTE = ["from_station", "to_station"]
+_FOLDS = 5
+_PRIORS_TRIED = (0.25, 1.0, 4.0, 16.0, 64.0)
 
 
 @dataclass(frozen=True)
 class _Factor:
     """Something that lengthens or shortens trips, with one effect for each value of two SQL expressions.
 
-    Every estimate starts from ``prior_trips`` trips with no effect, which keeps those of rare values small.
+    An effect is the median of what is still unexplained, shrunk as if some more trips had shown no effect. How many
+    is chosen on trips held out of the medians: ``prior_trips``, unless another number is clearly better. So a factor
+    that tells nothing stays out of the model.
     """
 
     name: str
     first: str
     second: str = "''"
-    prior_trips: float = 0.0
+    prior_trips: float = math.inf
+
+    def fit(self, work: Workspace, trips: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
+        """The effects, the trips stored with what is known of their value, and the expression for their effect."""
+        unexplained, held_out = F.col("unexplained"), F.col("held_out")
+        keyed = trips.withColumns(self._key())
+        medians = work.store(
+            keyed.groupBy(*_KEY).agg(
+                _median_and_count(unexplained).alias("all"),
+                _median_and_count(F.when(~held_out, unexplained)).alias("trial"),
+            )
+        )
+
+        def error(prior: float) -> Column:
+            return F.when(held_out, F.abs(unexplained - _shrunk("trial", prior)))
 
-    def estimate(self, cells: DataFrame) -> DataFrame:
-        """The effects that account best for what is still ``unexplained`` in cells of ``trips``."""
-        effect = F.sum("unexplained") / (F.sum("trips") + self.prior_trips)
-        effects = cells.withColumns(self._key()).groupBy(*_KEY).agg(effect.alias("effect"))
-        return materialize(effects.select(F.lit(self.name).alias("factor"), "*"))
+        gains = [error(self.prior_trips) - error(prior) for prior in _PRIORS_TRIED]
+        assured = (F.avg(gain) - 2 * F.try_divide(F.stddev(gain), F.sqrt(F.count(gain))) for gain in gains)
+        joined, *results = work.store_and_measure(keyed.join(medians, _KEY).drop(*_KEY), *map(F.zeroifnull, assured))
+        effect = _shrunk("all", max(zip(results, _PRIORS_TRIED))[1] if max(results) > 0 else self.prior_trips)
+        effects = medians.select(F.lit(self.name).alias("factor"), *_KEY, effect.alias("effect")).where("effect != 0")
+        return effects, joined, effect
 
     def look_up(self, rows: DataFrame, effects: DataFrame) -> DataFrame:
         """Add each row's ``effect``; it is 0 for a value that training never saw."""
@@ -47,13 +66,28 @@ class _Factor:
         return {"first": F.expr(self.first).cast("string"), "second": F.expr(self.second).cast("string")}
 
 
-_SHAPE = _Factor("shape", "from_station = to_station")
-_OCCASION = _Factor("occasion", "weekend", "hour", prior_trips=20)
-# Both directions of a pair share their distance. Pairs differ most, so they need the fewest trips to count.
-_STATION_FACTORS = (
-    _Factor("origin", "from_station", prior_trips=8),
-    _Factor("destination", "to_station", prior_trips=8),
-    _Factor("pair", "least(from_station, to_station)", "greatest(from_station, to_station)", prior_trips=0.7),
+def _median(values: Column) -> Column:
+    """From a mergeable summary of bounded size. It is exact up to some thousand values, and within 1/10,000 in rank."""
+    middle = F.percentile_approx(values, [0.5, 0.5 + 1e-9])
+    return (middle[0] + middle[1]) / 2
+
+
+def _median_and_count(values: Column) -> Column:
+    return F.struct(_median(values).alias("median"), F.count(values).alias("trips"))
+
+
+def _shrunk(summary: str, prior_trips: float) -> Column:
+    median, trips = F.col(summary)["median"], F.col(summary)["trips"]
+    return F.zeroifnull(median * F.try_divide(trips, trips + prior_trips))
+
+
+_OCCASION = _Factor("occasion", "weekend", "hour")
+_ROUTE_FACTORS = (
+    _Factor("origin", "from_station", prior_trips=0),
+    _Factor("shape", "from_station = to_station"),
+    _Factor("destination", "to_station"),
+    # Both directions of a pair share their distance.
+    _Factor("pair", "least(from_station, to_station)", "greatest(from_station, to_station)"),
 )
 
 
@@ -89,30 +123,27 @@ class DurationModel:
     effects: DataFrame
 
     @classmethod
-    def fit(cls, trips: DataFrame, shortest: float = 10.0, longest: float = 21_600.0) -> "DurationModel":
-        """Learn from the rows of :func:`model_input` that have a duration, in one pass over them.
+    def fit(cls, trips: DataFrame) -> "DurationModel":
+        """Learn from all rows of :func:`model_input` that have a duration, whatever its size.
 
-        Durations are clipped to ``shortest`` and ``longest`` seconds, so that a bike left out for days does
-        not spoil its route. Each factor then takes the mean of what the factors before it left unexplained.
+        The fit starts from the departure station's median log duration, and each further factor takes what those
+        before it left unexplained. Being medians, the effects are not spoilt by a bike left out for days.
         """
-        clipped = F.greatest(F.lit(shortest), F.least(F.lit(longest), "seconds"))
-        cells, mean = materialize_and_measure(
-            computed_once(trips, seconds=F.col("duration"))
-            .where(F.col("seconds").isNotNull())
-            .groupBy(*_ROUTE, "weekend", "hour")
-            .agg(F.sum(F.log(clipped)).alias("log_total"), F.count("*").alias("trips")),
-            F.sum("log_total") / F.sum("trips"),
-        )
-        spark = trips.sparkSession
-        if mean is None:
-            return cls(spark.createDataFrame([], _SCHEMA))
-
-        overall = spark.sql("VALUES (?, '', '', ?) AS t(factor, first, second, effect)", [_OVERALL, mean])
-        cells = cells.withColumn("unexplained", F.col("log_total") - F.col("trips") * mean)
-        general_effects, cells = _fit_factors(cells, (_SHAPE, _OCCASION))
-        routes = cells.groupBy(*_ROUTE).agg(*(F.sum(name).alias(name) for name in ("unexplained", "trips")))
-        station_effects, _ = _fit_factors(materialize(routes), _STATION_FACTORS)
-        return cls(reduce(DataFrame.union, [*general_effects, *station_effects], overall))
+        held_out = F.pmod(F.xxhash64(*trips.columns), F.lit(_FOLDS)) == 0
+        timed = computed_once(trips, unexplained=F.log("duration"), held_out=held_out).dropna(subset=["unexplained"])
+        spark, columns = trips.sparkSession, [*_ROUTE, "weekend", "hour", "held_out"]
+        with Workspace() as work:
+            stored = work.store(timed.select(*columns, "unexplained"))
+            if (overall := stored.agg(_median(F.col("unexplained"))).first()[0]) is None:
+                return cls(spark.createDataFrame([], _SCHEMA))
+            model = spark.sql("VALUES (?, '', '', ?) AS t(factor, first, second, effect)", [_OVERALL, overall])
+            effect = F.lit(overall)
+            for factor in (*_ROUTE_FACTORS[:-1], _OCCASION, _ROUTE_FACTORS[-1]):
+                rest, earlier = stored.select(*columns, (F.col("unexplained") - effect).alias("unexplained")), stored
+                effects, stored, effect = factor.fit(work, rest)
+                model = model.union(effects)
+                work.release(earlier)
+            return cls(materialize(model))
 
     @classmethod
     def load(cls, folder: Folder) -> "DurationModel":
@@ -133,7 +164,7 @@ class DurationModel:
         if overall is None:
             return trips.where(F.lit(False)).withColumn("predicted", F.lit(None).cast("double"))
         routes = trips.select(*_ROUTE).distinct().withColumn("route_effect", F.lit(overall.effect))
-        for factor in (_SHAPE, *_STATION_FACTORS):
+        for factor in _ROUTE_FACTORS:
             routes = factor.look_up(routes, self.effects)
             routes = routes.withColumn("route_effect", F.expr("route_effect + effect")).drop("effect")
         occasions = F.broadcast(self.effects.where(F.col("factor") == _OCCASION.name))

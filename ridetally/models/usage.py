@@ -11,7 +11,6 @@ from ridetally.operators.decoding import at_real_times
 from ridetally.sources.scratch import materialize
 
 HOURS = 24
-_MAX_ITERATIONS = 100
 
 
 def hourly_profiles(trips: DataFrame, min_departures: int = 20) -> DataFrame:
@@ -28,22 +27,22 @@ def hourly_profiles(trips: DataFrame, min_departures: int = 20) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0, max_steps: int = 300) -> DataFrame:
     """Add each station's k-means ``cluster`` and its ``distance`` from that cluster's mean profile.
 
     All clusters are used if there are that many different profiles. K-means itself can leave one empty;
-    it is then started afresh at the profile that fits worst.
+    it is then started afresh at the profile that fits worst. Centres that still move after ``max_steps`` are an error.
     """
     profiles = materialize(profiles)
     if profiles.isEmpty():
         return _assign(profiles, [np.zeros(HOURS)])
     # The default block solver fails when there are fewer different profiles than clusters.
-    kmeans = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-6, solver="row")
+    kmeans = KMeans(k=clusters, seed=seed, maxIter=max_steps, tol=1e-6, solver="row")
     centres = kmeans.fit(profiles.select(array_to_vector(F.col("profile")).alias("features"))).clusterCenters()
 
     mean = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in range(HOURS))).alias("mean")
     farthest = F.max(F.struct("distance", "profile")).alias("worst")
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_steps):
         assigned = _assign(profiles, centres)
         summaries = sorted(assigned.groupBy("cluster").agg(mean, farthest).collect())
         means = [np.array(summary.mean) for summary in summaries]
@@ -53,6 +52,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> D
         elif len(means) == len(centres) and np.allclose(means, centres, rtol=0, atol=1e-12):
             break
         centres = means
+    else:
+        raise RuntimeError(f"the clusters did not settle in {max_steps} steps")
     own_centre = F.create_map(*(F.lit(part) for summary in summaries for part in (summary.cluster, summary.mean)))
     return assigned.withColumn("distance", _distance_to(own_centre[F.col("cluster")]))
 

@@ -9,39 +9,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.network.routes import both_ways, relabel, self_labelled
-from ridetally.sources.scratch import materialize, materialize_and_measure
+from ridetally.sources.scratch import Workspace, materialize
 
 
 def find_service_areas(
-    routes: DataFrame, resolution: float = 1.0, min_gain: float = 0.01, max_sweeps: int = 20
+    routes: DataFrame, resolution: float = 1.0, min_gain: float = 0.01, max_sweeps: int = 200
 ) -> DataFrame:
     """Each station's ``area``, named after its busiest station, and how well the area holds its trips.
 
     ``area_trips`` counts the trips that start in the area and ``inside_share`` is the fraction of them that
     end there. A higher ``resolution`` gives smaller areas. Stations move between areas until less than
-    ``min_gain`` of modularity is on offer; then whole areas move in the same way, and so on.
+    ``min_gain`` of modularity is on offer; then whole areas move in the same way, and so on. A level that has not
+    settled after ``max_sweeps`` is an error.
     """
     members = self_labelled(routes)
     links = both_ways(routes)
     total = links.agg(F.sum("trips")).first()[0] or 1
-    while True:
-        links = materialize(links.groupBy("origin", "destination").agg(F.sum("trips").alias("trips")))
-        labels, sweeps = _settle(links, total, resolution, min_gain, max_sweeps)
-        members = relabel(members, labels, "label")
-        if sweeps == 1 or labels.agg(F.count_distinct("label") == F.count("*")).first()[0]:
-            return _describe_areas(routes, materialize(members))
-        links = relabel(links, labels, "origin", "destination")
+    with Workspace() as work:
+        while True:
+            links = work.store(links.groupBy("origin", "destination").agg(F.sum("trips").alias("trips")))
+            labels, sweeps = _settle(work, links, resolution / total, min_gain * total / 2, max_sweeps)
+            members = relabel(members, labels, "label")
+            if sweeps == 1 or labels.agg(F.count_distinct("label") == F.count("*")).first()[0]:
+                return _describe_areas(routes, materialize(members))
+            links = relabel(links, labels, "origin", "destination")
 
 
-def _settle(links: DataFrame, total: int, resolution: float, min_gain: float, max_sweeps: int) -> tuple[DataFrame, int]:
+def _settle(work: Workspace, links: DataFrame, chance: float, enough: float, max_sweeps: int) -> tuple[DataFrame, int]:
     """Start every node in an area of its own and sweep until little is to gain. Also tells the number of sweeps."""
     volumes = links.groupBy(F.col("origin").alias("node")).agg(F.sum("trips").alias("volume"))
-    labels = volumes.withColumn("label", F.col("node"))
+    labels, stored = volumes.withColumn("label", F.col("node")), []
     for sweep in range(max_sweeps):
-        labels, on_offer = materialize_and_measure(_sweep(links, labels, resolution / total, sweep), F.sum("on_offer"))
-        if 2 * (on_offer or 0) / total < min_gain:
-            break
-    return labels, sweep + 1
+        labels, on_offer = work.store_and_measure(_sweep(links, labels, chance, sweep), F.sum("on_offer"))
+        work.release(*stored)
+        stored = [labels]
+        if (on_offer or 0) < enough:
+            return labels, sweep + 1
+    raise RuntimeError(f"the service areas did not settle in {max_sweeps} sweeps")
 
 
 def _sweep(links: DataFrame, labels: DataFrame, chance: float, sweep: int) -> DataFrame:

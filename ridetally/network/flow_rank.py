@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridetally.sources.scratch import materialize
+from ridetally.sources.scratch import Workspace, materialize
 
 _STEPS_PER_PASS = 8
 _MAX_PASSES = 200
@@ -24,17 +24,19 @@ def flow_rank(routes: DataFrame, damping: float = 0.85, tolerance: float = 0.001
     shares = routes.join(stations, F.col("origin") == F.col("station")).select(
         "station", "destination", (damping * F.col("trips") / F.col("departures")).alias("share")
     )
-    # An edge without a share leads from each station to itself and carries its earlier weights along.
-    edges = materialize(shares.union(stations.select("station", "station", F.lit(None))))
-
-    weights = stations.withColumn("weight", F.lit(1 / (1 - damping)))
-    for _ in range(_MAX_PASSES):
-        steps = materialize(_take_steps(edges, weights))
-        weight, largest_move = _best_estimate(steps)
-        weights = steps.select("station", "departures", weight.alias("weight"))
-        if largest_move <= tolerance / 3:
-            total = weights.agg(F.sum("weight")).scalar()
-            return weights.select("station", "departures", (F.col("weight") / total).alias("score"))
+    weights, stored = stations.withColumn("weight", F.lit(1 / (1 - damping))), []
+    with Workspace() as work:
+        # An edge without a share leads from each station to itself and carries its earlier weights along.
+        edges = work.store(shares.union(stations.select("station", "station", F.lit(None))))
+        for _ in range(_MAX_PASSES):
+            steps = work.store(_take_steps(edges, weights))
+            work.release(*stored)
+            stored = [steps]
+            weight, largest_move = _best_estimate(steps)
+            weights = steps.select("station", "departures", weight.alias("weight"))
+            if largest_move <= tolerance / 3:
+                total = weights.agg(F.sum("weight")).scalar()
+                return materialize(weights.select("station", "departures", (F.col("weight") / total).alias("score")))
     raise RuntimeError(f"the scores did not come within {tolerance} in {_MAX_PASSES} passes")
 
 

@@ -39,6 +39,19 @@ def test_predicted_durations_beat_the_median_of_the_station(spark, data_root, sa
     assert error < 0.7 * baseline
 
 
+def test_stations_with_day_long_trips_and_routes_that_tell_nothing_match_the_station_median(spark, tmp_path):
+    dice, usual = random.Random(8), [40_000, 41_000, *range(300, 1_100, 100)]
+    lines = [(number % 10, usual[number % 10] * dice.lognormvariate(0, 0.2)) for number in range(10_000)]
+    trips = [
+        trip(f"S{origin}", f"D{dice.randrange(200)}", EARLY if number < 8_800 else LATE, repr(seconds))
+        for number, (origin, seconds) in enumerate(lines)
+    ]
+    medians = [median(seconds for own, seconds in lines[:8_800] if own == origin) for origin in range(10)]
+    baseline = mean(abs(math.log(medians[origin] / seconds)) for origin, seconds in lines[8_800:])
+    rows = models.trip_duration_model(spark, write_tables(tmp_path, trips=export_of(trips))).collect()
+    assert mean(abs(math.log(row.predicted / row.duration)) for row in rows) <= baseline + 1e-6
+
+
 def test_predictions_use_only_training_lines_and_the_saved_model(spark, tmp_path, folder):
     training = [trip("A", "B", EARLY, "100"), trip("A", "C", EARLY, "1,000")] * 30
     odd = [trip("A", "B", EARLY, text) for text in ("NaN", "Infinity", "0", "-5", None)]
@@ -91,6 +104,18 @@ def test_the_forecast_follows_weekends_openings_and_closings_but_not_the_future(
     assert monday["Fair"].forecast < 12
 
 
+def test_the_forecast_of_busy_stations_tells_saturday_from_sunday(spark, tmp_path):
+    dice, days = np.random.default_rng(9), [date(2025, 5, 31) - timedelta(days=back) for back in range(56)]
+    trips = [
+        line
+        for station in range(10)
+        for day in days
+        for line in [trip(f"S{station}", start=str(day))] * dice.poisson({5: 150, 6: 50}.get(day.weekday(), 100))
+    ]
+    rows = models.station_demand_forecast(spark, write_tables(tmp_path, trips=export_of(trips))).collect()
+    assert sum((r.forecast - r.actual) ** 2 for r in rows) < 0.8 * sum((r.last_week - r.actual) ** 2 for r in rows)
+
+
 def assert_sound_clusters(rows, clusters: int) -> None:
     profiles, labels = np.array([row.profile for row in rows]), np.array([row.cluster for row in rows])
     assert set(labels) == set(range(clusters)) and profiles.shape[1] == 24

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from ridetally.network.communities import find_service_areas
 from ridetally.plans import network
 from ridetally.sources.tables import table_path
 from tests.support.compare import assert_same_rows
@@ -85,6 +86,12 @@ def test_service_areas_are_the_districts_although_a_hub_links_them_all(spark, tm
     assert sorted(map(sorted, areas.values())) == [*map(sorted, districts), ["Loop"]]
 
 
+def test_areas_that_have_not_settled_are_an_error(spark):
+    routes = spark.createDataFrame([("A", "B", 5), ("B", "C", 5)], "origin string, destination string, trips bigint")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        find_service_areas(routes, max_sweeps=1)
+
+
 def test_most_sample_trips_stay_in_their_area_and_not_by_chance(spark, sample_dir):
     rows, routes = network.station_communities(spark, sample_dir).collect(), known_routes(sample_dir)
     area = {row.station: row.area for row in rows}
