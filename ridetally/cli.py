@@ -3,9 +3,10 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.batch.backfill import backfill, check_topics
@@ -14,39 +15,68 @@ from ridetally.operators.topic_audits import count_records
 from ridetally.plans.catalog import all_queries
 from ridetally.session import build_session
 from ridetally.sources.folders import Folder
+from ridetally.sources.scratch import work_folder
 from ridetally.sources.topics import FolderSink, FolderSource, KafkaSink, KafkaSource, Sink, Source, current_values
 from ridetally.streaming.application import TripAnalytics
+from ridetally.streaming.expiry import EARLIEST, FAIL, ExpiryAwareAnalytics
+from ridetally.streaming.job import superseded_state
 
 _KAFKA = "kafka://"
 _REPORT_SECONDS = 5
 _TOPICS = {topic.name: topic for topic in RESULT_TOPICS}
 
 
-def open_source(spark: SparkSession, location: str, batch_size: int | None = None, wide: bool = False) -> Source:
+def open_source(
+    spark: SparkSession, location: str, batch_size: int | None = None, options: dict[str, str] | None = None
+) -> Source:
     """The log at ``kafka://servers[/topic]`` or at a path. A batch takes ``batch_size`` records or files at most."""
     if not location.startswith(_KAFKA):
-        return FolderSource(spark, location, files_per_batch=batch_size, wide_positions=wide).verified()
+        return FolderSource(spark, location, files_per_batch=batch_size, options=options or {}).verified()
     servers, _, topic = location.removeprefix(_KAFKA).partition("/")
-    options = {"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {}
-    return KafkaSource(spark, servers, topic or INPUT_TOPIC, options, wide)
+    limit = {"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {}
+    return KafkaSource(spark, servers, topic or INPUT_TOPIC, limit | (options or {}))
 
 
-def open_sink(spark: SparkSession, location: str, must_exist: bool = False) -> Sink:
+def open_sink(
+    spark: SparkSession, location: str, must_exist: bool = False, options: dict[str, str] | None = None
+) -> Sink:
     """The result topics at ``kafka://servers`` or in a folder."""
     if location.startswith(_KAFKA):
-        return KafkaSink(spark, location.removeprefix(_KAFKA).rstrip("/"), tuple(_TOPICS))
+        return KafkaSink(spark, location.removeprefix(_KAFKA).rstrip("/"), tuple(_TOPICS), options or {})
     folder = Folder(spark, location)
     if must_exist and not folder.exists():
         raise ValueError(f"nothing has been published to {location}")
     return FolderSink(folder)
 
 
+def _client_options(args: argparse.Namespace) -> dict[str, str]:
+    """The ``key=value`` lines of the configuration file, and over them those of the command line."""
+    lines = Path(args.config).read_text("utf-8").splitlines() if args.config else []
+    settings = [line.partition("=") for line in (*lines, *args.option) if line.strip()[:1] not in ("", "#")]
+    if not all(equals for _, equals, _ in settings):
+        raise ValueError("every client setting must be written as key=value")
+    return {key.strip(): value.strip() for key, _, value in settings}
+
+
+def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
+    return open_source(spark, args.source, options=_client_options(args))
+
+
+def _published(spark: SparkSession, args: argparse.Namespace) -> Sink:
+    return open_sink(spark, args.results, must_exist=True, options=_client_options(args))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the result topics up to date from the input topic."""
-    source = open_source(spark, args.source, args.batch_size, args.wide_positions)
-    topics = [_TOPICS[name] for name in args.topics]
-    application = TripAnalytics(source, open_sink(spark, args.results), args.progress, args.application_id, topics)
+    options, rule = _client_options(args), args.expired_offsets
+    go_on = {"failOnDataLoss": "false"} if rule == EARLIEST else {}
+    source = open_source(spark, args.source, args.batch_size, go_on | options)
+    sink, topics = open_sink(spark, args.results, options=options), [_TOPICS[name] for name in args.topics]
+    setup = source, sink, args.progress, args.application_id, topics
+    application = ExpiryAwareAnalytics(*setup, rule) if rule else TripAnalytics(*setup)
     query, reported, ended = application.start(args.every), -1, False
+    for partition, saved, resumed in application.resets().toLocalIterator() if rule else ():
+        print(f"partition {partition}: offset {saved} had expired; went on from {resumed}", flush=True)
     while not ended:
         ended = query.awaitTermination(_REPORT_SECONDS)
         for batch in query.recentProgress:
@@ -57,22 +87,25 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the five result tables from the whole log in one batch run."""
-    for topic, table in backfill(open_source(spark, args.source), args.output, args.application_id).items():
+    for topic, table in backfill(_source(spark, args), args.output, args.application_id).items():
         print(f"{topic.name}: {table.count()} rows")
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Count the records of the input topic and of each result topic."""
-    partitions = count_records(open_source(spark, args.source).read().withColumn("topic", F.lit("input")), ["topic"])
+    """Count the records of the input topic and of each result topic, and tell where each partition ends."""
+    partitions = count_records(_source(spark, args).read().withColumn("topic", F.lit("input")), ["topic"])
     partitions.orderBy("partition_id").show(args.rows, truncate=False)
-    published = open_sink(spark, args.results, must_exist=True).read()
-    published.groupBy("topic").agg(F.count("*").alias("records")).orderBy("topic").show(args.rows, truncate=False)
+    published = _published(spark, args).end_offsets()
+    published.orderBy("topic", "partition_id").show(args.rows, truncate=False)
+    published.groupBy("topic").agg(F.sum("records").alias("records")).orderBy("topic").show(args.rows, truncate=False)
+    for path in superseded_state(Folder(spark, args.progress)) if args.progress else ():
+        print(f"superseded: {path}")
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recompute the answers from the input topic, and fail unless the result topics hold exactly those."""
-    sink = open_sink(spark, args.results, must_exist=True)
-    topics = check_topics(open_source(spark, args.source), sink).where(F.col("topic").isin(args.topics)).collect()
+    compared = check_topics(_source(spark, args), _published(spark, args))
+    topics = compared.where(F.col("topic").isin(args.topics)).collect()
     for row in sorted(topics):
         print(*(f"{name}={value}" for name, value in row.asDict().items()))
     if any(row.different or row.missing or row.unexpected for row in topics):
@@ -80,11 +113,24 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the current messages of result topics, or all their updates."""
-    sink = open_sink(spark, args.results, must_exist=True)
-    messages, order = (sink.read(), ["sequence"]) if args.all_updates else (current_values(sink), [])
-    legible = describe_messages(messages.where(F.col("topic").isin(args.topics))).orderBy("topic", "msg_key", *order)
-    legible.select("topic", "msg_key", "payload").show(args.rows, truncate=False)
+    """Print the current messages of result topics, or all their updates, or follow them live."""
+    sink = _published(spark, args)
+
+    def legible(messages: DataFrame, *order: str) -> DataFrame:
+        described = describe_messages(messages.where(F.col("topic").isin(args.topics)))
+        return described.orderBy(*order).select("topic", "msg_key", "payload")
+
+    def print_batch(messages: DataFrame, batch_id: int) -> None:
+        for message in legible(messages, "topic", "sequence").toLocalIterator():
+            print(*message, sep="\t", flush=True)
+
+    if args.follow:
+        writer = sink.stream().writeStream.option("checkpointLocation", work_folder(spark).path)
+        writer.foreachBatch(print_batch).trigger(processingTime="1 second").start().awaitTermination()
+    elif args.all_updates:
+        legible(sink.read(), "topic", "msg_key", "sequence").show(args.rows, truncate=False)
+    else:
+        legible(current_values(sink), "topic", "msg_key").show(args.rows, truncate=False)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,17 +159,23 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         for name in shared:
             subparser.add_argument(name, **options[name])
+        if shared:
+            subparser.add_argument("--config", help="a file of key=value settings for the connector, such as kafka.*")
+            subparser.add_argument("--option", action="append", default=[], help="one more key=value setting")
         return subparser
 
     stream = command(_stream, "--source", "--results", "--application-id", "--topics")
     stream.add_argument("--progress", required=True, help="a shared folder for offsets and state")
     stream.add_argument("--every", help="run on, with a batch every so often ('30 seconds'); default: stop at the end")
     stream.add_argument("--batch-size", type=int, help="the most records (Kafka) or files (folder) in a batch")
-    stream.add_argument("--wide-positions", action="store_true", help="allow offsets beyond 10^13, at a cost in speed")
+    stream.add_argument("--expired-offsets", choices=[EARLIEST, FAIL], help="check at start for records lost unread")
     command(_backfill, "--source", "--application-id").add_argument("--output", required=True, help="a folder")
-    command(_status, "--source", "--results", "--rows")
+    status = command(_status, "--source", "--results", "--rows")
+    status.add_argument("--progress", help="also list the state in this folder that can be removed")
     command(_check, "--source", "--results", "--topics")
-    command(_show, "--results", "--topics", "--rows").add_argument("--all-updates", action="store_true")
+    show = command(_show, "--results", "--topics", "--rows")
+    show.add_argument("--all-updates", action="store_true", help="superseded messages too")
+    show.add_argument("--follow", action="store_true", help="print every message from the earliest on, until stopped")
 
     queries = command(_query).add_subparsers(required=True, dest="name", metavar="name")
     for name, query in all_queries().items():

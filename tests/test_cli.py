@@ -1,9 +1,12 @@
 """The command line, from starting the application to looking at its topics."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ridetally.cli import main, open_sink, open_source
-from tests.support.made_up import export_of, log_of, trip, write_tables
+from tests.support.made_up import export_of, log_of, trip, write_table, write_tables
 
 
 def test_stream_then_count_and_show(spark, tmp_path, capsys):
@@ -17,10 +20,39 @@ def test_stream_then_count_and_show(spark, tmp_path, capsys):
     printed = capsys.readouterr().out.replace(" ", "")
     assert "batch0:3messages" in printed
     assert "|input|0|3|0|3|3|" in printed and "|station-count-topic|2|" in printed
+    assert "|station-count-topic|0|2|2|" in printed
     assert '{"date":"2025-03-01","stations":["B","A","C"]}' in printed
     assert "station-count-topic:2rows" in printed
 
 
+def test_show_follows_a_topic_over_restarts_whose_old_state_status_lists(spark, tmp_path, capsys):
+    source, results, progress = (f"--{name}={tmp_path / name}" for name in ("source", "results", "progress"))
+    printed, deadline = "", time.monotonic() + 120
+
+    def deliver(offset: int) -> None:
+        write_table(tmp_path / "source" / f"{offset}.parquet", "trip_messages", log_of([trip()], offset))
+        main(["stream", source, results, progress, "--application-id=app"])
+
+    deliver(0)
+    with ThreadPoolExecutor(1) as console:
+        following = console.submit(main, ["show", results, "--topics", "trips-count-topic", "--follow"])
+        deliver(1)
+        while '"tripsCount":2' not in printed and not following.done() and time.monotonic() < deadline:
+            time.sleep(0.2)
+            printed += capsys.readouterr().out
+        for query in spark.streams.active:
+            query.stop()
+    assert [line for line in printed.splitlines() if line.startswith("trips-count-topic")] == [
+        f'trips-count-topic\t2025-03-01\t{{"date":"2025-03-01","tripsCount":{count}}}' for count in (1, 2)
+    ]
+
+    for version in range(3):
+        write_table(tmp_path / "progress/app/sums" / f"snapshot={version}" / "0.parquet", "trips", [])
+    main(["status", source, results, progress])
+    listed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("superseded")]
+    assert listed == [f"superseded: {tmp_path}/progress/app/sums/snapshot=0"]
+
+
 def test_check_tells_topics_that_match_their_log_from_those_that_do_not(spark, tmp_path, capsys):
     write_tables(tmp_path, trip_messages=log_of([trip("A"), trip("C")]))
     write_tables(tmp_path / "other", trip_messages=log_of([trip("A"), trip("D", duration="61")]))

@@ -16,13 +16,16 @@ from pyspark.sql.datasource import (
 )
 
 from ridetally.batch.backfill import check_topics
-from ridetally.cli import open_sink, open_source
+from ridetally.cli import main, open_sink, open_source
 from ridetally.streaming.application import TripAnalytics
 from tests.support.made_up import trip
 
 
-def stand_in_connector(values: list[bytes | None], sent: Path) -> type[DataSource]:
-    """It serves ``values`` as the input topic, and notes what it is sent in files under ``sent``."""
+def stand_in_connector(values: list[bytes | None], sent: Path, **required: str) -> type[DataSource]:
+    """It serves ``values`` as the input topic, and notes what it is sent in files under ``sent``.
+
+    It refuses any reader or writer that lacks the ``required`` options.
+    """
     appended = datetime(2025, 3, 1, tzinfo=UTC)
     inputs = [(None, value, "topic1", 0, offset, appended) for offset, value in enumerate(values)]
 
@@ -55,6 +58,11 @@ def stand_in_connector(values: list[bytes | None], sent: Path) -> type[DataSourc
             return WriterCommitMessage()
 
     class Connector(DataSource):
+        def __init__(self, options):
+            super().__init__(options)
+            if any(options.get(key) != value for key, value in required.items()):
+                raise ValueError(options)
+
         @classmethod
         def name(cls):
             return "stand_in"
@@ -94,3 +102,18 @@ def test_five_topics_get_their_keys_and_values_as_bytes(spark, tmp_path, monkeyp
         "top3-stations-topic 2025-03-01": b'{"date":"2025-03-01","stations":["A","B"]}',
     }
     assert [row[1:] for row in check_topics(source, sink).collect()] == [(1, 0, 0, 0)] * 5
+
+
+def test_client_settings_reach_every_reader_and_writer(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("ridetally.sources.topics._CONNECTOR", "stand_in")
+    sent, config = tmp_path / "sent", tmp_path / "client.properties"
+    sent.mkdir()
+    config.write_text("# Made up for the test.\nkafka.security.protocol = SSL\n\nkafka.client.id=from-file\n")
+    required = {"kafka.security.protocol": "SSL", "kafka.client.id": "a=b"}
+    spark.dataSource.register(stand_in_connector([json.dumps(trip()).encode()], sent, **required))
+
+    broker = "kafka://broker:9092"
+    shared = [f"--source={broker}", f"--results={broker}", f"--config={config}", "--option=kafka.client.id=a=b"]
+    main(["stream", *shared, f"--progress={tmp_path}/progress", "--application-id=app", "--expired-offsets=earliest"])
+    main(["status", *shared])
+    assert "|top3-stations-topic|0|1|1|" in capsys.readouterr().out.replace(" ", "")
