@@ -47,8 +47,27 @@ def is_in_doubt(text: Column, parsed: Column, field: str) -> Column:
     value = parsed[field]
     # Nearly all times and names hold a blank, which spares them the pattern.
     looks_respelt = ~value.contains(" ") & value.rlike(r'\A(?:-?[0-9]++\.[-0-9E]++|0|"-?Infinity")\z')
-    escaped_letters = text.contains(r"\u00") & text.rlike(r"\\u00[4-7]")
-    return is_nested(value) | (looks_respelt & (text.rlike(rf'{field}"\s*+:\s*+[-0-9]') | escaped_letters))
+    bare_number = text.rlike(rf'{field}"\s*+:\s*+[-0-9]')
+    return is_nested(value) | (looks_respelt & (bare_number | _has_escaped_letters(text)))
+
+
+def may_repeat(text: Column, field: str) -> Column:
+    """False only if the text cannot name the field twice."""
+    return _occurs_twice(text, f'{field}"') | _has_escaped_letters(text)
+
+
+def may_nest(text: Column, fields: Sequence[str]) -> Column:
+    """False only if no value under one of these names, plainly written, can be an object or array."""
+    has_brackets = text.contains("[") | _occurs_twice(text, "{")
+    return has_brackets & text.rlike(rf'(?:{"|".join(fields)})"\s*+:\s*+[\[{{]')
+
+
+def _occurs_twice(text: Column, part: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part))) > len(part)
+
+
+def _has_escaped_letters(text: Column) -> Column:
+    return text.contains(r"\u00") & text.rlike(r"\\u00[4-7]")
 
 
 def parse_tokens(text: Column, fields: Sequence[str]) -> Column:
@@ -61,9 +80,19 @@ def parse_members(text: Column) -> Column:
     return F.from_json(_mark_strings(text), "map<string, string>", _STRICT)
 
 
-def quote_numbers(text: Column) -> Column:
-    """Valid JSON with its numbers turned into strings, so that parsing keeps ``1.50`` and ``1e3`` as written."""
-    return F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')
+def parse_spellings(text: Column) -> Column:
+    """Like :func:`parse_members` for valid JSON, as plain texts in which ``1.50`` and ``1e3`` stay as written."""
+    return F.from_json(F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"'), "map<string, string>", _STRICT)
+
+
+def member_texts(members: Column, fields: Sequence[str]) -> Column:
+    """Every value that :func:`parse_spellings` found under one of these names, in order."""
+    return F.filter(F.map_entries(members), lambda member: member["key"].isin(*fields))["value"]
+
+
+def member_tokens(members: Column, fields: Sequence[str]) -> Column:
+    """Every token that :func:`parse_members` found under one of these names, in order."""
+    return member_texts(members, [_MARK + field for field in fields])
 
 
 def is_object(parsed: Column) -> Column:

@@ -14,6 +14,7 @@ from ridetally.functions.stations import station_key
 from ridetally.operators.ranking import TOP_STATIONS, by_departures, by_traffic, podium_entry, precedence, rank_stations
 from ridetally.operators.running import Slices, running_totals
 from ridetally.operators.tallies import both_ends, departures, own_average, split_at_bar, tally_stations
+from ridetally.sources.scratch import materialize
 
 _RECORD = ("partition_id", "msg_offset")
 
@@ -104,7 +105,7 @@ def _accumulate(steps: DataFrame, rule: _Rule, along: WindowSpec, until: int) ->
 def _opening_standings(by_slice: DataFrame, rule: _Rule) -> DataFrame:
     """What a slice of a date must know of earlier slices: how its own stations and the leaders stand."""
     columns = ("date", "slice", "station", "trips", "precedence")
-    by_slice = by_slice.select(*columns)
+    by_slice = materialize(by_slice.select(*columns))
     of_station = Window.partitionBy("date", "station").orderBy("slice")
     own = _accumulate(by_slice, rule, of_station, until=-1).where(F.col("trips").isNotNull())
 

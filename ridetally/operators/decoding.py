@@ -19,35 +19,44 @@ TRIP_FIELDS = ("trip_id", *TEXT_FIELDS)
 _PLAIN_ID = r"\A[0-9]{1,18}\z"
 _INTEGER_ID = r"\A[\x00-\x20]*+[+-]?[0-9]++[\x00-\x20]*+\z"
 _ABSENT_ID = r"\A[\x00-\x20]*+(?:null[\x00-\x20]*+)?\z"
+_NUMBER = r"\A(-?)([0-9]++)\.?([0-9]*+)[eE]?(.*)"
+_TOO_MANY_DIGITS = 20
 
 
 def _whole_part(number: Column) -> Column:
-    """A JSON number as written, with its fraction cut off; null beyond 64 bits."""
-    return (
-        F.when(~number.rlike("[eE]"), F.substring_index(number, ".", 1).try_cast("bigint"))
-        .when(F.abs(number.try_cast("double")) < 0.5, 0)
-        .otherwise(number.try_cast("decimal(38, 19)").try_cast("bigint"))
-    )
+    """A JSON number as written, with its fraction cut off as text; null beyond 64 bits."""
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER, group) for group in (1, 2, 3, 4))
+    digits = F.regexp_replace(F.concat(whole, fraction), r"\A0++", "")
+    places = F.length(digits) - F.length(fraction) + F.zeroifnull(exponent.try_cast("double"))
+    kept = F.concat(sign, F.rpad(digits, F.least(places, F.lit(_TOO_MANY_DIGITS)).try_cast("int"), "0"))
+    return F.when((digits == "") | (places <= 0), 0).otherwise(kept.try_cast("bigint"))
+
+
+def _read_id(token: Column, written: Column) -> Column:
+    quoted_or_whole = F.when(token.rlike(_INTEGER_ID), token.try_cast("bigint"))
+    return quoted_or_whole.when(tokens.is_number(token), _whole_part(written))
 
 
 def _read_with_types(value: Column) -> Column:
-    """The trip fields and the ``flaw`` of any strict object: one parse tells the types, another the spellings."""
+    """The trip fields and the ``flaw`` of any strict object: one parse tells the types, another the spellings.
+
+    Every value of a repeated field is checked, and the last one is taken.
+    """
 
     def validate(typed: Column, written: Column) -> Column:
-        raw_id = tokens.token(typed, "trip_id")
-        trip_id = F.when(raw_id.rlike(_INTEGER_ID), raw_id.try_cast("bigint"))
-        trip_id = trip_id.when(tokens.is_number(raw_id), _whole_part(written["trip_id"]))
-        nested = reduce(or_, (tokens.is_nested(tokens.token(typed, field)) for field in TEXT_FIELDS))
-        flaw = F.when(trip_id.isNull() & ~raw_id.rlike(_ABSENT_ID), "bad_trip_id").when(nested, "nested_field")
-        return _reading(trip_id, written, flaw)
-
-    typed = tokens.parse_tokens(value, TRIP_FIELDS)
-    written = tokens.parse_texts(tokens.quote_numbers(value), TRIP_FIELDS)
+        raw_ids = tokens.member_tokens(typed, ["trip_id"])
+        ids = F.zip_with(raw_ids, tokens.member_texts(written, ["trip_id"]), _read_id)
+        unusable = F.zip_with(raw_ids, ids, lambda raw, read: read.isNull() & ~raw.rlike(_ABSENT_ID))
+        nested = F.exists(tokens.member_tokens(typed, TEXT_FIELDS), tokens.is_nested)
+        flaw = F.when(F.array_contains(unusable, True), "bad_trip_id").when(nested, "nested_field")
+        texts = {field: F.try_element_at(tokens.member_texts(written, [field]), F.lit(-1)) for field in TEXT_FIELDS}
+        return _reading(F.try_element_at(ids, F.lit(-1)), texts, flaw)
+
     # As arguments of a function, the two parses run once however often it mentions them.
-    return F.zip_with(F.array(typed), F.array(written), validate)[0]
+    return F.zip_with(F.array(tokens.parse_members(value)), F.array(tokens.parse_spellings(value)), validate)[0]
 
 
-def _reading(trip_id: Column, texts: Column, flaw: Column) -> Column:
+def _reading(trip_id: Column, texts: Column | dict[str, Column], flaw: Column) -> Column:
     return F.struct(trip_id.alias("trip_id"), *(texts[field].alias(field) for field in TEXT_FIELDS), flaw.alias("flaw"))
 
 
@@ -56,7 +65,8 @@ def _reading_columns() -> tuple[Column, Column]:
     """The ``plain`` parse and the reading made from it; kept, because building them can outlast a small job."""
     value, plain = F.col("msg_value"), F.col("plain")
     doubts = (tokens.is_in_doubt(value, plain, field) for field in TEXT_FIELDS)
-    in_doubt = reduce(or_, doubts, ~plain["trip_id"].rlike(_PLAIN_ID))
+    overwritten = tokens.may_repeat(value, "trip_id") | tokens.may_nest(value, TEXT_FIELDS)
+    in_doubt = reduce(or_, doubts, ~plain["trip_id"].rlike(_PLAIN_ID) | overwritten)
     flaw = F.when(value.isNull(), "no_value").when(~tokens.is_object(plain), "not_object")
     reading = F.when(tokens.is_object(plain) & in_doubt, _read_with_types(value))
     reading = reading.otherwise(_reading(plain["trip_id"].try_cast("bigint"), plain, flaw))
@@ -75,6 +85,7 @@ def inspect_messages(log: DataFrame) -> DataFrame:
     - ``nested_field``: another trip field is an object or an array.
     - ``no_date``: the start time has fewer than ten characters.
 
+    Of a repeated field the last value counts, but an earlier bad id or nested value rejects the message too.
     A message with an integer id and strings in the other fields is parsed once. Only the rest take the longer way.
     """
     plain, reading = _reading_columns()

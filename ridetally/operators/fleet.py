@@ -11,6 +11,7 @@ from ridetally.functions.durations import finite
 from ridetally.operators.decoding import at_real_times
 from ridetally.operators.evaluation import computed_once
 from ridetally.operators.tallies import departures, pooled_average, tally_stations
+from ridetally.sources.scratch import materialize
 
 
 def _with_clock_times(lines: DataFrame) -> DataFrame:
@@ -19,12 +20,15 @@ def _with_clock_times(lines: DataFrame) -> DataFrame:
 
 def demand_by_hour(trips: DataFrame) -> DataFrame:
     """Trips, average duration and busiest departure station by ``weekday`` (1 is Monday) and ``hour``."""
-    day = date_of(F.col("started"))
+    started = F.col("started")
     timed = departures(at_real_times(trips)).withColumns(
-        {"weekday": F.weekday(day) + 1, "hour": hour_of(F.col("started")), "duration": finite(F.col("duration"))}
+        {"day": date_of(started), "hour": hour_of(started), "duration": finite(F.col("duration"))}
     )
+    tallies = materialize(tally_stations(timed, ["day", "hour"])).withColumn("weekday", F.weekday("day") + 1)
+    sums = (F.sum(name).alias(name) for name in ("departures", "duration_total", "durations"))
     hours = (
-        tally_stations(timed, ["weekday", "hour"])
+        tallies.groupBy("weekday", "hour", "station")
+        .agg(*sums, F.max("last_departure").alias("last_departure"))
         .groupBy("weekday", "hour")
         .agg(
             F.sum("departures").alias("trips"),
@@ -32,7 +36,7 @@ def demand_by_hour(trips: DataFrame) -> DataFrame:
             F.min_by("station", F.struct(-F.col("departures"), "last_departure")).alias("station"),
         )
     )
-    days = timed.groupBy("weekday").agg(F.count_distinct(day).alias("days"))
+    days = tallies.groupBy("weekday").agg(F.count_distinct("day").alias("days"))
     return (
         hours.join(days, "weekday")
         .withColumn("trips_per_day", F.col("trips") / F.col("days"))

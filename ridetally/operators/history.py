@@ -1,6 +1,6 @@
 """The daily answers seen over longer spans: weeks, months, streaks and the whole history."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetally.functions.durations import finite
@@ -89,21 +89,30 @@ def winning_streaks(trips: DataFrame) -> DataFrame:
 def find_unusual_dates(trips: DataFrame, factor: float = 2.0, weeks: int = 4) -> DataFrame:
     """The dates with ``factor`` times more or fewer trips than the median of their weekday in the ``weeks`` around.
 
-    A date without trips counts as 0 if it lies in a gap of up to a week, which is how a lost day of
-    the export shows. The windows hold one row for each calendar day.
+    Every date between the first and the last is judged, those without trips too. An outage too long for that median
+    is held against the usual volume on the quieter side of it, so the empty years around a stray date, which has no
+    volume, are not reported. The windows hold one row for each calendar day.
     """
     days = on_real_dates(trips).groupBy(F.unix_date("day").alias("day")).agg(F.count("*").alias("trips"))
-    day, gap = F.col("day"), F.lead("day").over(Window.orderBy("day")) - F.col("day") - 1
+    day, in_order = F.col("day"), Window.orderBy("day")
+
+    def volume(first: int, last: int) -> Column:
+        """The usual trips a day of a week, if most of its days have any."""
+        week = in_order.rangeBetween(first, last)
+        return F.when(2 * F.count("*").over(week) > WEEK_DAYS, F.percentile("trips", 0.5).over(week)).otherwise(0)
+
     filled = (
-        days.withColumn("gap", F.when(gap <= WEEK_DAYS, gap).otherwise(0))
-        .select("trips", F.posexplode(F.sequence(day, day + F.col("gap"))).alias("into_gap", "day"))
+        days.withColumns({"before": volume(1 - WEEK_DAYS, 0), "after": volume(0, WEEK_DAYS - 1)})
+        .withColumn("around_gap", F.least("before", F.lead("after").over(in_order)))
+        .withColumn("gap_end", F.coalesce(F.lead("day").over(in_order) - 1, day))
+        .select("trips", "around_gap", F.posexplode(F.sequence(day, "gap_end")).alias("into_gap", "day"))
         .withColumn("trips", F.when(F.col("into_gap") == 0, F.col("trips")).otherwise(0))
     )
     around = Window.partitionBy(F.pmod(day, WEEK_DAYS)).orderBy(day).rangeBetween(-weeks * WEEK_DAYS, weeks * WEEK_DAYS)
+    usual = F.when(F.col("trips") > 0, F.percentile(F.nullifzero("trips"), 0.5).over(around))
+    usual = usual.otherwise(F.coalesce(F.nullifzero(F.percentile("trips", 0.5).over(around)), "around_gap"))
     return filled.select(
-        F.date_from_unix_date(day).cast("string").alias("date"),
-        "trips",
-        F.percentile("trips", 0.5).over(around).alias("usual_trips"),
+        F.date_from_unix_date(day).cast("string").alias("date"), "trips", usual.alias("usual_trips")
     ).where((F.col("trips") > factor * F.col("usual_trips")) | (factor * F.col("trips") < F.col("usual_trips")))
 
 
@@ -143,12 +152,14 @@ def top_routes(trips: DataFrame, size: int = 10) -> DataFrame:
         .withColumn("month", F.substring("date", 1, 7))
         .withColumn("duration", finite(F.col("duration")))
     )
-    routes = named.groupBy("month", "from_station", "to_station").agg(F.count("*").alias("trips"), *duration_sums())
+    routes = materialize(
+        named.groupBy("month", "from_station", "to_station").agg(F.count("*").alias("trips"), *duration_sums())
+    )
     busiest_first = Window.partitionBy("month").orderBy(F.desc("trips"), "from_station", "to_station")
     return (
         routes.withColumn("rank", F.row_number().over(busiest_first))
         .where(F.col("rank") <= size)
-        .join(named.groupBy("month").count(), "month")
+        .join(routes.groupBy("month").agg(F.sum("trips").alias("count")), "month")
         .withColumns({"share": F.col("trips") / F.col("count"), "averageDuration": own_average()})
         .select("month", "rank", "from_station", "to_station", "trips", "share", "averageDuration")
     )

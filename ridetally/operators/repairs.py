@@ -1,23 +1,30 @@
-"""Recover trips from messages that are whole but badly wrapped. Nothing is guessed: no value is changed or supplied."""
+"""Recover trips from messages that are whole but badly wrapped. Nothing is guessed: no trip field is changed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridetally.functions.durations import finite
 from ridetally.operators.compaction import last_per_key
-from ridetally.operators.decoding import decode_trips
+from ridetally.operators.decoding import TRIP_FIELDS, decode_trips
+
+# A string in double quotes, or one in single quotes that means the same in double ones.
+_QUOTED = r"""(?s)"((?:[^"\\]++|\\.)*+)"|'((?:[^'"\\]++|\\[^'])*+)'"""
+_IGNORED_NON_NUMBER = rf'("(?!(?:{"|".join(TRIP_FIELDS)})")\w++"\s*+:\s*+)[+-]?(?:NaN|Infinity)'
 
 
 def repair_messages(rejects: DataFrame) -> DataFrame:
     """The quarantined messages that one ``repair`` turns into a trip, with the repaired ``msg_value``.
 
     Every repair is tried, and the strict decoder decides. If several work, the first one below is taken.
+    Repairs work on the text, so trip fields keep their spelling; only in a field that no job reads does a bare NaN
+    become null. A trip whose duration is NaN or infinite is not offered, as it would spoil its date's mean for good.
     """
     value = F.col("msg_value")
     repairs = {
         "unwrap_array": F.when(F.json_array_length(value) == 1, F.regexp_extract(value, r"(?s)\[(.*)\]", 1)),
         "unwrap_string": F.when(value.rlike(r'\A\s*+"'), F.try_parse_json(value).try_cast("string")),
         "drop_trailing_comma": F.regexp_replace(value, r",\s*+\}\s*+\z", "}"),
-        "relax_syntax": F.to_json(F.from_json(value, "map<string, variant>")),
+        "relax_syntax": F.regexp_replace(F.regexp_replace(value, _QUOTED, '"$1$2"'), _IGNORED_NON_NUMBER, "$1null"),
     }
     attempts = F.array(
         *(
@@ -27,4 +34,5 @@ def repair_messages(rejects: DataFrame) -> DataFrame:
     )
     record = ["partition_id", "msg_offset"]
     trips = decode_trips(rejects.where(F.col("reason") == "not_object").select(*record, F.inline(attempts)))
-    return last_per_key(trips, record, ["preference"]).select(*record, "repair", "msg_value")
+    harmless = trips.where(F.col("duration").eqNullSafe(finite(F.col("duration"))))
+    return last_per_key(harmless, record, ["preference"]).select(*record, "repair", "msg_value")

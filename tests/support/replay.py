@@ -18,7 +18,15 @@ def _refuse(constant: str):
     raise ValueError(constant)
 
 
-_DECODER = json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=_refuse)
+class Members(dict):
+    """A JSON object by the last value of each name, that remembers all its ``pairs``."""
+
+    def __init__(self, pairs: list[tuple]):
+        super().__init__(pairs)
+        self.pairs = pairs
+
+
+_DECODER = json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=_refuse, object_pairs_hook=Members)
 
 
 def opening_object(text: str) -> dict | None:
@@ -61,13 +69,14 @@ def decode(text: str | None) -> dict | str:
     if members is None:
         return "not_object"
     try:
-        fields = {"trip_id": _trip_id(members.get("trip_id"))}
+        ids = [None, *(_trip_id(value) for name, value in members.pairs if name == "trip_id")]
     except ValueError:
         return "bad_trip_id"
+    if any(name in TEXT_FIELDS and isinstance(value, dict | list) for name, value in members.pairs):
+        return "nested_field"
+    fields = {"trip_id": ids[-1]}
     for name in TEXT_FIELDS:
         value = members.get(name)
-        if isinstance(value, dict | list):
-            return "nested_field"
         fields[name] = None if value is None else json.dumps(value) if isinstance(value, bool) else str(value)
     return fields if len(fields["start_time"] or "") >= 10 else "no_date"
 

@@ -41,6 +41,9 @@ REASONS = {
     with_start('"trip_id":9223372036854775808'): "bad_trip_id",
     with_start('"trip_id":1e999'): "bad_trip_id",
     '{"trip_id":{},"end_time":[]}': "bad_trip_id",
+    with_start('"trip_id":"abc","trip_id":7'): "bad_trip_id",
+    with_start(r'"trip\u005fid":true,"trip_id":7'): "bad_trip_id",
+    with_start('"end_time":{},"end_time":"later"'): "nested_field",
     '{"end_time":[]}': "nested_field",
     with_start('"to_station_name":{"name":"A"}'): "nested_field",
     "{}": "no_date",
@@ -62,7 +65,11 @@ VALUES = {
     with_start('"trip_id":-9223372036854775808'): ("trip_id", -(2**63)),
     with_start('"trip_id":"null"'): ("trip_id", None),
     with_start('"trip_id":""'): ("trip_id", None),
-    with_start('"trip_id":"abc","trip_id":7'): ("trip_id", 7),
+    with_start('"trip_id":"5","trip_id":7'): ("trip_id", 7),
+    with_start('"trip_id":7,"trip_id":null'): ("trip_id", None),
+    with_start('"trip_id":7.99999999999999999999e0'): ("trip_id", 7),
+    with_start('"trip_id":-0.09223372036854775808999E+20'): ("trip_id", -(2**63)),
+    with_start('"trip_id":0e999'): ("trip_id", 0),
     with_start('"gps":{"trip_id":"abc"}'): ("trip_id", None),
     with_start('"tripduration":1.50'): ("tripduration", "1.50"),
     with_start('"tripduration":1E+999'): ("tripduration", "1E+999"),
@@ -115,7 +122,8 @@ def test_agrees_with_a_plain_parser_on_mutated_messages(spark, mutated_messages)
 
 
 def test_field_profile_agrees_with_a_plain_parser_on_mutated_messages(spark, mutated_messages):
-    types = {replay.Number: "number", str: "string", bool: "boolean", dict: "object", list: "array", type(None): "null"}
+    types = {replay.Number: "number", str: "string", bool: "boolean", list: "array", type(None): "null"}
+    types[replay.Members] = "object"
     objects = filter(None, map(replay.opening_object, mutated_messages))
     expected = Counter((name, types[type(value)]) for members in objects for name, value in members.items())
     profile = profile_fields(as_log(spark, mutated_messages).withColumn("msg_time", F.current_timestamp()))
@@ -146,6 +154,16 @@ def test_repairs_recover_intact_trips_and_guess_nothing(spark, tmp_path):
     assert [(row.repair, replay.decode(row.msg_value)) for row in repaired] == [(name, fields) for name in repairable]
 
 
+def test_repairs_keep_the_spelling_of_numbers_and_offer_no_duration_that_spoils_a_mean(spark, tmp_path):
+    numbers = "{'start_time':'2025-03-01','from_station_name':1.50,'tripduration':1e2,'note':\"it's: NaN\",'x':-Infinity}"
+    spoilt = [with_start(f'"tripduration":{value}') for value in ("NaN", "-Infinity", '"NaN",', '"1e999",')]
+    log = made_up.log_of([numbers, *spoilt, with_start('"to_station_name":NaN')])
+    (repaired,) = repaired_messages(spark, made_up.write_tables(tmp_path, trip_messages=log)).collect()
+    assert repaired.msg_value == (
+        '{"start_time":"2025-03-01","from_station_name":1.50,"tripduration":1e2,"note":"it\'s: NaN","x":null}'
+    )
+
+
 def durations_of(spark, texts):
     return as_log(spark, texts).select("msg_value", parse_duration("msg_value"))
 

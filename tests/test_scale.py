@@ -1,7 +1,6 @@
 """Properties of the plans that decide whether the jobs hold on a large, skewed log."""
 
 import random
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,25 +9,11 @@ from ridetally.operators.decoding import decode_trips
 from ridetally.plans import answers, changelogs, reports, streams
 from ridetally.sources.tables import read_table
 from tests.support.made_up import log_of, trip, write_table
+from tests.support.settings import session_settings
 
 TRIPS = 12_000
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @pytest.fixture(scope="module")
 def one_date_dir(tmp_path_factory) -> str:
     """A log of eight files in which every trip has the same date, and half of them the same station."""
@@ -64,7 +49,7 @@ def test_scans_read_only_the_columns_in_use(spark, sample_dir, capsys):
     [changelogs.trips_count_changelog, changelogs.station_count_changelog, changelogs.top_three_stations_changelog],
 )
 def test_no_task_replays_a_large_part_of_a_hot_date(spark, one_date_dir, query):
-    with settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
         result = query(spark, one_date_dir, rows_per_slice=100)
         by_task = result.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count(result.columns[-1]))
         sizes = [size for _, size in by_task.collect()]
@@ -72,6 +57,11 @@ def test_no_task_replays_a_large_part_of_a_hot_date(spark, one_date_dir, query):
 
 
 def test_a_hot_day_is_landed_by_several_tasks(spark, one_date_dir, tmp_path):
-    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
         assert streams.trip_landing_stream(spark, one_date_dir, str(tmp_path)).first().trips == TRIPS
     assert len(list((tmp_path / "trip-landing" / "day=2025-03-01").glob("*.parquet"))) >= 4
+
+
+@pytest.mark.parametrize("query", [reports.top_routes_by_month, reports.hourly_demand_profile])
+def test_totals_come_from_the_stored_aggregate_and_not_from_a_second_scan(spark, sample_dir, query):
+    assert not any("trips.parquet" in path for path in query(spark, sample_dir).inputFiles())
