@@ -1,5 +1,6 @@
 """Join rows to a summary of their keys, although one key may hold much of the table."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,16 +21,16 @@ class KeySummary:
     key: str
     hot_hashes: tuple[int, ...]
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "inner", salt_by: Sequence[str] = ()) -> DataFrame:
         """``rows.join(table, key, how)``, with the rows of hot keys salted over all partitions.
 
-        The salt is a hash of the row, so a retried task deals its rows the same way.
+        The salt is a hash of the columns ``salt_by``, by default all, so a retried task deals its rows the same way.
         """
         if not self.hot_hashes:
             return rows.join(self.table, self.key, how)
         is_hot = F.expr(f"xxhash64({self.key}) IN ({', '.join(f'{value}L' for value in self.hot_hashes)})")
         salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
-        salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
+        salted = rows.withColumn("salt", F.pmod(F.hash(*(salt_by or rows.columns)), salts))
         copied = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copied, [self.key, "salt"], how).drop("salt")
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridetally.llm.hot_keys import KeySummary, store_summary
 from ridetally.llm.stages import Stages
 from ridetally.operators.running import cut_into_slices, running_totals
 
@@ -48,10 +49,11 @@ def repeating_weights(cycle: Sequence[float]) -> Weigher:
 class MixPlan:
     """``table`` has a row for each ``source`` and ``budget``: ``source_size``, ``target``, ``passes``, ``threshold``.
 
-    It is stored, so Spark knows its size and broadcasts it when small. Otherwise it splits a hot source in the join.
+    It is stored, so Spark knows its size and broadcasts it when small. Otherwise the ``hot_sources`` are salted.
     """
 
     table: DataFrame
+    hot_sources: tuple[int, ...]
     seed: int
 
     def decide(self, docs: DataFrame, budget: float = 1.0) -> DataFrame:
@@ -72,7 +74,8 @@ class MixPlan:
         rows = docs.select(_source_key(), _draw(self.seed), F.struct("*").alias("row"))
         plan = self.table.where(F.col("budget") == budget).select(_source_key(), "*")
         copies = F.col("passes") + (F.col("draw") < F.col("threshold")).cast("long")
-        return rows.join(plan, "key", "left").withColumn("copies", F.coalesce(copies, F.lit(0)))
+        planned = KeySummary(plan, "key", self.hot_sources).join(rows, "left", salt_by=["draw"])
+        return planned.withColumn("copies", F.coalesce(copies, F.lit(0)))
 
 
 def plan_mix(
@@ -93,7 +96,9 @@ def plan_mix(
     size = F.coalesce(F.col("size").cast("long"), F.lit(0)).alias("size")
     with Stages() as work:
         draws, total = work.store_and_measure(sized.select("source", _draw(seed), size), F.sum("size"))
-        sources = weigh(work.store(draws.groupBy("source").agg(F.sum("size").alias("source_size"))))
+        totals = draws.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
+        summary = store_summary(work, totals.select(_source_key(), "*"), "key")
+        sources = weigh(summary.table.select("source", "source_size"))
         sources = work.store(sources.select("source", "source_size", F.greatest("weight", F.lit(0.0)).alias("weight")))
 
         ceiling = F.col("source_size").cast("double") * max_passes
@@ -109,7 +114,8 @@ def plan_mix(
         )
         thresholds = _thresholds(work, draws.select(_source_key(), "draw", "size"), targets.where("rest > 0"))
         plan = targets.join(thresholds, ["key", "budget"], "left").fillna(0, ["threshold"])
-        return MixPlan(work.keep(plan.select("source", "budget", "source_size", "target", "passes", "threshold")), seed)
+        plan = work.keep(plan.select("source", "budget", "source_size", "target", "passes", "threshold"))
+    return MixPlan(plan, summary.hot_hashes, seed)
 
 
 def _source_key() -> Column:

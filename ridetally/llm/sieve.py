@@ -16,12 +16,16 @@ def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
     return sift(rows, few, key).join(few.hint("merge"), key)
 
 
+def left_join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """The left join of ``rows`` and the stored table ``few`` on ``key``. It reads ``rows`` twice."""
+    joined = sift(rows, few, key).join(few.hint("merge"), key, "left")
+    return joined.unionByName(sift(rows, few, key, "left_anti"), allowMissingColumns=True)
+
+
 def without_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
     """The rows, unchanged, whose ``key`` is not in the stored table ``few``."""
-    listed = few.select(F.col(key).alias("listed")).hint("merge")
-    packed = rows.select(key, F.struct("*").alias("row"))
-    cleared = sift(packed, few, key).join(listed, F.col(key) == F.col("listed"), "left_anti")
-    return sift(packed, few, key, "left_anti").union(cleared).select("row.*")
+    packed, listed = rows.select(key, F.struct("*").alias("row")), few.select(key, F.lit(True).alias("listed"))
+    return left_join_few(packed, listed, key).where(F.col("listed").isNull()).select("row.*")
 
 
 def sift(rows: DataFrame, few: DataFrame, key: str, how: str = "left_semi") -> DataFrame:

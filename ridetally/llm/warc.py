@@ -23,6 +23,7 @@ from pyspark.sql.types import DataType
 from ridetally.llm.corpus import one_row_per_id, text_or_empty
 from ridetally.llm.files import committed_file, new_folder, open_stream
 from ridetally.llm.hot_keys import store_summary
+from ridetally.llm.sieve import left_join_few
 from ridetally.llm.stages import Stages
 
 CAPTURE = (
@@ -67,7 +68,7 @@ def write_archives(
         )
         copies = store_summary(work, originals.where("rows > 1"), "digest").join(large.select("page_id", "digest"))
         revisits = work.store(copies.where("page_id != original.page_id").select("page_id", "original"))
-        records = pages.join(revisits, "page_id", "left").sortWithinPartitions("page_id")
+        records = left_join_few(pages, revisits, "page_id").sortWithinPartitions("page_id")
         write = partial(_write_archive, folder.path, quote(crawl, safe=""))
         return work.keep(records.mapInArrow(write, "archive string, records long, bytes long"))
 
