@@ -25,7 +25,7 @@ from ridetally.llm.hot_keys import store_summary
 from ridetally.llm.stages import Stages, shuffle_partitions
 from ridetally.llm.warc import CAPTURE, escape_url, list_archives, scan_captures
 
-_URL = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*)://(?:[^/?#]*@)?(?P<host>[^/?#]*?)(?::(?P<port>\d*))?(?P<rest>[/?].*)?")
+_URL = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*)://(?:[^/?]*@)?(?P<host>[^/?]*?)(?::(?P<port>\d*))?(?P<rest>[/?].*)?")
 _DEFAULT_PORTS = {"http": "80", "https": "443"}
 _SAMPLES_PER_RANGE = 8
 

@@ -132,7 +132,8 @@ def _water_level(sources: DataFrame, ceiling: Column, budget: float) -> float:
     level = 0.0
     while True:
         is_capped = ceiling <= F.col("weight") * level
-        capped, free = sources.agg(F.sum(F.when(is_capped, ceiling)), F.sum(F.when(~is_capped, F.col("weight")))).first()
+        sums = F.sum(F.when(is_capped, ceiling)), F.sum(F.when(~is_capped, F.col("weight")))
+        capped, free = sources.agg(*sums).first()
         raised = (budget - (capped or 0)) / free if free else level
         if raised <= level:
             return level

@@ -52,7 +52,7 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``score``: the probability that the row's whole ``text`` is like the trusted documents.
 
-        Nothing but the text is read, so null ids and repeated rows stay as they are. A null text scores as an empty one.
+        Nothing but the text is read, so null ids and repeated rows stay as they are. A null text counts as empty.
         """
 
         def chances(texts: pa.Array) -> pa.Array:
@@ -78,7 +78,7 @@ def fit_quality(docs: DataFrame, trusted_ids: DataFrame, prior: float | None = N
 
     @F.arrow_udf("array<double>")
     def describe(texts: pa.Array) -> pa.Array:
-        return map_portions(lambda some: as_lists(text_features(some).ravel(), np.full(len(some), len(FEATURES))), texts)
+        return map_portions(_feature_lists, texts)
 
     with Stages() as work:
         unlabelled = work.store(docs.select("doc_id", describe(text_or_empty()).alias("features")))
@@ -160,12 +160,18 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.column_stack([*rates, *shapes, np.log1p(counts)])
 
 
+def _feature_lists(texts: pa.Array) -> pa.Array:
+    return as_lists(text_features(texts).ravel(), np.full(len(texts), len(FEATURES)))
+
+
 def _count_cells(
     trusted: DataFrame, unlabelled: DataFrame, cuts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The levels of every occupied cell, with its numbers of trusted and of all documents."""
     cell = " + ".join(
-        f"if(features[{place}] > {cut!r}D, {_LEVELS**place}, 0)" for place, own in enumerate(cuts.tolist()) for cut in own
+        f"if(features[{place}] > {cut!r}D, {_LEVELS**place}, 0)"
+        for place, own in enumerate(cuts.tolist())
+        for cut in own
     )
     both = trusted.selectExpr(f"{cell} AS cell", "true AS trusted").union(unlabelled.selectExpr(cell, "false"))
     counts = both.groupBy("cell").agg(F.count_if("trusted"), F.count_if(~F.col("trusted")))

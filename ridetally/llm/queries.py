@@ -72,7 +72,7 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality, learnt from the documents labelled good outside the held-out fifth and no other label."""
+    """Each document's quality, learnt from no label but those of good documents outside the held-out fifth."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _fold(5) == 0
     trusted = read_corpus_table(spark, data_dir, "labels").where(~held_out & (F.col("quality") == 1))
     return _predictions(fit_quality(docs, trusted).score(docs), held_out, GOOD_FROM)

@@ -116,7 +116,7 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``score``: the probability that the row's whole ``text`` is toxic.
 
-        Nothing but the text is read, so null ids and repeated rows stay as they are. A null text scores as an empty one.
+        Nothing but the text is read, so null ids and repeated rows stay as they are. A null text counts as empty.
         """
 
         @F.arrow_udf("double")

@@ -26,7 +26,8 @@ def test_held_out_documents_of_both_classes_are_recognised(spark, data_root, lab
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == held_fold)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= threshold)
     for value in (0, 1):
-        assert np.mean([row.predicted == value for row in rows if row.held_out and truth.get(row.doc_id) == value]) > accuracy
+        right = [row.predicted == value for row in rows if row.held_out and truth.get(row.doc_id) == value]
+        assert np.mean(right) > accuracy
 
 
 @pytest.mark.parametrize("label", QUERIES)

@@ -37,14 +37,15 @@ def test_exactly_the_matches_within_the_error_budget_are_found(spark, block_byte
     assert 20 < sum(map(bool, expected.values())) < len(texts) - 10
 
 
-def test_the_sample_s_copied_items_are_caught_and_nothing_else(spark, sample_dir, sample_rows, sample_texts):
+def test_items_copied_into_the_sample_are_caught_and_nothing_else(spark, sample_dir, sample_rows, sample_texts):
     items = {row["item_id"]: row["text"] for row in sample_rows("benchmark")}
     for row in benchmark_leaks(spark, sample_dir).collect():
         text = sample_texts[row.doc_id]
         assert row.contaminated >= any(item in text for item in items.values())
         if row.contaminated:
             pattern = brute_force.plain_words(items[row.closest_item])
-            assert row.edits == min(brute_force.distances(pattern, brute_force.plain_words(text), 0)) <= len(pattern) / 5
+            distances = brute_force.distances(pattern, brute_force.plain_words(text), skip_cost=0)
+            assert row.edits == min(distances) <= len(pattern) / 5
 
 
 def test_odd_rows_and_items(spark, odd_docs):

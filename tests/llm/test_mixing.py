@@ -1,6 +1,5 @@
 """Source mixing against sharing the budget out step by step."""
 
-import random
 from collections import Counter
 
 import pytest
@@ -33,7 +32,7 @@ def test_sample_sources_come_within_half_a_document_of_their_targets(spark, samp
 
 def test_budgets_nest_caps_cascade_and_thresholds_cut_the_order_of_the_draws(spark):
     source = F.when(F.col("id") < 60, "tiny").when(F.col("id") < 3_000, None).otherwise("hot")
-    sized = spark.range(40_000).select(F.col("id").alias("doc_id"), source.alias("source"), (F.col("id") % 7).alias("size"))
+    sized = spark.range(40_000).select(F.expr("id AS doc_id"), source.alias("source"), F.expr("id % 7 AS size"))
     weights, totals = {"tiny": 5, None: 1, "hot": 3}, dict(sized.groupBy("source").sum("size").collect())
     plan, smaller = plan_mix(sized, fixed_weights(weights), budgets=[0.1, 1.0, 9.0]), Counter()
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id"), 4)
