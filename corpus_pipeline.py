@@ -15,7 +15,7 @@ from ridetally.llm.stages import Stages
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the model learnt from the data folder's labels rejects. Each row is judged by its text alone."""
+    """Drop the rows that the model learnt from the data folder's labels rejects, each judged by its text alone."""
     return toxicity_model(spark, sf_dir).drop_toxic(docs, TOXIC_FROM)
 
 
