@@ -10,6 +10,7 @@ from ridetally.sources.scratch import materialize
 from ridetally.sources.stores import VersionedTable
 
 _SUMS = "date string, totalDuration double, count bigint"
+_ADDITIVE = ("totalDuration", "count")
 _REACH = "partition_id bigint, last_offset bigint, last_time timestamp, records bigint"
 _VERSIONS_PER_RUN = 10**8
 
@@ -43,7 +44,7 @@ class DurationTotals:
         lies beyond the highest offset or the latest time merged from its partition. If records turn up behind both,
         they cannot be told from merged ones, and the run fails and does not lose them.
 
-        New sums and the reach of each partition are first saved in one commit, so a crashed run is finished by the next.
+        New sums and each partition's reach are first saved in one commit, so the next run finishes a crashed one.
         """
         self._apply_journal()
         merged = self._journal.read().groupBy("partition_id")
@@ -82,11 +83,11 @@ class DurationTotals:
             sums = self._journal.read().where(F.col("date").isNotNull())
             for (load,) in sorted(sums.select("load").distinct().collect()):
                 own = sums.where(F.col("load") == load).groupBy("date")
-                own = own.agg(*(F.sum(name).alias(name) for name in ("totalDuration", "count")))
+                own = own.agg(*(F.sum(name).alias(name) for name in _ADDITIVE))
                 self._add(own, load, run * _VERSIONS_PER_RUN + load)
 
     def _add(self, added: DataFrame, load: int, version: int) -> None:
         stored = self.table.read().select("date", F.struct("*").alias("stored"))
-        sums = ((F.zeroifnull(name) + F.zeroifnull(f"stored.{name}")).alias(name) for name in ("totalDuration", "count"))
+        sums = ((F.zeroifnull(name) + F.zeroifnull(f"stored.{name}")).alias(name) for name in _ADDITIVE)
         loads = F.array_union(F.coalesce("stored.loads", F.array()), F.array(F.lit(load).cast("bigint")))
         self.table.upsert(added.join(stored, "date", "left").select("date", *sums, loads.alias("loads")), version)

@@ -103,16 +103,6 @@ def model_input(trips: DataFrame) -> DataFrame:
     )
 
 
-def _fit_factors(cells: DataFrame, factors: tuple[_Factor, ...]) -> tuple[list[DataFrame], DataFrame]:
-    """The effects of each factor in turn, and the cells with what all of them leave unexplained."""
-    effects = []
-    for factor in factors:
-        effects.append(factor.estimate(cells))
-        cells = factor.look_up(cells, effects[-1])
-        cells = cells.withColumn("unexplained", F.expr("unexplained - trips * effect")).drop("effect")
-    return effects, cells
-
-
 @dataclass(frozen=True)
 class DurationModel:
     """The log of the duration as a sum of effects: round trip or not, hour and kind of day, and the stations.

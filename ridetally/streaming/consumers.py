@@ -85,6 +85,7 @@ class TopThreeFromCounts(PublishingJob, AggregationJob):
     def _hand_on(self, changed: DataFrame, batch_id: int) -> None:
         counts = self._state_table("last_counts", changed.schema, [*_SITE_DATE, "station"], cluster_by="date")
         counts.upsert(changed, batch_id)
-        standings = counts.read(near=changed).join(changed.select(*_SITE_DATE).distinct(), list(_SITE_DATE), "left_semi")
+        touched = changed.select(*_SITE_DATE).distinct()
+        standings = counts.read(near=touched).join(touched, list(_SITE_DATE), "left_semi")
         updates = podiums(standings, _SITE_DATE).select(*_SITE_DATE, *podium_lists())
         self.sink.publish(SITE_TOP_THREE.encode(updates), batch_id)

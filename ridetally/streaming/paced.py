@@ -145,7 +145,8 @@ class ThrottledUpdates(PacedJob):
             .withColumns({"interval_end": (tick + 1) * self.tick_seconds, "averageDuration": own_average()})
         )
         self.sink.publish(DATE_UPDATES.encode(updates), version)
-        self._sums.replace(sums.groupBy("date", F.when(tick >= clock, tick).alias("tick")).agg(*_pooled_sums()), version)
+        if_open = F.when(tick >= clock, tick).alias("tick")
+        self._sums.replace(sums.groupBy("date", if_open).agg(*_pooled_sums()), version)
 
 
 class ClosedDates(PacedJob):

@@ -19,9 +19,8 @@ class StationStock(PublishingJob, AggregationJob):
 
     def _aggregate(self, records: DataFrame) -> DataFrame:
         """A row for each bike with its ``current`` ride, and one without a bike for each station ``name``."""
-        keys = F.expr(
-            "stack(3, bike_no, NULL, struct(started, record_id, destination), NULL, origin, NULL, NULL, destination, NULL)"
-        )
+        of_bike = "bike_no, NULL, struct(started, record_id, destination)"
+        keys = F.expr(f"stack(3, {of_bike}, NULL, origin, NULL, NULL, destination, NULL)")
         booked = usable_rides(records).select(keys.alias("bike_no", "name", "ride"))
         return booked.groupBy("bike_no", "name").agg(F.max("ride").alias("current"))
 

@@ -184,8 +184,8 @@ def awkward_tables(seed: int, size: int = 700) -> dict[str, list[dict]]:
     ]
     lines = export_of(dice.choice(trips)[0] for _ in range(size))
     rides = [
-        {**dice.choice(trips)[0], "record_id": number, "msg_time": FIRST_DAY, "bike_no": dice.choice((None, *range(12)))}
-        for number in dice.sample(range(2 * size), size)
+        {**dice.choice(trips)[0], "record_id": n, "msg_time": FIRST_DAY, "bike_no": dice.choice((None, *range(12)))}
+        for n in dice.sample(range(2 * size), size)
     ]
     return {
         "trip_messages": messages,

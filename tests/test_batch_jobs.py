@@ -59,7 +59,8 @@ def test_the_application_reads_loads_in_line_order(spark, folder):
 
 
 def test_a_load_that_fails_its_count_publishes_nothing_and_can_be_retried(spark, folder, monkeypatch):
-    lines, topic = spark.createDataFrame(export_of([trip(), trip()]), SCHEMAS["trips"]), FolderSource(spark, folder.path)
+    lines = spark.createDataFrame(export_of([trip(), trip()]), SCHEMAS["trips"])
+    topic = FolderSource(spark, folder.path)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="none was published"):
         patch.setattr(lines, "count", lambda: 3)
         load_export(lines, folder, "a")

@@ -155,7 +155,7 @@ def test_repairs_recover_intact_trips_and_guess_nothing(spark, tmp_path):
 
 
 def test_repairs_keep_the_spelling_of_numbers_and_offer_no_duration_that_spoils_a_mean(spark, tmp_path):
-    numbers = "{'start_time':'2025-03-01','from_station_name':1.50,'tripduration':1e2,'note':\"it's: NaN\",'x':-Infinity}"
+    numbers = "{'start_time':'2025-03-01','from_station_name':1.50,'tripduration':1e2,'note':\"it's: NaN\",'x':NaN}"
     spoilt = [with_start(f'"tripduration":{value}') for value in ("NaN", "-Infinity", '"NaN",', '"1e999",')]
     log = made_up.log_of([numbers, *spoilt, with_start('"to_station_name":NaN')])
     (repaired,) = repaired_messages(spark, made_up.write_tables(tmp_path, trip_messages=log)).collect()

@@ -33,7 +33,8 @@ class Site:
     log: str = "trip_messages"
 
     def __post_init__(self):
-        self.source = FolderSource(self.folder.spark, (self.folder / "input").path, SCHEMAS[self.log], files_per_batch=1)
+        topic = self.folder / "input"
+        self.source = FolderSource(topic.spark, topic.path, SCHEMAS[self.log], files_per_batch=1)
         self.sink = FolderSink(self.folder / "results")
         self.progress = (self.folder / "progress").path
 

@@ -20,7 +20,7 @@ def at(text: str) -> datetime:
 
 def record(partition: int, offset: int, time: str, value, key: str | None = None, **more) -> dict:
     text = json.dumps(value) if isinstance(value, dict) else value
-    return {"partition_id": partition, "msg_offset": offset, "msg_time": at(time), "msg_key": key, "msg_value": text} | more
+    return dict(partition_id=partition, msg_offset=offset, msg_time=at(time), msg_key=key, msg_value=text, **more)
 
 
 def count(site: int, offset: int, key: str | None, value: int, size: int = 8) -> dict:
@@ -129,7 +129,12 @@ EXPECTED = {
         (6, 0, 1, 1.0, None, "Y"),
         (1, 9, 1, 1.0, 60.0, "Y"),
     ],
-    "station_net_flow": [("X", FRI, 2, 1, -1, 1), ("Y", FRI, 2, 2, 0, 1), ("X", SAT, 0, 1, 1, 0), ("Y", SAT, 1, 0, -1, 1)],
+    "station_net_flow": [
+        ("X", FRI, 2, 1, -1, 1),
+        ("Y", FRI, 2, 2, 0, 1),
+        ("X", SAT, 0, 1, 1, 0),
+        ("Y", SAT, 1, 0, -1, 1),
+    ],
     "peak_trips_under_way": [(FRI, 4, 2, "08:20:00"), (SAT, 1, 2, "00:00:00")],
     "duration_consistency_check": [
         (6, "bad_duration", 300, None),
