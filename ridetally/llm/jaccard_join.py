@@ -6,8 +6,8 @@
    of reaching the threshold falls below the tolerance (BayesLSH-Lite; Satuluri and Parthasarathy, 2012).
 4. The rest are verified on their whole shingle sets, so no link is false.
 
-Texts are shuffled once, for step 4. Counting the links inside a group of n different near copies is work of the
-order n squared whatever the method; it is spread over tiles of bounded size.
+Only the candidates' texts are shuffled, for step 4. Counting the links inside a group of n different near copies is
+work of the order n squared; it is spread over tiles of bounded size.
 """
 
 import math
@@ -25,6 +25,7 @@ from ridetally.llm.arrays import as_lists, bounds_of, scramble, text_portions
 from ridetally.llm.components import connected_components
 from ridetally.llm.corpus import one_row_per_id
 from ridetally.llm.hot_keys import store_summary
+from ridetally.llm.sieve import join_few, sift, without_few
 from ridetally.llm.stages import Stages
 from ridetally.llm.tiles import (
     BLOCK_ROWS,
@@ -117,7 +118,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     classes = _join(docs, settings).classes
     with Stages() as work:
         later = work.keep(classes.where("doc_id != class_id").select("doc_id"))
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+    return without_few(docs, later, "doc_id")
 
 
 def _join(docs: DataFrame, settings: JoinSettings) -> SimilarDocuments:
@@ -127,7 +128,7 @@ def _join(docs: DataFrame, settings: JoinSettings) -> SimilarDocuments:
         distinct = sketches.groupBy("digest", "words", "signature")
         sets = store_summary(work, distinct.agg(F.min("doc_id").alias("id"), F.count("*").alias("rows")), "digest")
         candidates = work.store(_candidates(work, sets.table, settings))
-        with_texts = candidates.join(texts.toDF("id", "text"), "id")
+        with_texts = join_few(texts.toDF("id", "text"), candidates, "id")
         verified = work.keep(verify_pairs(with_texts, partial(_verify, settings), _VERIFIED))
 
         components = connected_components(work, verified.select(F.col("id").alias("a"), F.col("root").alias("b")))
@@ -159,7 +160,7 @@ def _candidates(work: Stages, sets: DataFrame, settings: JoinSettings) -> DataFr
     )
     shared = store_summary(work, bucket_blocks(members, settings.block_rows).where("rows > 1"), "bucket")
     signatures = sets.select("id", "words", "signature", F.col("rows").alias("copies"))
-    crowded = shared.join(members.drop("words")).drop("rows").join(signatures, "id")
+    crowded = shared.join(sift(members.drop("words"), shared.table, "bucket")).drop("rows").join(signatures, "id")
     return screen_pairs(crowded, partial(_bayesian_test, settings), carry=["id", "copies"])
 
 
