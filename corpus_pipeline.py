@@ -5,6 +5,8 @@ unchanged, whatever further columns there are. In all of them a null text reads
 an empty table gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetally.llm.corpus import read_corpus_table
@@ -12,6 +14,7 @@ from ridetally.llm.decontamination import drop_contaminated
 from ridetally.llm.jaccard_join import drop_near_duplicates
 from ridetally.llm.queries import TOXIC_FROM, sizes, standard_mix, store_tokens, toxicity_model
 from ridetally.llm.stages import Stages
+from ridetally.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,18 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             work.release(*stored)
             stored = [docs]
         return output(spark, docs, sf_dir, output_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line or through spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new or empty folder for the token records")
+    args = parser.parse_args()
+    records = run(build_session("corpus-pipeline"), args.data, args.output)
+    count, tokens = records.selectExpr("count(*)", "zeroifnull(sum(n_tokens))").first()
+    print(f"wrote and read back {count} records with {tokens} tokens")
+
+
+if __name__ == "__main__":
+    main()
