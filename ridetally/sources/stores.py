@@ -136,9 +136,12 @@ class VersionedTable:
         commits = self._commits()
         earlier = [commit for commit in commits if commit.version < commits[-1].version]
         live, dead = self._live(earlier), []
+        # The newest snapshot's folder stays even when it is empty, because it hides all that came before it.
+        newest = [commit for commit in earlier if commit.kind == _SNAPSHOT][-1:]
         for commit in earlier:
             parts = [part for part in self._parts_of(commit) if commit not in live.get(part, ())]
-            dead += [(commit, part) for part in ([_WHOLE] if parts == self._parts_of(commit) else parts)]
+            is_spent = parts == self._parts_of(commit) and commit not in newest
+            dead += [(commit, part) for part in ([_WHOLE] if is_spent else parts)]
         return dead
 
     def _part(self) -> Column:

@@ -55,6 +55,7 @@ class PacedJob(PublishingJob):
         self.tick_seconds = tick_seconds
         self._open_ticks = self._state_table("open_ticks", _TICKS)
         self._census = self._state_table("census", _TICKS)
+        self._has_counted = False
 
     def _tick(self) -> Column:
         return floor_div(F.unix_seconds("msg_time"), self.tick_seconds).alias("tick")
@@ -80,16 +81,18 @@ class PacedJob(PublishingJob):
         return _literal(clock), _literal(self._clock(version + 1))
 
     def _first_unread(self, read: DataFrame, clock: int | None, is_open: Column, version: int) -> int | None:
-        """A census is taken anew only once it has been worked off, so a backlog is counted once, by its times alone."""
+        """A backlog is counted once, by its times alone. The census is renewed when it has been worked off, and after
+        a restart, as records may have expired meanwhile.
+        """
 
         def first_short() -> int | None:
             both = self._census.read().where(is_open).union(read.select("tick", -F.col("records")))
             return _first_tick(both.groupBy("tick").agg(F.sum("records").alias("unread")).where("unread > 0"))
 
-        if self._census.is_empty() or (unread := first_short()) is None:
+        if not self._has_counted or (unread := first_short()) is None:
             stored = self.source.read() if clock is None else self.source.read_since(clock * self.tick_seconds)
             self._census.replace(stored.groupBy(self._tick()).agg(F.count("*").alias("records")), version)
-            unread = first_short()
+            unread, self._has_counted = first_short(), True
         return unread
 
 
