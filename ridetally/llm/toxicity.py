@@ -224,15 +224,12 @@ def _count_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _term_uses(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
     """The terms that toxic texts favour most, and their uses by fold, label (toxic first) and term."""
+    by_cell = F.array(*(F.expr(f"sum(if(cell = {cell}, uses, 0))") for cell in range(2 * _FOLDS)))
     counts = sample.mapInArrow(_count_uses, "term long, cell long, uses long").groupBy("term")
-    counts = counts.agg(
-        F.expr("sum(if(cell % 2 = 0, uses, 0))").alias("toxic"),
-        F.sum("uses").alias("all"),
-        F.expr("collect_list(array(cell, uses))").alias("cells"),  # One entry for each run of the bounded sample.
-    )
-    promising = counts.where(F.col("toxic") > _MOST_USES_A_TEXT).orderBy(F.expr("(all + 10) / toxic"), "term")
-    totals = f"transform(sequence(0, {2 * _FOLDS - 1}), c -> aggregate(cells, 0L, (n, x) -> n + if(x[0] = c, x[1], 0)))"
-    found = promising.selectExpr("term", f"{totals} AS uses").limit(max_terms).collect()
+    counts = counts.agg(F.expr("sum(if(cell % 2 = 0, uses, 0)) AS toxic"), F.expr("sum(uses) AS total"), by_cell)
+    promising = counts.where(F.col("toxic") > _MOST_USES_A_TEXT).toDF("term", "toxic", "total", "uses")
+    weight = F.col("toxic") / (F.col("total") + _DOUBTFUL_USES)
+    found = promising.orderBy(weight.desc(), "term").limit(max_terms).collect()
     uses = np.array([row.uses for row in found], np.int64).reshape(-1, _FOLDS, 2).transpose(1, 2, 0)
     return np.array([row.term for row in found], np.int64).view(np.uint64), uses
 
