@@ -32,9 +32,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def broadcast(spark: SparkSession, value: Value) -> Callable[[], Value]:
-    """Broadcast an object of this package together with its code. A task calls the result once to get its copy."""
-    shared = spark.sparkContext.broadcast(cloudpickle.dumps(value))
-    return lambda: cloudpickle.loads(shared.value)
+    """Broadcast an object of this package together with its code. Calling the result in a task gives the worker's copy.
+
+    A worker keeps a broadcast while its tasks use it, so the copy is unpacked once and lasts from task to task.
+    """
+    shared = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    def load() -> Value:
+        if "copy" not in shared.value:
+            shared.value["copy"] = cloudpickle.loads(shared.value["packed"])
+        return shared.value["copy"]
+
+    return load
 
 
 class Stages(Workspace):

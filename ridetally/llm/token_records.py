@@ -24,7 +24,7 @@ from ridetally.llm.arrays import as_lists, bounds_of, portions, run_bounds, text
 from ridetally.llm.checksums import Crc32c
 from ridetally.llm.files import committed_file, new_folder, open_seekable
 from ridetally.llm.stages import Stages, broadcast, shuffle_partitions
-from ridetally.llm.tokenizing import Encoder, Vocabulary
+from ridetally.llm.tokenizing import Encoder
 from ridetally.sources.folders import Folder
 
 _LENGTH, _CHECKSUM, _HEADER = "<Q", "<I", "<q?B"
@@ -45,13 +45,14 @@ def write_token_records(
     A null or empty text gives just the end id. Every row is a record, repeated ones too; rows without an id come
     first, and rows that share one are ordered by text. Other columns are ignored. An empty table gives an empty index.
     """
-    spark, vocabulary = docs.sparkSession, Vocabulary.from_file(tokenizer_file)
+    spark, encoder = docs.sparkSession, Encoder(tokenizer_file)
     if not 0 <= end_id < 1 << 31:
         raise ValueError(f"end_id must be a non-negative 32-bit integer, not {end_id}")
     folder = new_folder(spark, path)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    dealt = texts.repartitionByRange(shards, "doc_id") if shards else texts.repartitionByRange("doc_id")
-    write = partial(_write_shard, folder.path, broadcast(spark, vocabulary), end_id)
+    place = F.col("doc_id"), F.substring("text", 1, 64)  # The text's beginning parts the rows of a crowded id.
+    dealt = texts.repartitionByRange(shards, *place) if shards else texts.repartitionByRange(*place)
+    write = partial(_write_shard, folder.path, broadcast(spark, encoder), end_id)
     with Stages() as work:
         entries = work.store(dealt.sortWithinPartitions("doc_id", "text").mapInArrow(write, _INDEX))
         totals = entries.groupBy("shard").agg(F.sum("n_tokens").alias("tokens"))
@@ -98,14 +99,13 @@ def _frame(payloads: list[bytes], checksums: Crc32c) -> list[bytes]:
 
 
 def _write_shard(
-    folder: str, load_vocabulary: Callable[[], Vocabulary], end_id: int, batches: Iterable[pa.RecordBatch]
+    folder: str, load_encoder: Callable[[], Encoder], end_id: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     batches = text_portions(batches, _ENCODED_AT_ONCE)
     if (first := next(batches, None)) is None:
         return
-    vocabulary = load_vocabulary()
-    shard, encoder, checksums = TaskContext.get().partitionId(), Encoder(vocabulary), Crc32c()
-    width = 2 if max(vocabulary.size, end_id + 1) <= 1 << 16 else 4
+    shard, encoder, checksums = TaskContext.get().partitionId(), load_encoder(), Crc32c()
+    width = 2 if max(encoder.size, end_id + 1) <= 1 << 16 else 4
     ending, offset, start = end_id.to_bytes(width, "little"), 0, 0
     with committed_file(folder, _shard_name(shard)) as stream:
         for batch in chain([first], batches):

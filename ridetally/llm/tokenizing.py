@@ -1,57 +1,27 @@
-"""Encode texts with the tokenizers library, giving it each distinct word of a batch only once."""
+"""Encode texts with the tokenizers library, giving it a word that recurs only once."""
 
 import json
 import os
-from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ridetally.llm.arrays import bounds_of
-from ridetally.llm.words import utf8_bytes
+from ridetally.llm.words import between, is_any_of, utf8_bytes
 
 # The bytes beyond ASCII with which a white-space character can begin in UTF-8.
 _BLANK_LEAD_BYTES = [0xC2, 0xE1, 0xE2, 0xE3]
 _WORDS_PER_STRING = 256
 _STRINGS_PER_CALL = 64
+_STOPS = ".,"
+_MEMORY_BYTES = 32 << 20
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """A tokenizer file's content, so that executors need not have the file.
-
-    A plain byte-level BPE never lets a token or its context reach across a blank that is followed by something other
-    than white space. For such a tokenizer, ``opens_word`` flags the bytes that may follow that blank and
-    ``token_bytes`` is the length of each token. For any other both are None, and texts are encoded as they are.
-    """
-
-    definition: str
-    size: int
-    opens_word: np.ndarray | None
-    token_bytes: np.ndarray | None
-
-    @classmethod
-    def from_file(cls, path: str) -> "Vocabulary":
-        """Read a ``tokenizer.json``."""
-        definition = Path(path).read_text("utf-8")
-        settings, tokens = json.loads(definition), Tokenizer.from_str(definition).get_vocab()
-        size = max(tokens.values()) + 1
-        if not _splits_at_blanks(settings):
-            return cls(definition, size, None, None)
-        token_bytes = np.zeros(size, np.int64)
-        token_bytes[list(tokens.values())] = list(map(len, tokens))
-        opens_word = np.arange(256) > ord(" ")
-        opens_word[_BLANK_LEAD_BYTES] = False
-        for added in settings["added_tokens"]:
-            content = added["content"].encode()
-            token_bytes[added["id"]], opens_word[content[0]] = len(content), False
-        return cls(definition, size, opens_word, token_bytes)
-
-
-def _splits_at_blanks(settings: dict) -> bool:
+def _splits_into_words(settings: dict) -> bool:
     splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     return (
         (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
@@ -60,33 +30,68 @@ def _splits_at_blanks(settings: dict) -> bool:
         and not (settings.get("normalizer") or splitter.get("add_prefix_space"))
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(
-            " " in added["content"] or any(map(added.get, ("lstrip", "rstrip", "single_word")))
+            set(added["content"]) & {" ", *_STOPS} or any(map(added.get, ("lstrip", "rstrip", "single_word")))
             for added in settings["added_tokens"]
         )
     )
 
 
 class Encoder:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded."""
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on every core.
-        self._vocabulary, self._tokenizer = vocabulary, Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    It holds the content of a ``tokenizer.json``, so executors need not have the file. A plain byte-level BPE never lets
+    a token or its context reach across a blank that is followed by something other than white space, nor from a letter
+    to a full stop or comma. For such a tokenizer texts are cut there, and the ids of a bounded number of these words
+    are remembered. With any other, texts are encoded as they are.
+    """
+
+    def __init__(self, path: str) -> None:
+        self._definition = Path(path).read_text("utf-8")
+        settings, tokens = json.loads(self._definition), Tokenizer.from_str(self._definition).get_vocab()
+        self.size, self._by_word = max(tokens.values()) + 1, _splits_into_words(settings)
+        self._token_bytes = np.zeros(self.size, np.int64)
+        self._token_bytes[list(tokens.values())] = list(map(len, tokens))
+        self._opens_word = np.arange(256) > ord(" ")
+        self._opens_word[_BLANK_LEAD_BYTES] = False
+        for added in settings["added_tokens"]:
+            content = added["content"].encode()
+            self._token_bytes[added["id"]], self._opens_word[content[0]] = len(content), False
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+        self._loaded: Tokenizer | None = None
+
+    @property
+    def _tokenizer(self) -> Tokenizer:
+        if self._loaded is None:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on every core.
+            self._loaded = Tokenizer.from_str(self._definition)
+            self._loaded.no_truncation()
+            self._loaded.no_padding()
+        return self._loaded
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text in them. A missing text has none."""
-        if self._vocabulary.token_bytes is None:
+        if not self._by_word:
             return self._encode_each(texts.fill_null(""))
         data, text_bounds = utf8_bytes(texts)
         is_cut = self._word_starts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = _strings(data, cuts).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
+        ids = self._recall_or_encode(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
 
+    def _recall_or_encode(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of distinct words. Frequent words are met early, so it is the latest that a full memory forgets."""
+        among_words = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[among_words[among_words >= 0]] = np.flatnonzero(among_words >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
+        if self._known_words.nbytes + new.nbytes + ids.nbytes <= _MEMORY_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Calls into the library are dear, so words go in joined and their ids are told apart by byte length."""
         data, word_bounds = utf8_bytes(words)
@@ -94,13 +99,13 @@ class Encoder:
         opens_string[:-1] |= np.diff(word_bounds) < 2
         opens_string[::_WORDS_PER_STRING] = True
         ids, _ = self._encode_each(_strings(data, word_bounds[opens_string]))
-        token_bounds = bounds_of(self._vocabulary.token_bytes[ids])
-        return pa.LargeListArray.from_arrays(np.searchsorted(token_bounds, word_bounds), ids)
+        return pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds), ids)
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        blanks = np.flatnonzero(data[:-1] == ord(" "))
         starts = np.zeros(len(data) + 1, bool)
-        starts[blanks] = self._vocabulary.opens_word[data[1:][blanks]]
+        starts[1:-1] = between(data[:-1], "a", "z") & is_any_of(data[1:], _STOPS.encode())
+        blanks = np.flatnonzero(data[:-1] == ord(" "))
+        starts[blanks] = self._opens_word[data[1:][blanks]]
         return starts
 
     def _encode_each(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

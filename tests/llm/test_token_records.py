@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from ridetally.llm.queries import token_record_digests
 from ridetally.llm.token_records import read_token_records, write_token_records
-from ridetally.llm.tokenizing import Encoder, Vocabulary
+from ridetally.llm.tokenizing import Encoder
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_ROWS, documents, prose
 from tests.support.compare import assert_same_rows
@@ -30,10 +30,10 @@ def plain_ids(path: str, texts: list[str | None]) -> list[list[int]]:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_each_distinct_word_once_changes_no_id(tokenizer_dir, name):
     dice, path = random.Random(7), str(tokenizer_dir / name)
-    pieces = [*"     \n\n\t\r\x85\xa0 　\x1c\x00a1.<é🚲数", "'s", "the", "<|endoftext|>"]
+    pieces = [*"     \n\n\t\r\x85\xa0 　\x1c\x00a1.,<é🚲数", "'s", "the", "<|endoftext|>"]
     texts = [None, *("".join(dice.choices(pieces, k=dice.randrange(14))) for _ in range(5_000))]
-    encoder = Encoder(Vocabulary.from_file(path))
-    for batch in (texts, [None, ""]):
+    encoder = Encoder(path)
+    for batch in (texts[:3_000], [None, ""], texts[2_000:]):
         ids, bounds = encoder.encode(pa.array(batch, pa.string()))
         assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == plain_ids(path, batch)
 
