@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,9 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.ui.showConsoleProgress": "false",
+        # Small jobs spend much of their time noting call sites and starting Hadoop's helper processes.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "",
     }
     session = build_session("ridetally-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
