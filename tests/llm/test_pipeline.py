@@ -39,10 +39,12 @@ def test_planted_documents_go_and_the_rest_is_mixed_and_written(spark, planted_d
     assert list(tmp_path.glob("*.records"))
 
 
-def test_odd_rows_pass_through_all_stages_with_their_columns(spark, odd_docs, planted_dir, tmp_path):
-    docs = odd_docs
+@pytest.mark.parametrize("table", ["odd_docs", "no_docs"])
+def test_odd_rows_or_none_pass_through_all_stages_with_their_columns(spark, request, table, planted_dir, tmp_path):
+    docs = given = request.getfixturevalue(table)
     for name, stage in corpus_pipeline.STAGES[:-1]:
         stage(spark, docs, planted_dir).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
-        assert docs.dtypes == odd_docs.dtypes and keeps_other_columns(docs.collect())
-    assert corpus_pipeline.write_tokens(spark, docs, planted_dir).count() == docs.count() > 0
+        assert docs.dtypes == given.dtypes and keeps_other_columns(docs.collect())
+    assert corpus_pipeline.write_tokens(spark, docs, planted_dir).count() == docs.count()
+    assert docs.isEmpty() == given.isEmpty()
