@@ -185,7 +185,8 @@ def _without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(removed, "doc_id", "left")
+    # Most documents have a list. It packs so well that Spark would broadcast many times the size that it sees.
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(removed.hint("merge"), "doc_id", "left")
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(remaining(F.col("lines")))
     others = [name for name in docs.columns if name.lower() not in ("n_lines", "removed_lines")]
     return rows.withColumn("lines", F.split("row.text", "\n")).select(
