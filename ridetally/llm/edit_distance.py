@@ -4,6 +4,7 @@ from collections.abc import Hashable, Iterator, Sequence
 from os.path import commonprefix
 
 _ANCHOR = 12
+_SMALL_TABLE = 1 << 20
 
 
 def _last_row(pattern: Sequence[Hashable], text: Sequence[Hashable], skip_cost: int) -> Iterator[int]:
@@ -42,19 +43,29 @@ def edit_distance(left: str, right: str) -> int:
 
 
 def within_edits(left: str, right: str, budget: int) -> bool:
-    """Whether ``edit_distance(left, right) <= budget``. Near copies are settled in about linear time."""
+    """Whether ``edit_distance(left, right) <= budget``.
+
+    Near copies are settled in about linear time. Cutting as much off the end of both texts never raises their
+    distance, so unrelated texts are told by their beginnings; only what is left in doubt takes the whole table.
+    """
     if abs(len(left) - len(right)) > budget:
         return False
-    return _upper_bound(left, right) <= budget or edit_distance(left, right) <= budget
+    if _upper_bound(left, right) <= budget:
+        return True
+    cuts = {max(0, min(len(left), len(right)) - 3 * budget // 2), 0}
+    return all(edit_distance(left[: len(left) - n], right[: len(right) - n]) <= budget for n in sorted(cuts)[::-1])
 
 
 def _upper_bound(left: str, right: str) -> int:
     """The cost of an alignment that is pinned at stretches which both texts have near the same place."""
+    if left == right:
+        return 0
     if min(len(left), len(right)) > 4 * _ANCHOR:
         slack = abs(len(left) - len(right)) + 2 * _ANCHOR + len(left) // 64
         for eighths in (4, 3, 5, 2, 6):
             cut = len(left) * eighths // 8
-            found = right.find(left[cut : cut + _ANCHOR], max(0, cut - slack), cut + slack + _ANCHOR)
-            if found >= 0:
+            anchor, first, stop = left[cut : cut + _ANCHOR], max(0, cut - slack), cut + slack + _ANCHOR
+            if near := {right.find(anchor, cut, stop), right.rfind(anchor, first, cut + _ANCHOR)} - {-1}:
+                found = min(near, key=lambda place: abs(place - cut))
                 return _upper_bound(left[:cut], right[:found]) + _upper_bound(left[cut:], right[found:])
-    return 0 if left == right else edit_distance(left, right)
+    return edit_distance(left, right) if len(left) * len(right) <= _SMALL_TABLE else max(len(left), len(right))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridetally.llm.arrays import scramble, text_portions
+from ridetally.llm.arrays import bounds_of, ranges, scramble, text_portions
 from ridetally.llm.components import connected_components
 from ridetally.llm.corpus import bind, one_row_per_id
 from ridetally.llm.edit_distance import within_edits
@@ -36,6 +36,7 @@ from ridetally.llm.words import SpanHashes, normalised_words
 
 _DIGITS_AS_ZERO = bytes.maketrans(b"123456789", b"000000000")
 _TABLE_BITS = 12
+_PIECE_WORDS = 128
 _CHANCE_NEIGHBOURS = 256
 _LINES = "doc_id long, line_no int, digest long, simhash long, words int"
 _LINKS = "a struct<doc_id: long, line_no: int>, b struct<doc_id: long, line_no: int>"
@@ -104,14 +105,17 @@ def _projections() -> np.ndarray:
 
 
 def _simhashes(projections: np.ndarray, hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Add up the first words of all lines, then the second words of those that have one, and so on."""
+    """Cut lines into pieces of a few words. Add up the first words of all pieces, then the second, and so on."""
     low, high = (((hashes >> shift) & (1 << _TABLE_BITS) - 1).view(np.int64) for shift in (0, _TABLE_BITS))
-    order = np.argsort(-sizes)
-    longest_first, sums = starts[order], np.zeros((len(sizes), 64), np.float32)
-    for depth, active in enumerate(np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0))).tolist()):
+    pieces = -(-sizes // _PIECE_WORDS)
+    skipped = _PIECE_WORDS * ranges(np.zeros_like(pieces), pieces)
+    lengths = np.minimum(np.repeat(sizes, pieces) - skipped, _PIECE_WORDS)
+    order = np.argsort(-lengths)
+    longest_first, sums = (np.repeat(starts, pieces) + skipped)[order], np.zeros((len(lengths), 64), np.float32)
+    for depth, active in enumerate(np.searchsorted(-lengths[order], -np.arange(_PIECE_WORDS)).tolist()):
         words = longest_first[:active] + depth
         sums[:active] += projections[0].take(low[words], axis=0) * projections[1].take(high[words], axis=0)
-    return np.packbits(sums > 0).view(np.int64)[np.argsort(order)]
+    return np.packbits(np.add.reduceat(sums[np.argsort(order)], bounds_of(pieces)[:-1]) > 0).view(np.int64)
 
 
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -60,6 +60,13 @@ def test_the_short_cut_for_near_copies_decides_exactly():
         assert within_edits(left, right, distance) and not within_edits(left, right, distance - 1)
 
 
+def test_very_long_lines_are_compared_whole():
+    dice = random.Random(1)
+    long, unrelated = prose(dice, 200_000), prose(dice, 8_000)
+    assert within_edits(long, edited(dice, long, 50), len(long) // 1_000)
+    assert not within_edits(long[: len(unrelated)], unrelated, len(unrelated) // 5)
+
+
 def test_checksums_equal_the_bitwise_definition():
     messages = [b"123456789", *(random.Random(size).randbytes(size) for size in (0, 1, 59, 60, 61, 124, 9000))]
     assert Crc32c().of(messages).tolist() == [0xE3069283, *map(brute_force.crc32c, messages[1:])]
