@@ -40,6 +40,7 @@ from ridetally.llm.words import SpanHashes, split_words
 
 _HASHES_PER_STEP = 32
 _MOST_HASHES_WANTED = 200
+_BANDS_GLANCED_AT = 4
 _SKETCHES = "doc_id long, digest binary, words long, signature binary"
 _VERIFIED = "id long, root long, links long, partners array<long>, similarities array<double>"
 
@@ -197,6 +198,10 @@ def _bayesian_test(settings: JoinSettings, rows: pa.RecordBatch) -> PairTest:
     needed = [settings.fewest_matches(int(seen)) for seen in np.cumsum([step.shape[1] for step in steps])]
 
     def test(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # Close copies meet in most bands. A look at the first few spares nearly all of those meetings the full test.
+        for band, keys in enumerate(band_keys.T[:_BANDS_GLANCED_AT]):
+            stay = (keys[left] != keys[right]) | (own_band[left] <= band)
+            left, right = left[stay], right[stay]
         stay = np.minimum(sizes[left], sizes[right]) / np.maximum(sizes[left], sizes[right]) >= settings.threshold
         left, right, matches = left[stay], right[stay], 0
         for values, fewest in zip(steps, needed):
