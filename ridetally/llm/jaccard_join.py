@@ -6,13 +6,16 @@
    of reaching the threshold falls below the tolerance (BayesLSH-Lite; Satuluri and Parthasarathy, 2012).
 4. The rest are verified on their whole shingle sets, so no link is false.
 
-Only the candidates' texts are shuffled, for step 4. Counting the links inside a group of n different near copies is
-work of the order n squared; it is spread over tiles of bounded size.
+Only the candidates' texts are shuffled, for step 4. Unless the pairs themselves are wanted, crowded buckets first take
+steps 3 and 4 against their hubs alone (:mod:`ridetally.llm.circles`). Members linked to one hub are of one class. The
+Jaccard distance is a metric, so members within half the allowed distance of it are also linked to each other. All
+pairs that this does not settle are compared in tiles of bounded size, which is work of the order of their number.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from enum import Enum, auto
 from functools import partial
 
 import numpy as np
@@ -22,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.llm.arrays import as_lists, bounds_of, scramble, text_portions
+from ridetally.llm.circles import around_hubs, between_circles, form_circles, without_circles
 from ridetally.llm.components import connected_components
 from ridetally.llm.corpus import one_row_per_id
 from ridetally.llm.hot_keys import store_summary
@@ -43,6 +47,16 @@ _MOST_HASHES_WANTED = 200
 _BANDS_GLANCED_AT = 4
 _SKETCHES = "doc_id long, digest binary, words long, signature binary"
 _VERIFIED = "id long, root long, links long, partners array<long>, similarities array<double>"
+_FOLLOWERS = "id long, copies long, hub long, company long"
+_ROUNDING_MARGIN = 1e-9
+
+
+class _Goal(Enum):
+    """What a caller needs to know: every link, each document's number of links, or only its class."""
+
+    PAIRS = auto()
+    COUNTS = auto()
+    CLASSES = auto()
 
 
 @dataclass(frozen=True)
@@ -110,40 +124,47 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Si
     count whole. Rows without ``doc_id`` are left out, rows that share one count once, other columns are ignored,
     and an empty table gives empty results.
     """
-    return _join(one_row_per_id(docs.select("doc_id", "text")), settings)
+    return _join(one_row_per_id(docs.select("doc_id", "text")), settings, _Goal.PAIRS)
+
+
+def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """The ``classes`` of :func:`jaccard_join`, by the same rules, with every link counted but none listed."""
+    return _join(one_row_per_id(docs.select("doc_id", "text")), settings, _Goal.COUNTS).classes
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Keep the document with the least id of each class of :func:`jaccard_join`, with all its columns."""
     docs = one_row_per_id(docs)
-    classes = _join(docs, settings).classes
+    classes = _join(docs, settings, _Goal.CLASSES).classes
     with Stages() as work:
         later = work.keep(classes.where("doc_id != class_id").select("doc_id"))
     return without_few(docs, later, "doc_id")
 
 
-def _join(docs: DataFrame, settings: JoinSettings) -> SimilarDocuments:
+def _join(docs: DataFrame, settings: JoinSettings, goal: _Goal) -> SimilarDocuments:
+    """Only as much of the result holds as the goal asks for."""
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     with Stages() as work:
         sketches = work.store(texts.mapInArrow(partial(_sketch, settings), _SKETCHES))
         distinct = sketches.groupBy("digest", "words", "signature")
         sets = store_summary(work, distinct.agg(F.min("doc_id").alias("id"), F.count("*").alias("rows")), "digest")
-        candidates = work.store(_candidates(work, sets.table, settings))
-        with_texts = join_few(texts.toDF("id", "text"), candidates, "id")
-        verified = work.keep(verify_pairs(with_texts, partial(_verify, settings), _VERIFIED))
-
-        components = connected_components(work, verified.select(F.col("id").alias("a"), F.col("root").alias("b")))
-        linked = verified.groupBy("id").agg(F.sum("links").alias("links")).join(components.toDF("id", "class_id"), "id")
-        by_set = sets.table.join(linked, "id", "left").select("digest", "rows", "id", "class_id", "links")
-        classes = store_summary(work, by_set, "digest").join(sketches.select("doc_id", "digest"))
-        classes = work.keep(
-            classes.select(
-                "doc_id",
-                F.coalesce("class_id", "id").alias("class_id"),
-                (F.col("rows") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-                F.col("id").alias("representative_id"),
-            )
-        )
+        members, crowded = work.store_and_measure(_bucket_members(work, sets.table, settings), F.max("blocks") > 1)
+        signatures = sift(sets.table.select("id", "signature", F.col("rows").alias("copies")), members, "id")
+
+        def candidates(laid_out: DataFrame, *carry: str) -> DataFrame:
+            signed = signatures.join(laid_out.hint("merge"), "id")
+            screened = screen_pairs(signed, partial(_bayesian_test, settings), ["id", "copies", *carry], "settled")
+            return join_few(texts.toDF("id", "text"), work.store(screened), "id")
+
+        if crowded and goal is not _Goal.PAIRS:
+            with_hubs = candidates(around_hubs(work, members), "company")
+            circles = form_circles(work, verify_pairs(with_hubs, partial(_followers, settings, goal), _FOLLOWERS))
+            remaining = between_circles(work, members, circles, settings.block_rows)
+        else:
+            circles = members.selectExpr("id", "id AS hub", "rows AS together").where(F.lit(False))
+            remaining = without_circles(members)
+        verified = work.keep(verify_pairs(candidates(remaining), partial(_verify, settings, goal), _VERIFIED))
+        classes = work.keep(_classes(work, sketches, sets.table, verified, circles))
     pairs = verified.select("id", F.inline(F.arrays_zip("partners", "similarities"))).select(
         F.least("id", "partners").alias("left_id"),
         F.greatest("id", "partners").alias("right_id"),
@@ -152,17 +173,32 @@ def _join(docs: DataFrame, settings: JoinSettings) -> SimilarDocuments:
     return SimilarDocuments(classes, pairs)
 
 
-def _candidates(work: Stages, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Signatures travel only to the buckets that have a second member."""
+def _bucket_members(work: Stages, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """A row for each set and each of its bands that another set shares."""
     bands, width = settings.banding()
     band_values = F.substring("signature", F.col("band") * 2 * width + 1, F.lit(2 * width))
     members = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))).select(
         "id", "words", "band", F.xxhash64("band", band_values).alias("bucket")
     )
     shared = store_summary(work, bucket_blocks(members, settings.block_rows).where("rows > 1"), "bucket")
-    signatures = sets.select("id", "words", "signature", F.col("rows").alias("copies"))
-    crowded = shared.join(sift(members.drop("words"), shared.table, "bucket")).drop("rows").join(signatures, "id")
-    return screen_pairs(crowded, partial(_bayesian_test, settings), carry=["id", "copies"])
+    return shared.join(sift(members, shared.table, "bucket"))
+
+
+def _classes(work: Stages, sketches: DataFrame, sets: DataFrame, verified: DataFrame, circles: DataFrame) -> DataFrame:
+    """A document's links are those to the rest of its circle, or else to its copies, and those that were verified."""
+    links = verified.select("id", "root").union(circles.select("id", "hub")).toDF("a", "b")
+    counted = verified.selectExpr("id", "links", "0L AS together").union(circles.selectExpr("id", "0L", "together"))
+    counted = counted.groupBy("id").agg(F.sum("links").alias("links"), F.max("together").alias("together"))
+    linked = counted.join(connected_components(work, links).toDF("id", "class_id"), "id")
+    by_set = sets.join(linked, "id", "left").select(
+        "digest",
+        "rows",
+        F.coalesce("class_id", "id").alias("class_id"),
+        (F.greatest("rows", "together") - 1 + F.zeroifnull("links")).alias("n_links"),
+        F.col("id").alias("representative_id"),
+    )
+    by_document = store_summary(work, by_set, "digest").join(sketches.select("doc_id", "digest"))
+    return by_document.select("doc_id", "class_id", "n_links", "representative_id")
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -193,7 +229,7 @@ def _bayesian_test(settings: JoinSettings, rows: pa.RecordBatch) -> PairTest:
     bands, width = settings.banding()
     signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), "<u2").reshape(len(rows), -1)
     band_keys = signatures.reshape(-1, bands, width) @ scramble(np.arange(1, width + 1, dtype=np.uint64))
-    sizes, own_band = rows["words"].to_numpy(), rows["band"].to_numpy()
+    sizes, own_band, circle = (rows[name].to_numpy() for name in ("words", "band", "circle"))
     steps = [signatures[:, at : at + _HASHES_PER_STEP].copy() for at in range(0, bands * width, _HASHES_PER_STEP)]
     needed = [settings.fewest_matches(int(seen)) for seen in np.cumsum([step.shape[1] for step in steps])]
 
@@ -203,6 +239,7 @@ def _bayesian_test(settings: JoinSettings, rows: pa.RecordBatch) -> PairTest:
             stay = (keys[left] != keys[right]) | (own_band[left] <= band)
             left, right = left[stay], right[stay]
         stay = np.minimum(sizes[left], sizes[right]) / np.maximum(sizes[left], sizes[right]) >= settings.threshold
+        stay &= circle[left] != circle[right]
         left, right, matches = left[stay], right[stay], 0
         for values, fewest in zip(steps, needed):
             matches = matches + (values.take(left, axis=0) == values.take(right, axis=0)).sum(axis=1, dtype=np.int32)
@@ -214,7 +251,21 @@ def _bayesian_test(settings: JoinSettings, rows: pa.RecordBatch) -> PairTest:
     return test
 
 
-def _verify(settings: JoinSettings, tiles: CandidateTiles) -> pa.RecordBatch:
+def _followers(settings: JoinSettings, goal: _Goal, tiles: CandidateTiles) -> pa.RecordBatch:
+    """A row for each hub and each member that is close enough for its circle, the hub itself included."""
+    closeness = settings.threshold if goal is _Goal.CLASSES else (1 + settings.threshold) / 2 + _ROUNDING_MARGIN
+    sets = list(_shingle_sets(tiles.rows["text"], settings.shingle_words))
+    members, hubs = [], []
+    for own, candidates in tiles:
+        for hub, partners, similarity in _similarities(sets[own], candidates):
+            members.append(own.start + np.append(partners[similarity >= closeness], hub))
+            hubs.append(np.full(len(members[-1]), own.start + hub))
+    member = tiles.rows.select(["id", "copies"]).take(np.concatenate(members))
+    hub = tiles.rows.select(["id", "company"]).take(np.concatenate(hubs))
+    return pa.record_batch([*member.columns, *hub.columns], ["id", "copies", "hub", "company"])
+
+
+def _verify(settings: JoinSettings, goal: _Goal, tiles: CandidateTiles) -> pa.RecordBatch:
     """Each linked member's links in its tile, and one ``root`` for every group that those links connect."""
     ids, copies = tiles.rows["id"].to_numpy(), tiles.rows["copies"].to_numpy()
     sets = list(_shingle_sets(tiles.rows["text"], settings.shingle_words))
@@ -222,14 +273,16 @@ def _verify(settings: JoinSettings, tiles: CandidateTiles) -> pa.RecordBatch:
     partner_ids, similarities = [np.empty(0, np.int64)], [np.empty(0)]
     for own, candidates in tiles:
         groups = np.arange(own.stop - own.start)
-        for member, partners, similarity in _similarities(sets[own], candidates):
+        undecided = _not_yet_connected(candidates, groups) if goal is _Goal.CLASSES else candidates
+        for member, partners, similarity in _similarities(sets[own], undecided):
             linked = partners[similarity >= settings.threshold]
             links[own][member] += copies[own][linked].sum()
             links[own][linked] += copies[own][member]
-            listed[own][member] = len(linked)
-            partner_ids.append(ids[own][linked])
-            similarities.append(similarity[similarity >= settings.threshold])
             merge_groups(groups, member, linked)
+            if goal is _Goal.PAIRS:
+                listed[own][member] = len(linked)
+                partner_ids.append(ids[own][linked])
+                similarities.append(similarity[similarity >= settings.threshold])
         roots[own] = ids[own][groups]
     columns = {
         "id": ids,
@@ -241,8 +294,17 @@ def _verify(settings: JoinSettings, tiles: CandidateTiles) -> pa.RecordBatch:
     return pa.record_batch(columns).filter(links > 0)
 
 
+def _not_yet_connected(
+    candidates: list[tuple[int, np.ndarray]], groups: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each member's partners outside its group, by ``groups`` as they stand when the member's turn comes."""
+    for member, partners in candidates:
+        if len(strangers := partners[groups[partners] != groups[member]]):
+            yield member, strangers
+
+
 def _similarities(
-    sets: list[np.ndarray], candidates: list[tuple[int, np.ndarray]]
+    sets: list[np.ndarray], candidates: Iterable[tuple[int, np.ndarray]]
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Number the tile's shingles densely; then an intersection is a lookup of one set in the other's flags."""
     sizes = np.array([len(shingles) for shingles in sets])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridetally.llm.capture_index import capture_histories
 from ridetally.llm.corpus import read_corpus_table, text_or_empty, word_count
 from ridetally.llm.decontamination import mark_leaks
-from ridetally.llm.jaccard_join import jaccard_join
+from ridetally.llm.jaccard_join import similarity_classes
 from ridetally.llm.line_dedup import remove_repeated_lines
 from ridetally.llm.mixing import MixPlan, plan_mix, repeating_weights
 from ridetally.llm.quality import fit_quality
@@ -24,7 +24,7 @@ GOOD_FROM = 0.3
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, at a Jaccard similarity of 0.8 over five-word shingles."""
-    return jaccard_join(read_corpus_table(spark, data_dir, "documents")).classes.select("doc_id", "class_id", "n_links")
+    return similarity_classes(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

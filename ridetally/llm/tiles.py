@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.llm.arrays import PORTION_BYTES, as_lists, byte_lengths, counts_within, portions, ranges, run_bounds
@@ -23,24 +23,39 @@ _PAIRS_AT_ONCE = 1 << 16
 PairTest = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
+def member_room() -> Column:
+    """The room that a member takes in a block: that of one row, or of several if it has many ``words``."""
+    return F.greatest("words", F.lit(_WORDS_PER_ROW))
+
+
+def block_count(rows: Column, room: Column, block_rows: int) -> Column:
+    """The number of blocks for so many members, which take so much room together."""
+    return F.least(F.ceil(room / (_WORDS_PER_ROW * block_rows)), rows)
+
+
 def bucket_blocks(members: DataFrame, block_rows: int) -> DataFrame:
-    """The ``rows`` and ``blocks`` of each ``bucket``. A member of many ``words`` takes the room of several rows."""
-    room = F.sum(F.greatest("words", F.lit(_WORDS_PER_ROW))) / (_WORDS_PER_ROW * block_rows)
-    return members.groupBy("bucket").agg(
-        F.count("*").alias("rows"), F.least(F.ceil(room), F.count("*")).alias("blocks")
-    )
+    """The ``rows`` and ``blocks`` of each ``bucket``."""
+    blocks = block_count(F.count("*"), F.sum(member_room()), block_rows)
+    return members.groupBy("bucket").agg(F.count("*").alias("rows"), blocks.alias("blocks"))
 
 
 def screen_pairs(
-    members: DataFrame, prepare: Callable[[pa.RecordBatch], PairTest], carry: Sequence[str]
+    members: DataFrame, prepare: Callable[[pa.RecordBatch], PairTest], carry: Sequence[str], settled: str | None = None
 ) -> DataFrame:
     """The members, given with their ``bucket`` and its ``blocks``, that are in a pair which passes a test.
 
     ``prepare(rows)`` gives the test for one batch: it takes two arrays of row numbers and returns the pairs that stay.
     The ``carry`` columns identify a member and are passed on. ``partners`` lists the later ``place``s of its tile.
+
+    ``settled`` names a column that marks members which need not meet each other. They lie behind the bucket's first
+    ``open_blocks``, which hold the rest, and meet only those.
     """
-    block, other = F.pmod(F.xxhash64(*carry), F.col("blocks")), F.col("other")
-    tiles = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
+    block, other, reach = F.pmod(F.xxhash64(*carry), F.col("blocks")), F.col("other"), F.col("blocks")
+    if settled:
+        hashed, first = F.xxhash64(*carry), F.col("open_blocks")
+        block = F.when(F.col(settled), first + F.pmod(hashed, reach - first)).otherwise(F.pmod(hashed, first))
+        reach = F.when(F.col(settled), first).otherwise(reach)
+    tiles = members.withColumn("other", F.explode(F.sequence(F.lit(0), reach - 1))).withColumns(
         {
             "tile": F.least(block, other) * F.col("blocks") + F.greatest(block, other),
             "side": F.signum(block - other).cast("byte"),

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from ridetally.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_join
+from ridetally.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_join, similarity_classes
 from ridetally.llm.queries import near_duplicate_classes
 from tests.llm import brute_force
 from tests.llm.made_up import documents, edited, keeps_other_columns, prose
@@ -34,6 +34,23 @@ def test_a_crowd_of_near_copies_cut_into_tiles_keeps_every_link_once(spark, sett
     assert_same_rows(found.pairs, [(*pair, similarity) for pair, similarity in expected.items()])
 
 
+@pytest.mark.parametrize("settings", [JoinSettings(block_rows=16), JoinSettings(0.6, shingle_words=3, block_rows=4)])
+def test_circles_around_hubs_change_no_class_and_no_count(spark, settings):
+    dice = random.Random(8)
+    base, other = prose(dice, 200), prose(dice, 150)
+    cousin = edited(dice, base, 4)
+    texts = [edited(dice, dice.choice([base, base, cousin, other]), dice.randrange(7)) for _ in range(260)]
+    for _ in range(25):  # A chain that leads away from the crowd, link by link.
+        texts.append(edited(dice, texts[-1], 2))
+    by_id = dict(zip(dice.sample(range(-500, 500), len(texts)), texts))
+    docs = documents(spark, by_id)
+
+    expected = brute_force.similarity_classes(by_id, settings.threshold, settings.shingle_words)
+    assert_same_rows(similarity_classes(docs, settings).drop("representative_id"), expected)
+    kept = [row.doc_id for row in drop_near_duplicates(docs, settings).collect()]
+    assert sorted(kept) == sorted({class_id for _, class_id, _ in expected})
+
+
 def test_pruning_begins_where_the_posterior_falls_below_the_tolerance():
     settings, similarity = JoinSettings(tolerance=1e-3), np.linspace(0, 1, 200_001)
     for compared in (32, 96):
