@@ -46,13 +46,13 @@ class BatchLog:
         if not (self.folder / name).exists():
             self.folder.commit(name, rows, self.partition_by)
 
-    def read(self) -> DataFrame:
-        """The rows committed so far, each with the number of its ``batch``.
+    def read(self, after: int | None = None) -> DataFrame:
+        """The rows committed so far, or only ``after`` a given batch, each with the number of its ``batch``.
 
         The batches are named one by one: Spark takes two reads of the same folder for the same rows, even if a
         batch was added between them.
         """
-        batches = self._batches()
+        batches = [path for path in self._batches() if after is None or int(path.rpartition("=")[2]) > after]
         if not batches:
             return _no_rows(self.folder, self.schema).withColumn(_BATCH, F.lit(0).cast("bigint"))
         reader = self.folder.spark.read.schema(f"{self.schema}, {_BATCH} bigint")

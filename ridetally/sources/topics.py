@@ -14,10 +14,11 @@ from pyspark.sql.streaming import DataStreamReader
 from ridetally.functions.log_order import fits_packed_position, log_position, packed_position
 from ridetally.operators.compaction import last_per_key
 from ridetally.sources.folders import Folder
-from ridetally.sources.stores import BatchLog
+from ridetally.sources.stores import BatchLog, VersionedTable
 from ridetally.sources.tables import SCHEMAS, table_path
 
 _CONNECTOR = "kafka"
+_MESSAGE_KEY = ("topic", "key")
 # A file stream skips files a week older than the newest; a log must lose none of them.
 _EVERY_FILE = {"maxFileAge": "36500d"}
 
@@ -49,6 +50,9 @@ class Sink(Protocol):
     def read(self) -> DataFrame:
         """Every message sent, with a ``sequence`` that orders the messages of one key."""
 
+    def read_compacted(self) -> DataFrame:
+        """Like :meth:`read`, but messages that a later one of their key has superseded may be missing."""
+
     def stream(self) -> DataFrame:
         """Like :meth:`read`, as a stream that begins with the earliest message."""
 
@@ -61,7 +65,7 @@ class Sink(Protocol):
 
 def current_values(sink: Sink) -> DataFrame:
     """The last published ``value`` of every ``topic`` and ``key``."""
-    return last_per_key(sink.read(), ["topic", "key"], ["sequence"]).drop("sequence")
+    return last_per_key(sink.read_compacted(), _MESSAGE_KEY, ["sequence"]).drop("sequence")
 
 
 @dataclass(frozen=True)
@@ -116,18 +120,32 @@ class FolderSource:
 
 @dataclass(frozen=True)
 class FolderSink:
-    """Topics as ``batch=<id>/topic=<name>`` folders. A batch appears in all of its topics at once, and only once."""
+    """Topics as ``batch=<id>/topic=<name>`` folders. A batch appears in all of its topics at once, and only once.
+
+    Every ``compact_every`` batch numbers, the last messages of their keys are upserted into a table beside the log, so
+    that reading the current values costs what the keys take and not what the whole history does.
+    """
 
     folder: Folder
+    compact_every: int = 64
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         # Rebalancing gives a small topic one file in a batch, and splits a large one over several tasks.
         placed = messages.withColumn("place", F.monotonically_increasing_id())
         self._log().append(placed.hint("rebalance", "topic"), batch_id)
+        table, through = self._compacted()
+        if batch_id - (through or 0) >= self.compact_every:
+            recent = self._sequenced(self._log().read(after=through))
+            table.upsert(last_per_key(recent, _MESSAGE_KEY, ["sequence"]), batch_id)
 
     def read(self) -> DataFrame:
         return self._sequenced(self._log().read())
 
+    def read_compacted(self) -> DataFrame:
+        table, through = self._compacted()
+        recent = self._sequenced(self._log().read(after=through))
+        return recent if through is None else table.read(before=through + 1).unionByName(recent)
+
     def stream(self) -> DataFrame:
         reader = self.folder.spark.readStream.schema("key binary, value binary, place bigint").options(**_EVERY_FILE)
         messages = reader.parquet(self.folder.path, recursiveFileLookup=True)
@@ -145,6 +163,12 @@ class FolderSink:
     def _log(self) -> BatchLog:
         return BatchLog(self.folder, "topic string, key binary, value binary, place bigint", ["topic"])
 
+    def _compacted(self) -> tuple[VersionedTable, int | None]:
+        """The table, in parts by the date with which most keys begin, and the last batch that it covers."""
+        schema = "topic string, key binary, value binary, sequence struct<batch: bigint, place: bigint>"
+        table = VersionedTable(self.folder / "_compacted", schema, _MESSAGE_KEY, cluster_by="substring(key, 1, 10)")
+        return table, max(table.versions(), default=None)
+
     @staticmethod
     def _sequenced(messages: DataFrame) -> DataFrame:
         return messages.select("topic", "key", "value", F.struct("batch", "place").alias("sequence"))
@@ -222,6 +246,10 @@ class KafkaSink:
     def read(self) -> DataFrame:
         return self._load(self.spark.read).selectExpr("topic", "key", "value", "offset AS sequence")
 
+    def read_compacted(self) -> DataFrame:
+        """Compaction is the broker's work."""
+        return self.read()
+
     def stream(self) -> DataFrame:
         return self._load(self.spark.readStream).selectExpr("topic", "key", "value", "offset AS sequence")
 

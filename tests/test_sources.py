@@ -111,6 +111,22 @@ def test_the_last_message_of_a_key_counts_within_and_across_batches(spark, folde
     assert_same_rows(current_values(sink), [("t", b"a", b"1"), ("u", b"a", b"2")])
 
 
+def test_current_values_skip_compacted_batches_and_the_history_stays_whole(spark, folder):
+    sink, schema = FolderSink(folder / "topics", compact_every=2), "topic string, key binary, value binary"
+    sent = [[("t", b"every", b"%d" % batch), ("t", b"third %d" % (batch % 3), b"%d" % batch)] for batch in range(6)]
+    sent[0].append(("u", b"every", b"once"))
+    for batch in (0, 1, 2, 2, 3, 4, 5):
+        sink.publish(spark.createDataFrame(sent[batch], schema), batch)
+
+    current, history = current_values(sink), [message for batch in sent for message in batch]
+    assert_same_rows(current, list({message[:2]: message for message in history}.values()))
+    assert {path.split("/batch=")[1][0] for path in current.inputFiles() if "/batch=" in path} == {"5"}
+    assert_same_rows(sink.read().drop("sequence"), history)
+    follower = sink.stream().writeStream.format("memory").queryName("followed_past_compaction")
+    follower.trigger(availableNow=True).start().awaitTermination()
+    assert_same_rows(spark.table("followed_past_compaction").drop("sequence"), history)
+
+
 def test_counts_travel_as_eight_big_endian_bytes(spark):
     counts = [0, 1, 258, -1, 2**63 - 1, -(2**63)]
     frame = spark.createDataFrame([(count,) for count in counts], "n bigint")
