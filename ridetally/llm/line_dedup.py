@@ -1,125 +1,74 @@
 """Remove lines that repeat, exactly or nearly, anywhere in the corpus.
 
 1. Lines are normalised, and equal ones collapse to their first occurrence.
-2. Each distinct line gets a 64-bit SimHash of its words. If two differ in at most d bits and are cut into b blocks,
-   they agree in b - d whole blocks, so joining on every choice of that many finds them all (Manku et al., 2007).
-3. Such pairs are verified by their edit similarity, except where other links already connect them.
+2. The distinct lines are dealt into blocks in order of length. Two blocks (or one with itself) make a tile if their
+   lengths are close enough for the similarity, so each pair that can be alike meets in exactly one tile.
+3. A tile's pairs are settled by their edit similarity, except where other links already connect them.
 4. Of each connected group, only the first occurrence stays.
+
+No like pair is missed. The price is work that grows with the square of the number of distinct lines of like length.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridetally.llm.arrays import bounds_of, ranges, scramble, text_portions
+from ridetally.llm.arrays import bounds_of, ranges, text_portions
 from ridetally.llm.components import connected_components
-from ridetally.llm.corpus import bind, one_row_per_id
-from ridetally.llm.edit_distance import within_edits
+from ridetally.llm.corpus import one_row_per_id
+from ridetally.llm.edit_groups import edit_budget, edit_groups
 from ridetally.llm.hot_keys import store_summary
-from ridetally.llm.sieve import join_few
-from ridetally.llm.stages import Stages
-from ridetally.llm.tiles import (
-    BLOCK_ROWS,
-    CandidateTiles,
-    PairTest,
-    bucket_blocks,
-    merge_groups,
-    screen_pairs,
-    verify_pairs,
-)
-from ridetally.llm.words import SpanHashes, normalised_words
+from ridetally.llm.stages import Stages, shuffle_partitions
+from ridetally.llm.words import SpanHashes, Words, normalised_words
 
 _DIGITS_AS_ZERO = bytes.maketrans(b"123456789", b"000000000")
-_TABLE_BITS = 12
-_PIECE_WORDS = 128
-_CHANCE_NEIGHBOURS = 256
-_LINES = "doc_id long, line_no int, digest long, simhash long, words int"
+_BLOCK_ROWS = 4096
+_CHARACTERS_PER_ROW = 384
+_LINES = "doc_id long, line_no int, digest long, form string"
 _LINKS = "a struct<doc_id: long, line_no: int>, b struct<doc_id: long, line_no: int>"
 
 
-def remove_repeated_lines(
-    docs: DataFrame, similarity: float = 0.8, max_bits: int = 3, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, *, block_rows: int = _BLOCK_ROWS) -> DataFrame:
     """Keep in ``text`` only the first occurrence, by ``doc_id`` and line number, of each group of like lines.
 
     Lines end at line feeds. A line's normal form is its runs of letters and digits in lower case, with every digit
-    read as 0. Two lines are linked if their SimHashes differ in at most ``max_bits`` bits and one minus the edit
-    distance of their normal forms, over the longer one's length, is ``similarity`` or more. A line without letters or
-    digits always stays. Adds or replaces ``n_lines`` (before the cut) and ``removed_lines`` (numbered from 0).
+    read as 0. Two lines are linked if one minus the edit distance of their normal forms, over the longer one's length,
+    is ``similarity`` or more. A line without letters or digits always stays. Adds or replaces ``n_lines`` (before the
+    cut) and ``removed_lines`` (numbered from 0). ``block_rows`` sets the size of tasks and changes no result.
 
     A null text stays null and has no lines, an empty one has one, and lines of any length count whole. Rows without
     ``doc_id`` are left out and rows that share one count once. An empty table stays empty.
     """
-    if not (0 < similarity <= 1 and 0 <= max_bits < 16):
-        raise ValueError(f"similarity must be in (0, 1] and max_bits in [0, 16), not {similarity} and {max_bits}")
+    if not 0 < similarity <= 1:
+        raise ValueError(f"similarity must be in (0, 1], not {similarity}")
     docs = one_row_per_id(docs)
     place = F.struct("doc_id", "line_no")
     with Stages() as work:
-        lines, total = work.store_and_measure(describe_lines(docs), F.count("*"))
-        distinct = lines.groupBy("digest", "simhash", "words")
-        distinct = work.store(distinct.agg(F.min(place).alias("first"), F.count("*").alias("rows")))
+        lines = work.store(describe_lines(docs))
+        distinct = lines.groupBy("digest", "form").agg(F.min(place).alias("first"), F.count("*").alias("rows"))
+        distinct = work.store(distinct.withColumn("length", F.length("form").cast("long")))
         repeated = store_summary(work, distinct.where("rows > 1").select("digest", "first", "rows"), "digest")
         copies = repeated.join(lines.select("digest", "doc_id", "line_no")).where(place != F.col("first"))
+        copies = work.store(copies.select("doc_id", "line_no"))
+        work.release(lines)
 
-        masks = block_masks(max_bits, total)
-        candidates = _candidates(work, distinct.select("first.*", "simhash", "words"), masks, max_bits, block_rows)
-        links = verify_pairs(_with_texts(work.store(candidates), docs), partial(_verify, similarity), _LINKS)
+        links = _links(work, distinct, similarity, block_rows)
         near_copies = connected_components(work, links).where("node != component").select("node.*")
 
-        removed = copies.select("doc_id", "line_no").union(near_copies).groupBy("doc_id")
+        removed = copies.union(near_copies).groupBy("doc_id")
         removed = work.keep(removed.agg(F.sort_array(F.collect_list("line_no")).alias("removed")))
     return _without_lines(docs, removed)
 
 
 def describe_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no``, ``digest`` of the normal form, ``simhash`` and ``words`` of each line that has words."""
+    """``doc_id``, ``line_no``, normal ``form`` and its ``digest`` of each line that has words."""
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_describe, _LINES)
 
 
-def block_masks(max_bits: int, lines: int) -> list[int]:
-    """Bit masks such that SimHashes within ``max_bits`` of each other are equal under at least one.
-
-    More lines get more masks of more bits, which keeps chance meetings in a bucket few. The pairs found are the same.
-    """
-    blocks = max_bits + 1
-    while lines > _CHANCE_NEIGHBOURS * 2 ** (64 * (blocks - max_bits) / blocks):
-        blocks += 1
-    bits = [(1 << high) - (1 << low) for low, high in pairwise(64 * cut // blocks for cut in range(blocks + 1))]
-    return np.array(list(map(sum, combinations(bits, blocks - max_bits))), np.uint64).view(np.int64).tolist()
-
-
-def _projections() -> np.ndarray:
-    """Two tables of random weights. A word's 64 weights are the product of one row from each.
-
-    They are cubed Cauchy variates. With such heavy tails few words decide each bit, so the share of bits that an edit
-    flips follows the share of words edited. With the usual weights of plus or minus one it follows the square root.
-    """
-    uniform = scramble(np.arange(1, (128 << _TABLE_BITS) + 1, dtype=np.uint64)) >> 40
-    cauchy = np.tan(uniform.astype(np.float32) * np.float32(np.pi / 2**24)).clip(-1e4, 1e4)
-    return (cauchy * cauchy * cauchy).reshape(2, -1, 64)
-
-
-def _simhashes(projections: np.ndarray, hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Cut lines into pieces of a few words. Add up the first words of all pieces, then the second, and so on."""
-    low, high = (((hashes >> shift) & (1 << _TABLE_BITS) - 1).view(np.int64) for shift in (0, _TABLE_BITS))
-    pieces = -(-sizes // _PIECE_WORDS)
-    skipped = _PIECE_WORDS * ranges(np.zeros_like(pieces), pieces)
-    lengths = np.minimum(np.repeat(sizes, pieces) - skipped, _PIECE_WORDS)
-    order = np.argsort(-lengths)
-    longest_first, sums = (np.repeat(starts, pieces) + skipped)[order], np.zeros((len(lengths), 64), np.float32)
-    for depth, active in enumerate(np.searchsorted(-lengths[order], -np.arange(_PIECE_WORDS)).tolist()):
-        words = longest_first[:active] + depth
-        sums[:active] += projections[0].take(low[words], axis=0) * projections[1].take(high[words], axis=0)
-    return np.packbits(np.add.reduceat(sums[np.argsort(order)], bounds_of(pieces)[:-1]) > 0).view(np.int64)
-
-
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    projections = _projections()
     for batch in text_portions(batches):
         words = normalised_words(batch["text"], _DIGITS_AS_ZERO)
         line_ends = np.flatnonzero(words.data == ord("\n"))
@@ -131,57 +80,69 @@ def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "doc_id": batch["doc_id"].take(text),
             "line_no": (lines - np.searchsorted(line_ends, words.byte_bounds)[text]).astype(np.int32),
             "digest": SpanHashes(words).of(starts, sizes).view(np.int64),
-            "simhash": _simhashes(projections, words.hashes, starts, sizes),
-            "words": sizes.astype(np.int32),
+            "form": _forms(words, bounds_of(sizes)),
         }
         yield pa.record_batch(columns)
 
 
-def _candidates(work: Stages, lines: DataFrame, masks: list[int], max_bits: int, block_rows: int) -> DataFrame:
-    bucket = F.xxhash64("mask_no", F.col("simhash").bitwiseAND(F.col("mask")))
-    members = lines.select("*", F.posexplode(F.lit(masks)).alias("mask_no", "mask")).withColumn("bucket", bucket)
-    crowded = store_summary(work, bucket_blocks(members, block_rows).where("blocks > 1"), "bucket")
-    members = crowded.join(members.drop("mask", "words"), "left").drop("rows").fillna(1, ["blocks"])
-    return screen_pairs(members, partial(_hamming_test, masks, max_bits), carry=["doc_id", "line_no"])
+def _forms(words: Words, bounds: np.ndarray) -> pa.Array:
+    """The words from each bound to the next, with single blanks between them."""
+    data, sizes = words.data.copy(), words.ends - words.starts + 1
+    data[words.ends] = ord(" ")
+    sizes[bounds[1:] - 1] -= 1
+    offsets, joined = bounds_of(sizes)[bounds].astype(np.int32), data[ranges(words.starts, sizes)]
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(offsets), pa.py_buffer(joined))
 
 
-def _hamming_test(masks: list[int], max_bits: int, rows: pa.RecordBatch) -> PairTest:
-    """A close pair is kept only under the first mask that makes it equal."""
-    simhashes, own_mask = rows["simhash"].to_numpy(), rows["mask_no"].to_numpy()
+def _links(work: Stages, lines: DataFrame, similarity: float, block_rows: int) -> DataFrame:
+    """In step s each block meets the one s below it, so the shuffle never holds a line more than twice."""
 
-    def test(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        different = simhashes.take(left) ^ simhashes.take(right)
-        close = np.flatnonzero(np.bitwise_count(different.view(np.uint64)) <= max_bits)
-        stay = close[(different[close, None] & masks == 0).argmax(axis=1) == own_mask[left[close]]]
-        return left[stay], right[stay]
+    def link(rows: pa.Table) -> pa.Table:
+        return _link_tile(similarity, rows)
 
-    return test
+    links = work.store(lines.sparkSession.createDataFrame([], _LINKS))
+    if similarity == 1:
+        return links
+    lines, reaches = _in_blocks(lines, similarity, block_rows)
+    for step in range(reaches.max(initial=-1) + 1):
+        due = lines.sparkSession.createDataFrame(pa.table({"tile": np.flatnonzero(reaches >= step)}))
+        tiles = lines.withColumn("tile", F.explode(F.array(*(F.col("block") + ahead for ahead in {0, step}))))
+        # Tiles are small in bytes and large in work, so their partitions must not be merged by size.
+        tiles = tiles.join(F.broadcast(due), "tile").repartition(shuffle_partitions(lines), "tile")
+        found, earlier = tiles.groupBy("tile").applyInArrow(link, _LINKS), links
+        links = work.store(earlier.union(found).distinct())
+        work.release(earlier)
+    return links
 
 
-def _with_texts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
-    wanted = candidates.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
-    picked = bind(
-        F.split("text", "\n"),
-        lambda lines: F.transform("wanted", lambda n: F.struct(n.alias("line_no"), lines[n].alias("text"))),
-    )
-    lines = join_few(docs.select("doc_id", "text"), wanted, "doc_id").select("doc_id", F.inline(picked))
-    return candidates.join(lines, ["doc_id", "line_no"])
-
-
-def _verify(similarity: float, tiles: CandidateTiles) -> pa.RecordBatch:
-    """Link each line to one root of the group that verified pairs connect it with in its tile."""
-    words, roots = normalised_words(tiles.rows["text"], _DIGITS_AS_ZERO), np.arange(len(tiles.rows))
-    for own, candidates in tiles:
-        texts = [words.joined(row) for row in range(own.start, own.stop)]
-        groups = np.arange(len(texts))
-        for member, partners in candidates:
-            for partner in partners[groups[partners] != groups[member]].tolist():
-                budget = int((1 - similarity) * max(len(texts[member]), len(texts[partner])) + 1e-9)
-                if groups[partner] != groups[member] and within_edits(texts[member], texts[partner], budget):
-                    merge_groups(groups, member, partner)
-        roots[own] = own.start + groups
-    places = pa.StructArray.from_arrays([tiles.rows["doc_id"], tiles.rows["line_no"]], ["doc_id", "line_no"])
-    return pa.record_batch({"a": places, "b": places.take(roots)}).filter(roots != np.arange(len(roots)))
+def _in_blocks(lines: DataFrame, similarity: float, block_rows: int) -> tuple[DataFrame, np.ndarray]:
+    """The lines with their ``block``, and for each block how many of those below it may hold a like line.
+
+    Only a count for each length reaches the coordinating process. Lines of one length are spread by their digests.
+    """
+    sizes = lines.groupBy("length").count().toArrow().sort_by("length")
+    lengths, counts, space = sizes["length"].to_numpy(), sizes["count"].to_numpy(), block_rows * _CHARACTERS_PER_ROW
+    rooms = lengths.clip(_CHARACTERS_PER_ROW, space)
+    starts = bounds_of(counts * rooms)[:-1]
+    spans = (starts + (counts - 1) * rooms) // space - starts // space + 1
+    lowest = starts[np.searchsorted(lengths, lengths - edit_budget(lengths, similarity))] // space
+    blocks = ranges(starts // space, spans)
+    reaches = np.zeros(blocks.max(initial=-1) + 1, np.int64)
+    np.maximum.at(reaches, blocks, blocks - np.repeat(lowest, spans))
+
+    layout = pa.table({"length": lengths, "peers": counts, "room": rooms, "start": starts})
+    lines = lines.join(F.broadcast(lines.sparkSession.createDataFrame(layout)), "length")
+    block = F.expr(f"(start + pmod(digest, peers) * room) DIV {space}")
+    return lines.select("first.*", "form", "length", block.alias("block")), reaches
+
+
+def _link_tile(similarity: float, rows: pa.Table) -> pa.Table:
+    """Link each line to one root of the group that like pairs connect it with in its tile."""
+    rows = rows.sort_by([("block", "ascending"), ("length", "ascending")]).combine_chunks().to_batches()[0]
+    split = int(np.searchsorted(rows["block"].to_numpy(), rows["tile"][0].as_py()))
+    roots = edit_groups(rows["form"].to_pylist(), similarity, split)
+    places = pa.StructArray.from_arrays([rows["doc_id"], rows["line_no"]], ["doc_id", "line_no"])
+    return pa.table({"a": places, "b": places.take(roots)}).filter(roots != np.arange(len(roots)))
 
 
 def _without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:

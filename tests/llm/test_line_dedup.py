@@ -4,10 +4,8 @@ import random
 import re
 from itertools import combinations
 
-import pytest
-
 from ridetally.llm.edit_distance import edit_distance
-from ridetally.llm.line_dedup import block_masks, describe_lines, remove_repeated_lines
+from ridetally.llm.line_dedup import describe_lines, remove_repeated_lines
 from ridetally.llm.queries import repeated_line_removal
 from tests.llm import brute_force
 from tests.llm.made_up import LONG, PLAIN, documents, edited, keeps_other_columns, prose
@@ -21,20 +19,18 @@ def test_one_line_stays_of_each_group_that_comparing_all_pairs_finds(spark):
     dice = random.Random(9)
     bases = [prose(dice, size) for size in (4, 12, 30, 30, 60)]
     lines = [edited(dice, base, dice.randrange(3)) for base in bases for _ in range(40)]
-    lines += [" ".join(dice.sample(bases[2].split(), 30)) for _ in range(5)]  # The same SimHash, but not alike.
+    lines += [" ".join(dice.sample(bases[2].split(), 30)) for _ in range(5)]  # The same words, but not alike.
     lines += ["", "---", "Page 12 of 80", "page 13, of 80!", *(prose(dice, 9) for _ in range(50))] * 2
     dice.shuffle(lines)
     places = {divmod(number, 7): line for number, line in enumerate(lines)}
     docs = documents(spark, ["\n".join(lines[start : start + 7]) for start in range(0, len(lines), 7)])
 
-    simhashes = {(row.doc_id, row.line_no): row.simhash % 2**64 for row in describe_lines(docs).collect()}
     forms = {place: normal_form(line) for place, line in places.items() if normal_form(line)}
-    assert simhashes.keys() == forms.keys()
+    assert {(row.doc_id, row.line_no): row.form for row in describe_lines(docs).collect()} == forms
     links = [
         (a, b)
         for a, b in combinations(forms, 2)
-        if (simhashes[a] ^ simhashes[b]).bit_count() <= 3
-        and 5 * edit_distance(forms[a], forms[b]) <= max(len(forms[a]), len(forms[b]))
+        if 5 * edit_distance(forms[a], forms[b]) <= max(len(forms[a]), len(forms[b]))
     ]
     kept = set(brute_force.components(places, links).values())
     assert len(kept) < len(set(forms.values())) - 30
@@ -44,21 +40,23 @@ def test_one_line_stays_of_each_group_that_comparing_all_pairs_finds(spark):
         assert (row.n_lines, row.removed_lines) == (len(own), [place[1] for place in own if place not in kept])
 
 
-def test_most_lines_with_one_word_in_forty_edited_are_within_reach(spark):
+def test_all_lines_with_one_word_in_forty_edited_go(spark):
     dice = random.Random(10)
     lines = [prose(dice, 40) for _ in range(300)]
-    rows = describe_lines(documents(spark, [f"{line}\n{edited(dice, line, 1)}" for line in lines]))
-    simhashes = [row.simhash % 2**64 for row in sorted(rows.collect())]
-    distances = [(a ^ b).bit_count() for a, b in zip(simhashes, simhashes[1:])]
-    assert sum(distance <= 3 for distance in distances[::2]) > 0.85 * len(lines) and min(distances[1::2]) > 10
-
-
-@pytest.mark.parametrize(("lines", "masks"), [(10**6, 4), (10**9, 10), (10**12, 20)])
-def test_any_three_flipped_bits_leave_one_mask_untouched_at_any_size(lines, masks):
-    chosen = block_masks(3, lines)
-    assert len(chosen) == masks
-    for flipped in map(sum, combinations([1 << bit for bit in range(64)], 3)):
-        assert any(not mask & flipped for mask in chosen)
+    rows = remove_repeated_lines(documents(spark, [f"{line}\n{edited(dice, line, 1)}" for line in lines])).collect()
+    assert [row.removed_lines for row in rows] == [[1]] * len(lines)
+
+
+def test_a_line_goes_at_the_threshold_and_stays_one_edit_beyond(spark):
+    # Made-up lines, corrupted for the test in every fifth character.
+    dice, texts = random.Random(11), []
+    for length in (10, 25, 60, 200, 1000, 5000):
+        for beyond in (0, 1):
+            line = "".join(dice.choices("abcdefghijklmnop", k=length))
+            typos = "".join("z" if place % 5 == 2 or place < beyond else letter for place, letter in enumerate(line))
+            texts.append(f"{line}\n{typos}")
+    rows = remove_repeated_lines(documents(spark, texts), block_rows=4).sort("doc_id").collect()
+    assert [row.removed_lines for row in rows] == [[1], []] * 6
 
 
 def test_no_line_of_the_sample_is_left_twice(spark, sample_dir, sample_texts):
