@@ -26,6 +26,8 @@ from ridetally.streaming.landing import TripLanding
 
 # A long backlog is worked off, published and saved in batches of this many files.
 _FILES_PER_BATCH = 5_000
+# Sliding spans change about as many counts as a batch has trips, and all of those are sorted to be saved and ranked.
+_SLIDING_BATCH_BYTES_PER_CORE = 32 << 20
 
 
 class _Setup:
@@ -100,6 +102,8 @@ def distinct_trips_stream(spark: SparkSession, data_dir: str, work_dir: str | No
 def sliding_top_stations_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The three busiest stations of every three-hour span, hour by hour."""
     setup = _Setup(spark, data_dir, work_dir, "sliding-top-stations")
+    batch_bytes = _SLIDING_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    setup.source = replace(setup.source, files_per_batch=None, bytes_per_batch=batch_bytes)
     return live_views.SLIDING_TOP.decode(setup.last_published(live_views.SlidingTopStations))
 
 

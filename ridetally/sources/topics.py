@@ -72,8 +72,8 @@ def current_values(sink: Sink) -> DataFrame:
 class FolderSource:
     """A log stored as a Parquet file, or as a folder to which Parquet files or folders of them are added.
 
-    ``files_per_batch`` bounds a micro-batch; by default one batch takes all new files. ``options`` are passed on
-    to Spark's reader.
+    Either ``files_per_batch`` or ``bytes_per_batch`` bounds a micro-batch, which holds at least one whole file; by
+    default one batch takes all new files. ``options`` are passed on to Spark's reader.
     """
 
     spark: SparkSession
@@ -81,6 +81,7 @@ class FolderSource:
     schema: str = SCHEMAS["trip_messages"]
     files_per_batch: int | None = None
     options: dict[str, str] = field(default_factory=dict)
+    bytes_per_batch: int | None = None
 
     @classmethod
     def of_table(cls, spark: SparkSession, data_dir: str, name: str = "trip_messages") -> "FolderSource":
@@ -97,6 +98,8 @@ class FolderSource:
         reader = self.spark.readStream.schema(self.schema).options(**self._reader_options())
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if self.bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         # The file source refuses the path of a single file, but takes a pattern that matches only that file.
         parent, slash, name = self.path.rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}" if Folder(self.spark, self.path).is_file() else self.path)

@@ -10,8 +10,9 @@ from ridetally.functions.durations import finite
 from ridetally.functions.log_order import log_position
 from ridetally.operators.decoding import at_real_times, decode_trips
 from ridetally.operators.messages import JsonTopic
+from ridetally.operators.partial_tallies import merge_tallies, partial_tallies
 from ridetally.operators.ranking import by_traffic, podium_lists
-from ridetally.operators.tallies import both_ends, tally_stations
+from ridetally.operators.tallies import both_ends
 from ridetally.sources.folders import Folder
 from ridetally.sources.stores import VersionedTable
 from ridetally.sources.topics import Source
@@ -68,8 +69,9 @@ class SlidingTopStations(RankingJob):
 
     def _aggregate(self, records: DataFrame) -> DataFrame:
         spans = F.explode(F.array(*(F.col("hour") - back for back in range(SPAN_HOURS)))).alias("span")
-        ends = both_ends(_trips_by_hour(records).withColumn("position", log_position())).select("*", spans)
-        return by_traffic(tally_stations(ends, ["span"])).select("span", "station", "trips", "precedence")
+        ends = both_ends(_trips_by_hour(records).withColumn("position", log_position())).drop("duration")
+        hourly = partial_tallies(ends, ["hour"]).select("*", spans)
+        return by_traffic(merge_tallies(hourly, ["span"])).select("span", "station", "trips", "precedence")
 
     def _hand_on(self, changed: DataFrame, batch_id: int) -> None:
         touched = self._advance_podiums(changed, ["span"], batch_id)
