@@ -19,6 +19,7 @@ from ridetally.operators.messages import (
     Topic,
     encode_answers,
 )
+from ridetally.operators.partial_tallies import merge_tallies, partial_tallies
 from ridetally.operators.ranking import by_departures, by_traffic, podium_lists
 from ridetally.operators.tallies import ARRIVAL, DEPARTURE, own_average, split_at_bar, tally_stations
 from ridetally.sources.topics import Sink, Source
@@ -69,7 +70,9 @@ class TripAnalytics(RankingJob):
     def _aggregate(self, records: DataFrame) -> DataFrame:
         booked = with_trip_columns(inspect_messages(records)).select(F.inline(F.array(*self._bookings())))
         booked = booked.where(F.col("side").isNotNull())
-        return tally_stations(booked if self._needs_order() else booked.drop("position"))
+        if self._needs_order():
+            return merge_tallies(partial_tallies(booked))
+        return tally_stations(booked.drop("position"))
 
     def _needs_order(self) -> bool:
         """Whether the state keeps log positions. Without them Spark counts in hash tables and need not sort."""

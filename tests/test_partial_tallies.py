@@ -11,6 +11,8 @@ from ridetally.operators.tallies import tally_stations
 from ridetally.plans import streams
 from ridetally.plans.definitions import sql_definitions
 from ridetally.sources.topics import FolderSink, FolderSource
+from ridetally.streaming.application import TripAnalytics
+from ridetally.streaming.expiry import ExpiryAwareAnalytics
 from ridetally.streaming.live_views import SlidingTopStations
 from tests.support.compare import assert_matches_sql
 from tests.support.made_up import cut, write_table
@@ -39,7 +41,7 @@ def test_portions_add_up_to_the_tallies_of_all_rows(spark):
         assert merged.exceptAll(whole).union(whole.exceptAll(merged)).isEmpty()
 
 
-@pytest.mark.parametrize("job", [SlidingTopStations])
+@pytest.mark.parametrize("job", [SlidingTopStations, TripAnalytics, ExpiryAwareAnalytics])
 def test_the_tasks_that_read_a_stream_sort_nothing(spark, awkward_dir, folder, capsys, job):
     source, sink = FolderSource.of_table(spark, awkward_dir), FolderSink(folder / "results")
     query = job(source, sink, (folder / "progress").path, "job").start()
