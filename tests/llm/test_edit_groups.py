@@ -54,3 +54,26 @@ def test_groups_are_those_of_comparing_all_pairs(percent, split):
     ]
     expected = brute_force.components(range(len(texts)), links)
     assert dict(enumerate(edit_groups(texts, percent / 100, split).tolist())) == expected
+
+
+def babble(dice: random.Random, length: int) -> str:
+    """Text that is made up for the test from few syllables, so that any two such texts share many short pieces."""
+    syllables = "th he in er an re on at en nd ti es or te of ed is it al ar st ing tion ment".split()
+    return " ".join("".join(dice.choices(syllables, k=dice.randint(1, 4))) for _ in range(length // 2))[:length]
+
+
+def test_few_unrelated_long_texts_of_one_language_need_the_exact_test():
+    dice = random.Random(1)
+    texts = [babble(dice, 1600) for _ in range(200)]
+    candidates = sum(len(partners) for _, _, partners in candidate_pairs(texts, 0.8))
+    assert candidates < 0.02 * len(list(combinations(texts, 2)))
+
+
+@pytest.mark.parametrize(("length", "count"), [(48, 2500), (260, 600), (700, 100), (5000, 12)])
+def test_no_pair_at_the_threshold_is_lost_among_many_or_long_texts(length, count):
+    dice = random.Random(length)
+    texts = [babble(dice, length + dice.randint(0, length // 16)) for _ in range(count)]
+    pairs = [(text, corrupted(dice, text, len(text) // 5)) for text in texts]
+    texts = sorted({text for pair in pairs for text in pair}, key=lambda text: (len(text), text))
+    groups = dict(zip(texts, edit_groups(texts, 0.8)))
+    assert all(groups[text] == groups[copy] for text, copy in pairs)
