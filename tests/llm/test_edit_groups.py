@@ -2,11 +2,13 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
+import numpy as np
 import pytest
 
-from ridetally.llm.edit_distance import edit_distance
-from ridetally.llm.edit_groups import candidate_pairs, edit_groups
+from ridetally.llm.edit_distance import edit_distance, within_edits
+from ridetally.llm.edit_groups import candidate_pairs, edit_groups, share_subsequence
 from tests.llm import brute_force
 
 LETTERS = "abcdefghijklmnopé語"
@@ -77,3 +79,33 @@ def test_no_pair_at_the_threshold_is_lost_among_many_or_long_texts(length, count
     texts = sorted({text for pair in pairs for text in pair}, key=lambda text: (len(text), text))
     groups = dict(zip(texts, edit_groups(texts, 0.8)))
     assert all(groups[text] == groups[copy] for text, copy in pairs)
+
+
+@pytest.mark.parametrize("length", [1, 7, 62, 63, 64, 127, 400, 1500])
+def test_the_subsequence_bound_passes_pairs_at_their_very_distance(length):
+    dice = random.Random(length)
+    texts = ["".join(dice.choices(LETTERS, k=length)) for _ in range(40)]
+    texts += [corrupted(dice, text, length // dice.choice([2, 3, 5, 50, 2000])) for text in texts]
+    longer, shorter = np.arange(80).reshape(2, -1)
+    budgets = np.array([edit_distance(texts[a], texts[b]) for a, b in zip(longer, shorter)])
+    for batch in [longer, *longer[:, None]]:
+        assert share_subsequence(texts, longer[batch], shorter[batch], budgets[batch]).all()
+
+
+def test_a_passage_moved_too_far_needs_no_exact_test():
+    # Moving 480 characters to the end takes some 960 edits, although the other 3,520 stay in order.
+    dice = random.Random(2)
+    texts = ["".join(dice.choices(LETTERS, k=4000)) for _ in range(40)]
+    texts += [text[480:] + text[:480] for text in texts]
+    with patch("ridetally.llm.edit_groups.within_edits", wraps=within_edits) as exact:
+        assert edit_groups(texts, 0.8).tolist() == list(range(80))
+    assert exact.call_count == 0
+
+
+def test_a_crowd_of_near_copies_is_settled_by_few_of_its_pairs():
+    dice = random.Random(3)
+    original = babble(dice, 300)
+    texts = sorted((corrupted(dice, original, 6) for _ in range(2000)), key=len)
+    with patch("ridetally.llm.edit_groups.share_subsequence", wraps=share_subsequence) as bound:
+        assert not edit_groups(texts, 0.8).any()
+    assert sum(len(call.args[1]) for call in bound.call_args_list) < 40 * len(texts)
