@@ -5,7 +5,7 @@ import re
 from itertools import combinations
 
 from ridetally.llm.edit_distance import edit_distance
-from ridetally.llm.line_dedup import describe_lines, remove_repeated_lines
+from ridetally.llm.line_dedup import _BLOCK_ROWS, _in_blocks, describe_lines, remove_repeated_lines
 from ridetally.llm.queries import repeated_line_removal
 from tests.llm import brute_force
 from tests.llm.made_up import LONG, PLAIN, documents, edited, keeps_other_columns, prose
@@ -59,6 +59,16 @@ def test_a_line_goes_at_the_threshold_and_stays_one_edit_beyond(spark):
     assert [row.removed_lines for row in rows] == [[1], []] * 6
 
 
+def test_very_long_lines_are_spread_over_many_tiles_and_all_meet(spark):
+    lines = spark.range(200).selectExpr(
+        "struct(id AS doc_id, 0 AS line_no) AS first", "repeat('a', 20000 + id) AS form", "xxhash64(id) AS digest"
+    )
+    blocks, reaches = _in_blocks(lines.selectExpr("*", "bigint(length(form)) AS length"), 0.8, _BLOCK_ROWS)
+    sizes = [size for _, size in blocks.groupBy("block").count().collect()]
+    assert sum(sizes) == 200 and max(sizes) <= 50
+    assert reaches.tolist() == list(range(len(sizes)))
+
+
 def test_no_line_of_the_sample_is_left_twice(spark, sample_dir, sample_texts):
     rows = repeated_line_removal(spark, sample_dir).collect()
     left = [form for row in rows for form in map(normal_form, row.text.split("\n")) if form]
