@@ -109,3 +109,31 @@ def test_a_crowd_of_near_copies_is_settled_by_few_of_its_pairs():
     with patch("ridetally.llm.edit_groups.share_subsequence", wraps=share_subsequence) as bound:
         assert not edit_groups(texts, 0.8).any()
     assert sum(len(call.args[1]) for call in bound.call_args_list) < 40 * len(texts)
+
+
+def test_long_texts_that_hold_many_pieces_by_chance_are_no_candidates():
+    dice = random.Random(4)
+    texts = [babble(dice, 6000) for _ in range(60)]
+    candidates = sum(len(partners) for _, _, partners in candidate_pairs(texts, 0.8))
+    assert candidates < 0.02 * len(list(combinations(texts, 2)))
+
+
+def test_texts_that_share_only_one_end_need_no_exact_test():
+    dice = random.Random(5)
+    texts = ["".join(dice.choices(LETTERS, k=400)) for _ in range(120)]
+    texts[40:80] = [text[:200] + other[200:] for text, other in zip(texts, texts[40:80])]
+    texts[80:] = [other[:200] + text[200:] for text, other in zip(texts, texts[80:])]
+    with patch("ridetally.llm.edit_groups.within_edits", wraps=within_edits) as exact:
+        assert edit_groups(texts, 0.8).tolist() == list(range(120))
+    assert exact.call_count == 0
+
+
+def test_no_pair_at_the_threshold_is_lost_in_a_crowd_or_in_texts_that_repeat_themselves():
+    dice = random.Random(6)
+    original = babble(dice, 200)
+    texts = [corrupted(dice, original, 4) for _ in range(600)] + [babble(dice, 3) * size for size in range(500, 520)]
+    pairs = [(text, corrupted(dice, text, len(text) // 5)) for text in texts]
+    texts = sorted({text for pair in pairs for text in pair}, key=lambda text: (len(text), text))
+    found = {member: partners for member, _, partners in candidate_pairs(texts, 0.8)}
+    numbers = [sorted(map(texts.index, pair)) for pair in pairs]
+    assert all(shorter == longer or shorter in found[longer] for shorter, longer in numbers)

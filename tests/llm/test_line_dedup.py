@@ -2,10 +2,12 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, groupby
+
+import numpy as np
 
 from ridetally.llm.edit_distance import edit_distance
-from ridetally.llm.line_dedup import _BLOCK_ROWS, _in_blocks, describe_lines, remove_repeated_lines
+from ridetally.llm.line_dedup import _BLOCK_ROWS, _in_blocks, _waves, describe_lines, remove_repeated_lines
 from ridetally.llm.queries import repeated_line_removal
 from tests.llm import brute_force
 from tests.llm.made_up import LONG, PLAIN, documents, edited, keeps_other_columns, prose
@@ -69,6 +71,17 @@ def test_very_long_lines_are_spread_over_many_tiles_and_all_meet(spark):
     assert reaches.tolist() == list(range(len(sizes)))
 
 
+def test_every_tile_is_in_one_wave_and_no_wave_shuffles_much_more_than_all_blocks():
+    reaches, tiles = np.minimum(np.arange(200), 13), []
+    for wave in _waves(reaches):
+        assert len(wave) < 1.1 * len(reaches)
+        for _, task in groupby(wave.to_pylist(), lambda part: part["task"]):
+            own, *others = task
+            assert own["indexed"] and not any(part["indexed"] for part in others)
+            tiles += [(part["block"], own["block"]) for part in (own, *others) if part["sought"]]
+    assert sorted(tiles) == [(block, low) for block in range(200) for low in range(block - reaches[block], block + 1)]
+
+
 def test_no_line_of_the_sample_is_left_twice(spark, sample_dir, sample_texts):
     rows = repeated_line_removal(spark, sample_dir).collect()
     left = [form for row in rows for form in map(normal_form, row.text.split("\n")) if form]
